@@ -1,0 +1,59 @@
+"""The business rules that decide whether a typed order line may enter the star."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tillhouse.schemas import LOCATION_FIELDS
+
+# Each rule by name, with the condition under which a line breaks it.
+BUSINESS_RULES = {
+    "bad_quantity": "quantity <= 0",
+    "bad_discount": "discount NOT BETWEEN 0 AND 1",
+    "negative_sales": "sales < 0",
+    "early_ship": "ship_date < order_date",
+}
+
+# The fields that a fact row cannot do without, by the reason given when one is null.
+REQUIRED_FIELDS = {
+    "missing_order_id": ("order_id",),
+    "missing_order_date": ("order_date",),
+    "missing_customer": ("customer_id",),
+    "missing_product": ("product_id",),
+    "missing_location": LOCATION_FIELDS,
+    "missing_ship_mode": ("ship_mode",),
+}
+
+INVALID = "invalid_value"
+LOADED = "loaded"
+
+
+def has_invalid_value(rules: Mapping[str, str] = BUSINESS_RULES) -> Column:
+    """Whether the line breaks any rule. An unknown value breaks none, so this is never null."""
+    return F.expr(f"({_any_broken(rules)}) IS TRUE")
+
+
+def is_valid(rules: Mapping[str, str] = BUSINESS_RULES) -> Column:
+    """Whether the line keeps every rule."""
+    return F.expr(f"({_any_broken(rules)}) IS NOT TRUE")
+
+
+def load_outcome(rules: Mapping[str, str] = BUSINESS_RULES) -> Column:
+    """``'loaded'`` for a line that can become a fact row, otherwise the first reason why not."""
+    missing = " ".join(
+        f"WHEN {' OR '.join(f'{field} IS NULL' for field in fields)} THEN '{reason}'"
+        for reason, fields in REQUIRED_FIELDS.items()
+    )
+    return F.expr(f"CASE WHEN {_any_broken(rules)} THEN '{INVALID}' {missing} ELSE '{LOADED}' END")
+
+
+def is_loadable(rules: Mapping[str, str] = BUSINESS_RULES) -> Column:
+    """Whether the line keeps every rule and has every field that the fact requires."""
+    return load_outcome(rules) == LOADED
+
+
+def _any_broken(rules: Mapping[str, str]) -> str:
+    return " OR ".join(f"({condition})" for condition in rules.values()) or "false"
