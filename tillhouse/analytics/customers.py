@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import money_total, order_count, ratio, total_profit, total_sales
+from tillhouse.functions.measures import money_total, ratio, total_profit, total_sales
 from tillhouse.operators.ranking import above_average, number_rows, top_n
 from tillhouse.schemas import DIM_CUSTOMER
 from tillhouse.star import Star
@@ -28,14 +28,13 @@ def repeat_vs_one_time(star: Star) -> DataFrame:
     """Customers with several orders against those with one: number, share and average value."""
     kind = "if(order_count > 1, 'Repeat customer', 'One-time customer') AS customer_type"
     return (
-        star.fact.groupBy("customer_key")
-        .agg(order_count(), total_sales(), total_profit())
+        star.subtotals("customer_key")
         .groupBy(F.expr(kind))
         .agg(
             F.expr("count(*) AS customer_count"),
             ratio("count(*)", "sum(count(*)) OVER ()").alias("customer_share"),
-            ratio("sum(total_sales)", "count(total_sales)").alias("avg_sales_per_customer"),
-            ratio("sum(total_profit)", "count(total_profit)").alias("avg_profit_per_customer"),
+            ratio("sum(sales)", "count(sales)").alias("avg_sales_per_customer"),
+            ratio("sum(profit)", "count(profit)").alias("avg_profit_per_customer"),
         )
     )
 
@@ -50,7 +49,8 @@ def top_by_sales(star: Star, n: int = 3) -> DataFrame:
     """The ``n`` largest accounts by sales."""
     sales = star.fact.groupBy("customer_key").agg(total_sales())
     accounts = star[DIM_CUSTOMER].drop("customer_id").join(sales, "customer_key")
-    return top_n(accounts, [F.desc("total_sales"), "customer_name", "customer_key"], n, "sales_rank")
+    order = [F.desc("total_sales"), "customer_name", "customer_key"]
+    return top_n(accounts, order, n, "sales_rank")
 
 
 def above_average_sales(star: Star) -> DataFrame:

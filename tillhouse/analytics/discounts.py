@@ -17,6 +17,7 @@ from tillhouse.functions.measures import (
     total_profit,
     total_sales,
 )
+from tillhouse.schemas import DIM_PRODUCT
 from tillhouse.star import Star
 
 
@@ -47,6 +48,36 @@ def heavy_discounts(star: Star, at_least: Decimal = Decimal("0.50")) -> DataFram
     return heavy.select(line_count(), total_sales(), total_profit())
 
 
+def cap_recovery(star: Star, cap: Decimal = Decimal("0.20")) -> DataFrame:
+    """Per sub-category, what its lines above a discount ``cap`` would have earned at the cap.
+
+    The list price is worked back from sales and discount, so lines that were given away are left
+    out. Customers are assumed to buy the same, which makes the figure an upper bound.
+    """
+    discount = F.col("discount")
+    recoverable = ratio("sales", "1 - discount") * (discount - cap)
+    per_product = (
+        star.fact.where((discount > cap) & (discount < 1))
+        .dropna(subset=["sales", "profit"])
+        .groupBy("product_key")
+        .agg(
+            *map(F.expr, ("count(*) AS lines", "sum(sales) AS sales", "sum(profit) AS profit")),
+            F.sum(recoverable).alias("recoverable"),
+        )
+    )
+    return (
+        per_product.join(star[DIM_PRODUCT], "product_key")
+        .groupBy("sub_category")
+        .agg(
+            F.expr("sum(lines) AS line_count"),
+            total_sales(),
+            total_profit(),
+            F.expr("sum(recoverable) AS recoverable_sales"),
+            F.expr("sum(profit) + sum(recoverable) AS profit_at_cap"),
+        )
+    )
+
+
 def audit_weak_states(
     star: Star,
     high_sales: Decimal = HIGH_SALES,
@@ -57,17 +88,15 @@ def audit_weak_states(
 
     One pass gives the totals per state, sub-category and band; all else derives from those.
     """
-    in_state = "OVER (PARTITION BY state)"
-    is_weak = (
-        f"sum(total_sales) {in_state} > {high_sales} AND sum(total_profit) {in_state} < {low_profit}"
-    )
+    state_sales = F.expr("sum(total_sales) OVER (PARTITION BY state)")
+    state_profit = F.expr("sum(total_profit) OVER (PARTITION BY state)")
     elsewhere = "sum(if(is_weak, NULL, {})) OVER (PARTITION BY sub_category, discount_band)"
     other_states_margin = ratio(elsewhere.format("total_profit"), elsewhere.format("total_sales"))
     return (
         star.lines("sub_category", "state")
         .groupBy("state", "sub_category", bands.label().alias("discount_band"))
         .agg(line_count(), total_sales(), total_profit())
-        .withColumn("is_weak", F.expr(is_weak))
+        .withColumn("is_weak", (state_sales > high_sales) & (state_profit < low_profit))
         .withColumns({"profit_margin": profit_margin(), "other_states_margin": other_states_margin})
         .where("is_weak")
         .drop("is_weak")

@@ -56,8 +56,7 @@ def sale_size_quantiles(star: Star, percents: Sequence[int] = (25, 50, 75, 90, 9
     quantiles = f"approx_percentile(sales, array({fractions}), {QUANTILE_ACCURACY}) AS quantiles"
     labelled = f"arrays_zip(array({', '.join(map(str, percents))}), quantiles)"
     return (
-        star.lines("segment", "category")
-        .where("sales IS NOT NULL")
+        star.describe(star.fact.where("sales IS NOT NULL"), "segment", "category")
         .groupBy("segment", "category")
         .agg(line_count(), F.expr(quantiles))
         .selectExpr("*", f"inline({labelled}) AS (quantile_pct, sales_quantile)")

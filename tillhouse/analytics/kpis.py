@@ -17,7 +17,7 @@ from tillhouse.functions.measures import (
     total_sales,
 )
 from tillhouse.operators.periods import totals_by_period
-from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE
+from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE, MONEY_TOTAL
 from tillhouse.star import Star
 
 MONEY_SUMS = {"total_sales": "sales", "total_profit": "profit"}
@@ -46,9 +46,14 @@ def monthly_kpis(star: Star) -> DataFrame:
 
 def customer_profitability(star: Star) -> DataFrame:
     """Orders, sales, profit and margin of every customer who has bought something."""
-    totals = star.fact.groupBy("customer_key").agg(order_count(), total_sales(), total_profit())
-    customers = star[DIM_CUSTOMER].select("customer_key", "customer_name", "segment")
-    return customers.join(totals, "customer_key").withColumn("profit_margin", profit_margin())
+    totals = star.by(DIM_CUSTOMER).selectExpr(
+        "customer_key",
+        "customer_name",
+        "segment",
+        "order_count",
+        *(f"CAST({amount} AS {MONEY_TOTAL}) AS {name}" for name, amount in MONEY_SUMS.items()),
+    )
+    return totals.withColumn("profit_margin", profit_margin())
 
 
 def period_kpis(star: Star, start_date: date, end_date: date) -> DataFrame:
@@ -58,13 +63,13 @@ def period_kpis(star: Star, start_date: date, end_date: date) -> DataFrame:
     """
     days = max((end_date - start_date).days + 1, 0)
     prior_start = start_date - min(timedelta(days), start_date - date.min)
-    current = f"full_date >= DATE '{start_date}'"
-    totals = star.lines_between(prior_start, end_date).select(
-        money_total(f"if({current}, sales, NULL)", "total_sales"),
-        money_total(f"if({current}, profit, NULL)", "total_profit"),
-        F.expr(f"sum(if({current}, quantity, NULL)) AS total_quantity"),
-        F.expr(f"count(DISTINCT if({current}, order_id, NULL)) AS order_count"),
-        money_total(f"if({current}, NULL, sales)", "prior_period_sales"),
+    lines = star.lines_between(prior_start, end_date)
+    totals = lines.withColumn("in_period", F.col("full_date") >= start_date).select(
+        money_total("if(in_period, sales, NULL)", "total_sales"),
+        money_total("if(in_period, profit, NULL)", "total_profit"),
+        F.expr("sum(if(in_period, quantity, NULL)) AS total_quantity"),
+        F.expr("count(DISTINCT if(in_period, order_id, NULL)) AS order_count"),
+        money_total("if(in_period, NULL, sales)", "prior_period_sales"),
     )
     return _with_growth(totals)
 

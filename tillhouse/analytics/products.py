@@ -27,10 +27,16 @@ def top_by_profit(star: Star, n: int, category: str | None = None) -> DataFrame:
 def top_by_profit_for_requests(star: Star, requests: DataFrame) -> DataFrame:
     """The :func:`top_by_profit` of every ``request_id``, ``top_n`` and ``category`` at once.
 
-    Products are ranked once overall and once per category, as deep as the longest request.
+    Products are ranked once overall and once per category, as deep as the longest request. Ranks
+    are joined in tiers that double in size, so a short request never meets a long one's list.
     """
-    asked = requests.where("top_n > 0").selectExpr("request_id", "top_n", "category AS asked_for")
-    depth = asked.selectExpr("coalesce(max(top_n), 0)").first()[0]
+    asked = requests.where("top_n > 0").selectExpr(
+        "request_id",
+        "top_n",
+        "category AS asked_for",
+        "explode(sequence(1, length(bin(top_n)))) AS tier",
+    )
+    depth = requests.selectExpr("greatest(max(top_n), 0)").first()[0]
     scopes = "explode(array_distinct(array(NULL, category))) AS scope"
     ranked = top_n_per_group(
         _product_totals(star).selectExpr("*", scopes),
@@ -39,7 +45,8 @@ def top_by_profit_for_requests(star: Star, requests: DataFrame) -> DataFrame:
         depth,
         "profit_rank",
     )
-    return asked.join(ranked, F.expr("asked_for <=> scope AND profit_rank <= top_n")).select(
+    answers = "asked_for <=> scope AND tier = length(bin(profit_rank)) AND profit_rank <= top_n"
+    return asked.join(ranked, F.expr(answers)).select(
         "request_id", "profit_rank", *DESCRIPTION, "total_profit", "total_sales"
     )
 

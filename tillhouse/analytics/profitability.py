@@ -7,15 +7,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import (
-    line_count,
-    order_count,
-    profit_margin,
-    ratio,
-    total_profit,
-    total_sales,
-)
+from tillhouse.functions.measures import profit_margin, ratio, total_profit, total_sales
 from tillhouse.operators.ranking import above_average, top_n
+from tillhouse.operators.rollups import crossed_rollup
 from tillhouse.schemas import DIM_PRODUCT
 from tillhouse.star import Star
 
@@ -59,28 +53,16 @@ def drilldown(star: Star) -> DataFrame:
     A level counts the hierarchy columns in use, which tells a subtotal's nulls from stored ones.
     """
     columns = (*PRODUCT_HIERARCHY, *PLACE_HIERARCHY)
-    combinations = [
-        [*PRODUCT_HIERARCHY[:product_level], *PLACE_HIERARCHY[:place_level]]
-        for product_level in range(len(PRODUCT_HIERARCHY) + 1)
-        for place_level in range(len(PLACE_HIERARCHY) + 1)
-    ]
-    levels = {"product_level": PRODUCT_HIERARCHY, "place_level": PLACE_HIERARCHY}
-    totals = (
-        star.lines(*columns)
-        .groupingSets(combinations, *columns)
-        .agg(
-            *(
-                F.expr(f"{' + '.join(f'1 - grouping({c})' for c in hierarchy)} AS {level}")
-                for level, hierarchy in levels.items()
-            ),
-            line_count(),
-            order_count(),
-            total_sales(),
-            total_profit(),
-        )
+    totals = crossed_rollup(
+        star.lines(*columns),
+        {"product_level": PRODUCT_HIERARCHY, "place_level": PLACE_HIERARCHY},
+        sums={"line_count": "1", "total_sales": "sales", "total_profit": "profit"},
+        entity="order_id",
+        entity_count="order_count",
     )
     figures = ("line_count", "order_count", "total_sales", "total_profit")
-    return totals.select(*levels, *columns, *figures).withColumn("profit_margin", profit_margin())
+    in_order = totals.select("product_level", "place_level", *columns, *figures)
+    return in_order.withColumn("profit_margin", profit_margin())
 
 
 def profit_bridge(star: Star) -> DataFrame:

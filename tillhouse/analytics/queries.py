@@ -160,6 +160,11 @@ def heavy_discount_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return discounts.heavy_discounts(Star.in_folder(spark, data_dir))
 
 
+def discount_cap_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sub-category would gain if no discount exceeded 20%."""
+    return discounts.cap_recovery(Star.in_folder(spark, data_dir))
+
+
 def loss_state_discount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discounting in the high-sales, low-profit states against the others."""
     return discounts.audit_weak_states(Star.in_folder(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio, total_profit
-from tillhouse.functions.rules import is_valid
+from tillhouse.rules import valid_lines
 from tillhouse.schemas import DIM_SHIP_MODE
 from tillhouse.star import Star
 
@@ -28,7 +28,7 @@ def delays(lines: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a histogram with one row per number of days.
     """
     histogram = (
-        lines.where(is_valid())
+        valid_lines(lines)
         .groupBy("ship_mode", "region", F.expr("datediff(ship_date, order_date) AS days"))
         .agg(*map(F.expr, ("count(*) AS lines", "sum(sales) AS sales", "sum(profit) AS profit")))
         .where("days IS NOT NULL")

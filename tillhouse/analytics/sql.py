@@ -53,7 +53,8 @@ def _top_products(requests: str, label: str) -> str:
 
 
 MONTHLY_SALES_KPI = f"""
-    SELECT year_number, month_number, month_name, {KPIS} FROM {DATED} GROUP BY ALL ORDER BY 1, 2, 3"""
+    SELECT year_number, month_number, month_name, {KPIS}
+    FROM {DATED} GROUP BY ALL ORDER BY 1, 2, 3"""
 
 CUSTOMER_PROFITABILITY = f"""
     SELECT customer_key, customer_name, segment, {ORDERS}, {MONEY}, {MARGIN}
@@ -117,7 +118,8 @@ YEARLY_PROFIT_BRIDGE = f"""
         AND earlier.sub_category IS NOT DISTINCT FROM later.sub_category"""
 
 TOP_PRODUCTS_BY_PROFIT = f"""
-    WITH scopes (scope, top_n, category) AS (VALUES ('all', 5, NULL), ('Technology', 5, 'Technology'))
+    WITH scopes (scope, top_n, category) AS (
+        VALUES ('all', 5, NULL), ('Technology', 5, 'Technology'))
     {_top_products("scopes", "scope")}"""
 
 TOP_PRODUCTS_FOR_REQUESTS = _top_products("kpi_requests", "request_id")
@@ -178,11 +180,20 @@ DISCOUNT_BAND_PROFIT = f"""
 
 DISCOUNT_PROFIT_CORRELATION = """
     SELECT count(*) AS line_count,
-        if(count(DISTINCT discount) > 1 AND count(DISTINCT profit) > 1, corr(discount, profit), NULL)
-            AS correlation
+        if(count(DISTINCT discount) > 1 AND count(DISTINCT profit) > 1,
+            corr(discount, profit), NULL) AS correlation
     FROM fact_sales WHERE discount IS NOT NULL AND profit IS NOT NULL"""
 
-HEAVY_DISCOUNT_LOSS = f"SELECT count(*) AS line_count, {MONEY} FROM fact_sales WHERE discount >= 0.5"
+HEAVY_DISCOUNT_LOSS = f"""
+    SELECT count(*) AS line_count, {MONEY} FROM fact_sales WHERE discount >= 0.5"""
+
+DISCOUNT_CAP_RECOVERY = f"""
+    SELECT sub_category, count(*) AS line_count, {MONEY},
+        sum(sales / (1 - discount) * 0.8 - sales) AS recoverable_sales,
+        total_profit + recoverable_sales AS profit_at_cap
+    FROM fact_sales {WITH_PRODUCT}
+    WHERE discount > 0.20 AND discount < 1 AND sales IS NOT NULL AND profit IS NOT NULL
+    GROUP BY sub_category"""
 
 LOSS_STATE_DISCOUNT_AUDIT = f"""
     WITH sold AS (

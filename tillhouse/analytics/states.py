@@ -28,8 +28,8 @@ def high_sales_low_profit(
     star: Star, high_sales: Decimal = HIGH_SALES, low_profit: Decimal = LOW_PROFIT
 ) -> DataFrame:
     """The states that sell more than ``high_sales`` yet earn less than ``low_profit``."""
-    weak = state_totals(star).where(f"total_sales > {high_sales} AND total_profit < {low_profit}")
-    return weak.orderBy(F.desc("total_sales"), "state")
+    is_weak = (F.col("total_sales") > high_sales) & (F.col("total_profit") < low_profit)
+    return state_totals(star).where(is_weak).orderBy(F.desc("total_sales"), "state")
 
 
 def sales_gaps(star: Star) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Named views that let SQL users work with the star and its KPIs."""
+"""The KPI views of any star, for SQL in this session. ``plans.metastore`` makes lasting ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from tillhouse.analytics.kpis import customer_profitability, monthly_kpis
-from tillhouse.schemas import STAR_TABLES
 from tillhouse.star import Star
 
 MONTHLY_VIEW = "monthly_sales_kpi"
@@ -23,9 +22,3 @@ def publish_view(star: Star, name: str) -> DataFrame:
 def publish_kpi_views(star: Star) -> dict[str, DataFrame]:
     """Create or replace all KPI views; the rows of each by its name."""
     return {name: publish_view(star, name) for name in KPI_VIEWS}
-
-
-def publish_tables(star: Star) -> None:
-    """Make the fact and the dimensions available to SQL under their table names."""
-    for table in STAR_TABLES:
-        star[table].createOrReplaceTempView(table.name)

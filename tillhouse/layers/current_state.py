@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rules import has_invalid_value
 from tillhouse.functions.text import is_blank
 from tillhouse.layers.bronze import latest_rows
 from tillhouse.layers.silver import type_fields
 from tillhouse.operators.joins import prefilter
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.rules import has_invalid_value
 from tillhouse.schemas import FIELD_TYPES, FIELDS, RAW_FIELDS, Table
 from tillhouse.sources.warehouse import Warehouse
 

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
-from tillhouse.functions.rules import is_valid
 from tillhouse.layers.product_names import recency
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.sets import union_all, without_keys
+from tillhouse.rules import valid_lines, with_validity
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import (
     DIM_CUSTOMER,
@@ -29,7 +29,7 @@ from tillhouse.schemas import (
     LOCATION_FIELDS,
     Table,
 )
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import INSERTED, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ class Dimension:
 
 def customer_members(lines: DataFrame) -> DataFrame:
     order = recency(lines)
-    known = lines.where(is_valid()).where("customer_id IS NOT NULL")
+    known = valid_lines(lines).where("customer_id IS NOT NULL")
     described = known.select("customer_id", "customer_name", "segment", *order)
     return latest_per_key(described, ["customer_id"], order).drop(*order)
 
@@ -70,8 +70,11 @@ def customer_members(lines: DataFrame) -> DataFrame:
 def product_members(lines: DataFrame) -> DataFrame:
     """Categories come from the latest valid line, the name from the latest line of all."""
     order = recency(lines)
-    known = lines.where("product_id IS NOT NULL").select(
-        "product_id", "category", "sub_category", "product_name", *order, is_valid().alias("valid")
+    described = ("product_id", "category", "sub_category", "product_name", *order)
+    known = (
+        with_validity(lines)
+        .where("product_id IS NOT NULL")
+        .selectExpr(*described, "NOT has_invalid_value AS valid")
     )
     name = F.expr(f"max_by(product_name, struct({', '.join(order)})) AS latest_name")
     return (
@@ -82,16 +85,16 @@ def product_members(lines: DataFrame) -> DataFrame:
 
 
 def location_members(lines: DataFrame) -> DataFrame:
-    return lines.where(is_valid()).where("country IS NOT NULL").select(*LOCATION_FIELDS).distinct()
+    return valid_lines(lines).where("country IS NOT NULL").select(*LOCATION_FIELDS).distinct()
 
 
 def ship_mode_members(lines: DataFrame) -> DataFrame:
-    return lines.where(is_valid()).select("ship_mode").dropna().distinct()
+    return valid_lines(lines).select("ship_mode").dropna().distinct()
 
 
 def date_members(lines: DataFrame) -> DataFrame:
     """The days with an order. Their key is the date itself, as YYYYMMDD."""
-    days = lines.where(is_valid()).selectExpr("order_date AS full_date").dropna().distinct()
+    days = valid_lines(lines).selectExpr("order_date AS full_date").dropna().distinct()
     return days.withColumns(calendar_attributes("full_date"))
 
 
@@ -118,7 +121,7 @@ def attribute_conflicts(
     lines: DataFrame, dimensions: Sequence[Dimension] = (CUSTOMER, PRODUCT)
 ) -> DataFrame:
     """The ids whose valid lines show more than one combination of the stable attributes."""
-    valid = lines.where(is_valid())
+    valid = valid_lines(lines)
     return union_all(
         valid.dropna(subset=list(dimension.natural_key))
         .groupBy(*dimension.natural_key, *dimension.stable_attributes)
@@ -186,7 +189,7 @@ def _new_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame)
     reserved = warehouse.note(_reserved_note(dimension), 0)
     last_key = stored.selectExpr(f"greatest(max({dimension.key}), {reserved}, 0)").scalar()
     unknown = without_keys(members, stored, dimension.natural_key)
-    return with_keys(unknown, dimension, last_key).withColumn("merge_action", F.lit("inserted"))
+    return with_keys(unknown, dimension, last_key).withColumn("merge_action", F.lit(INSERTED))
 
 
 def _reserved_note(dimension: Dimension) -> str:
@@ -196,6 +199,6 @@ def _reserved_note(dimension: Dimension) -> str:
 def _report_conflicts(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> None:
     if not dimension.stable_attributes:
         return
-    conflicts = warehouse.replace(dimension.conflict_table, attribute_conflicts(lines, [dimension]))
-    if count := conflicts.count():
-        log.warning("%d id(s) have conflicting attributes: %s", count, dimension.conflict_table.path)
+    table = dimension.conflict_table
+    if count := warehouse.replace(table, attribute_conflicts(lines, [dimension])).count():
+        log.warning("%d id(s) have conflicting attributes; see %s", count, table.path)

@@ -1,4 +1,4 @@
-"""The order-line fact: exchanging natural keys for surrogate keys, and accounting for every line."""
+"""The order-line fact: natural keys exchanged for surrogate keys, every line accounted for."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
-from tillhouse.functions.rules import INVALID, LOADED, is_loadable, load_outcome
 from tillhouse.layers.dimensions import CUSTOMER, LOCATION, PRODUCT, SHIP_MODE, Dimension
 from tillhouse.operators.joins import lookup_all, prefilter
+from tillhouse.rules import INVALID, LOADED, SUPERSEDED, loadable_lines, with_outcome
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import FACT_SALES, MEASURE_FIELDS, Table, typed
 from tillhouse.sources.warehouse import DELETED, Warehouse
@@ -20,7 +20,6 @@ SET_ASIDE = Table(
     {**typed("row_id", "order_id", *MEASURE_FIELDS), "outcome": "string"},
 )
 
-SUPERSEDED = "superseded_row_id"
 # The dimensions that a line is looked up in, by the outcome of a line that finds no member.
 LOOKUPS = {
     "unknown_customer": CUSTOMER,
@@ -31,18 +30,19 @@ LOOKUPS = {
 
 
 def resolve_keys(lines: DataFrame, star: Star) -> DataFrame:
-    """Every line in the shape of a fact row, with ``'loaded'`` or the reason against as ``outcome``.
+    """Every line in the shape of a fact row. ``outcome`` is ``'loaded'`` or the reason against.
 
     Silver lines can share a row id. Of those, the loadable one with the greatest bronze id wins.
     """
-    tables = [(_key_table(star, dimension), dimension.natural_key) for dimension in LOOKUPS.values()]
+    tables = [(_key_table(star, each), each.natural_key) for each in LOOKUPS.values()]
     reasons = {f"{dimension.key} IS NULL": reason for reason, dimension in LOOKUPS.items()}
     if "bronze_id" in lines.columns:
         tables.append((_contested_row_ids(lines), ("row_id",)))
         reasons["bronze_id < winning_bronze_id"] = SUPERSEDED
     cases = " ".join(f"WHEN {condition} THEN '{reason}'" for condition, reason in reasons.items())
-    judged = lines.withColumns({"outcome": load_outcome(), "date_key": date_key("order_date")})
-    return lookup_all(judged, tables).selectExpr(
+    judged = with_outcome(lines).withColumn("date_key", date_key("order_date"))
+    # Small tables first: their text is then gone before the large ones make the lines shuffle.
+    return lookup_all(judged, reversed(tables)).selectExpr(
         *FACT_SALES.columns,
         f"CASE WHEN outcome <> '{LOADED}' THEN outcome {cases} ELSE outcome END AS outcome",
     )
@@ -51,17 +51,20 @@ def resolve_keys(lines: DataFrame, star: Star) -> DataFrame:
 def load_fact(warehouse: Warehouse, lines: DataFrame, dimensions: Star) -> DataFrame:
     """Replace the fact with the lines that match the given dimensions, and return it.
 
-    Valid lines that miss the fact go to ``audit/lines_set_aside`` with the reason.
+    Valid lines that miss the fact go to ``audit/lines_set_aside`` with the reason. The fact is
+    written in date order, so that a report on one period skips the files of all others. The row
+    id is part of that order to let many tasks share a busy day.
     """
     resolved = materialize(resolve_keys(lines, dimensions))
+    loaded = resolved.where(f"outcome = '{LOADED}'").orderBy("date_key", "row_id")
     missed = resolved.where(f"outcome NOT IN ('{LOADED}', '{INVALID}')")
     with warehouse.update():
-        run_together(
+        fact, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(FACT_SALES, resolved.where(f"outcome = '{LOADED}'")),
+            lambda: warehouse.replace(FACT_SALES, loaded),
             lambda: warehouse.replace(SET_ASIDE, missed),
         )
-    return warehouse.read(FACT_SALES)
+    return fact
 
 
 def merge_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -84,7 +87,8 @@ def merge_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def _fact_changes(fact: DataFrame, resolved: DataFrame) -> DataFrame:
     loaded = resolved.where(f"outcome = '{LOADED}'")
-    cancelled = resolved.where(f"outcome <> '{LOADED}'").select("row_id").subtract(loaded[["row_id"]])
+    refused = resolved.where(f"outcome <> '{LOADED}'")
+    cancelled = refused.select("row_id").distinct().join(loaded, "row_id", "left_anti")
     stored = prefilter(fact, resolved, ["row_id"]).selectExpr("row_id", "true AS is_stored")
     action = f"CASE WHEN outcome IS NULL THEN '{DELETED}' WHEN is_stored THEN 'replaced' END"
     return (
@@ -105,7 +109,7 @@ def _key_table(star: Star, dimension: Dimension) -> DataFrame:
 
 def _contested_row_ids(lines: DataFrame) -> DataFrame:
     return (
-        lines.where(is_loadable())
+        loadable_lines(lines)
         .groupBy("row_id")
         .agg(F.expr("max(bronze_id) AS winning_bronze_id"), F.expr("count(*) AS claims"))
         .where("claims > 1")

@@ -83,7 +83,7 @@ def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(
     spark: SparkSession, data_dir: str, since: date = date(2016, 10, 1)
 ) -> DataFrame:
-    """The silver rows that change when the loads ``since`` a day are merged into the earlier ones."""
+    """The silver rows that change when the loads ``since`` a day are merged into earlier ones."""
     warehouse = Warehouse.in_scratch(spark)
     history = read_table(spark, data_dir, BRONZE_SALES)
     silver.refresh_silver(warehouse, history.where(f"load_timestamp < TIMESTAMP_NTZ '{since}'"))
@@ -187,7 +187,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.merge_into_star(warehouse, read_table(spark, data_dir, ORDER_LINES))
     ids = ("customer_id", "product_id")
     merged = Star(warehouse.read).describe(warehouse.read_merged(FACT_SALES), *ids, how="left")
-    return merged.selectExpr("row_id", "order_id", *ids, "date_key", *MEASURE_FIELDS, "merge_action")
+    return merged.select("row_id", "order_id", *ids, "date_key", *MEASURE_FIELDS, "merge_action")
 
 
 def _build_dimension(

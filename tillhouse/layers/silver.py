@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert
-from tillhouse.functions.rules import BUSINESS_RULES, has_invalid_value
 from tillhouse.layers.bronze import LINEAGE, latest_rows
 from tillhouse.layers.product_names import canonical_names
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.joins import lookup, prefilter, rows_with_keys
 from tillhouse.operators.sets import union_all, without_keys
+from tillhouse.rules import BUSINESS_RULES, STANDARD_CLEANING, Cleaning, has_invalid_value
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import FIELD_TYPES, FIELDS, MEASURE_FIELDS, Table, typed
 from tillhouse.sources.warehouse import Warehouse
@@ -77,16 +77,17 @@ def flag_lines(
     )
 
 
-def latest_lines(bronze: DataFrame) -> DataFrame:
+def latest_lines(bronze: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """The latest version of every row id, typed, with the id as written in ``source_row_id``."""
-    latest = latest_rows(bronze.drop("load_timestamp", *LINEAGE))
-    return type_fields(latest.drop("version_count").selectExpr("*", "row_id AS source_row_id"))
+    latest = latest_rows(bronze.drop("load_timestamp", *LINEAGE)).drop("version_count")
+    return type_fields(latest.selectExpr("*", "row_id AS source_row_id"), date_formats=date_formats)
 
 
-def silver_rows(bronze: DataFrame) -> DataFrame:
+def silver_rows(bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING) -> DataFrame:
     """The content of the silver table for a raw history."""
     name_evidence = bronze.select("bronze_id", "row_id", "order_date", "product_id", "product_name")
-    return flag_lines(latest_lines(bronze), canonical_names(latest_lines(name_evidence)))
+    names = canonical_names(latest_lines(name_evidence, cleaning.date_formats))
+    return flag_lines(latest_lines(bronze, cleaning.date_formats), names, cleaning.rules)
 
 
 def silver_lines(warehouse: Warehouse) -> DataFrame:
@@ -94,7 +95,9 @@ def silver_lines(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SILVER).where("row_id IS NOT NULL").drop("source_row_id")
 
 
-def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> SilverReport:
+def refresh_silver(
+    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+) -> SilverReport:
     """Rebuild silver from the whole history.
 
     Row ids that collide once converted are listed in ``audit/repeated_row_ids``.
@@ -102,7 +105,7 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> SilverReport:
     with warehouse.update():
         run_together(
             warehouse.spark,
-            lambda: warehouse.replace(SILVER, silver_rows(bronze)),
+            lambda: warehouse.replace(SILVER, silver_rows(bronze, cleaning)),
             lambda: warehouse.set_note(PROGRESS_NOTE, _reach(bronze)),
         )
         lines = silver_lines(warehouse)
@@ -119,7 +122,9 @@ def refresh_silver(warehouse: Warehouse, bronze: DataFrame) -> SilverReport:
     return report
 
 
-def merge_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+def merge_silver(
+    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+) -> DataFrame:
     """Merge the bronze rows that silver has not seen yet, and return the changed rows.
 
     The table ends up as a full refresh would leave it. ``merge_action`` is ``inserted``,
@@ -128,16 +133,19 @@ def merge_silver(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     with warehouse.update():
         progress = warehouse.note(PROGRESS_NOTE)
         unseen = bronze.where(_beyond(progress)) if progress else bronze
+        stored = warehouse.read(SILVER)
         changes, reach = run_together(
             warehouse.spark,
-            lambda: warehouse.merge(SILVER, silver_changes(warehouse.read(SILVER), unseen)),
+            lambda: warehouse.merge(SILVER, silver_changes(stored, unseen, cleaning)),
             lambda: _reach(unseen, progress),
         )
         warehouse.set_note(PROGRESS_NOTE, reach)
     return changes.where("row_id IS NOT NULL").drop("source_row_id")
 
 
-def silver_changes(stored: DataFrame, new_bronze: DataFrame) -> DataFrame:
+def silver_changes(
+    stored: DataFrame, new_bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+) -> DataFrame:
     """The rows to merge into a ``stored`` silver table to account for further bronze rows.
 
     Names are decided afresh only for the products that gain or lose a line.
@@ -146,7 +154,7 @@ def silver_changes(stored: DataFrame, new_bronze: DataFrame) -> DataFrame:
         stored, new_bronze.selectExpr("row_id AS source_row_id"), ["source_row_id"]
     ).selectExpr("source_row_id", "bronze_id AS previous_id", "product_id AS previous_product_id")
     arrivals = materialize(
-        latest_lines(new_bronze)
+        latest_lines(new_bronze, cleaning.date_formats)
         .join(previous, "source_row_id", "left")
         .where("previous_id IS NULL OR bronze_id > previous_id")
         .withColumn("merge_action", F.expr("if(previous_id IS NULL, 'inserted', 'replaced')"))
@@ -157,7 +165,7 @@ def silver_changes(stored: DataFrame, new_bronze: DataFrame) -> DataFrame:
         .withColumnRenamed("canonical_product_name", "previous_name")
         .withColumn("merge_action", F.lit("renamed"))
     )
-    return flag_lines(union_all([arrivals, neighbours])).where(
+    return flag_lines(union_all([arrivals, neighbours]), rules=cleaning.rules).where(
         "merge_action <> 'renamed' OR canonical_product_name IS DISTINCT FROM previous_name"
     )
 

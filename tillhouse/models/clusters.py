@@ -117,7 +117,8 @@ def _fit_scaling(customers: DataFrame) -> tuple[ClusterModel, int]:
     logged = customers.select(*(_logged(feature).alias(feature) for feature in FEATURES))
     means = ", ".join(f"coalesce(avg({f}), 0)" for f in FEATURES)
     deviations = ", ".join(f"if(min({f}) < max({f}), stddev_pop({f}), 0)" for f in FEATURES)
-    *scaling, size = logged.selectExpr(f"array({means})", f"array({deviations})", "count(*)").first()
+    summary = logged.selectExpr(f"array({means})", f"array({deviations})", "count(*)")
+    *scaling, size = summary.first()
     return ClusterModel(*scaling), size
 
 

@@ -81,9 +81,9 @@ def backtest_errors(results: DataFrame) -> DataFrame:
 
 def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
     """Every month of every earlier year per category: 0 without lines, null before trade began."""
-    month_index = "year_number * 12 + month_number - 1"
+    month = "year_number * 12 + month_number - 1"
     history = monthly.where(f"year_number < {year}").selectExpr(
-        "category", "sales", "lines", f"{month_index} AS month", f"min({month_index}) OVER () AS start"
+        "category", "sales", "lines", f"{month} AS month", f"min({month}) OVER () AS start"
     )
     calendar = (
         history.select("category", "start")

@@ -28,12 +28,14 @@ FEATURE_SLOTS = 2**13
 SCORE_DECIMALS = 5
 
 
-def labelled_lines(star: Star) -> DataFrame:
-    """The dated lines with a known profit: ``row_id``, ``full_date``, ``is_loss`` and predictors."""
-    known = star.lines("full_date").where("profit IS NOT NULL")
+def labelled_lines(star: Star, period: Column) -> DataFrame:
+    """``row_id``, ``is_loss`` and the predictors of the lines with a known profit.
+
+    ``period`` is a condition on ``full_date``.
+    """
+    known = star.lines("full_date").where(period).where("profit IS NOT NULL")
     return star.describe(known, *CATEGORICAL, how="left").selectExpr(
         "row_id",
-        "full_date",
         "profit < 0 AS is_loss",
         *CATEGORICAL,
         *(f"{value} AS {name}" for name, value in NUMERIC.items()),
@@ -68,10 +70,10 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
 
 
 def train_and_score(star: Star, cutoff: date, model_folder: str) -> DataFrame:
-    """Learn from the lines before ``cutoff``, store the model, and score all later lines with it."""
-    lines = labelled_lines(star)
-    train(lines.where(F.col("full_date") < cutoff)).save(model_folder)
-    return score(PipelineModel.load(model_folder), lines.where(F.col("full_date") >= cutoff))
+    """Learn from the lines before ``cutoff``, store the model, and score later lines with it."""
+    is_earlier = F.col("full_date") < cutoff
+    train(labelled_lines(star, is_earlier)).save(model_folder)
+    return score(PipelineModel.load(model_folder), labelled_lines(star, ~is_earlier))
 
 
 def score_quality(scored: DataFrame) -> DataFrame:

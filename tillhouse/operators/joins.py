@@ -11,12 +11,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast, fits_one_task
+from tillhouse.operators.sizes import fits_broadcast, fits_one_task, shuffle_tasks
+from tillhouse.runtime import materialize
 
-ROWS_PER_SPLIT = 1_000_000
-# Bounds the broadcast list of hot keys. A key beyond it is joined without salt, and holds less
-# than a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# Keys are counted in this many hash buckets per shuffle task. More buckets repeat fewer of the
+# table's rows; fewer make the counting cheaper.
+BUCKETS_PER_TASK = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,48 +33,53 @@ def lookup_all(
     """Join ``rows`` to several tables, each on its own columns of ``rows``.
 
     A plain join is used where skew cannot hurt: the table is small enough for Spark to broadcast,
-    or all the rows would fit one task. Otherwise the hot keys are salted.
+    or all the rows would fit one task. The planner takes an aggregate to be about as large as its
+    input, so a table that looks too large is stored and measured first. Only one that really is
+    too large makes the rows shuffle, and then hot keys are salted.
     """
     few_rows = fits_one_task(rows)
     joined = rows
     for table, on in tables:
         if few_rows or fits_broadcast(table):
             joined = joined.join(table, list(on), how)
+        elif fits_broadcast(measured := materialize(table)):
+            joined = joined.join(measured, list(on), how)
         else:
-            joined = salted_join(joined, table, on, how, hot_keys(rows, on))
+            joined = salted_join(joined, measured, on, how, key_source=rows)
     return joined
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
-    """The keys with more rows than one task should get, and into how many ``_splits`` they go."""
-    return (
-        rows.groupBy(*on)
-        .agg(F.expr(f"int(ceil(count(*) / {rows_per_split})) AS _splits"))
-        .where("_splits > 1")
-        .orderBy(F.desc("_splits"), *on)
-        .limit(MAX_HOT_KEYS)
-    )
-
-
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Spread the rows of each of the :func:`hot_keys` over its splits, and join split by split.
+    """A shuffle join in which no key gives a task much more than its fair share of ``rows``.
 
-    The table's row is repeated for every split, so the result is the same whichever split a row
-    lands in. Rows with a null key match nothing and are simply spread out.
+    Rows are counted per hash bucket of their key, in ``key_source`` if that is cheaper to read. A
+    bucket with several fair shares is cut into as many splits, and its table rows are repeated for
+    each, so the result is the same whichever split a row lands in. Fewer buckets than there are
+    tasks can exceed a fair share, which bounds the list that is broadcast.
     """
-    keys = list(on)
-    hot = F.broadcast(hot)
-    has_null = " OR ".join(f"{key} IS NULL" for key in keys)
-    salt = f"if({has_null}, spark_partition_id(), spark_partition_id() % coalesce(_splits, 1))"
-    spread = rows.join(hot, keys, "left").withColumn("_salt", F.expr(salt)).drop("_splits")
-    repeated = (
-        table.join(hot, keys, "left")
-        .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_splits, 1) - 1))"))
-        .drop("_splits")
+    tasks = shuffle_tasks(rows)
+    bucket = F.expr(f"pmod(xxhash64({', '.join(on)}), {tasks * BUCKETS_PER_TASK}) AS _bucket")
+    crowded = F.broadcast(
+        (rows if key_source is None else key_source)
+        .groupBy(bucket)
+        .agg(F.expr(f"int(ceil({tasks} * (count(*) / sum(count(*)) OVER ()))) AS _splits"))
+        .where("_splits > 1")
     )
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        with_splits = side.select("*", bucket).join(crowded, "_bucket", "left")
+        return with_splits.selectExpr(*side.columns, f"{salt} AS _salt")
+
+    # A task that runs again after a lost executor has the same number, and so the same salt.
+    spread = salted(rows, "spark_partition_id() % coalesce(_splits, 1)")
+    repeated = salted(table, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -39,7 +39,9 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = BLOCK
     return pairs.where(f"baskets >= {min_baskets}")
 
 
-def _remaining(entries: DataFrame, large: DataFrame, aside: DataFrame, block_size: int) -> DataFrame:
+def _remaining(
+    entries: DataFrame, large: DataFrame, aside: DataFrame, block_size: int
+) -> DataFrame:
     """The entries that were not set aside, with the number of ``blocks`` their basket needs."""
     blocks = large.join(aside.groupBy("basket").count(), "basket", "left").selectExpr(
         "basket", f"int(ceil((size - coalesce(count, 0)) / {block_size})) AS blocks"

@@ -66,12 +66,8 @@ def _sightings(events: DataFrame, entity: str, name: str, longest_period: int |
 
     The window runs over an entity's distinct days, so even the busiest entity is a small group.
     """
-    days = (
-        events.select(entity, "_day")
-        .dropna()
-        .distinct()
-        .selectExpr("_day", f"lag(_day) OVER (PARTITION BY {entity} ORDER BY _day) AS _previous_day")
-    )
+    previous_day = f"lag(_day) OVER (PARTITION BY {entity} ORDER BY _day) AS _previous_day"
+    days = events.select(entity, "_day").dropna().distinct().selectExpr("_day", previous_day)
     if longest_period is not None:
         within_reach = f"if(_day - _previous_day < {longest_period}, _previous_day, NULL)"
         days = days.withColumn("_previous_day", F.expr(within_reach))

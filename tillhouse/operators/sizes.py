@@ -18,5 +18,10 @@ def fits_one_task(rows: DataFrame) -> bool:
     return size <= _settings(rows).filesMaxPartitionBytes()
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle of ``rows`` is spread, before small ones are combined."""
+    return _settings(rows).numShufflePartitions()
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

@@ -11,42 +11,62 @@ from tillhouse.layers.gold import rebuild_star, under_canonical_names
 from tillhouse.layers.silver import SILVER, refresh_silver, silver_lines
 from tillhouse.layers.staging import STAGING, load_staging
 from tillhouse.quality.integrity import row_counts
-from tillhouse.schemas import STAR_TABLES
+from tillhouse.quality.spellings import unify_spellings
+from tillhouse.rules import STANDARD_CLEANING, Cleaning
+from tillhouse.runtime import materialize, run_together
+from tillhouse.schemas import FIELD_TYPES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
+TEXT_FIELDS = tuple(field for field, sql_type in FIELD_TYPES.items() if sql_type == "string")
+
 _RESUME_NOTE = "build.silver_awaiting_gold"
 
 
 def build_warehouse(
-    spark: SparkSession, extract_folder: str, warehouse_root: str, history: DataFrame | None = None
+    spark: SparkSession,
+    extract_folder: str,
+    warehouse_root: str,
+    history: DataFrame | None = None,
+    cleaning: Cleaning = STANDARD_CLEANING,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Take the extracts in as one load, rebuild silver and gold, and return the row counts.
 
-    ``history`` gives a new warehouse its earlier raw rows. Each layer is published when it is
+    ``history`` gives a new warehouse its earlier raw rows. Each stage is published when it is
     done, and the load is known by its content, so running again never appends it twice. Rejected
     files, key conflicts and lines that miss the fact are logged and kept in the ``audit`` layer.
     """
     warehouse = Warehouse(spark, warehouse_root)
-    warehouse.create(STAGING, BRONZE, SILVER, *STAR_TABLES)
-    if history is not None:
-        import_history(warehouse, history)
-    staged = load_staging(warehouse, extract_folder)
+    with warehouse.update():
+        warehouse.create(STAGING, BRONZE, SILVER, *STAR_TABLES)
+        intake = [lambda: load_staging(warehouse, extract_folder)]
+        if history is not None:
+            intake.append(lambda: import_history(warehouse, history))
+        staged, *_ = run_together(spark, *intake)
     append_load(warehouse, staged, _content_id(staged), position="line_no")
-    publish_kpi_views(rebuild_from_bronze(warehouse))
+    publish_kpi_views(rebuild_from_bronze(warehouse, cleaning, ignore_case))
     return row_counts({"staging": staged, **loaded_tables(warehouse)})
 
 
-def rebuild_from_bronze(warehouse: Warehouse) -> Star:
-    """Rebuild silver, then gold. After a stop between the two, only gold is left to do."""
-    last_id = bronze_extent(warehouse).last_id
-    if warehouse.note(_RESUME_NOTE) != last_id:
+def rebuild_from_bronze(
+    warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING, ignore_case: bool = False
+) -> Star:
+    """Rebuild silver, then gold. After a stop between the two, only gold is left to do.
+
+    With ``ignore_case``, text that differs only in case enters the star in its usual spelling.
+    """
+    source = f"bronze up to {bronze_extent(warehouse).last_id}, {cleaning}"
+    if warehouse.note(_RESUME_NOTE) != source:
         with warehouse.update():
-            refresh_silver(warehouse, warehouse.read(BRONZE))
-            warehouse.set_note(_RESUME_NOTE, last_id)
+            refresh_silver(warehouse, warehouse.read(BRONZE), cleaning)
+            warehouse.set_note(_RESUME_NOTE, source)
+    lines = under_canonical_names(silver_lines(warehouse))
+    if ignore_case:
+        lines = materialize(unify_spellings(lines, TEXT_FIELDS))
     with warehouse.update():
         warehouse.set_note(_RESUME_NOTE, None)
-        return rebuild_star(warehouse, under_canonical_names(silver_lines(warehouse)))
+        return rebuild_star(warehouse, lines)
 
 
 def loaded_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics.kpis import sales_kpis
 from tillhouse.functions.dates import calendar_month
 from tillhouse.functions.measures import order_count, total_profit, total_sales
-from tillhouse.functions.rules import is_loadable
 from tillhouse.layers.silver import type_fields
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.rules import LOADED, loadable_lines, with_outcome
 from tillhouse.runtime import materialize
 from tillhouse.schemas import MEASURE_FIELDS, MONEY_TOTAL, Table
 from tillhouse.sources.warehouse import DELETED, Warehouse
@@ -38,14 +38,13 @@ def kpis_from_history(bronze: DataFrame) -> DataFrame:
     Rows are typed and judged first, so the shuffles carry a few numbers instead of all the text.
     """
     judged = (
-        type_fields(bronze.selectExpr("*", "row_id AS source_row_id"))
+        with_outcome(type_fields(bronze.selectExpr("*", "row_id AS source_row_id")))
         .where("row_id IS NOT NULL")
-        .withColumn("loadable", is_loadable())
         .selectExpr(
             "source_row_id",
             "row_id",
             "bronze_id",
-            "loadable",
+            f"outcome = '{LOADED}' AS loadable",
             "order_id",
             "order_date",
             *MEASURE_FIELDS,
@@ -67,7 +66,7 @@ def restate_months(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFr
     A line replaces the star's row with the same id, or cancels it if the line is not loadable.
     Distinct orders cannot be adjusted by a difference, so touched months are counted afresh.
     """
-    incoming = _in_months(lines.where(is_loadable()), "order_date")
+    incoming = _in_months(loadable_lines(lines), "order_date")
     removed = _in_months(star.lines("full_date"), "full_date").join(lines, "row_id", "left_semi")
     touched = materialize(incoming.unionByName(removed).select(*MONTH).distinct())
 

@@ -57,8 +57,8 @@ def run_reports(star: Star, output_folder: str) -> DataFrame:
     Most reports start from the same few subtotals of the fact, so those are computed once.
     """
     spark = star.fact.sparkSession
-    publish_kpi_views(star)
     prepared = star.with_stored_subtotals(DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION, DIM_DATE)
+    publish_kpi_views(prepared)
     deliveries = [
         partial(_deliver, prepared, number, name, output_folder)
         for number, name in enumerate(REPORTS, start=1)

@@ -68,7 +68,8 @@ MONTHLY_KPI_RESTATEMENT = f"""
     SELECT year(full_date)::INT AS year_number, month(full_date)::INT AS month_number,
         count(DISTINCT order_id) FILTER (is_old) AS old_order_count,
         count(DISTINCT order_id) FILTER (is_new) AS new_order_count,
-        sum(sales) FILTER (is_old) AS old_total_sales, sum(sales) FILTER (is_new) AS new_total_sales,
+        sum(sales) FILTER (is_old) AS old_total_sales,
+        sum(sales) FILTER (is_new) AS new_total_sales,
         sum(profit) FILTER (is_old) AS old_total_profit,
         sum(profit) FILTER (is_new) AS new_total_profit
     FROM versions GROUP BY year_number, month_number HAVING bool_or(is_old <> is_new)"""

@@ -30,7 +30,10 @@ def foreign_key_orphans(star: Star) -> DataFrame:
     """Every key value in the fact that its dimension lacks, with the lines and sales behind it."""
     return union_all(
         orphan_keys(star.fact, star[dimension], key, total_sales()).selectExpr(
-            f"'{key}' AS key_column", f"{key} AS key_value", "row_count AS line_count", "total_sales"
+            f"'{key}' AS key_column",
+            f"{key} AS key_value",
+            "row_count AS line_count",
+            "total_sales",
         )
         for key, dimension in FOREIGN_KEYS.items()
     )

@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, total_profit, total_sales
-from tillhouse.functions.rules import (
+from tillhouse.layers.product_names import canonical_name_evidence
+from tillhouse.operators.joins import lookup
+from tillhouse.rules import (
     BUSINESS_RULES,
     REQUIRED_FIELDS,
     has_invalid_value,
-    is_valid,
-    load_outcome,
+    with_outcome,
+    with_validity,
 )
-from tillhouse.functions.text import folded
-from tillhouse.layers.product_names import canonical_name_evidence
-from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 from tillhouse.schemas import FIELDS
 
-KEYS_AND_NAMES = ("customer_id", "product_id", "product_name", "ship_mode", "city", "state")
-
 
 def flag_summary(lines: DataFrame, rules: Mapping[str, str] = BUSINESS_RULES) -> DataFrame:
     """One row: how many lines there are, how many are flagged, and how many break each rule."""
@@ -50,7 +47,8 @@ def missing_values(lines: DataFrame) -> DataFrame:
     )
     columns = "column_name, null_count, valid_null_count, is_required"
     return (
-        lines.withColumn("valid", is_valid())
+        with_validity(lines)
+        .selectExpr("*", "NOT has_invalid_value AS valid")
         .selectExpr(f"stack({len(FIELDS)}, {per_field}) AS ({columns})")
         .withColumn("passed", F.expr("NOT is_required OR valid_null_count = 0"))
     )
@@ -58,8 +56,7 @@ def missing_values(lines: DataFrame) -> DataFrame:
 
 def reconcile_load(lines: DataFrame) -> DataFrame:
     """Lines and money per load outcome, so that what the fact loses is visible and adds up."""
-    outcome = load_outcome().alias("outcome")
-    return lines.groupBy(outcome).agg(line_count(), total_sales(), total_profit())
+    return with_outcome(lines).groupBy("outcome").agg(line_count(), total_sales(), total_profit())
 
 
 def name_conflicts(lines: DataFrame) -> DataFrame:
@@ -102,20 +99,3 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
         .where("row_id > original_row_id")
         .select("row_id", "original_row_id", "order_id", "sales", "copy_count")
     )
-
-
-def case_variants(lines: DataFrame, columns: Sequence[str] = KEYS_AND_NAMES) -> DataFrame:
-    """The values that are one to a case-insensitive database but several to exact comparison."""
-    return (
-        lines.unpivot([], list(columns), "column_name", "spelling")
-        .where("spelling IS NOT NULL")
-        .groupBy("column_name", "spelling")
-        .agg(F.expr("count(*) AS uses"))
-        .groupBy("column_name", folded("spelling").alias("folded_value"))
-        .agg(
-            F.expr("count(*) AS spelling_count"),
-            F.expr("sum(uses) AS line_count"),
-            F.expr("min_by(spelling, struct(-uses, spelling)) AS usual_spelling"),
-        )
-        .where("spelling_count > 1")
-    )

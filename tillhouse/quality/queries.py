@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.dimensions import attribute_conflicts
 from tillhouse.layers.staging import audit_files
-from tillhouse.quality import integrity, lines, raw
+from tillhouse.quality import integrity, lines, raw, spellings
 from tillhouse.schemas import BRONZE_SALES, EXTRACT_LINES, ORDER_LINES, STAGING_SALES, STAR_TABLES
 from tillhouse.sources.tables import read_table
 from tillhouse.star import Star
@@ -38,6 +38,11 @@ def ignored_corrections_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.ignored_corrections(staged, read_table(spark, data_dir, BRONZE_SALES))
 
 
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the history that a build would load, and those it would lose at each step."""
+    return raw.reconcile_history(read_table(spark, data_dir, BRONZE_SALES))
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many typed lines are flagged, and why."""
     return lines.flag_summary(read_table(spark, data_dir, ORDER_LINES))
@@ -70,7 +75,12 @@ def duplicate_line_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_variant_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and names that differ only in case."""
-    return lines.case_variants(read_table(spark, data_dir, ORDER_LINES))
+    return spellings.case_variants(read_table(spark, data_dir, ORDER_LINES))
+
+
+def usual_spelling_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed lines with the keys and names that differ only in case in one spelling."""
+    return spellings.unify_spellings(read_table(spark, data_dir, ORDER_LINES))
 
 
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

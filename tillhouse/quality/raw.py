@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert, to_integer
+from tillhouse.functions.text import is_blank
 from tillhouse.layers.bronze import latest_rows
+from tillhouse.layers.silver import type_fields
 from tillhouse.operators.joins import lookup, prefilter
+from tillhouse.operators.latest import latest_per_key
+from tillhouse.rules import LOADED, SUPERSEDED, with_outcome
 from tillhouse.schemas import FIELD_TYPES, FIELDS
 
 # The longest text, in characters, that downstream systems accept per field.
@@ -101,3 +105,40 @@ def ignored_corrections(staged: DataFrame, bronze: DataFrame) -> DataFrame:
         .where("bronze_value IS DISTINCT FROM staged_value")
         .select("staged_id", "row_id", "column_name", "bronze_id", "bronze_value", "staged_value")
     )
+
+
+def reconcile_history(bronze: DataFrame) -> DataFrame:
+    """How many raw rows a build would load, and how many it would lose at each step on the way.
+
+    The counts add up to the history, and ``loaded`` is the size of the fact.
+    """
+    typed = with_outcome(type_fields(bronze.selectExpr("*", "row_id AS spelling")))
+    outcome = (
+        F.when(is_blank("spelling"), "missing_row_id")
+        .when(F.isnull("row_id"), "unusable_row_id")
+        .otherwise(F.col("outcome"))
+    )
+    judged = typed.select("spelling", "bronze_id", "row_id", outcome.alias("outcome"))
+    per_id = (
+        latest_per_key(judged, ["spelling"], ["bronze_id"], F.expr("count(*) AS versions"))
+        .groupBy("row_id", "outcome")
+        .agg(
+            F.expr("sum(versions) AS versions"),
+            F.expr("if(outcome = 'missing_row_id', sum(versions), count(*)) AS kept"),
+        )
+        .withColumn("outranked", F.expr(f"if(outcome = '{LOADED}', kept - 1, 0)"))
+    )
+    fates = f"""
+        stack(
+            3,
+            outcome, kept - outranked,
+            'older_version', versions - kept,
+            '{SUPERSEDED}', outranked
+        ) AS (outcome, row_count)
+    """
+    return (
+        per_id.selectExpr(fates)
+        .groupBy("outcome")
+        .agg(F.expr("sum(row_count) AS row_count"))
+        .where("row_count > 0")
+    )

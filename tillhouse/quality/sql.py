@@ -8,6 +8,7 @@ from tillhouse.functions.sql import (
     ALL_FIELDS,
     INVALID,
     PARSED_LINES,
+    TYPED_FIELDS,
     VALID_LINES,
     converted,
 )
@@ -89,19 +90,36 @@ NOT_NULL_CHECK = f"""
         NOT (is_required AND valid_null_count > 0) AS passed
     FROM ({_NULL_COUNTS})"""
 
+_OUTCOME = f"""
+    CASE WHEN {INVALID} THEN 'invalid_value'
+         WHEN order_id IS NULL THEN 'missing_order_id'
+         WHEN order_date IS NULL THEN 'missing_order_date'
+         WHEN customer_id IS NULL THEN 'missing_customer'
+         WHEN product_id IS NULL THEN 'missing_product'
+         WHEN (country || city || state || postal_code || region) IS NULL THEN 'missing_location'
+         WHEN ship_mode IS NULL THEN 'missing_ship_mode'
+         ELSE 'loaded' END"""
+
 LOAD_RECONCILIATION = f"""
-    SELECT CASE WHEN {INVALID} THEN 'invalid_value'
-            WHEN order_id IS NULL THEN 'missing_order_id'
-            WHEN order_date IS NULL THEN 'missing_order_date'
-            WHEN customer_id IS NULL THEN 'missing_customer'
-            WHEN product_id IS NULL THEN 'missing_product'
-            WHEN (country || city || state || postal_code || region) IS NULL
-                THEN 'missing_location'
-            WHEN ship_mode IS NULL THEN 'missing_ship_mode'
-            ELSE 'loaded' END AS outcome,
-        count(*) AS line_count, sum(sales) AS total_sales, sum(profit) AS total_profit
+    SELECT {_OUTCOME} AS outcome, count(*) AS line_count, sum(sales) AS total_sales,
+        sum(profit) AS total_profit
     FROM order_lines GROUP BY outcome"""
 
+HISTORY_RECONCILIATION = f"""
+    WITH judged AS (
+        SELECT bronze_id, row_id,
+            CASE WHEN coalesce(trim(written_id, ' '), '') = '' THEN 'missing_row_id'
+                 WHEN bronze_id < max(bronze_id) OVER (PARTITION BY written_id) THEN 'older_version'
+                 WHEN row_id IS NULL THEN 'unusable_row_id'
+                 ELSE {_OUTCOME} END AS fate
+        FROM (SELECT bronze_id, row_id AS written_id, {TYPED_FIELDS} FROM bronze_sales))
+    SELECT if(fate = 'loaded' AND has_rival, 'superseded_row_id', fate) AS outcome,
+        count(*) AS row_count
+    FROM (
+        SELECT fate, bronze_id < max(bronze_id) OVER (PARTITION BY row_id, fate) AS has_rival
+        FROM judged)
+    GROUP BY outcome"""
+
 PRODUCT_NAME_CONFLICTS = """
     SELECT product_id, product_name, count(*) OVER (PARTITION BY product_id) AS name_count,
         count(*) AS line_count, min(order_date) AS first_order_date,
@@ -139,6 +157,16 @@ CASE_VARIANT_VALUES = """
         first(spelling ORDER BY uses DESC, spelling) AS usual_spelling
     FROM spellings GROUP BY column_name, folded_value HAVING spelling_count > 1"""
 
+_RESPELLED = ", ".join(
+    f"""coalesce((
+        SELECT usual_spelling FROM variants
+        WHERE column_name = '{column}' AND folded_value = lower(rtrim({column}, ' '))
+    ), {column}) AS {column}"""
+    for column in ("customer_id", "product_id", "product_name", "ship_mode", "city", "state")
+)
+USUAL_SPELLING_LINES = f"""
+    WITH variants AS ({CASE_VARIANT_VALUES}) SELECT * REPLACE ({_RESPELLED}) FROM order_lines"""
+
 FOREIGN_KEY_ORPHANS = _union(
     f"""
     SELECT '{key}' AS key_column, {key} AS key_value, count(*) AS line_count,

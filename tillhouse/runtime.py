@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide skew from
     # adaptive execution. This keeps the true size of outsized blocks.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A build or a stream batch runs more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

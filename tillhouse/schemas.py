@@ -53,8 +53,7 @@ class Table:
     """The declaration of a table. Schemas are always declared and never inferred.
 
     ``key`` identifies a row, and so does each ``unique`` column by itself. Those and the
-    ``required`` columns are never null. ``sort_by`` orders the rows within each written file, which
-    lets Parquet statistics skip data for filters on those columns.
+    ``required`` columns are never null.
     """
 
     layer: str
@@ -63,7 +62,6 @@ class Table:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -160,6 +158,5 @@ FACT_SALES = Table(
     },
     key=("row_id",),
     required=("order_id", *FOREIGN_KEYS),
-    sort_by=("date_key",),
 )
 STAR_TABLES = (*DIMENSION_TABLES, FACT_SALES)

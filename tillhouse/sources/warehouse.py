@@ -24,35 +24,69 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.sets import union_all, without_keys
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import Table, ddl
 from tillhouse.sources.files import Folder
 
+INSERTED = "inserted"
 DELETED = "deleted"
 
+# The columns that merged rows carry beside the table's own.
+MERGE_COLUMNS = {"merge_action": "string", "merge_no": "int"}
+NOT_DELETED = f"merge_action IS DISTINCT FROM '{DELETED}'"
+
+
+def corrected_later(table: Table) -> str:
+    """The join condition under which a row of ``correction`` overrules a row of ``written``."""
+    same_key = " AND ".join(f"written.{column} <=> correction.{column}" for column in table.key)
+    return f"{same_key} AND coalesce(written.merge_no, 0) < correction.merge_no"
+
+
+@dataclass
+class Layout:
+    """A table's columns and key, and its folders: plain rows, and what merges have added."""
+
+    columns: dict[str, str]
+    key: list[str]
+    rows: list[str] = field(default_factory=list)
+    inserts: list[str] = field(default_factory=list)
+    corrections: list[str] = field(default_factory=list)
+    merges: int = 0
+
+    @classmethod
+    def empty(cls, table: Table) -> Layout:
+        return cls(dict(table.columns), list(table.key))
+
+    @property
+    def folders(self) -> list[str]:
+        return [*self.rows, *self.inserts, *self.corrections]
+
 
 @dataclass
 class Manifest:
-    """One version of a warehouse: per table its folders of rows and of later changes."""
+    """One version of a warehouse: its tables by path, and the notes that jobs left with them."""
 
     version: int = 0
-    rows: dict[str, list[str]] = field(default_factory=dict)
-    changes: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, Layout] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> Manifest:
+        content = json.loads(text)
+        tables = {path: Layout(**layout) for path, layout in content.pop("tables").items()}
+        return cls(tables=tables, **content)
+
 
 class Warehouse:
     """The tables under ``root``, as last published when it was opened or updated.
 
-    A table is rewritten in one piece once it has gathered ``max_change_sets`` merges.
+    A table is rewritten in one piece once it has gathered ``max_merges`` merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_change_sets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, max_merges: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.max_change_sets = max_change_sets
+        self.root = Folder(spark, root).uri
+        self.max_merges = max_merges
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = self._published()
         self._updating = False
@@ -62,8 +96,18 @@ class Warehouse:
         """A new, empty warehouse in the session's shared scratch space."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def tables(self) -> list[Table]:
+        """All tables that have been created, with their columns and keys."""
+        return [
+            Table(*path.split("/"), layout.columns, tuple(layout.key))
+            for path, layout in sorted(self._manifest.tables.items())
+        ]
+
     def has(self, table: Table) -> bool:
-        return table.path in self._manifest.rows
+        return table.path in self._manifest.tables
+
+    def layout(self, table: Table) -> Layout:
+        return self._manifest.tables.get(table.path) or Layout.empty(table)
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that a job recorded together with its data, such as its progress."""
@@ -71,25 +115,23 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. A table that was never written is empty."""
-        if self._manifest.changes.get(table.path):
+        layout = self.layout(table)
+        if layout.corrections:
             return self.read_merged(table).drop("merge_action")
-        return self._scan(self._manifest.rows.get(table.path, []), table.columns)
+        return self._scan(layout.folders, table.columns)
 
     def read_merged(self, table: Table, untouched: str = "kept") -> DataFrame:
-        """The current rows, with what the last merge did to each in ``merge_action``."""
-        stored = self._scan(self._manifest.rows.get(table.path, []), table.columns)
-        stored = stored.withColumn("merge_action", F.lit(untouched))
-        folders = self._manifest.changes.get(table.path, [])
-        if not folders:
-            return stored
-        changes = union_all(
-            self._scan([folder], _change_columns(table)).selectExpr("*", f"{number} AS merge_no")
-            for number, folder in enumerate(folders, start=1)
-        )
-        newest = latest_per_key(changes, table.key, ["merge_no"]) if len(folders) > 1 else changes
-        action = F.expr(f"if(merge_no = {len(folders)}, merge_action, '{untouched}')")
-        changed = newest.where(f"merge_action <> '{DELETED}'").withColumn("merge_action", action)
-        return without_keys(stored, changes, table.key).unionByName(changed.drop("merge_no"))
+        """The current rows, with what the last merge did to each in ``merge_action``.
+
+        Outdated rows are shed by an anti join with the corrected keys. Those lie in folders of
+        their own, so Spark knows their size and leaves the table unshuffled while they are few.
+        """
+        layout, columns = self.layout(table), {**table.columns, **MERGE_COLUMNS}
+        written = self._scan(layout.folders, columns).where(NOT_DELETED).alias("written")
+        corrections = self._scan(layout.corrections, columns).alias("correction")
+        action = f"if(merge_no = {layout.merges}, merge_action, '{untouched}') AS merge_action"
+        current = written.join(corrections, F.expr(corrected_later(table)), "left_anti")
+        return current.selectExpr(*table.columns, action)
 
     @contextmanager
     def update(self) -> Iterator[None]:
@@ -124,44 +166,54 @@ class Warehouse:
             for table in tables:
                 if not self.has(table):
                     Folder(self.spark, f"{self.root}/{table.path}").create()
-                    self._manifest.rows[table.path] = []
+                    self._manifest.tables[table.path] = Layout.empty(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as written."""
         with self.update():
-            folder = self._write(table, rows, table.columns)
-            self._manifest.rows[table.path] = [folder]
-            self._manifest.changes.pop(table.path, None)
-        return self._scan([folder], table.columns)
+            layout = Layout.empty(table)
+            layout.rows.append(self._write(table, _conformed(rows, table.columns)))
+            self._manifest.tables[table.path] = layout
+        return self._scan(layout.rows, table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` without touching the stored ones, and return them as written."""
+        if table.key:
+            raise ValueError(f"{table.path} has a key, so rows must be merged into it")
         with self.update():
-            self.compact(table)
-            folder = self._write(table, rows, table.columns)
-            self._manifest.rows.setdefault(table.path, []).append(folder)
+            folder = self._write(table, _conformed(rows, table.columns))
+            self._manifest.tables.setdefault(table.path, Layout.empty(table)).rows.append(folder)
         return self._scan([folder], table.columns)
 
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
         """Insert, replace or delete rows by the table's key, and return the changes as written.
 
-        ``changes`` has one row per key and a ``merge_action``; the action ``'deleted'`` removes
-        the key. Only the changes are written, so the cost does not grow with the table.
+        ``changes`` has one row per key and a ``merge_action``: ``'inserted'`` for a key known to
+        be new, ``'deleted'`` to remove the key, and any other word to replace whatever is there.
+        Only the changes are written, so the cost does not grow with the table.
         """
         if not table.key:
             raise ValueError(f"{table.path} has no key to merge on")
+        columns = {**table.columns, "merge_action": "string"}
         with self.update():
-            if len(self._manifest.changes.get(table.path, [])) >= self.max_change_sets:
+            if self.layout(table).merges >= self.max_merges:
                 self.compact(table)
-            folder = self._write(table, changes, _change_columns(table))
-            self._manifest.rows.setdefault(table.path, [])
-            self._manifest.changes.setdefault(table.path, []).append(folder)
-        return self._scan([folder], _change_columns(table))
+            layout = self._manifest.tables.setdefault(table.path, Layout.empty(table))
+            layout.merges += 1
+            labelled = _conformed(changes, columns).selectExpr(
+                "*", f"{layout.merges} AS merge_no", f"merge_action <=> '{INSERTED}' AS new_keys"
+            )
+            folder = self._write(table, labelled, "new_keys")
+            lists = {"new_keys=true": layout.inserts, "new_keys=false": layout.corrections}
+            parts = sorted(lists.keys() & Folder(self.spark, f"{self.root}/{folder}").names())
+            for part in parts:
+                lists[part].append(f"{folder}/{part}")
+        return self._scan([f"{folder}/{part}" for part in parts], columns)
 
     def compact(self, table: Table) -> None:
         """Fold past merges into the table, which makes reading it a plain scan again."""
         with self.update():
-            if self._manifest.changes.get(table.path):
+            if self.layout(table).merges:
                 self.replace(table, self.read(table))
 
     def unused_folders(self) -> list[str]:
@@ -170,36 +222,37 @@ class Warehouse:
         They are never deleted here, because a reader may still be working on an earlier version.
         """
         manifest = self._published()
-        listed = (*manifest.rows.values(), *manifest.changes.values())
-        used = {folder for folders in listed for folder in folders}
-        return [
-            f"{self.root}/{path}/{name}"
-            for path in sorted(manifest.rows)
-            for name in Folder(self.spark, f"{self.root}/{path}").names()
-            if f"{path}/{name}" not in used and name < f"{manifest.version + 1:010d}"
-        ]
+        unpublished = f"{manifest.version + 1:010d}"
+        unused = []
+        for path, layout in sorted(manifest.tables.items()):
+            used = {folder.removeprefix(f"{path}/").partition("/")[0] for folder in layout.folders}
+            others = sorted(set(Folder(self.spark, f"{self.root}/{path}").names()) - used)
+            unused += [f"{self.root}/{path}/{name}" for name in others if name < unpublished]
+        return unused
 
     def _published(self) -> Manifest:
         name = self._manifests.last_name()
         if name is None or not name.endswith(".json"):
             return Manifest()
-        return Manifest(**json.loads(self._manifests.read_text(name)))
+        return Manifest.from_json(self._manifests.read_text(name))
 
-    def _write(self, table: Table, rows: DataFrame, columns: Mapping[str, str]) -> str:
+    def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{table.path}/{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in columns.items()))
-        if table.sort_by:
-            rows = rows.sortWithinPartitions(*table.sort_by)
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
     def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {to}) AS {name}" for name, to in columns.items())
-            return self.spark.sql(f"SELECT {nulls} LIMIT 0")
+            return self.spark.sql(no_rows(columns))
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(columns)).parquet(*paths)
 
 
-def _change_columns(table: Table) -> dict[str, str]:
-    return {**table.columns, "merge_action": "string"}
+def no_rows(columns: Mapping[str, str]) -> str:
+    """A statement that returns these columns and no rows."""
+    nulls = ", ".join(f"CAST(NULL AS {to}) AS {name}" for name, to in columns.items())
+    return f"SELECT {nulls} LIMIT 0"
+
+
+def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in columns.items()))

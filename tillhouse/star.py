@@ -25,6 +25,8 @@ SUBTOTALS = (
     "sum(discount) AS discount_sum",
     "count(discount) AS lines_with_discount",
 )
+# Orders do not add up and are costly to count, so only the key whose reports need them has them.
+EXTRA_SUBTOTALS = {"customer_key": ("count(DISTINCT order_id) AS order_count",)}
 
 
 class Star:
@@ -36,7 +38,7 @@ class Star:
 
     def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = cache(read)
-        self._stored_subtotals: dict[tuple[str, ...], DataFrame] = {}
+        self._stored_subtotals: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame]) -> Star:
@@ -60,16 +62,16 @@ class Star:
     def fact(self) -> DataFrame:
         return self[FACT_SALES]
 
-    def subtotals(self, *keys: str) -> DataFrame:
-        """The :data:`SUBTOTALS` of all fact rows per value of the given columns."""
-        if keys in self._stored_subtotals:
-            return self._stored_subtotals[keys]
-        return self.fact.groupBy(*keys).agg(*map(F.expr, SUBTOTALS))
+    def subtotals(self, key: str) -> DataFrame:
+        """The :data:`SUBTOTALS` of all fact rows per value of one of its columns."""
+        if key in self._stored_subtotals:
+            return self._stored_subtotals[key]
+        return self.fact.groupBy(key).agg(*map(F.expr, SUBTOTALS + EXTRA_SUBTOTALS.get(key, ())))
 
     def with_stored_subtotals(self, *dimensions: Table) -> Star:
         """The same star with its subtotals by these dimensions computed once, for many reports."""
-        keys = [dimension.key for dimension in dimensions]
-        jobs = [partial(materialize, self.subtotals(*key)) for key in keys]
+        keys = [dimension.key[0] for dimension in dimensions]
+        jobs = [partial(materialize, self.subtotals(key)) for key in keys]
         star = Star(self._read)
         star._stored_subtotals.update(zip(keys, run_together(self.fact.sparkSession, *jobs)))
         return star

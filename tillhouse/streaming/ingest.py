@@ -11,6 +11,7 @@ from tillhouse.layers.bronze import BRONZE, append_loads, append_rows
 from tillhouse.layers.current_state import upsert_typed
 from tillhouse.layers.gold import follow_silver
 from tillhouse.layers.silver import merge_silver, silver_lines
+from tillhouse.rules import STANDARD_CLEANING, Cleaning
 from tillhouse.runtime import run_together
 from tillhouse.schemas import EXTRACT_LINES, Table
 from tillhouse.sources.extracts import number_lines, scan_lines
@@ -26,7 +27,9 @@ def land_lines(lines: DataFrame, warehouse: Warehouse, every: str | None = None)
     return start_stream(lines, warehouse, "landing", _land_batch, every)
 
 
-def feed_bronze(staged: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def feed_bronze(
+    staged: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append a stream of loads, which arrive in ascending ``load_no``, to bronze.
 
     Bronze itself remembers which load owns each id, so the stream keeps no state, never forgets an
@@ -43,7 +46,10 @@ def keep_lines_current(
 
 
 def keep_warehouse_current(
-    warehouse: Warehouse, extract_folder: str, every: str | None = None
+    warehouse: Warehouse,
+    extract_folder: str,
+    every: str | None = None,
+    cleaning: Cleaning = STANDARD_CLEANING,
 ) -> StreamingQuery:
     """Take each CSV file that lands in a folder as one load, and merge it through to the star.
 
@@ -51,20 +57,22 @@ def keep_warehouse_current(
     """
 
     def load_batch(target: Warehouse, scanned: DataFrame) -> None:
-        load_files(target, number_lines(scanned, extract_folder))
+        load_files(target, number_lines(scanned, extract_folder), cleaning)
 
     arrivals = scan_lines(warehouse.spark.readStream, extract_folder)
     return start_stream(arrivals, warehouse, "warehouse", load_batch, every)
 
 
-def load_files(warehouse: Warehouse, lines: DataFrame) -> None:
+def load_files(
+    warehouse: Warehouse, lines: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+) -> None:
     """Carry the lines of whole files through all layers, in name order, as one update."""
     with warehouse.update():
         rejected = warehouse.append(staging.REJECTED_FILES, staging.rejected_files(lines))
         staging.log_rejections(rejected)
         staged = warehouse.replace(staging.STAGING, staging.accepted_records(lines, rejected))
         if not append_loads(warehouse, staged, "file_name", "line_no").isEmpty():
-            changes = merge_silver(warehouse, warehouse.read(BRONZE))
+            changes = merge_silver(warehouse, warehouse.read(BRONZE), cleaning)
             follow_silver(warehouse, silver_lines(warehouse), changes)
 
 

@@ -59,7 +59,7 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The row counts of a warehouse built from the history and then fed the extracts as they land."""
+    """The row counts of a warehouse built from the history, then fed the extracts as they land."""
     warehouse = Warehouse.in_scratch(spark)
     import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     rebuild_from_bronze(warehouse)

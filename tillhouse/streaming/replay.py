@@ -44,4 +44,5 @@ def ascending_slices(rows: DataFrame, column: str, count: int = BATCHES) -> list
         .groupBy("slice")
         .agg(F.min(column), F.max(column))
     )
-    return [rows.where(F.col(column).between(low, high)) for _, low, high in sorted(ranges.collect())]
+    in_order = sorted(ranges.collect())
+    return [rows.where(F.col(column).between(low, high)) for _, low, high in in_order]

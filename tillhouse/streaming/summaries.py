@@ -59,10 +59,7 @@ _KPI_SUMS = {
     "total_profit": MONEY_TOTAL,
 }
 CATEGORY_KPIS = Table(
-    "gold",
-    "monthly_category_kpis",
-    {**_KPI_GROUP, **_KPI_SUMS, "profit_margin": "double"},
-    key=tuple(_KPI_GROUP),
+    "gold", "monthly_category_kpis", {**_KPI_GROUP, **_KPI_SUMS, "profit_margin": "double"}
 )
 ORDERS_SEEN = Table("state", "orders_seen", {"order_id": "string", **_KPI_GROUP})
 
@@ -70,7 +67,7 @@ ORDERS_SEEN = Table("state", "orders_seen", {"order_id": "string", **_KPI_GROUP}
 def monitor_loads(
     bronze: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Track the volume and completeness of raw rows per day of loading; the state is a row a day."""
+    """Track volume and completeness of raw rows per day of loading; the state is a row a day."""
     daily = (
         bronze.groupBy(F.window("load_timestamp", "1 day"))
         .agg(
@@ -86,9 +83,7 @@ def monitor_loads(
             "'updated' AS merge_action",
         )
     )
-    return start_stream(
-        daily, warehouse, "load_monitor", lambda target, days: target.merge(DAILY_LOADS, days), every
-    )
+    return start_stream(daily, warehouse, "load_monitor", _update_days, every)
 
 
 def keep_names_current(
@@ -109,6 +104,10 @@ def keep_kpis_current(
     return start_stream(fact, warehouse, "category_kpis", update, every)
 
 
+def _update_days(warehouse: Warehouse, days: DataFrame) -> None:
+    warehouse.merge(DAILY_LOADS, days)
+
+
 def _update_names(warehouse: Warehouse, lines: DataFrame) -> None:
     lines = lines.where("product_id IS NOT NULL")
     new_names = _first_sightings(warehouse, NAMES_SEEN, lines.where("product_name IS NOT NULL"))
@@ -143,28 +142,32 @@ def _update_kpis(warehouse: Warehouse, lines: DataFrame) -> None:
     orders = materialize(
         lines.groupBy(*ORDERS_SEEN.columns).agg(line_count(), total_sales(), total_profit())
     )
-    new_orders = _first_sightings(warehouse, ORDERS_SEEN, orders)
+    new_orders = _first_sightings(warehouse, ORDERS_SEEN, orders, among=_months_of(orders))
     contributions = union_all(
-        [
-            warehouse.read(CATEGORY_KPIS),
-            new_orders.selectExpr("*", "1L AS order_count"),
-            orders.selectExpr("*", "true AS in_batch"),
-        ]
+        [warehouse.read(CATEGORY_KPIS), new_orders.selectExpr("*", "1L AS order_count"), orders]
     )
-    changes = (
-        contributions.groupBy(*_KPI_GROUP)
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in _KPI_SUMS),
-            F.expr("bool_or(in_batch) AS changed"),
-        )
-        .where("changed")
-        .withColumns({"profit_margin": profit_margin(), "merge_action": F.lit("updated")})
+    sums = (F.expr(f"sum({name}) AS {name}") for name in _KPI_SUMS)
+    totals = contributions.groupBy(*_KPI_GROUP).agg(*sums)
+    warehouse.replace(CATEGORY_KPIS, totals.withColumn("profit_margin", profit_margin()))
+
+
+def _months_of(rows: DataFrame) -> str:
+    """A filter for the months that occur in ``rows``, which lets a scan skip all other months."""
+    years = rows.groupBy("year_number").agg(F.collect_set("month_number")).collect()
+    conditions = (
+        f"(year_number = {year} AND month_number IN ({', '.join(map(str, months))}))"
+        for year, months in years
     )
-    warehouse.merge(CATEGORY_KPIS, changes)
+    return " OR ".join(conditions) or "false"
+
 
+def _first_sightings(
+    warehouse: Warehouse, seen: Table, rows: DataFrame, among: str = "true"
+) -> DataFrame:
+    """Record and return the combinations in ``rows`` that no earlier batch had.
 
-def _first_sightings(warehouse: Warehouse, seen: Table, rows: DataFrame) -> DataFrame:
-    """Record and return the combinations in ``rows`` that no earlier batch had."""
+    ``among`` may narrow down the stored combinations that are worth comparing with.
+    """
     columns = list(seen.columns)
-    earlier = prefilter(warehouse.read(seen), rows, columns[:1])
+    earlier = prefilter(warehouse.read(seen).where(among), rows, columns[:1])
     return warehouse.append(seen, without_keys(rows.select(*columns).distinct(), earlier, columns))
