@@ -1,14 +1,18 @@
-"""One local Spark session for all tests, and the folders of sample tables."""
+"""One local Spark session for all tests, the folders of tables, and a way to make jobs stop."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import odd_rows
+from tests.builders import write_tables
 from tillhouse.runtime import SCRATCH_SETTING, SESSION_SETTINGS
+from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -17,7 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SESSION_SETTINGS)
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
@@ -32,15 +36,56 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def tiny_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session in which no table counts as small, so jobs plan as they would for huge ones."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    return session
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
+def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def larger_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_rows.tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_rows.tables(1), ()))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def stop_after_writing(monkeypatch: pytest.MonkeyPatch):
+    """A context in which a job dies just after it has written the files of a table."""
+    write = Warehouse._write
+
+    @contextmanager
+    def stopping(victim: Table, skip: int = 0) -> Iterator[None]:
+        spared = iter(range(skip))
+
+        def write_then_stop(self: Warehouse, table: Table, *args):
+            folder = write(self, table, *args)
+            if table.path == victim.path and next(spared, None) is None:
+                raise OSError("stopped on purpose")
+            return folder
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(Warehouse, "_write", write_then_stop)
+            yield
+
+    return stopping

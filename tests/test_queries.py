@@ -1,13 +1,72 @@
-"""Every job that SQL can state, against DuckDB over the same sample tables."""
+"""Every job that SQL can state, against DuckDB over the same tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql, statement_for
 from tillhouse.catalog import QUERIES
 
+WITH_SQL = [name for name in QUERIES if statement_for(name)]
+# Jobs whose results are open in part. The tests of their modules check the laws that they obey.
+WITHOUT_SQL = {
+    "approx_distinct_kpis",
+    "approx_sale_size_quantiles",
+    "bronze_incremental_append",
+    "customer_value_clusters",
+    "loss_line_classifier",
+    "monthly_sales_forecast",
+}
+
+# The session and the tables of each setting, as fixture names.
+SETTINGS = {
+    "sample": ("spark", "sample_tables"),
+    "odd_at_scale": ("spark_at_scale", "odd_tables"),
+    "empty": ("spark", "empty_tables"),
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request: pytest.FixtureRequest) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, running side by side because one small job leaves cores idle."""
+    selected = [
+        (item.callspec.params["setting"], item.callspec.params["name"])
+        for item in request.session.items
+        if getattr(item, "function", None) is test_matches_sql
+    ]
+
+    def compare(name, spark, tables):
+        assert_matches_sql(QUERIES[name](spark, tables), tables, statement_for(name))
+
+    def own_session(template):
+        """Jobs publish views under fixed names, so each needs a session of its own."""
+        session = template.newSession()
+        for setting in ("autoBroadcastJoinThreshold", "files.maxPartitionBytes"):
+            session.conf.set(f"spark.sql.{setting}", template.conf.get(f"spark.sql.{setting}"))
+        return session
+
+    pool = ThreadPoolExecutor(6)
+    futures = {}
+    for setting, name in selected:
+        spark, tables = map(request.getfixturevalue, SETTINGS[setting])
+        futures[setting, name] = pool.submit(compare, name, own_session(spark), tables)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+@pytest.mark.parametrize("setting", SETTINGS)
+def test_matches_sql(comparisons, setting, name):
+    comparisons[setting, name].result()
+
+
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+def test_open_ended_jobs_return_nothing_for_empty_tables(spark, empty_tables, name):
+    assert QUERIES[name](spark, empty_tables).collect() == []
+
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_for(name)])
-def test_matches_sql(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), small_tables, statement_for(name))
+def test_every_job_is_checked_one_way_or_the_other():
+    assert set(QUERIES) - set(WITH_SQL) == WITHOUT_SQL

@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.functions.measures import (
     growth_pct,
     money_total,
@@ -63,8 +64,8 @@ def period_kpis(star: Star, start_date: date, end_date: date) -> DataFrame:
     """
     days = max((end_date - start_date).days + 1, 0)
     prior_start = start_date - min(timedelta(days), start_date - date.min)
-    lines = star.lines_between(prior_start, end_date)
-    totals = lines.withColumn("in_period", F.col("full_date") >= start_date).select(
+    lines = star.lines_between(date_literal(prior_start), date_literal(end_date))
+    totals = lines.withColumn("in_period", F.col("full_date") >= date_literal(start_date)).select(
         money_total("if(in_period, sales, NULL)", "total_sales"),
         money_total("if(in_period, profit, NULL)", "total_profit"),
         F.expr("sum(if(in_period, quantity, NULL)) AS total_quantity"),

@@ -17,8 +17,9 @@ from tillhouse.functions.text import cleaned
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)\z"
 SCIENTIFIC = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)[eE][+-]?[0-9]++\z"
-# Zero with any exponent, or a vanishingly small number; the cast would refuse or stall on these.
+# The cast would fail or stall on extreme exponents, so those are settled without it.
 SCIENTIFIC_ZERO = r"\A[+-]?[0.]++[eE]|[eE]-0*+[1-9][0-9]{5}"
+SCIENTIFIC_OVERFLOW = r"[eE]\+?0*+[1-9][0-9]{5}"
 ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 MONTH_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 
@@ -35,8 +36,9 @@ def to_decimal(column: str, sql_type: str) -> Column:
     return F.expr(f"""
         try_cast(CASE
             WHEN {text} RLIKE r'{DECIMAL}' THEN {text}
-            WHEN {text} RLIKE r'{SCIENTIFIC}'
-                THEN if({text} RLIKE r'{SCIENTIFIC_ZERO}', '0', {text})
+            WHEN {text} NOT RLIKE r'{SCIENTIFIC}' THEN NULL
+            WHEN {text} RLIKE r'{SCIENTIFIC_ZERO}' THEN '0'
+            WHEN {text} NOT RLIKE r'{SCIENTIFIC_OVERFLOW}' THEN {text}
         END AS {sql_type})
     """)
 

@@ -11,7 +11,7 @@ from tillhouse.schemas import FIELDS, ddl
 
 # A quoted or a bare field. Possessive quantifiers keep matching linear on very long fields.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-PARSER_OPTIONS = {"quote": '"', "escape": '"', "lineSep": "\n"}
+PARSER_OPTIONS = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def is_record(line: str, fields: Sequence[str] = FIELDS) -> Column:

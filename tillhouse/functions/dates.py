@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """Any day as a constant. ``lit`` fails on years before 1000, such as that of ``date.min``."""
+    return F.expr(f"DATE '{day.isoformat()}'")
+
+
 def date_key(day: str) -> Column:
     """The day as the number YYYYMMDD."""
     return F.expr(f"year({day}) * 10000L + month({day}) * 100 + day({day})")

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tillhouse.operators.sizes import fits_broadcast, fits_one_task, shuffle_tasks
 from tillhouse.runtime import materialize
 
-# Keys are counted in this many hash buckets per shuffle task. More buckets repeat fewer of the
-# table's rows; fewer make the counting cheaper.
-BUCKETS_PER_TASK = 16
+# A split is a fraction of a task's fair share, because hashing can put several into one task.
+SPLITS_PER_TASK = 4
+# Keys are counted in this many hash buckets per task. More buckets repeat fewer of the table's
+# rows; fewer make the counting cheaper.
+BUCKETS_PER_TASK = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -59,16 +61,17 @@ def salted_join(
     """A shuffle join in which no key gives a task much more than its fair share of ``rows``.
 
     Rows are counted per hash bucket of their key, in ``key_source`` if that is cheaper to read. A
-    bucket with several fair shares is cut into as many splits, and its table rows are repeated for
-    each, so the result is the same whichever split a row lands in. Fewer buckets than there are
-    tasks can exceed a fair share, which bounds the list that is broadcast.
+    crowded bucket is cut into splits, and its table rows are repeated for each, so the result is
+    the same whichever split a row lands in. Only the list of crowded buckets is broadcast. Its
+    length is bounded by the number of tasks, whatever the data.
     """
     tasks = shuffle_tasks(rows)
     bucket = F.expr(f"pmod(xxhash64({', '.join(on)}), {tasks * BUCKETS_PER_TASK}) AS _bucket")
+    share = "count(*) / sum(count(*)) OVER ()"
     crowded = F.broadcast(
         (rows if key_source is None else key_source)
         .groupBy(bucket)
-        .agg(F.expr(f"int(ceil({tasks} * (count(*) / sum(count(*)) OVER ()))) AS _splits"))
+        .agg(F.expr(f"int(ceil({share} * {tasks * SPLITS_PER_TASK})) AS _splits"))
         .where("_splits > 1")
     )
 

@@ -90,6 +90,7 @@ def register_warehouse(warehouse: Warehouse, schema_prefix: str = "") -> None:
     """Make every table available to SQL as ``<schema_prefix><layer>.<table>``, with the reports.
 
     The views show the warehouse as it is now. Register it again after an update to move them on.
+    Spark finds a table function only in the current schema, so call those after ``USE gold``.
     """
     spark = warehouse.spark
     tables = {table.path: table for table in (*STAR_TABLES, *warehouse.tables())}.values()

@@ -22,6 +22,8 @@ from tillhouse.sources.files import Folder
 
 LINES_PER_PART = 500_000
 _PART_PATH = r"(?:^|/)file_name=([^/]+)/part=(-?[0-9]+)/[^/]+$"
+# What Spark calls the folder of an empty name.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_extracts(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -98,8 +100,9 @@ def _extract_and_part(folder: Folder) -> dict[str, Column]:
     depth = len(re.split("/+", folder.uri))
     relative = _unescaped(f"split(path, '/+', {depth + 1})[{depth}]")
     owner = _unescaped(f"regexp_extract({relative}, r'{_PART_PATH}', 1)")
+    name = f"CASE {owner} WHEN '' THEN {relative} WHEN '{_NO_NAME}' THEN '' ELSE {owner} END"
     return {
-        "file_name": F.expr(f"coalesce(nullif({owner}, ''), {relative})"),
+        "file_name": F.expr(name),
         "part": F.expr(f"try_cast(regexp_extract({relative}, r'{_PART_PATH}', 2) AS bigint)"),
     }
 

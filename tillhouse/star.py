@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,7 +98,7 @@ class Star:
             raise ValueError(f"No dimension has the attributes {sorted(unknown)}")
         return lookup_all(rows, tables, how)
 
-    def lines_between(self, first_day: date | Column, last_day: date | Column) -> DataFrame:
+    def lines_between(self, first_day: Column, last_day: Column) -> DataFrame:
         """The fact rows of an inclusive date range, with their ``full_date``.
 
         The range of matching date keys is pushed into the fact's scan, so that files and row
