@@ -74,7 +74,7 @@ def tables(seed: int) -> dict[Table, list]:
         ],
         schemas.DIM_SHIP_MODE: [(0, "Ground"), (1, "Air")],
         schemas.DIM_DATE: [date_row(day) for day in DAYS[:-1]],
-        schemas.KPI_REQUESTS: [draw.request(n) for n in range(25)],
+        schemas.KPI_REQUESTS: [(-1, date.min, date.max), *map(draw.request, range(25))],
     }
 
 

@@ -44,7 +44,7 @@ def test_a_stopped_replay_resumes(spark, warehouse, stop_after_writing):
     loads = {2: ["a", "a", None], 9: ["a", "b"], 10: ["b", None, "c"]}
     backlog = staged(spark, *(line(i, load_no=no) for no, ids in loads.items() for i in ids))
     with stop_after_writing(BRONZE, skip=1):
-        bronze.replay_loads(warehouse, backlog, loads_per_step=1)
+        bronze.replay_loads(warehouse, backlog, steps=3)
     assert values(warehouse.read(LOAD_LOG), "load_id") == ["2"]
 
     assert values(bronze.replay_loads(warehouse, backlog)) == [

@@ -49,6 +49,14 @@ def test_a_job_runs_by_name_and_prints(spark, odd_tables, capsys):
     assert "dim_ship_mode" in capsys.readouterr().out
 
 
+def test_a_job_continues_in_a_lasting_warehouse(result_of, warehouse, odd_tables):
+    command = ("run", "dim_customer_upsert", odd_tables, "--warehouse", warehouse.root)
+    assert "inserted" in values(result_of(*command), "merge_action")
+    assert set(values(result_of(*command), "merge_action")) == {"unchanged"}
+    with pytest.raises(SystemExit, match="lasting warehouse"):
+        main(["run", "star_row_counts", odd_tables, "--warehouse", warehouse.root])
+
+
 def test_check_fails_on_a_missing_or_broken_star(spark, warehouse, odd_tables, caplog):
     assert main(["check", warehouse.root]) == 1
     assert "no warehouse" in caplog.text

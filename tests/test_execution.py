@@ -12,8 +12,15 @@ from tests.builders import frame
 from tillhouse.analytics.kpis import period_kpis
 from tillhouse.catalog import QUERIES
 from tillhouse.operators.joins import lookup
-from tillhouse.runtime import SCRATCH_SETTING, run_together, scratch_folder
+from tillhouse.runtime import (
+    SCRATCH_SETTING,
+    materialize,
+    run_together,
+    scratch_folder,
+    short_lived_steps,
+)
 from tillhouse.schemas import FACT_SALES
+from tillhouse.sources.files import Folder
 from tillhouse.star import Star
 
 REPORTS_AND_CHECKS = [
@@ -69,7 +76,6 @@ def test_dimensions_are_not_broadcast_on_trust(spark_at_scale, odd_tables, plan_
 def test_a_small_summary_of_a_large_table_is_broadcast(spark, sample_tables, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
-    session.conf.set("spark.sql.files.maxPartitionBytes", "100k")
     fact = Star.in_folder(session, sample_tables).fact
     joined = lookup(fact, fact.groupBy("ship_mode_key").count(), ["ship_mode_key"])
     assert shuffles(plan_of(joined)) == 0
@@ -93,6 +99,15 @@ def test_a_cluster_must_name_its_scratch_space():
     assert scratch_folder(cluster, "step").startswith("hdfs:///scratch/step-")
 
 
+def test_only_the_steps_of_a_batch_are_removed_after_it(spark):
+    lasting = materialize(spark.range(1))
+    with short_lived_steps():
+        [passing] = run_together(spark, lambda: materialize(spark.range(2)))
+        assert passing.count() == 2
+    assert lasting.count() == 1
+    assert Folder(spark, passing.inputFiles()[0].rpartition("/")[0]).names() == []
+
+
 def test_a_failing_job_is_reported_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

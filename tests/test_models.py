@@ -111,8 +111,9 @@ def test_later_sales_do_not_reach_the_forecast(spark, odd_tables):
     assert np.isfinite(first).all() and min(first) >= 0
 
 
-def test_forecast_continues_steady_growth_and_season(spark):
-    rows = [("a", 2013 + n, month, month * 1.5**n, 10) for n in range(3) for month in range(1, 13)]
+@pytest.mark.parametrize("misdated", [[], [("a", 1, 1, 5, 1), ("a", 2009, 6, 5, 1)]])
+def test_forecast_continues_steady_growth_and_season(spark, misdated):
+    rows = [("a", 2013 + n, month, month * 1.5**n, 90) for n in range(3) for month in range(1, 13)]
     shape = "category string, year_number int, month_number int, sales double, lines bigint"
-    result = forecast.forecast_year(frame(spark, shape, rows), 2016)
+    result = forecast.forecast_year(frame(spark, shape, rows + misdated), 2016)
     assert values(result, "forecast_sales") == pytest.approx([m * 1.5**3 for m in range(1, 13)])

@@ -52,6 +52,17 @@ def test_a_table_is_replayed_in_several_batches(spark, warehouse, odd_tables):
     assert query.lastProgress["batchId"] >= 2
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, warehouse, tmp_path):
+    table = schemas.EXTRACT_LINES
+    for line_no in range(2, 6):
+        file = tmp_path / "extract_lines.parquet" / f"{line_no}.parquet"
+        write_table(file, table, [("a.csv", line_no, "")])
+    query = ingest.land_lines(replay_table(spark, str(tmp_path), table), warehouse)
+    query.awaitTermination()
+    assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
+    assert values(warehouse.read(ingest.QUARANTINE), "line_no") == [2, 3, 4, 5]
+
+
 def test_a_repeated_batch_lands_no_line_twice(warehouse, arrive, monkeypatch):
     texts = ["header", csv_record(line(1)), "2,O-1"]
     lines = arrive(schemas.EXTRACT_LINES, *(("a.csv", n, t) for n, t in enumerate(texts, start=1)))

@@ -17,7 +17,7 @@ from tillhouse.functions.measures import (
     total_profit,
     total_sales,
 )
-from tillhouse.operators.periods import totals_by_period
+from tillhouse.operators.periods import clip_periods, totals_by_period
 from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE, MONEY_TOTAL
 from tillhouse.star import Star
 
@@ -64,8 +64,9 @@ def period_kpis(star: Star, start_date: date, end_date: date) -> DataFrame:
     """
     days = max((end_date - start_date).days + 1, 0)
     prior_start = start_date - min(timedelta(days), start_date - date.min)
-    lines = star.lines_between(date_literal(prior_start), date_literal(end_date))
-    totals = lines.withColumn("in_period", F.col("full_date") >= date_literal(start_date)).select(
+    day = F.col("full_date")
+    lines = star.lines_on(day.between(date_literal(prior_start), date_literal(end_date)))
+    totals = lines.withColumn("in_period", day >= date_literal(start_date)).select(
         money_total("if(in_period, sales, NULL)", "total_sales"),
         money_total("if(in_period, profit, NULL)", "total_profit"),
         F.expr("sum(if(in_period, quantity, NULL)) AS total_quantity"),
@@ -89,7 +90,7 @@ def period_kpis_for_requests(star: Star, requests: DataFrame) -> DataFrame:
     totals = totals_by_period(
         star.lines("full_date"),
         "full_date",
-        periods,
+        clip_periods(periods, star[DIM_DATE], "full_date"),
         sums={**MONEY_SUMS, "total_quantity": "quantity"},
         distinct={"order_count": "order_id"},
     )

@@ -220,10 +220,10 @@ def shipping_delay_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return shipping.delays(read_table(spark, data_dir, ORDER_LINES))
 
 
-def approx_distinct_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_kpis(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store monthly sketches and estimate distinct orders, customers and products from them."""
     sketches = estimates.monthly_sketches(Star.in_folder(spark, data_dir))
-    stored = Warehouse.in_scratch(spark).replace(estimates.MONTHLY_SKETCHES, sketches)
+    stored = Warehouse(spark, root).replace(estimates.MONTHLY_SKETCHES, sketches)
     return estimates.distinct_counts(stored)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tillhouse.analytics import queries as analytics
 from tillhouse.layers import queries as layers
@@ -14,7 +14,8 @@ from tillhouse.plans import queries as plans
 from tillhouse.quality import queries as quality
 from tillhouse.streaming import queries as streaming
 
-Query = Callable[[SparkSession, str], DataFrame]
+# Takes a session and a folder of tables; further parameters have defaults.
+Query = Callable[..., DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: query

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -105,7 +106,12 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job by name on a folder of Parquet tables."""
-    return QUERIES[args.job](spark, args.tables)
+    job = QUERIES[args.job]
+    if args.warehouse is None:
+        return job(spark, args.tables)
+    if "root" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} does not work in a lasting warehouse")
+    return job(spark, args.tables, root=args.warehouse)
 
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -165,4 +171,5 @@ def _parser() -> argparse.ArgumentParser:
     running = add(run)
     running.add_argument("job", choices=sorted(QUERIES), metavar="job", help="one of %(choices)s")
     running.add_argument("tables", help="the folder that holds the NAME.parquet tables")
+    running.add_argument("--warehouse", help="where to keep the job's tables, instead of scratch")
     return parser

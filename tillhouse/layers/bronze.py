@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import lookup, prefilter
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import ascending_slices, union_all
 from tillhouse.schemas import BRONZE_SALES, FIELDS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -142,17 +142,14 @@ def append_load(
     return warehouse.read(BRONZE).where(F.col("load_id") == load_id)
 
 
-def replay_loads(warehouse: Warehouse, backlog: DataFrame, loads_per_step: int = 4) -> DataFrame:
+def replay_loads(warehouse: Warehouse, backlog: DataFrame, steps: int = 2) -> DataFrame:
     """Apply the loads of a backlog in ``load_no`` order, and return the load log.
 
-    Progress is published every ``loads_per_step`` loads, and a stopped run resumes from there.
-    Larger steps read bronze's ids less often; smaller ones lose less work.
+    Progress is published in ``steps`` instalments of whole loads, and a stopped run skips the
+    loads in the log. Fewer steps read bronze's ids less often; more lose less work.
     """
-    waiting = _unfinished(warehouse, backlog.select("load_no").distinct(), "load_no")
-    load_numbers = sorted(row.load_no for row in waiting.collect())
-    for start in range(0, len(load_numbers), loads_per_step):
-        step = load_numbers[start : start + loads_per_step]
-        append_loads(warehouse, backlog.where(F.col("load_no").isin(step)), "load_no", "staged_id")
+    for loads in ascending_slices(_unfinished(warehouse, backlog, "load_no"), "load_no", steps):
+        append_loads(warehouse, loads, "load_no", "staged_id")
     return warehouse.read(LOAD_LOG)
 
 

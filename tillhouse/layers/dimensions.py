@@ -19,7 +19,7 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.sets import union_all, without_keys
 from tillhouse.rules import valid_lines, with_validity
-from tillhouse.runtime import materialize, run_together
+from tillhouse.runtime import run_together
 from tillhouse.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -107,14 +107,17 @@ DIMENSIONS = (CUSTOMER, PRODUCT, LOCATION, SHIP_MODE, DATE)
 
 
 def with_keys(members: DataFrame, dimension: Dimension, above: Column | int = 0) -> DataFrame:
-    """Give members consecutive keys ``above`` a number, in the order of their natural keys.
+    """Give the members that have no key yet consecutive ones ``above`` a number.
 
-    The same members always get the same keys. A dimension keyed by its natural key needs none.
+    Keys follow the order of the natural keys, so the same members always get the same keys.
     """
-    if dimension.key in dimension.natural_key:
+    key = dimension.key
+    if key in dimension.natural_key:
         return members
-    numbered = number_rows(members, dimension.natural_key, dimension.key)
-    return numbered.withColumn(dimension.key, F.col(dimension.key) + above)
+    if key not in members.columns:
+        members = members.selectExpr("*", f"bigint(NULL) AS {key}")
+    numbered = number_rows(members, [F.asc_nulls_first(key), *dimension.natural_key], "position")
+    return numbered.withColumn(key, F.coalesce(key, F.col("position") + above)).drop("position")
 
 
 def attribute_conflicts(
@@ -160,36 +163,38 @@ def reserve_keys(warehouse: Warehouse, dimension: Dimension, up_to: int) -> None
 def add_members(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
     """Add the members of ``lines`` that the dimension lacks, and return them."""
     with warehouse.update():
-        new = _new_members(warehouse, dimension, dimension.members(lines))
-        return warehouse.merge(dimension.table, new)
+        stored = warehouse.read(dimension.table)
+        new = without_keys(dimension.members(lines), stored, dimension.natural_key)
+        return _merge_members(warehouse, dimension, new.withColumn("merge_action", F.lit(INSERTED)))
 
 
 def upsert_members(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
-    """Add unknown members and overwrite the attributes of known ones; return the changes.
+    """Add unknown customers or products and overwrite the attributes of known ones.
 
-    Known members keep their keys, so the fact rows that point at them stay right.
+    Known members keep their keys, so the fact rows that point at them stay right. Returns the
+    changes.
     """
-    members = materialize(dimension.members(lines))
     attributes = f"struct({', '.join(dimension.attributes)})"
+    is_new = f"{dimension.key} IS NULL"
     with warehouse.update():
         stored = warehouse.read(dimension.table).selectExpr(
             dimension.key, *dimension.natural_key, f"{attributes} AS stored_attributes"
         )
-        changed = (
-            members.join(stored, list(dimension.natural_key))
-            .where(f"{attributes} <> stored_attributes")
-            .withColumn("merge_action", F.lit("updated"))
+        changes = (
+            dimension.members(lines)
+            .join(stored, list(dimension.natural_key), "left")
+            .where(f"{is_new} OR {attributes} <> stored_attributes")
+            .withColumn("merge_action", F.expr(f"if({is_new}, '{INSERTED}', 'updated')"))
+            .drop("stored_attributes")
         )
-        new = _new_members(warehouse, dimension, members)
-        return warehouse.merge(dimension.table, union_all([changed, new]))
+        return _merge_members(warehouse, dimension, changes)
 
 
-def _new_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
+def _merge_members(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> DataFrame:
     stored = warehouse.read(dimension.table)
     reserved = warehouse.note(_reserved_note(dimension), 0)
     last_key = stored.selectExpr(f"greatest(max({dimension.key}), {reserved}, 0)").scalar()
-    unknown = without_keys(members, stored, dimension.natural_key)
-    return with_keys(unknown, dimension, last_key).withColumn("merge_action", F.lit(INSERTED))
+    return warehouse.merge(dimension.table, with_keys(changes, dimension, last_key))
 
 
 def _reserved_note(dimension: Dimension) -> str:

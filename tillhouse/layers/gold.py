@@ -18,8 +18,8 @@ from tillhouse.layers.dimensions import (
 )
 from tillhouse.layers.facts import SET_ASIDE, load_fact, merge_fact
 from tillhouse.operators.joins import rows_with_keys
-from tillhouse.quality.integrity import enforce, row_counts, star_violations
-from tillhouse.runtime import run_together
+from tillhouse.quality.integrity import enforce, key_violations, row_counts, star_violations
+from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
@@ -66,6 +66,14 @@ def import_star(warehouse: Warehouse, star: Star) -> None:
             reserve_keys(warehouse, dimension, highest)
 
 
+def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
+    """Take in new and changed members, and publish them only if keys and ids are still unique."""
+    with warehouse.update():
+        changes = upsert_members(warehouse, dimension, lines)
+        enforce(key_violations(dimension.table, warehouse.read(dimension.table)))
+    return changes
+
+
 def merge_into_star(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge new, corrected and cancelled lines into the star, and return the fact's changes.
 
@@ -96,5 +104,9 @@ def follow_silver(warehouse: Warehouse, silver: DataFrame, changes: DataFrame) -
             add_members(warehouse, dimension, arrivals)
 
     with warehouse.update():
-        run_together(warehouse.spark, *(partial(update_dimension, d) for d in DIMENSIONS))
-        merge_fact(warehouse, rows_with_keys(lines, arrivals, ["row_id"]))
+        candidates, *_ = run_together(
+            warehouse.spark,
+            lambda: materialize(rows_with_keys(lines, arrivals, ["row_id"])),
+            *(partial(update_dimension, dimension) for dimension in DIMENSIONS),
+        )
+        merge_fact(warehouse, candidates)

@@ -1,7 +1,8 @@
 """The layer jobs, ready to run on a folder of tables.
 
-Jobs that store something work in a new warehouse in the session's scratch space and return what
-they wrote; the input folder is only read.
+The input folder is only read. Jobs that store something work in the warehouse at ``root``, by
+default a new one in scratch space, and return what they wrote. After a stop, run the job again with
+the same ``root``.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import bronze, current_state, dimensions, facts, gold, product_names, silver
 from tillhouse.layers.staging import load_staging
-from tillhouse.quality.integrity import enforce, key_violations
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import (
     BRONZE_SALES,
@@ -31,11 +31,11 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
 
-def staging_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_csv_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Restore the archived extracts as CSV files and stage those without a malformed record."""
     landing = scratch_folder(spark, "extracts")
     write_extracts(read_table(spark, data_dir, EXTRACT_LINES), landing)
-    return load_staging(Warehouse.in_scratch(spark), landing).drop("line_no")
+    return load_staging(Warehouse(spark, root), landing).drop("line_no")
 
 
 def staging_clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,17 +43,19 @@ def staging_clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.type_fields(read_table(spark, data_dir, STAGING_SALES).drop("load_no"))
 
 
-def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_incremental_append(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Append all staged rows to the history as one load; the rows that it added."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     bronze.import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     added = bronze.append_load(warehouse, read_table(spark, data_dir, STAGING_SALES), "staging")
     return added.selectExpr("staged_id", *BRONZE_SALES.columns)
 
 
-def bronze_load_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_load_replay(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Apply the staged loads to the history in order; the load log."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     bronze.import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     load_log = bronze.replay_loads(warehouse, read_table(spark, data_dir, STAGING_SALES))
     return load_log.selectExpr("int(load_id) AS load_no", "* EXCEPT (load_id)")
@@ -65,26 +67,26 @@ def bronze_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.selectExpr(*BRONZE_SALES.columns, "version_count")
 
 
-def latest_load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_load_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current raw row of every id once staged corrections have taken effect."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     current_state.start_current_raw(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     current_state.upsert_raw(warehouse, read_table(spark, data_dir, STAGING_SALES))
     return warehouse.read_merged(current_state.CURRENT_RAW).selectExpr(*FIELDS, "merge_action")
 
 
-def silver_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Silver rebuilt from the whole history."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     silver.refresh_silver(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     return silver.silver_lines(warehouse)
 
 
 def silver_incremental_merge(
-    spark: SparkSession, data_dir: str, since: date = date(2016, 10, 1)
+    spark: SparkSession, data_dir: str, root: str | None = None, since: date = date(2016, 10, 1)
 ) -> DataFrame:
     """The silver rows that change when the loads ``since`` a day are merged into earlier ones."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     history = read_table(spark, data_dir, BRONZE_SALES)
     silver.refresh_silver(warehouse, history.where(f"load_timestamp < TIMESTAMP_NTZ '{since}'"))
     return silver.merge_silver(warehouse, history).select(
@@ -115,10 +117,10 @@ def canonical_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_names.canonical_name_evidence(read_table(spark, data_dir, ORDER_LINES))
 
 
-def product_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_name_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each product's names with the period in which they were in use."""
     history = product_names.name_history(read_table(spark, data_dir, ORDER_LINES))
-    return Warehouse.in_scratch(spark).replace(product_names.NAME_HISTORY, history)
+    return Warehouse(spark, root).replace(product_names.NAME_HISTORY, history)
 
 
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,51 +128,49 @@ def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_names.identity_groups(read_table(spark, data_dir, ORDER_LINES))
 
 
-def dim_customer_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The customer dimension of the typed lines."""
-    return _build_dimension(spark, data_dir, dimensions.CUSTOMER)
+    return _build_dimension(spark, data_dir, root, dimensions.CUSTOMER)
 
 
-def dim_product_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_product_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The product dimension of the typed lines."""
-    return _build_dimension(spark, data_dir, dimensions.PRODUCT)
+    return _build_dimension(spark, data_dir, root, dimensions.PRODUCT)
 
 
-def dim_location_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_location_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The location dimension of the typed lines."""
-    return _build_dimension(spark, data_dir, dimensions.LOCATION)
+    return _build_dimension(spark, data_dir, root, dimensions.LOCATION)
 
 
-def dim_ship_mode_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_ship_mode_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The ship mode dimension of the typed lines."""
-    return _build_dimension(spark, data_dir, dimensions.SHIP_MODE)
+    return _build_dimension(spark, data_dir, root, dimensions.SHIP_MODE)
 
 
-def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_date_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The date dimension of the typed lines."""
-    return _build_dimension(spark, data_dir, dimensions.DATE)
+    return _build_dimension(spark, data_dir, root, dimensions.DATE)
 
 
-def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_customer_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The published customer dimension after taking in the typed lines' customers."""
-    warehouse = Warehouse.in_scratch(spark)
-    warehouse.replace(DIM_CUSTOMER, read_table(spark, data_dir, DIM_CUSTOMER))
-    with warehouse.update():
-        lines = read_table(spark, data_dir, ORDER_LINES)
-        dimensions.upsert_members(warehouse, dimensions.CUSTOMER, lines)
-        enforce(key_violations(DIM_CUSTOMER, warehouse.read(DIM_CUSTOMER)))
+    warehouse = Warehouse(spark, root)
+    if not warehouse.has(DIM_CUSTOMER):
+        warehouse.replace(DIM_CUSTOMER, read_table(spark, data_dir, DIM_CUSTOMER))
+    gold.upsert_dimension(warehouse, dimensions.CUSTOMER, read_table(spark, data_dir, ORDER_LINES))
     return warehouse.read_merged(DIM_CUSTOMER, untouched="unchanged")
 
 
-def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_key_lookup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The typed lines as fact rows, keyed by the published dimensions."""
     lines = read_table(spark, data_dir, ORDER_LINES)
-    return facts.load_fact(Warehouse.in_scratch(spark), lines, Star.in_folder(spark, data_dir))
+    return facts.load_fact(Warehouse(spark, root), lines, Star.in_folder(spark, data_dir))
 
 
-def gold_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_star_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A star rebuilt from the typed lines, read back through its dimensions."""
-    star = gold.rebuild_star(Warehouse.in_scratch(spark), read_table(spark, data_dir, ORDER_LINES))
+    star = gold.rebuild_star(Warehouse(spark, root), read_table(spark, data_dir, ORDER_LINES))
     attributes = [
         column
         for dimension in facts.LOOKUPS.values()
@@ -180,9 +180,11 @@ def gold_star_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.selectExpr("row_id", "order_id", *FOREIGN_KEYS, *attributes, *MEASURE_FIELDS)
 
 
-def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_incremental_merge(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The published fact after merging in the typed lines, with what happened to each row."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark, root)
     gold.import_star(warehouse, Star.in_folder(spark, data_dir))
     gold.merge_into_star(warehouse, read_table(spark, data_dir, ORDER_LINES))
     ids = ("customer_id", "product_id")
@@ -191,7 +193,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _build_dimension(
-    spark: SparkSession, data_dir: str, dimension: dimensions.Dimension
+    spark: SparkSession, data_dir: str, root: str | None, dimension: dimensions.Dimension
 ) -> DataFrame:
     lines = read_table(spark, data_dir, ORDER_LINES)
-    return dimensions.rebuild_dimension(Warehouse.in_scratch(spark), dimension, lines)
+    return dimensions.rebuild_dimension(Warehouse(spark, root), dimension, lines)

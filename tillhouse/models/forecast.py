@@ -20,6 +20,10 @@ from tillhouse.star import Star
 CREDIBLE_LINES = 25_000
 # Yearly growth factors outside this range are not projected further.
 GROWTH_RANGE = (0.5, 2.0)
+# History starts with the first month that holds this share of its lines, so that a few misdated
+# lines do not put years of zero sales before it, and it reaches back no further than this.
+TRADING_SHARE = 0.001
+HISTORY_YEARS = 10
 
 _PER_CATEGORY = "OVER (PARTITION BY category)"
 
@@ -81,9 +85,13 @@ def backtest_errors(results: DataFrame) -> DataFrame:
 
 def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
     """Every month of every earlier year per category: 0 without lines, null before trade began."""
-    month = "year_number * 12 + month_number - 1"
-    history = monthly.where(f"year_number < {year}").selectExpr(
-        "category", "sales", "lines", f"{month} AS month", f"min({month}) OVER () AS start"
+    is_trading = f"sum(lines) OVER (PARTITION BY month) >= {TRADING_SHARE} * sum(lines) OVER ()"
+    start = f"greatest(min(if(is_trading, month, NULL)) OVER (), {(year - HISTORY_YEARS) * 12})"
+    history = (
+        monthly.where(f"year_number < {year}")
+        .selectExpr("category", "sales", "lines", "year_number * 12 + month_number - 1 AS month")
+        .withColumn("is_trading", F.expr(is_trading))
+        .withColumn("start", F.expr(start))
     )
     calendar = (
         history.select("category", "start")

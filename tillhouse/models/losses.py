@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.runtime import materialize
@@ -33,7 +33,7 @@ def labelled_lines(star: Star, period: Column) -> DataFrame:
 
     ``period`` is a condition on ``full_date``.
     """
-    known = star.lines("full_date").where(period).where("profit IS NOT NULL")
+    known = star.lines_on(period).where("profit IS NOT NULL")
     return star.describe(known, *CATEGORICAL, how="left").selectExpr(
         "row_id",
         "profit < 0 AS is_loss",

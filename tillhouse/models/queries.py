@@ -15,11 +15,13 @@ from tillhouse.star import Star
 log = logging.getLogger(__name__)
 
 
-def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_value_clusters(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Learn and store five customer groups; every customer with its features and group."""
     customers = clusters.customer_features(Star.in_folder(spark, data_dir))
     model = clusters.fit_clusters(customers)
-    model.store(Warehouse.in_scratch(spark))
+    model.store(Warehouse(spark, root))
     return model.assign(customers)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sets import union_all
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a supposedly unique key that occur more than once, with their ``row_count``."""
@@ -18,10 +20,24 @@ def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(" OR ".join(f"{column} IS NULL" for column in required))
 
 
-def orphan_keys(rows: DataFrame, parent: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """The values of a foreign key that ``parent`` lacks, with ``row_count`` and ``aggregates``.
+def orphan_keys(
+    rows: DataFrame, parents: Mapping[str, DataFrame], *aggregates: Column
+) -> DataFrame:
+    """Each ``key_column`` and ``key_value`` that its parent table lacks, with ``aggregates``.
 
-    Rows are counted per value before the join, so a hot value crosses the shuffle as few rows.
+    ``parents`` maps foreign keys to the tables that hold them under the same name. All keys are
+    checked in one pass, and rows are aggregated per value before the join, so a hot value crosses
+    the shuffle as few rows.
     """
-    per_value = rows.groupBy(key).agg(F.expr("count(*) AS row_count"), *aggregates)
-    return per_value.join(parent.select(key), key, "left_anti")
+    used = (
+        rows.selectExpr("*", f"posexplode(array({', '.join(parents)})) AS (key_no, key_value)")
+        .groupBy("key_no", "key_value")
+        .agg(*aggregates)
+    )
+    known = union_all(
+        parent.selectExpr(f"{number} AS key_no", f"{key} AS key_value")
+        for number, (key, parent) in enumerate(parents.items())
+    )
+    key_column = F.lit(list(parents))[F.col("key_no")].alias("key_column")
+    orphans = used.join(known, ["key_no", "key_value"], "left_anti")
+    return orphans.select(key_column, "*").drop("key_no")

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast, fits_one_task, shuffle_tasks
+from tillhouse.operators.sizes import fits_broadcast, has_small_input, shuffle_tasks
 from tillhouse.runtime import materialize
 
 # A split is a fraction of a task's fair share, because hashing can put several into one task.
@@ -35,11 +35,11 @@ def lookup_all(
     """Join ``rows`` to several tables, each on its own columns of ``rows``.
 
     A plain join is used where skew cannot hurt: the table is small enough for Spark to broadcast,
-    or all the rows would fit one task. The planner takes an aggregate to be about as large as its
+    or the rows themselves are as small. The planner takes an aggregate to be about as large as its
     input, so a table that looks too large is stored and measured first. Only one that really is
     too large makes the rows shuffle, and then hot keys are salted.
     """
-    few_rows = fits_one_task(rows)
+    few_rows = has_small_input(rows)
     joined = rows
     for table, on in tables:
         if few_rows or fits_broadcast(table):

@@ -61,6 +61,16 @@ def totals_by_period(
     )
 
 
+def clip_periods(periods: DataFrame, calendar: DataFrame, day: str) -> DataFrame:
+    """Cut periods back to the span of a calendar, so that "until 9999" costs nothing extra."""
+    span = calendar.selectExpr(f"struct(min({day}) AS first, max({day}) AS last)").scalar()
+    ends = {
+        "first_day": F.expr("if(first_day < _span.first, _span.first, first_day)"),
+        "last_day": F.expr("if(last_day > _span.last, _span.last, last_day)"),
+    }
+    return periods.withColumn("_span", span).withColumns(ends).drop("_span")
+
+
 def _sightings(events: DataFrame, entity: str, name: str, longest_period: int | None) -> DataFrame:
     """How many entities were seen on each day, by the day they were last seen before it.
 

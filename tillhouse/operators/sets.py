@@ -1,4 +1,4 @@
-"""Combining and subtracting sets of rows."""
+"""Combining, subtracting and slicing sets of rows."""
 
 from __future__ import annotations
 
@@ -19,3 +19,19 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     taken = others.selectExpr(*(f"{column} AS _other_{column}" for column in key))
     same_key = F.expr(" AND ".join(f"{column} <=> _other_{column}" for column in key))
     return rows.join(taken, same_key, "left_anti")
+
+
+def ascending_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut all rows into at most ``count`` consecutive ranges of a column without nulls.
+
+    The column names loads or files, so it has few values however many rows there are.
+    """
+    ranges = (
+        rows.select(column)
+        .distinct()
+        .withColumn("slice", F.expr(f"ntile({count}) OVER (ORDER BY {column})"))
+        .groupBy("slice")
+        .agg(F.min(column), F.max(column))
+    )
+    in_order = sorted(ranges.collect())
+    return [rows.where(F.col(column).between(low, high)) for _, low, high in in_order]

@@ -11,11 +11,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= _settings(rows).autoBroadcastJoinThreshold()
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether all input of ``rows`` together is within ``spark.sql.files.maxPartitionBytes``."""
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether everything that ``rows`` is computed from is within the broadcast threshold."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _settings(rows).filesMaxPartitionBytes()
+    return size <= _settings(rows).autoBroadcastJoinThreshold()
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

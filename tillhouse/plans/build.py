@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.analytics.views import publish_kpi_views
 from tillhouse.layers.bronze import BRONZE, append_load, bronze_extent, import_history
@@ -80,6 +79,5 @@ def loaded_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def _content_id(staged: DataFrame) -> str:
     """A name for a delivery that depends on its files and records, not on how they were read."""
-    row_hash = F.expr("xxhash64(to_json(struct(*)))")
-    count, digest = staged.select(F.count("*"), F.hex(F.bit_xor(row_hash))).first()
+    count, digest = staged.fillna("").selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
     return f"extracts-{count}-{digest}"

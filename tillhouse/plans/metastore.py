@@ -15,6 +15,9 @@ from tillhouse.sources.warehouse import NOT_DELETED, Warehouse, corrected_later,
 _SALES = f"CAST(sum(sales) AS {MONEY_TOTAL}) AS total_sales"
 _PROFIT = f"CAST(sum(profit) AS {MONEY_TOTAL}) AS total_profit"
 _MARGIN = "try_divide(double(sum(profit)), double(sum(sales))) AS profit_margin"
+_PRIOR_START = "date_sub(start_date, datediff(end_date, start_date) + 1)"
+# A warehouse keys its days as YYYYMMDD. Filtering on that key lets the fact's scan skip files.
+_DATE_KEY = "year({0}) * 10000L + month({0}) * 100 + day({0})"
 
 MONTHLY_VIEW = f"""
     CREATE OR REPLACE VIEW {{gold}}.monthly_sales_kpi AS
@@ -48,39 +51,25 @@ PERIOD_FUNCTION = f"""
         FROM {{gold}}.fact_sales JOIN (
             SELECT date_key, full_date >= start_date AS in_period
             FROM {{gold}}.dim_date
-            WHERE full_date <= end_date
-                AND datediff(start_date, full_date) <= datediff(end_date, start_date) + 1
         ) USING (date_key)
+        WHERE date_key BETWEEN {_DATE_KEY.format(_PRIOR_START)} AND {_DATE_KEY.format("end_date")}
     )
 """
 
-# Spark cannot turn a parameter into a LIMIT. Ranking within hash buckets first leaves the final
-# ranking at most top_n rows per bucket.
 TOP_PRODUCTS_FUNCTION = f"""
     CREATE OR REPLACE FUNCTION {{gold}}.top_products_by_profit(
         top_n INT, in_category STRING DEFAULT NULL
     )
     RETURNS TABLE RETURN
-    SELECT * EXCEPT (bucket_rank) FROM (
-        SELECT row_number() OVER (
-            ORDER BY total_profit DESC, product_name, category, sub_category
-        ) AS profit_rank, *
-        FROM (
-            SELECT *, row_number() OVER (
-                PARTITION BY pmod(hash(product_name, category, sub_category), 1024)
-                ORDER BY total_profit DESC, product_name, category, sub_category
-            ) AS bucket_rank
-            FROM (
-                SELECT product_name, category, sub_category, {_PROFIT}, {_SALES}
-                FROM {{gold}}.dim_product JOIN (
-                    SELECT product_key, sum(sales) AS sales, sum(profit) AS profit
-                    FROM {{gold}}.fact_sales GROUP BY product_key
-                ) USING (product_key)
-                WHERE in_category IS NULL OR category = in_category
-                GROUP BY product_name, category, sub_category
-            )
-        )
-        WHERE bucket_rank <= top_n
+    SELECT * FROM (
+        SELECT row_number() OVER (ORDER BY sum(profit) DESC, product_name, category, sub_category)
+            AS profit_rank, product_name, category, sub_category, {_PROFIT}, {_SALES}
+        FROM {{gold}}.dim_product JOIN (
+            SELECT product_key, sum(sales) AS sales, sum(profit) AS profit
+            FROM {{gold}}.fact_sales GROUP BY product_key
+        ) USING (product_key)
+        WHERE in_category IS NULL OR category = in_category
+        GROUP BY product_name, category, sub_category
     )
     WHERE profit_rank <= top_n
 """

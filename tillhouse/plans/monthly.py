@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.analytics.kpis import sales_kpis
 from tillhouse.functions.dates import calendar_month
 from tillhouse.functions.measures import order_count, total_profit, total_sales
 from tillhouse.layers.silver import type_fields
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.rules import LOADED, loadable_lines, with_outcome
 from tillhouse.runtime import materialize
@@ -70,12 +70,9 @@ def restate_months(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFr
     removed = _in_months(star.lines("full_date"), "full_date").join(lines, "row_id", "left_semi")
     touched = materialize(incoming.unionByName(removed).select(*MONTH).distinct())
 
-    month_start = "make_date(year_number, month_number, 1)"
-    nearby = star.lines_between(
-        touched.selectExpr(f"min({month_start})").scalar(),
-        touched.selectExpr(f"last_day(max({month_start}))").scalar(),
-    )
-    published = lookup(_in_months(nearby, "full_date"), touched, MONTH, "left_semi")
+    first_days = touched.selectExpr("make_date(year_number, month_number, 1)")
+    in_touched_month = F.trunc("full_date", "month").isin(first_days)
+    published = _in_months(star.lines_on(in_touched_month), "full_date")
     current = published.join(lines, "row_id", "left_anti").unionByName(incoming)
 
     with warehouse.update():

@@ -1,4 +1,7 @@
-"""The end-to-end jobs, ready to run on a folder of tables. They write to scratch space only."""
+"""The end-to-end jobs, ready to run on a folder of tables.
+
+They write to scratch space, unless they are given the ``root`` of a warehouse.
+"""
 
 from __future__ import annotations
 
@@ -13,12 +16,12 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
 
-def warehouse_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build a warehouse from the history and the archived extracts; its tables' row counts."""
     landing = scratch_folder(spark, "extracts")
     write_extracts(read_table(spark, data_dir, EXTRACT_LINES), landing)
     history = read_table(spark, data_dir, BRONZE_SALES)
-    return build.build_warehouse(spark, landing, scratch_folder(spark, "warehouse"), history)
+    return build.build_warehouse(spark, landing, Warehouse(spark, root).root, history)
 
 
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +40,10 @@ def raw_to_monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly.kpis_from_history(read_table(spark, data_dir, BRONZE_SALES))
 
 
-def monthly_kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_kpi_restatement(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The months that the typed lines touch, with their figures before and after."""
-    warehouse, star = Warehouse.in_scratch(spark), Star.in_folder(spark, data_dir)
+    warehouse, star = Warehouse(spark, root), Star.in_folder(spark, data_dir)
     monthly.store_monthly_figures(warehouse, star)
     return monthly.restate_months(warehouse, star, read_table(spark, data_dir, ORDER_LINES))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import total_sales
+from tillhouse.functions.measures import line_count, total_sales
 from tillhouse.operators.constraints import incomplete_rows, orphan_keys, repeated_keys
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FACT_SALES, FOREIGN_KEYS, STAR_TABLES, Table
@@ -28,15 +28,8 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def foreign_key_orphans(star: Star) -> DataFrame:
     """Every key value in the fact that its dimension lacks, with the lines and sales behind it."""
-    return union_all(
-        orphan_keys(star.fact, star[dimension], key, total_sales()).selectExpr(
-            f"'{key}' AS key_column",
-            f"{key} AS key_value",
-            "row_count AS line_count",
-            "total_sales",
-        )
-        for key, dimension in FOREIGN_KEYS.items()
-    )
+    dimensions = {key: star[table] for key, table in FOREIGN_KEYS.items()}
+    return orphan_keys(star.fact, dimensions, line_count(), total_sales())
 
 
 def key_violations(table: Table, rows: DataFrame) -> DataFrame:
@@ -46,12 +39,13 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
 
 def star_violations(star: Star) -> DataFrame:
     """Every broken constraint of the star with the number of rows that break it."""
+    orphans = foreign_key_orphans(star).selectExpr(
+        f"'{FACT_SALES.name}' AS table_name",
+        "'known ' || key_column AS rule",
+        "line_count AS row_count",
+    )
     broken = [_broken_keys(table, star[table]) for table in STAR_TABLES]
-    broken += [
-        _labelled(orphan_keys(star.fact, star[dimension], key), FACT_SALES, f"known {key}")
-        for key, dimension in FOREIGN_KEYS.items()
-    ]
-    return _per_constraint(union_all(broken))
+    return _per_constraint(union_all([orphans, *broken]))
 
 
 def enforce(violations: DataFrame) -> None:

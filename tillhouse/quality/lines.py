@@ -61,7 +61,7 @@ def reconcile_load(lines: DataFrame) -> DataFrame:
 
 def name_conflicts(lines: DataFrame) -> DataFrame:
     """Each name of the products that have several, with its lines and the days it was in use."""
-    per_name = (
+    per_name = materialize(
         lines.dropna(subset=["product_id", "product_name"])
         .groupBy("product_id", "product_name")
         .agg(

@@ -31,7 +31,7 @@ def unify_spellings(lines: DataFrame, columns: Sequence[str] = KEYS_AND_NAMES) -
     Only the unusual spellings are joined back. They are normally few enough to broadcast, and the
     lines then need no shuffle.
     """
-    spellings = _spellings(lines, columns)
+    spellings = materialize(_spellings(lines, columns))
     usual = _variants(spellings).select(*_VALUE, "usual_spelling")
     unusual = materialize(
         lookup(spellings, usual, _VALUE, "inner")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,8 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_batch_steps: ContextVar[list[Folder] | None] = ContextVar("batch_steps", default=None)
+
 
 def create_session(app_name: str = "tillhouse", **settings: str) -> SparkSession:
     """A session with the library's preferred settings; sizing is left to ``spark-submit``."""
@@ -53,15 +57,32 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from the written files.
 
     The result survives lost executors, has a true size for the planner, and can be read column
-    by column. The folder made here is removed when the application ends.
+    by column. The folder made here is removed when the application, or an enclosing block of
+    :func:`short_lived_steps`, ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_on_exit()
+    rows.write.mode("errorifexists").parquet(path)
+    if (steps := _batch_steps.get()) is None:
+        Folder(spark, path).remove_on_exit()
+    else:
+        steps.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block, so a stream can run for good."""
+    steps: list[Folder] = []
+    token = _batch_steps.set(steps)
+    try:
+        yield
+    finally:
+        _batch_steps.reset(token)
+        for step in steps:
+            step.remove()
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Run independent Spark jobs at the same time and return their results in order.
 
@@ -70,5 +91,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inherit(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [future.result() for future in futures]

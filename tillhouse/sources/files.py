@@ -52,6 +52,10 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
+    def remove(self) -> None:
+        """Remove a scratch folder that this application created."""
+        self._fs.delete(self._path, True)
+
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application created removed when it ends."""
         self._fs.deleteOnExit(self._path)

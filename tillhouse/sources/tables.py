@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schemas import Table
 
 
+def table_path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table, one file or a folder of them, with its declared schema."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    return spark.read.schema(table.ddl).parquet(table_path(data_dir, table))

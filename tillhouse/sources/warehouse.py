@@ -80,22 +80,18 @@ class Manifest:
 class Warehouse:
     """The tables under ``root``, as last published when it was opened or updated.
 
-    A table is rewritten in one piece once it has gathered ``max_merges`` merges.
+    Without a ``root`` it is a new warehouse in the session's shared scratch space. A table is
+    rewritten in one piece once it has gathered ``max_merges`` merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_merges: int = 64):
+    def __init__(self, spark: SparkSession, root: str | None = None, max_merges: int = 64):
         self.spark = spark
-        self.root = Folder(spark, root).uri
+        self.root = Folder(spark, root or scratch_folder(spark, "warehouse")).uri
         self.max_merges = max_merges
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = self._published()
         self._updating = False
 
-    @classmethod
-    def in_scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the session's shared scratch space."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
-
     def tables(self) -> list[Table]:
         """All tables that have been created, with their columns and keys."""
         return [

@@ -98,13 +98,13 @@ class Star:
             raise ValueError(f"No dimension has the attributes {sorted(unknown)}")
         return lookup_all(rows, tables, how)
 
-    def lines_between(self, first_day: Column, last_day: Column) -> DataFrame:
-        """The fact rows of an inclusive date range, with their ``full_date``.
+    def lines_on(self, days: Column) -> DataFrame:
+        """The fact rows, with their ``full_date``, of the ``days`` that meet a condition.
 
-        The range of matching date keys is pushed into the fact's scan, so that files and row
-        groups of other periods are not read.
+        The range of matching date keys is looked up first and handed to the fact's scan as two
+        constants, so that files and row groups of other periods are not read.
         """
-        days = self[DIM_DATE].where(F.col("full_date").between(first_day, last_day))
-        lowest, highest = (days.select(end("date_key")).scalar() for end in (F.min, F.max))
+        chosen = self[DIM_DATE].where(days).select("date_key", "full_date")
+        lowest, highest = chosen.selectExpr("min(date_key)", "max(date_key)").first()
         in_range = self.fact.where(F.col("date_key").between(lowest, highest))
-        return lookup(in_range, days.select("date_key", "full_date"), ["date_key"], "inner")
+        return lookup(in_range, chosen, ["date_key"], "inner")

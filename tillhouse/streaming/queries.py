@@ -1,4 +1,8 @@
-"""The streaming jobs, run to completion on a folder of tables that is replayed in batches."""
+"""The streaming jobs, run to completion on a folder of tables that is replayed in batches.
+
+Each replay fills a new warehouse in scratch space. For a stream that keeps running, or resumes from
+its checkpoint, give the functions of ``ingest`` and ``summaries`` a lasting inbox and warehouse.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.bronze import BRONZE, IMPORTED, import_history
 from tillhouse.layers.current_state import CURRENT_LINES
-from tillhouse.operators.sets import union_all
+from tillhouse.operators.sets import ascending_slices, union_all
 from tillhouse.plans.build import loaded_tables, rebuild_from_bronze
 from tillhouse.quality.integrity import row_counts
 from tillhouse.runtime import scratch_folder
@@ -23,12 +27,12 @@ from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 from tillhouse.streaming import ingest, summaries
-from tillhouse.streaming.replay import ascending_slices, read_arrivals, replay_table
+from tillhouse.streaming.replay import BATCHES, read_arrivals, replay_table
 
 
 def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the extracts, landed with its fields or quarantined."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     ingest.land_lines(replay_table(spark, data_dir, EXTRACT_LINES), warehouse).awaitTermination()
     outcomes = {"landed": ingest.LANDED, "quarantined": ingest.QUARANTINE}
     lines = union_all(
@@ -40,10 +44,10 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bronze_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged rows that bronze admits when the loads arrive one after another."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     inbox = scratch_folder(spark, "arrivals")
-    for loads in ascending_slices(read_table(spark, data_dir, STAGING_SALES), "load_no"):
+    for loads in ascending_slices(read_table(spark, data_dir, STAGING_SALES), "load_no", BATCHES):
         loads.write.mode("append").parquet(inbox)
         ingest.feed_bronze(read_arrivals(spark, inbox, STAGING_SALES), warehouse).awaitTermination()
     admitted = warehouse.read(BRONZE).where(f"load_id <> '{IMPORTED}'")
@@ -52,7 +56,7 @@ def stream_bronze_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current typed line of every row id after streaming the history."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     history = replay_table(spark, data_dir, BRONZE_SALES)
     ingest.keep_lines_current(history, warehouse).awaitTermination()
     return warehouse.read(CURRENT_LINES)
@@ -60,11 +64,12 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of a warehouse built from the history, then fed the extracts as they land."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
     rebuild_from_bronze(warehouse)
+    extracts = read_table(spark, data_dir, EXTRACT_LINES)
     landing = scratch_folder(spark, "extracts")
-    for delivery in ascending_slices(read_table(spark, data_dir, EXTRACT_LINES), "file_name"):
+    for delivery in ascending_slices(extracts, "file_name", BATCHES):
         write_extracts(delivery, landing)
         ingest.keep_warehouse_current(warehouse, landing).awaitTermination()
     return row_counts(loaded_tables(warehouse))
@@ -72,7 +77,7 @@ def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's canonical name after streaming the typed lines."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     lines = replay_table(spark, data_dir, ORDER_LINES)
     summaries.keep_names_current(lines, warehouse).awaitTermination()
     return warehouse.read(summaries.CANONICAL_NAMES).drop("source_row_id")
@@ -80,7 +85,7 @@ def stream_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPIs per month and category after streaming the fact."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     fact = replay_table(spark, data_dir, FACT_SALES)
     summaries.keep_kpis_current(fact, Star.in_folder(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.CATEGORY_KPIS)
@@ -88,7 +93,7 @@ def stream_monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and completeness per day of loading after streaming the history."""
-    warehouse = Warehouse.in_scratch(spark)
+    warehouse = Warehouse(spark)
     history = replay_table(spark, data_dir, BRONZE_SALES)
     summaries.monitor_loads(history, warehouse).awaitTermination()
     return warehouse.read(summaries.DAILY_LOADS)

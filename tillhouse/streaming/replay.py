@@ -5,11 +5,10 @@ from __future__ import annotations
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import Table
-from tillhouse.sources.tables import read_table
+from tillhouse.sources.tables import read_table, table_path
 
 BATCHES = 3
 
@@ -27,22 +26,14 @@ def read_arrivals(
 def replay_table(
     spark: SparkSession, data_dir: str, table: Table, batches: int = BATCHES
 ) -> DataFrame:
-    """A whole stored table as a stream of about that many batches, in no particular order."""
-    rows = read_table(spark, data_dir, table)
-    folder = scratch_folder(spark, "arrivals")
-    rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-    file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+    """A whole stored table as a stream of about that many batches, in no particular order.
+
+    A stream takes whole files, so a table with too few of them is first cut up in scratch space.
+    """
+    folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
+    file_count = len(rows.inputFiles())
+    if file_count < batches:
+        folder = scratch_folder(spark, "arrivals")
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
+        file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
     return read_arrivals(spark, folder, table, ceil(file_count / batches))
-
-
-def ascending_slices(rows: DataFrame, column: str, count: int = BATCHES) -> list[DataFrame]:
-    """Cut all rows into consecutive ranges of a column that names loads or files."""
-    ranges = (
-        rows.select(column)
-        .distinct()
-        .withColumn("slice", F.expr(f"ntile({count}) OVER (ORDER BY {column})"))
-        .groupBy("slice")
-        .agg(F.min(column), F.max(column))
-    )
-    in_order = sorted(ranges.collect())
-    return [rows.where(F.col(column).between(low, high)) for _, low, high in in_order]

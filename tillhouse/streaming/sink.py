@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.runtime import short_lived_steps
 from tillhouse.sources.warehouse import Warehouse
 
 BatchJob = Callable[[Warehouse, DataFrame], object]
@@ -24,7 +25,7 @@ def start_stream(
     progress = f"stream.{name}.last_batch"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with warehouse.update():
+        with short_lived_steps(), warehouse.update():
             if batch_id > warehouse.note(progress, -1):
                 job(warehouse, batch)
                 warehouse.set_note(progress, batch_id)
