@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -108,6 +109,17 @@ def test_only_the_steps_of_a_batch_are_removed_after_it(spark):
     assert Folder(spark, passing.inputFiles()[0].rpartition("/")[0]).names() == []
 
 
+def test_concurrent_jobs_do_not_see_each_others_properties(spark):
+    both_have_written = Barrier(2, timeout=30)
+
+    def job(name):
+        spark.sparkContext.setLocalProperty("owner", name)
+        both_have_written.wait()
+        return spark.sparkContext.getLocalProperty("owner")
+
+    assert run_together(spark, lambda: job("a"), lambda: job("b")) == ["a", "b"]
+
+
 def test_a_failing_job_is_reported_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

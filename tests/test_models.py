@@ -13,6 +13,7 @@ from tests.builders import frame, values
 from tests.comparison import assert_matches_sql
 from tillhouse.models import clusters, forecast, losses, queries
 from tillhouse.schemas import FACT_SALES, STAR_TABLES
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
 CUSTOMERS = "customer_key bigint, recency_days int, order_count bigint, total_sales decimal(18,4)"
@@ -64,8 +65,8 @@ def test_rare_customers_among_copies_get_their_own_clusters(spark, warehouse, di
     assert len(set(values(assigned, "cluster_no"))) == distinct_points
 
 
-def test_loss_model_beats_discount_alone_on_the_held_out_year(spark, sample_tables):
-    result = queries.loss_line_classifier(spark, sample_tables)
+def test_loss_model_beats_discount_alone_on_the_held_out_year(spark, sample_tables, tmp_path):
+    result = queries.loss_line_classifier(spark, sample_tables, str(tmp_path))
     known = Star.in_folder(spark, sample_tables).lines("full_date").where("profit IS NOT NULL")
     lines = known.toPandas()
     earlier = lines[lines.full_date < CUTOFF]
@@ -77,15 +78,16 @@ def test_loss_model_beats_discount_alone_on_the_held_out_year(spark, sample_tabl
     error = ((scored.loss_probability - scored.is_loss) ** 2).mean()
     assert area > roc_auc(scored.discount.astype(float).fillna(0), scored.is_loss)
     assert error < (((earlier.profit < 0).mean() - scored.is_loss) ** 2).mean()
-    assert losses.score_quality(result).first() == pytest.approx((len(scored), area, error), 1e-4)
+    _, *quality = Warehouse(spark, str(tmp_path)).note(losses.MODEL_NOTE).values()
+    assert quality == pytest.approx([len(scored), area, error], rel=1e-4)
 
 
-def test_later_profits_do_not_reach_the_loss_model(spark, odd_tables, tmp_path):
+def test_later_profits_do_not_reach_the_loss_model(spark, odd_tables, warehouse):
     star = Star.in_folder(spark, odd_tables)
     flipped = with_later_lines_changed(star, "profit", "-profit")
     first, second = (
-        losses.train_and_score(version, CUTOFF, str(tmp_path / name)).drop("is_loss")
-        for name, version in {"true": star, "flipped": flipped}.items()
+        losses.train_and_score(warehouse, version, CUTOFF).drop("is_loss")
+        for version in (star, flipped)
     )
     assert dict(values(first)) == pytest.approx(dict(values(second)))
 

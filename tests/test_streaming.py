@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import count
 
 import pytest
@@ -73,6 +74,15 @@ def test_a_repeated_batch_lands_no_line_twice(warehouse, arrive, monkeypatch):
     assert values(warehouse.read(ingest.QUARANTINE)) == [("a.csv", 3, "2,O-1")]
 
 
+def test_a_file_with_an_old_time_stamp_is_not_skipped(warehouse, arrive, tmp_path):
+    lines = arrive(schemas.EXTRACT_LINES, ("new.csv", 2, ""))
+    ingest.land_lines(lines, warehouse).awaitTermination()
+    arrive(schemas.EXTRACT_LINES, ("old.csv", 2, ""))
+    os.utime(tmp_path / "inbox" / "1.parquet", (1e9, 1e9))
+    ingest.land_lines(lines, warehouse).awaitTermination()
+    assert values(warehouse.read(ingest.QUARANTINE), "file_name") == ["new.csv", "old.csv"]
+
+
 def test_a_load_may_span_batches(warehouse, arrive):
     batches = [[(1, 1, "a")], [(2, 1, "a"), (3, 2, "a"), (4, 2, "b")], [(5, 2, "b"), (6, 3, "b")]]
     for batch in batches:

@@ -64,7 +64,7 @@ def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fail if the star breaks a unique key, a required column or a reference."""
+    """Fail if the star breaks a unique key, a required column or a foreign key."""
     warehouse = _existing(spark, args)
     enforce(star_violations(Star.in_warehouse(warehouse)))
     return row_counts({table.path: warehouse.read(table) for table in warehouse.tables()})

@@ -18,6 +18,7 @@ from tillhouse.layers.dimensions import (
 )
 from tillhouse.layers.facts import SET_ASIDE, load_fact, merge_fact
 from tillhouse.operators.joins import rows_with_keys
+from tillhouse.operators.sets import union_all
 from tillhouse.quality.integrity import enforce, key_violations, row_counts, star_violations
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import STAR_TABLES
@@ -26,6 +27,8 @@ from tillhouse.star import Star
 
 log = logging.getLogger(__name__)
 
+REPORT_NOTE = "gold.last_rebuild"
+
 
 def under_canonical_names(silver: DataFrame) -> DataFrame:
     """Silver lines as the star takes them: each product under its agreed name."""
@@ -47,6 +50,7 @@ def rebuild_star(warehouse: Warehouse, lines: DataFrame) -> Star:
         _, counts = run_together(
             spark, lambda: enforce(star_violations(star)), row_counts(written).collect
         )
+        warehouse.set_note(REPORT_NOTE, dict(counts))
     log.info("Rebuilt the star: %s", dict(counts))
     return star
 
@@ -106,7 +110,14 @@ def follow_silver(warehouse: Warehouse, silver: DataFrame, changes: DataFrame) -
     with warehouse.update():
         candidates, *_ = run_together(
             warehouse.spark,
-            lambda: materialize(rows_with_keys(lines, arrivals, ["row_id"])),
+            lambda: materialize(_with_rivals(arrivals, silver)),
             *(partial(update_dimension, dimension) for dimension in DIMENSIONS),
         )
         merge_fact(warehouse, candidates)
+
+
+def _with_rivals(arrivals: DataFrame, silver: DataFrame) -> DataFrame:
+    """Add the older silver lines that share a row id with an arrival. Ids alone find the few."""
+    same_row_id = rows_with_keys(silver.select("row_id", "bronze_id"), arrivals, ["row_id"])
+    rivals = same_row_id.join(arrivals, "bronze_id", "left_anti")
+    return union_all([arrivals, rows_with_keys(silver, rivals, ["bronze_id"])])

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert
 from tillhouse.layers.bronze import LINEAGE, latest_rows
-from tillhouse.layers.product_names import canonical_names
+from tillhouse.layers.product_names import canonical_names, recency
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.joins import lookup, prefilter, rows_with_keys
-from tillhouse.operators.sets import union_all, without_keys
+from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.sets import union_all
 from tillhouse.rules import BUSINESS_RULES, STANDARD_CLEANING, Cleaning, has_invalid_value
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import FIELD_TYPES, FIELDS, MEASURE_FIELDS, Table, typed
@@ -41,6 +42,7 @@ SILVER = Table(
 REPEATED_ROW_IDS = Table("audit", "repeated_row_ids", {"row_id": "bigint", "row_count": "bigint"})
 
 PROGRESS_NOTE = "silver.merged_up_to"
+REPORT_NOTE = "silver.last_refresh"
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,7 @@ def silver_lines(warehouse: Warehouse) -> DataFrame:
 def refresh_silver(
     warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
 ) -> SilverReport:
-    """Rebuild silver from the whole history.
+    """Rebuild silver from the whole history, and note what was found.
 
     Row ids that collide once converted are listed in ``audit/repeated_row_ids``.
     """
@@ -117,7 +119,8 @@ def refresh_silver(
             flagged.first,
             lambda: warehouse.replace(REPEATED_ROW_IDS, repeated_keys(lines, ["row_id"])).count(),
         )
-    report = SilverReport(*counts, repeated)
+        report = SilverReport(*counts, repeated)
+        warehouse.set_note(REPORT_NOTE, asdict(report))
     log.info("Refreshed silver: %s", report)
     return report
 
@@ -148,7 +151,8 @@ def silver_changes(
 ) -> DataFrame:
     """The rows to merge into a ``stored`` silver table to account for further bronze rows.
 
-    Names are decided afresh only for the products that gain or lose a line.
+    Of most stored rows only ids, dates and names are needed. Whole rows are fetched just for the
+    few products whose canonical name changes.
     """
     previous = prefilter(
         stored, new_bronze.selectExpr("row_id AS source_row_id"), ["source_row_id"]
@@ -159,14 +163,29 @@ def silver_changes(
         .where("previous_id IS NULL OR bronze_id > previous_id")
         .withColumn("merge_action", F.expr("if(previous_id IS NULL, 'inserted', 'replaced')"))
     )
-    products = arrivals.selectExpr("explode(array(product_id, previous_product_id)) AS product_id")
-    neighbours = (
-        without_keys(rows_with_keys(stored, products, ["product_id"]), arrivals, SILVER.key)
-        .withColumnRenamed("canonical_product_name", "previous_name")
+    replaced = arrivals.selectExpr("previous_id AS bronze_id").dropna()
+    names = materialize(_names_afresh(stored.join(replaced, "bronze_id", "left_anti"), arrivals))
+    renamed = (
+        rows_with_keys(stored, names.where("is_renamed"), ["product_id"])
+        .join(replaced, "bronze_id", "left_anti")
+        .drop("canonical_product_name")
         .withColumn("merge_action", F.lit("renamed"))
     )
-    return flag_lines(union_all([arrivals, neighbours]), rules=cleaning.rules).where(
-        "merge_action <> 'renamed' OR canonical_product_name IS DISTINCT FROM previous_name"
+    return flag_lines(union_all([arrivals, renamed]), names, cleaning.rules)
+
+
+def _names_afresh(staying: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The canonical name of each product that gains or loses a line, and if it ``is_renamed``."""
+    products = arrivals.selectExpr("explode(array(product_id, previous_product_id)) AS product_id")
+    order = recency(arrivals)
+    evidence = ("product_id", "product_name", *order)
+    stored = staying.selectExpr(*evidence, "struct(canonical_product_name AS name) AS stored")
+    neighbours = rows_with_keys(stored, products, ["product_id"])
+    lines = union_all([arrivals.select(*evidence), neighbours])
+    return latest_per_key(lines, ["product_id"], order, F.expr("max(stored) AS old")).selectExpr(
+        "product_id",
+        "product_name AS canonical_product_name",
+        "old IS NOT NULL AND old.name IS DISTINCT FROM product_name AS is_renamed",
     )
 
 

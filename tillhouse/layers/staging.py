@@ -69,7 +69,10 @@ def accepted_records(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def log_rejections(rejected: DataFrame) -> None:
-    """Name every rejected file in the log, with the line at which to start looking."""
+    """Name every rejected file in the log, with the line at which to start looking.
+
+    This fetches at most a row per delivered file, of which Spark already holds the list.
+    """
     for file in rejected.select("file_name", "malformed_count", "first_bad_line").collect():
         log.warning("Rejected %s: %d malformed record(s), the first on line %d", *file)
 

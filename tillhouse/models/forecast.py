@@ -7,15 +7,33 @@ After the first aggregation, everything works on one row per category and month.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_month
 from tillhouse.functions.measures import money_total
 from tillhouse.runtime import materialize
-from tillhouse.schemas import DIM_PRODUCT, MONEY_TOTAL
+from tillhouse.schemas import DIM_PRODUCT, MONEY_TOTAL, Table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
+log = logging.getLogger(__name__)
+
+SALES_FORECAST = Table(
+    "models",
+    "sales_forecast",
+    {
+        "category": "string",
+        "month_number": "int",
+        "actual_sales": MONEY_TOTAL,
+        "prior_year_sales": MONEY_TOTAL,
+        "forecast_sales": "double",
+    },
+)
+ERRORS_NOTE = "models.sales_forecast"
+
 # With this many lines a category's own pattern and the overall one weigh the same.
 CREDIBLE_LINES = 25_000
 # Yearly growth factors outside this range are not projected further.
@@ -83,6 +101,16 @@ def backtest_errors(results: DataFrame) -> DataFrame:
     )
 
 
+def publish_forecast(warehouse: Warehouse, star: Star, year: int) -> DataFrame:
+    """Store the :func:`backtest` of a year together with a note of its errors, and return it."""
+    with warehouse.update():
+        results = warehouse.replace(SALES_FORECAST, backtest(star, year))
+        errors = backtest_errors(results).first().asDict()
+        warehouse.set_note(ERRORS_NOTE, {"year": year, **errors})
+    log.info("Forecast for %d: %s", year, errors)
+    return results
+
+
 def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
     """Every month of every earlier year per category: 0 without lines, null before trade began."""
     is_trading = f"sum(lines) OVER (PARTITION BY month) >= {TRADING_SHARE} * sum(lines) OVER ()"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import uuid
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -11,9 +13,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.runtime import materialize
+from tillhouse.schemas import Table
+from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
+log = logging.getLogger(__name__)
+
+LOSS_SCORES = Table(
+    "models",
+    "loss_scores",
+    {"row_id": "bigint", "is_loss": "boolean", "loss_probability": "double"},
+)
+MODEL_NOTE = "models.loss_model"
+
 CATEGORICAL = ("category", "sub_category", "region")
 NUMERIC = {
     "discount_rate": "double(coalesce(discount, 0))",
@@ -69,11 +83,21 @@ def score(model: PipelineModel, lines: DataFrame) -> DataFrame:
     return model.transform(lines).select("row_id", "is_loss", probability)
 
 
-def train_and_score(star: Star, cutoff: date, model_folder: str) -> DataFrame:
-    """Learn from the lines before ``cutoff``, store the model, and score later lines with it."""
-    is_earlier = F.col("full_date") < cutoff
-    train(labelled_lines(star, is_earlier)).save(model_folder)
-    return score(PipelineModel.load(model_folder), labelled_lines(star, ~is_earlier))
+def train_and_score(warehouse: Warehouse, star: Star, cutoff: date) -> DataFrame:
+    """Learn from the lines before ``cutoff``, store the model, and score later lines with it.
+
+    The scores are published together with a note of the model's folder and its quality on them.
+    """
+    is_earlier = F.col("full_date") < date_literal(cutoff)
+    folder = f"{warehouse.root}/models/loss_model/{uuid.uuid4().hex}"
+    train(labelled_lines(star, is_earlier)).save(folder)
+    with warehouse.update():
+        later = labelled_lines(star, ~is_earlier)
+        scored = warehouse.replace(LOSS_SCORES, score(PipelineModel.load(folder), later))
+        quality = score_quality(scored).first().asDict()
+        warehouse.set_note(MODEL_NOTE, {"folder": folder, **quality})
+    log.info("Loss model on the scored lines: %s", quality)
+    return scored
 
 
 def score_quality(scored: DataFrame) -> DataFrame:

@@ -1,19 +1,18 @@
-"""The models with their standard parameters, ready to run on a folder of tables."""
+"""The models with their standard parameters, ready to run on a folder of tables.
+
+What they learn is kept in the warehouse at ``root``, by default a new one in scratch space.
+"""
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import clusters, forecast, losses, margins
-from tillhouse.runtime import materialize, scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
-log = logging.getLogger(__name__)
-
 
 def customer_value_clusters(
     spark: SparkSession, data_dir: str, root: str | None = None
@@ -31,17 +30,14 @@ def discount_margin_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_line_classifier(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2016, 1, 1)
+    spark: SparkSession, data_dir: str, root: str | None = None, cutoff: date = date(2016, 1, 1)
 ) -> DataFrame:
     """The loss probability of every line from ``cutoff`` on, learned from the earlier ones."""
-    star = Star.in_folder(spark, data_dir)
-    scored = materialize(losses.train_and_score(star, cutoff, scratch_folder(spark, "loss-model")))
-    log.info("Loss model on the scored lines: %s", losses.score_quality(scored).first().asDict())
-    return scored
+    return losses.train_and_score(Warehouse(spark, root), Star.in_folder(spark, data_dir), cutoff)
 
 
-def monthly_sales_forecast(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+def monthly_sales_forecast(
+    spark: SparkSession, data_dir: str, root: str | None = None, year: int = 2016
+) -> DataFrame:
     """Each category's forecast for the months of ``year``, beside what really happened."""
-    results = materialize(forecast.backtest(Star.in_folder(spark, data_dir), year))
-    log.info("Forecast for %d: %s", year, forecast.backtest_errors(results).first().asDict())
-    return results
+    return forecast.publish_forecast(Warehouse(spark, root), Star.in_folder(spark, data_dir), year)

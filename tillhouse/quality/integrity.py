@@ -1,4 +1,4 @@
-"""The keys, required columns and references of the star, checked rather than enforced on write."""
+"""The unique keys, required columns and foreign keys of the star, checked after writing."""
 
 from __future__ import annotations
 

@@ -89,7 +89,7 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unique keys, required columns and references that the published star breaks."""
+    """The unique keys, required columns and foreign keys that the published star breaks."""
     return integrity.star_violations(Star.in_folder(spark, data_dir))
 
 

@@ -89,7 +89,8 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     The tail of one job then overlaps with the others instead of leaving the cluster idle. If
     any job fails, its error is raised once all of them have ended.
     """
-    inherit = inheritable_thread_target(spark)
+    # Each job needs a copy of the caller's Spark properties to itself, because it writes to them.
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
     return [future.result() for future in futures]

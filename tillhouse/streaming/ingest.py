@@ -16,6 +16,7 @@ from tillhouse.runtime import run_together
 from tillhouse.schemas import EXTRACT_LINES, Table
 from tillhouse.sources.extracts import number_lines, scan_lines
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.replay import file_stream
 from tillhouse.streaming.sink import start_stream
 
 LANDED = Table("staging", "landed_lines", staging.STAGING.columns)
@@ -53,13 +54,13 @@ def keep_warehouse_current(
 ) -> StreamingQuery:
     """Take each CSV file that lands in a folder as one load, and merge it through to the star.
 
-    An extract must appear whole: write it elsewhere and move it in.
+    An extract must appear whole: write it elsewhere and move it in. Each name is loaded once.
     """
 
     def load_batch(target: Warehouse, scanned: DataFrame) -> None:
         load_files(target, number_lines(scanned, extract_folder), cleaning)
 
-    arrivals = scan_lines(warehouse.spark.readStream, extract_folder)
+    arrivals = scan_lines(file_stream(warehouse.spark), extract_folder)
     return start_stream(arrivals, warehouse, "warehouse", load_batch, every)
 
 

@@ -1,10 +1,11 @@
-"""Feeding stored tables through streaming jobs, for backfills."""
+"""Streams of arriving files, and stored tables replayed as such for backfills."""
 
 from __future__ import annotations
 
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.runtime import scratch_folder
 from tillhouse.schemas import Table
@@ -13,11 +14,16 @@ from tillhouse.sources.tables import read_table, table_path
 BATCHES = 3
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip one that is over a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = file_stream(spark).schema(table.ddl)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
