@@ -24,7 +24,7 @@ def result_of(spark, tmp_path_factory):
 
 def test_build_follow_and_query(result_of, warehouse, tmp_path):
     root = warehouse.root
-    extracts = deliver(tmp_path / "extracts", "a.csv", line(1, order_date="07.03.2016"))
+    extracts = deliver(tmp_path / "extracts", "a.csv", line(1, order_date="07.03.2016"), line("?"))
     built = result_of("build", extracts, root, "--date-format=dd.MM.yyyy")
     assert ("fact_sales", 1) in values(built)
 

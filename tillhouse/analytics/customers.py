@@ -31,7 +31,7 @@ def repeat_vs_one_time(star: Star) -> DataFrame:
         star.subtotals("customer_key")
         .groupBy(F.expr(kind))
         .agg(
-            F.expr("count(*) AS customer_count"),
+            F.count("*").alias("customer_count"),
             ratio("count(*)", "sum(count(*)) OVER ()").alias("customer_share"),
             ratio("sum(sales)", "count(sales)").alias("avg_sales_per_customer"),
             ratio("sum(profit)", "count(profit)").alias("avg_profit_per_customer"),
@@ -70,10 +70,10 @@ def cohort_retention(star: Star) -> DataFrame:
     return (
         star.lines("full_date")
         .groupBy("customer_key", F.expr("trunc(full_date, 'month') AS month"))
-        .agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit"))
+        .agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
         .withColumn("cohort_month", F.expr("min(month) OVER (PARTITION BY customer_key)"))
         .groupBy("cohort_month", "month")
-        .agg(F.expr("count(*) AS active_customers"), total_sales(), total_profit())
+        .agg(F.count("*").alias("active_customers"), total_sales(), total_profit())
         .withColumn("cohort_size", F.expr("max(active_customers) OVER (PARTITION BY cohort_month)"))
         .selectExpr(
             "cohort_month",

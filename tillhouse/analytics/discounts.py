@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.states import HIGH_SALES, LOW_PROFIT
@@ -26,7 +26,7 @@ def profit_by_band(star: Star, bands: DiscountBands = STANDARD_BANDS) -> DataFra
     return (
         star.subtotals("discount")
         .groupBy(bands.label().alias("discount_band"))
-        .agg(F.expr("sum(lines) AS line_count"), total_sales(), total_profit())
+        .agg(F.sum("lines").alias("line_count"), total_sales(), total_profit())
         .orderBy("total_profit", "discount_band")
     )
 
@@ -69,10 +69,10 @@ def cap_recovery(star: Star, cap: Decimal = Decimal("0.20")) -> DataFrame:
         per_product.join(star[DIM_PRODUCT], "product_key")
         .groupBy("sub_category")
         .agg(
-            F.expr("sum(lines) AS line_count"),
+            F.sum("lines").alias("line_count"),
             total_sales(),
             total_profit(),
-            F.expr("sum(recoverable) AS recoverable_sales"),
+            F.sum("recoverable").alias("recoverable_sales"),
             F.expr("sum(profit) + sum(recoverable) AS profit_at_cap"),
         )
     )
@@ -88,16 +88,23 @@ def audit_weak_states(
 
     One pass gives the totals per state, sub-category and band; all else derives from those.
     """
-    state_sales = F.expr("sum(total_sales) OVER (PARTITION BY state)")
-    state_profit = F.expr("sum(total_profit) OVER (PARTITION BY state)")
-    elsewhere = "sum(if(is_weak, NULL, {})) OVER (PARTITION BY sub_category, discount_band)"
-    other_states_margin = ratio(elsewhere.format("total_profit"), elsewhere.format("total_sales"))
+    in_state = Window.partitionBy("state")
+    sells_much = F.sum("total_sales").over(in_state) > high_sales
+    earns_little = F.sum("total_profit").over(in_state) < low_profit
+
+    def elsewhere(total: str) -> Column:
+        alike = Window.partitionBy("sub_category", "discount_band")
+        return F.sum(F.when(F.col("is_weak"), None).otherwise(F.col(total))).over(alike)
+
     return (
         star.lines("sub_category", "state")
         .groupBy("state", "sub_category", bands.label().alias("discount_band"))
         .agg(line_count(), total_sales(), total_profit())
-        .withColumn("is_weak", (state_sales > high_sales) & (state_profit < low_profit))
-        .withColumns({"profit_margin": profit_margin(), "other_states_margin": other_states_margin})
+        .withColumn("profit_margin", profit_margin())
+        .withColumn("is_weak", sells_much & earns_little)
+        .withColumn("other_sales", elsewhere("total_sales"))
+        .withColumn("other_profit", elsewhere("total_profit"))
+        .withColumn("other_states_margin", ratio("other_profit", "other_sales"))
         .where("is_weak")
-        .drop("is_weak")
+        .drop("is_weak", "other_sales", "other_profit")
     )

@@ -44,7 +44,7 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
     level = "CASE grouping_id() WHEN 0 THEN 'month' WHEN 1 THEN 'year' ELSE 'all' END"
     periods = sketches.rollup("year_number", "month_number").agg(
         F.expr(f"{level} AS period_level"),
-        F.expr("sum(line_count) AS line_count"),
+        F.sum("line_count").alias("line_count"),
         *(F.expr(f"hll_sketch_estimate(hll_union_agg({n})) AS approx_{n}") for n in COUNTED),
     )
     return periods.selectExpr("period_level", "* EXCEPT (period_level)")

@@ -32,7 +32,7 @@ def sales_kpis(lines: DataFrame, *by: str) -> DataFrame:
             order_count(),
             total_sales(),
             total_profit(),
-            F.expr("sum(quantity) AS total_quantity"),
+            F.sum("quantity").alias("total_quantity"),
             ratio("sum(discount)", "count(discount)").alias("avg_discount"),
         )
         .withColumn("profit_margin", profit_margin())

@@ -90,7 +90,7 @@ def bought_together(star: Star, min_orders: int = 3) -> DataFrame:
     """
     entries = materialize(
         star.fact.groupBy(F.expr("order_id AS basket"), F.expr("product_key AS item")).agg(
-            F.expr("sum(profit) AS value")
+            F.sum("profit").alias("value")
         )
     )
     orders_with = entries.groupBy("item").count()

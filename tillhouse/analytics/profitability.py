@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import profit_margin, ratio, total_profit, total_sales
@@ -20,17 +20,16 @@ PLACE_HIERARCHY = ("region", "state")
 def category_health(star: Star, low_margin: Decimal = Decimal("0.10")) -> DataFrame:
     """Label each category as loss-making, below the ``low_margin`` limit, or healthy."""
     # Multiplied out, so that a margin exactly on the limit is not tipped by a rounded quotient.
-    is_low = f"sign(total_sales) * sign(total_profit * 10000 - total_sales * {low_margin * 10000})"
-    health = f"""
-        CASE WHEN total_profit < 0 THEN 'Loss-making'
-             WHEN {is_low} < 0 THEN 'Low margin'
-             ELSE 'Healthy margin' END
-    """
+    sales, profit = F.col("total_sales"), F.col("total_profit")
+    is_low = F.sign(sales) * (profit - sales * low_margin) < 0
+    health = (
+        F.when(profit < 0, "Loss-making").when(is_low, "Low margin").otherwise("Healthy margin")
+    )
     return (
         star.by(DIM_PRODUCT)
         .groupBy("category")
         .agg(total_sales(), total_profit())
-        .withColumn("profit_health", F.expr(health))
+        .withColumn("profit_health", health)
         .orderBy(F.desc("total_profit"), "category")
     )
 
@@ -74,19 +73,19 @@ def profit_bridge(star: Star) -> DataFrame:
     per_product = (
         star.lines("year_number")
         .groupBy("product_key", "year_number")
-        .agg(F.expr("sum(sales) AS sales"), F.expr("sum(profit) AS profit"))
+        .agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
     )
-    by_year = "OVER (PARTITION BY sub_category ORDER BY year_number)"
+    by_year = Window.partitionBy("sub_category").orderBy("year_number")
     volume_effect = F.expr("total_sales - prior_sales") * ratio("prior_profit", "prior_sales")
     return (
         per_product.join(star[DIM_PRODUCT], "product_key")
         .groupBy("sub_category", "year_number")
         .agg(total_sales(), total_profit())
-        .selectExpr(
+        .select(
             "*",
-            f"lag(year_number) {by_year} AS prior_year",
-            f"lag(total_sales) {by_year} AS prior_sales",
-            f"lag(total_profit) {by_year} AS prior_profit",
+            F.lag("year_number").over(by_year).alias("prior_year"),
+            F.lag("total_sales").over(by_year).alias("prior_sales"),
+            F.lag("total_profit").over(by_year).alias("prior_profit"),
         )
         .where("prior_year + 1 = year_number")
         .selectExpr("* EXCEPT (prior_year)", "total_profit - prior_profit AS profit_change")

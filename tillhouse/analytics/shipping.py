@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import ratio, total_profit
+from tillhouse.functions.measures import ratio, total_profit, total_sales
 from tillhouse.rules import valid_lines
 from tillhouse.schemas import DIM_SHIP_MODE
 from tillhouse.star import Star
@@ -17,7 +17,7 @@ def mode_performance(star: Star) -> DataFrame:
     return (
         star.by(DIM_SHIP_MODE)
         .groupBy("ship_mode")
-        .agg(F.expr("sum(lines) AS line_count"), average, total_profit())
+        .agg(F.sum("lines").alias("line_count"), average, total_profit())
         .orderBy(F.desc("total_profit"), "ship_mode")
     )
 
@@ -27,23 +27,25 @@ def delays(lines: DataFrame) -> DataFrame:
 
     The percentiles are exact. They are read off a histogram with one row per number of days.
     """
+    in_group = Window.partitionBy("ship_mode", "region")
     histogram = (
         valid_lines(lines)
-        .groupBy("ship_mode", "region", F.expr("datediff(ship_date, order_date) AS days"))
-        .agg(*map(F.expr, ("count(*) AS lines", "sum(sales) AS sales", "sum(profit) AS profit")))
+        .groupBy("ship_mode", "region", F.datediff("ship_date", "order_date").alias("days"))
+        .agg(F.count("*").alias("lines"), total_sales(), total_profit())
         .where("days IS NOT NULL")
-        .selectExpr(
-            "*",
-            "sum(lines) OVER (PARTITION BY ship_mode, region ORDER BY days) AS lines_so_far",
-            "sum(lines) OVER (PARTITION BY ship_mode, region) AS all_lines",
-        )
+        .withColumn("lines_so_far", F.sum("lines").over(in_group.orderBy("days")))
+        .withColumn("all_lines", F.sum("lines").over(in_group))
     )
-    percentile = "min(days) FILTER (WHERE 100 * lines_so_far >= {} * all_lines)"
+
+    def percentile(percent: int) -> Column:
+        is_reached = 100 * F.col("lines_so_far") >= percent * F.col("all_lines")
+        return F.min(F.when(is_reached, F.col("days")))
+
     return histogram.groupBy("ship_mode", "region").agg(
-        F.expr("sum(lines) AS line_count"),
-        F.expr("sum(lines * days) / sum(lines) AS avg_days"),
-        F.expr(f"{percentile.format(50)} AS median_days"),
-        F.expr(f"{percentile.format(95)} AS p95_days"),
-        F.expr("max(days) AS max_days"),
-        ratio("sum(profit)", "sum(sales)").alias("profit_margin"),
+        F.sum("lines").alias("line_count"),
+        ratio("sum(lines * days)", "sum(lines)").alias("avg_days"),
+        percentile(50).alias("median_days"),
+        percentile(95).alias("p95_days"),
+        F.max("days").alias("max_days"),
+        ratio("sum(total_profit)", "sum(total_sales)").alias("profit_margin"),
     )

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import ratio, total_profit, total_sales
@@ -17,8 +17,6 @@ from tillhouse.star import Star
 HIGH_SALES = Decimal(50_000)
 LOW_PROFIT = Decimal(5_000)
 
-_BY_SALES = "ORDER BY total_sales DESC, state"
-
 
 def state_totals(star: Star) -> DataFrame:
     return star.by(DIM_LOCATION).groupBy("state").agg(total_sales(), total_profit())
@@ -34,31 +32,38 @@ def high_sales_low_profit(
 
 def sales_gaps(star: Star) -> DataFrame:
     """The states ranked by sales, each with its distance to the one just above it."""
+    by_sales = Window.orderBy(F.desc("total_sales"), "state")
     return (
         state_totals(star)
-        .selectExpr(
+        .select(
             "state",
-            f"row_number() OVER ({_BY_SALES}) AS sales_rank",
+            F.row_number().over(by_sales).alias("sales_rank"),
             "total_sales",
-            f"lag(total_sales) OVER ({_BY_SALES}) AS next_highest_sales",
+            F.lag("total_sales").over(by_sales).alias("next_highest_sales"),
         )
-        .selectExpr("*", "total_sales - next_highest_sales AS gap_to_next_highest")
+        .withColumn("gap_to_next_highest", F.col("total_sales") - F.col("next_highest_sales"))
         .orderBy("sales_rank")
     )
 
 
 def leaders_share(star: Star, n: int = 2) -> DataFrame:
     """The ``n`` leading states with their own and their combined share of all sales."""
-    all_sales = "sum(total_sales) OVER ()"
+    by_sales = Window.orderBy(F.desc("total_sales"), "state")
+    standing = {
+        "sales_rank": F.row_number().over(by_sales),
+        "sales_so_far": F.sum("total_sales").over(by_sales),
+        "all_sales": F.sum("total_sales").over(Window.partitionBy()),
+    }
     return (
         state_totals(star)
+        .withColumns(standing)
+        .where(F.col("sales_rank") <= n)
         .select(
-            F.expr(f"row_number() OVER ({_BY_SALES}) AS sales_rank"),
+            "sales_rank",
             "state",
             "total_sales",
-            ratio("total_sales", all_sales).alias("sales_share"),
-            ratio(f"sum(total_sales) OVER ({_BY_SALES})", all_sales).alias("cumulative_share"),
+            ratio("total_sales", "all_sales").alias("sales_share"),
+            ratio("sales_so_far", "all_sales").alias("cumulative_share"),
         )
-        .where(f"sales_rank <= {n}")
         .orderBy("sales_rank")
     )

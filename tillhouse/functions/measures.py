@@ -25,12 +25,12 @@ def total_profit() -> Column:
 
 
 def line_count() -> Column:
-    return F.expr("count(*) AS line_count")
+    return F.count("*").alias("line_count")
 
 
 def order_count() -> Column:
     """The exact number of orders. Spark spreads this by order id, so a huge group is no burden."""
-    return F.expr("count(DISTINCT order_id) AS order_count")
+    return F.count_distinct("order_id").alias("order_count")
 
 
 def ratio(dividend: str, divisor: str) -> Column:

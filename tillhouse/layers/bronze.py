@@ -57,7 +57,7 @@ def bronze_extent(warehouse: Warehouse) -> Extent:
 def latest_rows(bronze: DataFrame) -> DataFrame:
     """The last loaded row of every non-blank row id, with its number of versions."""
     identified = bronze.where(~is_blank("row_id"))
-    versions = F.expr("count(*) AS version_count")
+    versions = F.count("*").alias("version_count")
     return latest_per_key(identified, ["row_id"], ["bronze_id"], versions)
 
 
@@ -76,7 +76,7 @@ def admitted_rows(staged: DataFrame, bronze: DataFrame, load: str) -> DataFrame:
     owners = (
         claims.where("row_id IS NOT NULL")
         .groupBy("row_id")
-        .agg(F.expr("min(stored_load) AS stored_load"), F.expr("min(staged_load) AS staged_load"))
+        .agg(F.min("stored_load").alias("stored_load"), F.min("staged_load").alias("staged_load"))
         .where("staged_load IS NOT NULL")
         .selectExpr("row_id", "coalesce(stored_load, string(staged_load)) AS owner")
     )
@@ -170,9 +170,9 @@ def _unfinished(warehouse: Warehouse, staged: DataFrame, load: str) -> DataFrame
 
 
 def _log_entries(staged: DataFrame, appended: DataFrame, load: str, rows_before: int) -> DataFrame:
-    offered = staged.groupBy(F.expr(f"{load} AS load_order")).agg(F.expr("count(*) AS staged_rows"))
+    offered = staged.groupBy(F.expr(f"{load} AS load_order")).agg(F.count("*").alias("staged_rows"))
     taken = appended.groupBy("load_id").agg(
-        F.expr("count(*) AS appended_rows"), F.expr("count(DISTINCT row_id) AS new_row_ids")
+        F.count("*").alias("appended_rows"), F.count_distinct("row_id").alias("new_row_ids")
     )
     return (
         offered.selectExpr("*", "string(load_order) AS load_id")

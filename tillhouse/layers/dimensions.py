@@ -18,6 +18,7 @@ from tillhouse.layers.product_names import recency
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.sets import union_all, without_keys
+from tillhouse.operators.versions import VALIDITY_COLUMNS, versions
 from tillhouse.rules import valid_lines, with_validity
 from tillhouse.runtime import run_together
 from tillhouse.schemas import (
@@ -28,11 +29,23 @@ from tillhouse.schemas import (
     DIM_SHIP_MODE,
     LOCATION_FIELDS,
     Table,
+    typed,
 )
 from tillhouse.sources.warehouse import INSERTED, Warehouse
 
 log = logging.getLogger(__name__)
 
+CUSTOMER_HISTORY = Table(
+    "silver",
+    "customer_history",
+    {
+        "customer_id": "string",
+        "version_no": "int",
+        **typed("customer_name", "segment"),
+        **VALIDITY_COLUMNS,
+    },
+)
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -128,17 +141,23 @@ def attribute_conflicts(
     return union_all(
         valid.dropna(subset=list(dimension.natural_key))
         .groupBy(*dimension.natural_key, *dimension.stable_attributes)
-        .agg(F.expr("count(*) AS lines"))
+        .agg(F.count("*").alias("lines"))
         .groupBy(
             F.expr(f"'{dimension.table.name}' AS dimension_name"),
             F.expr(f"concat_ws('|', {', '.join(dimension.natural_key)}) AS natural_key"),
         )
-        .agg(F.expr("count(*) AS variant_count"), F.expr("sum(lines) AS line_count"))
+        .agg(F.count("*").alias("variant_count"), F.sum("lines").alias("line_count"))
         .where("variant_count > 1")
         for dimension in dimensions
     )
 
 
+def customer_history(lines: DataFrame) -> DataFrame:
+    """The earlier names and segments that the customer dimension overwrites, as versions."""
+    attributes = CUSTOMER.stable_attributes
+    return versions(valid_lines(lines), "customer_id", attributes, "order_date", "row_id")
+
+
 def rebuild_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
     """Replace a dimension with the members of ``lines``, keyed from 1, and return it.
 

@@ -111,7 +111,7 @@ def _contested_row_ids(lines: DataFrame) -> DataFrame:
     return (
         loadable_lines(lines)
         .groupBy("row_id")
-        .agg(F.expr("max(bronze_id) AS winning_bronze_id"), F.expr("count(*) AS claims"))
+        .agg(F.max("bronze_id").alias("winning_bronze_id"), F.count("*").alias("claims"))
         .where("claims > 1")
         .drop("claims")
     )

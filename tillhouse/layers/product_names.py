@@ -12,20 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
+from tillhouse.operators.versions import VALIDITY_COLUMNS, versions
 from tillhouse.runtime import materialize
 from tillhouse.schemas import Table
 
 NAME_HISTORY = Table(
     "silver",
     "product_name_history",
-    {
-        "product_id": "string",
-        "version_no": "int",
-        "product_name": "string",
-        "valid_from": "date",
-        "valid_to": "date",
-        "is_current": "boolean",
-    },
+    {"product_id": "string", "version_no": "int", "product_name": "string", **VALIDITY_COLUMNS},
 )
 
 
@@ -50,13 +44,13 @@ def canonical_name_evidence(lines: DataFrame) -> DataFrame:
     order = recency(lines)
     named = lines.where("product_id IS NOT NULL").select("product_id", "product_name", *order)
     per_name = latest_per_key(
-        named, ["product_id", "product_name"], order, F.expr("count(*) AS name_lines")
+        named, ["product_id", "product_name"], order, F.count("*").alias("name_lines")
     )
     per_product = latest_per_key(
         per_name,
         ["product_id"],
         order,
-        F.expr("sum(name_lines) AS line_count"),
+        F.sum("name_lines").alias("line_count"),
         F.expr("sum(name_lines) FILTER (WHERE product_name IS NOT NULL) AS named_lines"),
     )
     return per_product.selectExpr(
@@ -70,26 +64,9 @@ def canonical_name_evidence(lines: DataFrame) -> DataFrame:
 
 
 def name_history(lines: DataFrame) -> DataFrame:
-    """Each product's names as consecutive versions, valid from one day up to the next version.
-
-    The last line of a day decides that day's name. The windows therefore run over one row per
-    day, however well the product sells.
-    """
-    named = lines.select("product_id", "order_date", "product_name", "row_id").dropna()
-    by_day = "OVER (PARTITION BY product_id ORDER BY order_date)"
-    return (
-        latest_per_key(named, ["product_id", "order_date"], ["row_id"])
-        .withColumn("previous_name", F.expr(f"lag(product_name) {by_day}"))
-        .where("product_name IS DISTINCT FROM previous_name")
-        .selectExpr(
-            "product_id",
-            f"row_number() {by_day} AS version_no",
-            "product_name",
-            "order_date AS valid_from",
-            f"lead(order_date) {by_day} AS valid_to",
-        )
-        .withColumn("is_current", F.expr("valid_to IS NULL"))
-    )
+    """Each product's names as consecutive versions. A line without a name changes nothing."""
+    named = lines.where("product_name IS NOT NULL")
+    return versions(named, "product_id", ["product_name"], day="order_date", within_day="row_id")
 
 
 def identity_groups(lines: DataFrame) -> DataFrame:
@@ -101,7 +78,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
     uses = materialize(
         lines.where("product_id IS NOT NULL").select("product_id", "product_name").distinct()
     )
-    first_ids = uses.groupBy("product_name").agg(F.expr("min(product_id) AS first_id"))
+    first_ids = uses.groupBy("product_name").agg(F.min("product_id").alias("first_id"))
     links = lookup(uses, first_ids, ["product_name"])
     roots = connected_components(links, "product_id", "first_id").toDF("product_id", "root")
 
@@ -113,7 +90,7 @@ def identity_groups(lines: DataFrame) -> DataFrame:
         .selectExpr("product_id", "coalesce(root, product_id) AS group_id", "own_names")
     )
     sizes = members.groupBy("group_id").agg(
-        F.expr("count(*) AS id_count"), F.expr("sum(own_names) AS name_count")
+        F.count("*").alias("id_count"), F.sum("own_names").alias("name_count")
     )
     sized = lookup(members, sizes, ["group_id"], "inner")
     return sized.select("product_id", "group_id", "id_count", "name_count")

@@ -123,6 +123,14 @@ def product_name_history(spark: SparkSession, data_dir: str, root: str | None =
     return Warehouse(spark, root).replace(product_names.NAME_HISTORY, history)
 
 
+def customer_attribute_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Each customer's names and segments with the period in which they applied."""
+    history = dimensions.customer_history(read_table(spark, data_dir, ORDER_LINES))
+    return Warehouse(spark, root).replace(dimensions.CUSTOMER_HISTORY, history)
+
+
 def product_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of product ids that shared names tie together."""
     return product_names.identity_groups(read_table(spark, data_dir, ORDER_LINES))

@@ -39,6 +39,7 @@ SILVER = Table(
     },
     key=("source_row_id",),
 )
+HAS_ROW_ID = "row_id IS NOT NULL"
 REPEATED_ROW_IDS = Table("audit", "repeated_row_ids", {"row_id": "bigint", "row_count": "bigint"})
 
 PROGRESS_NOTE = "silver.merged_up_to"
@@ -94,7 +95,7 @@ def silver_rows(bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING) -> Da
 
 def silver_lines(warehouse: Warehouse) -> DataFrame:
     """The silver rows that have a usable row id."""
-    return warehouse.read(SILVER).where("row_id IS NOT NULL").drop("source_row_id")
+    return warehouse.read(SILVER).where(HAS_ROW_ID).drop("source_row_id")
 
 
 def refresh_silver(
@@ -143,7 +144,7 @@ def merge_silver(
             lambda: _reach(unseen, progress),
         )
         warehouse.set_note(PROGRESS_NOTE, reach)
-    return changes.where("row_id IS NOT NULL").drop("source_row_id")
+    return changes.where(HAS_ROW_ID).drop("source_row_id")
 
 
 def silver_changes(
@@ -182,7 +183,7 @@ def _names_afresh(staying: DataFrame, arrivals: DataFrame) -> DataFrame:
     stored = staying.selectExpr(*evidence, "struct(canonical_product_name AS name) AS stored")
     neighbours = rows_with_keys(stored, products, ["product_id"])
     lines = union_all([arrivals.select(*evidence), neighbours])
-    return latest_per_key(lines, ["product_id"], order, F.expr("max(stored) AS old")).selectExpr(
+    return latest_per_key(lines, ["product_id"], order, F.max("stored").alias("old")).selectExpr(
         "product_id",
         "product_name AS canonical_product_name",
         "old IS NOT NULL AND old.name IS DISTINCT FROM product_name AS is_renamed",

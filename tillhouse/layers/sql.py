@@ -127,6 +127,18 @@ PRODUCT_NAME_HISTORY = """
         valid_to IS NULL AS is_current
     FROM renamings WINDOW by_day AS (PARTITION BY product_id ORDER BY order_date)"""
 
+CUSTOMER_ATTRIBUTE_HISTORY = f"""
+    WITH daily AS (
+        FROM {VALID_LINES} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+        QUALIFY row_id = max(row_id) OVER (PARTITION BY customer_id, order_date)),
+    changes AS (
+        FROM daily QUALIFY [customer_name, segment] IS DISTINCT FROM
+            lag([customer_name, segment]) OVER (PARTITION BY customer_id ORDER BY order_date))
+    SELECT customer_id, (row_number() OVER by_day)::INT AS version_no, customer_name, segment,
+        order_date AS valid_from, lead(order_date) OVER by_day AS valid_to,
+        valid_to IS NULL AS is_current
+    FROM changes WINDOW by_day AS (PARTITION BY customer_id ORDER BY order_date)"""
+
 PRODUCT_IDENTITY_GROUPS = """
     WITH RECURSIVE uses AS (
         SELECT DISTINCT product_id, product_name FROM order_lines WHERE product_id IS NOT NULL),

@@ -73,7 +73,7 @@ def customer_features(star: Star) -> DataFrame:
         star.lines("full_date")
         .groupBy("customer_key")
         .agg(
-            F.expr("max(full_date) AS last_purchase"),
+            F.max("full_date").alias("last_purchase"),
             order_count(),
             money_total("coalesce(sales, 0)", "total_sales"),
         )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_month
@@ -43,8 +43,6 @@ GROWTH_RANGE = (0.5, 2.0)
 TRADING_SHARE = 0.001
 HISTORY_YEARS = 10
 
-_PER_CATEGORY = "OVER (PARTITION BY category)"
-
 
 def monthly_sales(star: Star) -> DataFrame:
     """Sales and ``lines`` per category, year and month that has any."""
@@ -52,42 +50,40 @@ def monthly_sales(star: Star) -> DataFrame:
         star.lines("full_date")
         .withColumns(calendar_month("full_date"))
         .groupBy("product_key", "year_number", "month_number")
-        .agg(F.expr("sum(sales) AS sales"), F.expr("count(*) AS lines"))
+        .agg(F.sum("sales").alias("sales"), F.count("*").alias("lines"))
     )
     return (
         per_product.join(star[DIM_PRODUCT], "product_key")
         .groupBy("category", "year_number", "month_number")
-        .agg(money_total("coalesce(sales, 0)", "sales"), F.expr("sum(lines) AS lines"))
+        .agg(money_total("coalesce(sales, 0)", "sales"), F.sum("lines").alias("lines"))
     )
 
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """Twelve rows per category with its ``forecast_sales``, from the months before ``year``."""
-    projected = f"sales * pow(growth, {year} - year_number)"
+    projected = F.col("sales") * F.pow("growth", year - F.col("year_number"))
     own = (
         _with_growth(_unbroken_history(monthly, year))
         .groupBy("category", "month_number")
-        .agg(F.expr(f"coalesce(avg({projected}), 0) AS own"), F.expr("max(trust) AS trust"))
+        .agg(F.coalesce(F.avg(projected), F.lit(0)).alias("own"), F.max("trust").alias("trust"))
     )
-    season = "try_divide(sum(own) OVER (PARTITION BY month_number), sum(own) OVER ())"
-    pooled = f"coalesce(sum(own) {_PER_CATEGORY} * {season}, 0)"
-    blend = f"greatest(trust * own + (1 - trust) * {pooled}, 0)"
-    return own.selectExpr("category", "month_number", f"{blend} AS forecast_sales")
+    season = F.try_divide(_total("own", "month_number"), _total("own"))
+    pooled = F.coalesce(_total("own", "category") * season, F.lit(0))
+    forecast = F.greatest(_blend(F.col("own"), pooled), F.lit(0))
+    return own.select("category", "month_number", forecast.alias("forecast_sales"))
 
 
 def backtest(star: Star, year: int) -> DataFrame:
     """The forecast for ``year`` beside its actual sales and those of the year before."""
     monthly = materialize(monthly_sales(star))
-    known = monthly.where(f"year_number IN ({year - 1}, {year})")
-    sales_in = f"CAST(coalesce(sum(sales) FILTER (WHERE year_number = {{}}), 0) AS {MONEY_TOTAL})"
     return (
         forecast_year(monthly, year)
-        .unionByName(known, allowMissingColumns=True)
+        .unionByName(monthly, allowMissingColumns=True)
         .groupBy("category", "month_number")
         .agg(
-            F.expr(f"{sales_in.format(year)} AS actual_sales"),
-            F.expr(f"{sales_in.format(year - 1)} AS prior_year_sales"),
-            F.expr("max(forecast_sales) AS forecast_sales"),
+            money_total(f"if(year_number = {year}, sales, 0)", "actual_sales"),
+            money_total(f"if(year_number = {year - 1}, sales, 0)", "prior_year_sales"),
+            F.max("forecast_sales").alias("forecast_sales"),
         )
         .where("forecast_sales IS NOT NULL")
     )
@@ -113,13 +109,12 @@ def publish_forecast(warehouse: Warehouse, star: Star, year: int) -> DataFrame:
 
 def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
     """Every month of every earlier year per category: 0 without lines, null before trade began."""
-    is_trading = f"sum(lines) OVER (PARTITION BY month) >= {TRADING_SHARE} * sum(lines) OVER ()"
-    start = f"greatest(min(if(is_trading, month, NULL)) OVER (), {(year - HISTORY_YEARS) * 12})"
+    first_trading = F.min(F.when(F.col("is_trading"), F.col("month"))).over(Window.partitionBy())
     history = (
         monthly.where(f"year_number < {year}")
         .selectExpr("category", "sales", "lines", "year_number * 12 + month_number - 1 AS month")
-        .withColumn("is_trading", F.expr(is_trading))
-        .withColumn("start", F.expr(start))
+        .withColumn("is_trading", _total("lines", "month") >= TRADING_SHARE * _total("lines"))
+        .withColumn("start", F.greatest(first_trading, F.lit((year - HISTORY_YEARS) * 12)))
     )
     calendar = (
         history.select("category", "start")
@@ -129,7 +124,7 @@ def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
     return (
         history.unionByName(calendar, allowMissingColumns=True)
         .groupBy("category", "month", "start")
-        .agg(F.expr("sum(sales) AS sales"), F.expr("sum(lines) AS lines"))
+        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
         .selectExpr(
             "category",
             "month DIV 12 AS year_number",
@@ -142,18 +137,24 @@ def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
 
 def _with_growth(history: DataFrame) -> DataFrame:
     """Add each category's ``trust`` in its own data and its blended yearly ``growth`` factor."""
-    year_before = "lag(sales) OVER (PARTITION BY category, month_number ORDER BY year_number)"
-    factor = "try_divide(sum(if(year_before IS NULL, 0, sales)) {0}, sum(year_before) {0})"
-    lines = f"sum(lines) {_PER_CATEGORY}"
-    blend = "trust * coalesce(own_growth, overall_growth) + (1 - trust) * overall_growth"
-    lowest, highest = GROWTH_RANGE
+    same_month = Window.partitionBy("category", "month_number").orderBy("year_number")
+    comparable = F.when(F.isnotnull("year_before"), F.col("sales"))
+    overall = F.coalesce(F.try_divide(_total(comparable), _total("year_before")), F.lit(1))
+    own = F.try_divide(_total(comparable, "category"), _total("year_before", "category"))
+    growth = _blend(F.coalesce(own, overall), overall)
+    lowest, highest = map(F.lit, GROWTH_RANGE)
+    lines = _total("lines", "category")
     return (
-        history.withColumn("year_before", F.expr(year_before))
-        .selectExpr(
-            "*",
-            f"{lines} / ({lines} + {CREDIBLE_LINES}) AS trust",
-            f"{factor.format(_PER_CATEGORY)} AS own_growth",
-            f"coalesce({factor.format('OVER ()')}, 1) AS overall_growth",
-        )
-        .withColumn("growth", F.expr(f"least(greatest({blend}, {lowest}), {highest})"))
+        history.withColumn("year_before", F.lag("sales").over(same_month))
+        .withColumn("trust", lines / (lines + CREDIBLE_LINES))
+        .withColumn("growth", F.least(F.greatest(growth, lowest), highest))
     )
+
+
+def _total(value: Column | str, *per: str) -> Column:
+    """On every row, the sum over the rows that agree with it in the ``per`` columns."""
+    return F.sum(value).over(Window.partitionBy(*per))
+
+
+def _blend(own: Column, overall: Column) -> Column:
+    return F.col("trust") * own + (1 - F.col("trust")) * overall

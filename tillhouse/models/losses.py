@@ -103,7 +103,7 @@ def train_and_score(warehouse: Warehouse, star: Star, cutoff: date) -> DataFrame
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row: the lines scored, the area under the ROC curve and the mean squared error."""
     histogram = scored.groupBy(F.expr(f"round(loss_probability, {SCORE_DECIMALS}) AS score")).agg(
-        F.expr("count_if(is_loss) AS losses"),
+        F.count_if("is_loss").alias("losses"),
         F.expr("count_if(NOT is_loss) AS gains"),
         F.expr("sum(pow(loss_probability - int(is_loss), 2)) AS squared_error"),
     )

@@ -37,7 +37,7 @@ def fit_discount_margins(star: Star) -> DataFrame:
     return (
         per_product.join(star[DIM_PRODUCT], "product_key")
         .groupBy("sub_category")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in _MOMENTS))
+        .agg(*(F.sum(name).alias(name) for name in _MOMENTS))
         .withColumn("slope", F.expr(slope))
         .selectExpr("sub_category", "n AS line_count", "(y - slope * x) / n AS intercept", "slope")
         .selectExpr(

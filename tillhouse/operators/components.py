@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 
 
 def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
-    return links.groupBy(F.expr(f"high AS {node}")).agg(F.expr("min(low) AS lowest"))
+    return links.groupBy(F.expr(f"high AS {node}")).agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

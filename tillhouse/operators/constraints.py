@@ -12,7 +12,7 @@ from tillhouse.operators.sets import union_all
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a supposedly unique key that occur more than once, with their ``row_count``."""
-    return rows.groupBy(*key).agg(F.expr("count(*) AS row_count")).where("row_count > 1")
+    return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
 def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:

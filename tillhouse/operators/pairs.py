@@ -24,7 +24,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = BLOCK
 
     ``entries`` has one row per ``basket`` and ``item``, with a ``value``; it is read several times.
     """
-    sizes = entries.groupBy("basket").agg(F.expr("count(*) AS size"))
+    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(f"size > {block_size}"))
     if large.isEmpty():
         pairs = _count_pairs(entries.selectExpr("*", "1 AS blocks"))
@@ -62,7 +62,7 @@ def _count_pairs(entries: DataFrame) -> DataFrame:
         first.join(second, ["basket", "block"])
         .where("item_a < item_b")
         .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS baskets"), F.expr(f"sum({_plus('value_a', 'value_b')}) AS value"))
+        .agg(F.count("*").alias("baskets"), F.expr(f"sum({_plus('value_a', 'value_b')}) AS value"))
     )
 
 

@@ -36,7 +36,7 @@ def totals_by_period(
     """
     events = events.withColumn("_day", F.unix_date(day))
     daily = events.groupBy("_day").agg(
-        *(F.expr(f"sum({column}) AS {name}") for name, column in sums.items())
+        *(F.sum(column).alias(name) for name, column in sums.items())
     )
     sightings = [
         _sightings(events, entity, name, longest_period) for name, entity in distinct.items()
@@ -52,7 +52,7 @@ def totals_by_period(
         .join(summary, covers, "left")
         .groupBy(*periods.columns)
         .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in sums),
+            *(F.sum(name).alias(name) for name in sums),
             *(
                 F.expr(f"coalesce(sum({name}) FILTER (WHERE {is_first_sighting}), 0) AS {name}")
                 for name in distinct

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -33,7 +33,7 @@ def top_n_per_group(
         return rows.withColumn(rank, F.row_number().over(in_group)).where(f"{rank} <= {n}")
     numbered = number_rows(rows, [*group, *order], "_position")
     numbered = numbered.withColumn("_group", F.struct(*group))
-    starts = numbered.groupBy("_group").agg(F.expr("min(_position) AS _start"))
+    starts = numbered.groupBy("_group").agg(F.min("_position").alias("_start"))
     return (
         lookup(numbered, starts, ["_group"], "inner")
         .where(f"_position - _start < {n}")
@@ -57,20 +57,20 @@ def number_rows(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _tick"
         )
     )
-    earlier = "OVER (ORDER BY _range ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     shifts = ranges.groupBy("_range").agg(
-        F.expr(f"coalesce(sum(count(*)) {earlier}, 0) - min(_tick) + 1 AS _shift"),
+        (_sum_over(earlier_ranges, F.count("*")) - F.min("_tick") + 1).alias("_shift"),
         *(
-            F.expr(f"coalesce(sum(sum({column})) {earlier}, 0) AS _before_{name}")
+            _sum_over(earlier_ranges, F.sum(column)).alias(f"_before_{name}")
             for name, column in running.items()
         ),
     )
-    so_far = "OVER (PARTITION BY _range ORDER BY _tick ROWS UNBOUNDED PRECEDING)"
-    return ranges.join(F.broadcast(shifts), "_range").selectExpr(
+    so_far = Window.partitionBy("_range").orderBy("_tick")
+    return ranges.join(F.broadcast(shifts), "_range").select(
         *rows.columns,
-        f"_tick + _shift AS {position}",
+        (F.col("_tick") + F.col("_shift")).alias(position),
         *(
-            f"_before_{name} + coalesce(sum({column}) {so_far}, 0) AS {name}"
+            (F.col(f"_before_{name}") + _sum_over(so_far, F.col(column))).alias(name)
             for name, column in running.items()
         ),
     )
@@ -90,3 +90,7 @@ def above_average(
     if mean is not None:
         above = above.withColumn(mean, F.expr("try_divide(double(_all.total), _all.size)"))
     return above.drop("_all")
+
+
+def _sum_over(window: WindowSpec, value: Column) -> Column:
+    return F.coalesce(F.sum(value).over(window), F.lit(0))

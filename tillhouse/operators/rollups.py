@@ -44,7 +44,7 @@ def crossed_rollup(
         )
     )
     figures = [*sums, *(f"_mark_{n}" for n in marks)]
-    cells = marked.groupBy(*columns).agg(*(F.expr(f"sum({name}) AS {name}") for name in figures))
+    cells = marked.groupBy(*columns).agg(*(F.sum(name).alias(name) for name in figures))
 
     own_marks = " ".join(f"WHEN {n} THEN sum(_mark_{n})" for n in marks)
     return cells.groupingSets(groups, *columns).agg(
@@ -52,7 +52,7 @@ def crossed_rollup(
             F.expr(f"{' + '.join(f'1 - grouping({column})' for column in hierarchy)} AS {level}")
             for level, hierarchy in hierarchies.items()
         ),
-        *(F.expr(f"sum({name}) AS {name}") for name in sums),
+        *(F.sum(name).alias(name) for name in sums),
         F.expr(f"CASE grouping_id() {own_marks} END AS {entity_count}"),
     )
 

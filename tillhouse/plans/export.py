@@ -40,7 +40,7 @@ def export_flat_sales(star: Star, output_folder: str) -> DataFrame:
     (
         flat.hint("rebalance", *MONTH)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .option("partitionOverwriteMode", "STATIC")
         .partitionBy(*MONTH)
         .parquet(folder)
     )

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from tillhouse.layers.silver import HAS_ROW_ID, SILVER
 from tillhouse.schemas import MONEY_TOTAL, STAR_TABLES, Table
 from tillhouse.sources.warehouse import NOT_DELETED, Warehouse, corrected_later, no_rows
 
@@ -87,7 +88,10 @@ def register_warehouse(warehouse: Warehouse, schema_prefix: str = "") -> None:
         spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema_prefix + layer})
     for table in tables:
         name = f"{schema_prefix}{table.layer}.{table.name}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {_current_rows(warehouse, table)}")
+        rows = _current_rows(warehouse, table)
+        if table.path == SILVER.path:
+            rows = f"SELECT * EXCEPT (source_row_id) FROM ({rows}) WHERE {HAS_ROW_ID}"
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
     for statement in (MONTHLY_VIEW, CUSTOMER_VIEW, PERIOD_FUNCTION, TOP_PRODUCTS_FUNCTION):
         spark.sql(statement.format(gold=f"{schema_prefix}gold"))
 

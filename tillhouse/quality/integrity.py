@@ -13,6 +13,9 @@ from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FACT_SALES, FOREIGN_KEYS, STAR_TABLES, Table
 from tillhouse.star import Star
 
+# What belongs to an order as a whole, although the fact stores it on every line.
+ORDER_KEYS = ("customer_key", "location_key", "ship_mode_key", "date_key")
+
 
 class IntegrityError(RuntimeError):
     """A table breaks one of its declared constraints."""
@@ -32,6 +35,24 @@ def foreign_key_orphans(star: Star) -> DataFrame:
     return orphan_keys(star.fact, dimensions, line_count(), total_sales())
 
 
+def inconsistent_orders(star: Star) -> DataFrame:
+    """The orders whose lines disagree about a key, which KPIs by that key count more than once.
+
+    One row per order and key, with the lowest and the highest of the values.
+    """
+    ranges = [
+        F.struct(F.min(key).alias("lowest_value"), F.max(key).alias("highest_value")).alias(key)
+        for key in ORDER_KEYS
+    ]
+    return (
+        star.fact.groupBy("order_id")
+        .agg(line_count(), *ranges)
+        .unpivot(["order_id", "line_count"], list(ORDER_KEYS), "key_column", "span")
+        .select("order_id", "key_column", "span.*", "line_count")
+        .where("lowest_value < highest_value")
+    )
+
+
 def key_violations(table: Table, rows: DataFrame) -> DataFrame:
     """The unique and required columns of a table that ``rows`` break, and in how many rows."""
     return _per_constraint(_broken_keys(table, rows))
@@ -73,4 +94,4 @@ def _labelled(offenders: DataFrame, table: Table, rule: str) -> DataFrame:
 
 
 def _per_constraint(offenders: DataFrame) -> DataFrame:
-    return offenders.groupBy("table_name", "rule").agg(F.expr("sum(row_count) AS row_count"))
+    return offenders.groupBy("table_name", "rule").agg(F.sum("row_count").alias("row_count"))

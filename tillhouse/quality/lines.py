@@ -25,7 +25,7 @@ def flag_summary(lines: DataFrame, rules: Mapping[str, str] = BUSINESS_RULES) ->
     """One row: how many lines there are, how many are flagged, and how many break each rule."""
     mismatches = canonical_name_evidence(lines).selectExpr("coalesce(sum(mismatch_count), 0)")
     counts = lines.select(
-        F.expr("count(*) AS total_rows"),
+        F.count("*").alias("total_rows"),
         F.count_if(has_invalid_value(rules)).alias("invalid_value_rows"),
         *(F.expr(f"count_if({broken}) AS {rule}_rows") for rule, broken in rules.items()),
     )
@@ -66,11 +66,11 @@ def name_conflicts(lines: DataFrame) -> DataFrame:
         .groupBy("product_id", "product_name")
         .agg(
             line_count(),
-            F.expr("min(order_date) AS first_order_date"),
-            F.expr("max(order_date) AS last_order_date"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
         )
     )
-    renamed = per_name.groupBy("product_id").agg(F.expr("count(*) AS name_count"))
+    renamed = per_name.groupBy("product_id").agg(F.count("*").alias("name_count"))
     return lookup(per_name, renamed.where("name_count > 1"), ["product_id"], "inner").select(
         "product_id",
         "product_name",
@@ -91,7 +91,7 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
     digests = materialize(lines.selectExpr("row_id", "order_id", "sales", digest))
     repeated = (
         digests.groupBy("digest")
-        .agg(F.expr("min(row_id) AS original_row_id"), F.expr("count(*) AS copy_count"))
+        .agg(F.min("row_id").alias("original_row_id"), F.count("*").alias("copy_count"))
         .where("copy_count > 1")
     )
     return (

@@ -88,6 +88,11 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.foreign_key_orphans(Star.in_folder(spark, data_dir))
 
 
+def order_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published orders that span several customers, places, ship modes or days."""
+    return integrity.inconsistent_orders(Star.in_folder(spark, data_dir))
+
+
 def star_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique keys, required columns and foreign keys that the published star breaks."""
     return integrity.star_violations(Star.in_folder(spark, data_dir))

@@ -30,7 +30,7 @@ def column_profile(raw: DataFrame, widths: Mapping[str, int] = FIELD_WIDTHS) ->
     values = (
         raw.unpivot([], list(FIELDS), "column_name", "text")
         .groupBy("column_name", F.expr("trim(text) AS value"))
-        .agg(F.expr("count(*) AS uses"), F.expr("count_if(text <> trim(text)) AS padded_uses"))
+        .agg(F.count("*").alias("uses"), F.expr("count_if(text <> trim(text)) AS padded_uses"))
     )
     limits = " ".join(f"WHEN '{field}' THEN {widths.get(field, DEFAULT_WIDTH)}" for field in FIELDS)
     too_long = f"length(value) > CASE column_name {limits} END"
@@ -64,7 +64,7 @@ def conversion_failures(bronze: DataFrame, types: Mapping[str, str] = FIELD_TYPE
         )
         .where("raw_value <> ''")
         .groupBy("column_name", "raw_value")
-        .agg(F.expr("count(*) AS row_count"), F.expr("min(bronze_id) AS first_bronze_id"))
+        .agg(F.count("*").alias("row_count"), F.min("bronze_id").alias("first_bronze_id"))
     )
 
 
@@ -72,14 +72,14 @@ def colliding_row_ids(bronze: DataFrame) -> DataFrame:
     """The row ids that several spellings, such as ``7`` and ``07``, convert to."""
     return (
         bronze.groupBy(F.expr("row_id AS spelling"))
-        .agg(F.expr("count(*) AS uses"), F.expr("max(bronze_id) AS last_use"))
+        .agg(F.count("*").alias("uses"), F.max("bronze_id").alias("last_use"))
         .withColumn("row_id", to_integer("spelling"))
         .where("row_id IS NOT NULL")
         .groupBy("row_id")
         .agg(
-            F.expr("count(*) AS spelling_count"),
-            F.expr("sum(uses) AS bronze_rows"),
-            F.expr("max(last_use) AS latest_bronze_id"),
+            F.count("*").alias("spelling_count"),
+            F.sum("uses").alias("bronze_rows"),
+            F.max("last_use").alias("latest_bronze_id"),
         )
         .where("spelling_count > 1")
     )
@@ -120,10 +120,10 @@ def reconcile_history(bronze: DataFrame) -> DataFrame:
     )
     judged = typed.select("spelling", "bronze_id", "row_id", outcome.alias("outcome"))
     per_id = (
-        latest_per_key(judged, ["spelling"], ["bronze_id"], F.expr("count(*) AS versions"))
+        latest_per_key(judged, ["spelling"], ["bronze_id"], F.count("*").alias("versions"))
         .groupBy("row_id", "outcome")
         .agg(
-            F.expr("sum(versions) AS versions"),
+            F.sum("versions").alias("versions"),
             F.expr("if(outcome = 'missing_row_id', sum(versions), count(*)) AS kept"),
         )
         .withColumn("outranked", F.expr(f"if(outcome = '{LOADED}', kept - 1, 0)"))
@@ -139,6 +139,6 @@ def reconcile_history(bronze: DataFrame) -> DataFrame:
     return (
         per_id.selectExpr(fates)
         .groupBy("outcome")
-        .agg(F.expr("sum(row_count) AS row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
         .where("row_count > 0")
     )

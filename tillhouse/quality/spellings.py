@@ -55,7 +55,7 @@ def _spellings(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         lines.unpivot([], list(columns), "column_name", "spelling")
         .where("spelling IS NOT NULL")
         .groupBy("column_name", "spelling")
-        .agg(F.expr("count(*) AS uses"))
+        .agg(F.count("*").alias("uses"))
         .withColumn("folded_value", folded("spelling"))
     )
 
@@ -64,8 +64,8 @@ def _variants(spellings: DataFrame) -> DataFrame:
     return (
         spellings.groupBy(*_VALUE)
         .agg(
-            F.expr("count(*) AS spelling_count"),
-            F.expr("sum(uses) AS line_count"),
+            F.count("*").alias("spelling_count"),
+            F.sum("uses").alias("line_count"),
             F.expr("min_by(spelling, struct(-uses, spelling)) AS usual_spelling"),
         )
         .where("spelling_count > 1")

@@ -175,6 +175,14 @@ FOREIGN_KEY_ORPHANS = _union(
     for key, dimension in FOREIGN_KEYS.items()
 )
 
+ORDER_CONSISTENCY_CHECK = _union(
+    f"""
+    SELECT order_id, '{key}' AS key_column, min({key}) AS lowest_value,
+        max({key}) AS highest_value, count(*) AS line_count
+    FROM fact_sales GROUP BY order_id HAVING count(DISTINCT {key}) > 1"""
+    for key in ("customer_key", "location_key", "ship_mode_key", "date_key")
+)
+
 _CONSTRAINT_COUNTS = _union(
     [
         f"""SELECT 'fact_sales' AS table_name, 'known ' || key_column AS rule,

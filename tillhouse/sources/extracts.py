@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -36,7 +36,7 @@ def write_extracts(lines: DataFrame, folder: str, lines_per_part: int = LINES_PE
     )
     headers = (
         parts.groupBy("file_name", "part")
-        .agg(F.expr("bool_and(is_record) AS lacks_header"))
+        .agg(F.bool_and("is_record").alias("lacks_header"))
         .where("lacks_header")
         .selectExpr("file_name", "part", "false AS is_record", f"'{','.join(FIELDS)}' AS line_text")
     )
@@ -74,18 +74,20 @@ def number_lines(scanned: DataFrame, folder: str) -> DataFrame:
     later parts repeat are dropped.
     """
     lines = materialize(scanned.selectExpr("*", "monotonically_increasing_id() AS tick"))
-    in_order = "OVER (PARTITION BY file_name ORDER BY part, path, block_start)"
+    in_order = Window.partitionBy("file_name").orderBy("part", "path", "block_start")
+    repeats_header = (F.col("block_start") == 0) & (F.row_number().over(in_order) > 1)
     blocks = (
         lines.groupBy("path", "block_start")
-        .agg(F.expr("min(tick) AS first_tick"), F.expr("count(*) AS line_count"))
+        .agg(F.min("tick").alias("first_tick"), F.count("*").alias("line_count"))
         .withColumns(_extract_and_part(Folder(scanned.sparkSession, folder)))
-        .selectExpr("*", f"int(block_start = 0 AND row_number() {in_order} > 1) AS skipped")
+        .withColumn("skipped", repeats_header.cast("int"))
+        .withColumn("last_line_no", F.sum(F.col("line_count") - F.col("skipped")).over(in_order))
         .selectExpr(
             "path",
             "block_start",
             "file_name",
             "first_tick + skipped AS first_kept_tick",
-            f"sum(line_count - skipped) {in_order} - (first_tick + line_count - 1) AS shift",
+            "last_line_no - (first_tick + line_count - 1) AS shift",
         )
     )
     return (

@@ -71,8 +71,8 @@ def monitor_loads(
     daily = (
         bronze.groupBy(F.window("load_timestamp", "1 day"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("max(load_timestamp) AS last_load"),
+            F.count("*").alias("row_count"),
+            F.max("load_timestamp").alias("last_load"),
             F.count_if(is_blank("row_id")).alias("missing_id_rows"),
             F.count_if(is_blank(*FIELDS)).alias("incomplete_rows"),
         )
@@ -129,9 +129,9 @@ def _update_names(warehouse: Warehouse, lines: DataFrame) -> None:
         evidence,
         ["product_id"],
         ["named_on", "source_row_id"],
-        F.expr("sum(line_count) AS lines"),
+        F.sum("line_count").alias("lines"),
         F.expr("coalesce(sum(name_count), 0) AS names"),
-        F.expr("bool_or(in_batch) AS changed"),
+        F.bool_or("in_batch").alias("changed"),
     )
     totals = {"line_count": F.col("lines"), "name_count": F.col("names")}
     changes = products.where("changed").withColumns({**totals, "merge_action": F.lit("updated")})
@@ -146,7 +146,7 @@ def _update_kpis(warehouse: Warehouse, lines: DataFrame) -> None:
     contributions = union_all(
         [warehouse.read(CATEGORY_KPIS), new_orders.selectExpr("*", "1L AS order_count"), orders]
     )
-    sums = (F.expr(f"sum({name}) AS {name}") for name in _KPI_SUMS)
+    sums = (F.sum(name).alias(name) for name in _KPI_SUMS)
     totals = contributions.groupBy(*_KPI_GROUP).agg(*sums)
     warehouse.replace(CATEGORY_KPIS, totals.withColumn("profit_margin", profit_margin()))
 
