@@ -40,6 +40,8 @@ def test_build_follow_and_query(result_of, warehouse, tmp_path):
     assert values(best, "product_name", "total_profit") == [("New", 40)]
     statement = "SELECT row_id FROM cli_silver.sales WHERE has_name_mismatch"
     assert values(result_of("sql", root, statement, "--schema-prefix=cli_")) == [(1,)]
+    statement = "SELECT product_name FROM top_products_by_profit(top_n => 1)"
+    assert values(result_of("sql", root, statement, "--schema-prefix=cli_")) == [("New",)]
     assert values(result_of("export", root, tmp_path / "out")) == [("sales_flat", 2)]
     assert result_of("reports", root, tmp_path / "out").count() == 18
 

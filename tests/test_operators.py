@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import accumulate, combinations, product
 from random import Random
 
@@ -35,12 +36,16 @@ def test_lookup_at_scale_equals_a_plain_join(spark_at_scale, how):
     assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 
-@pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_salting_spreads_a_key_with_half_of_the_rows(spark, hot_key):
+@pytest.mark.parametrize(
+    ("hot_key", "row_id", "input_tasks"), [("7", "0", 32), ("NULL", "0", 32), ("7", "id", 1)]
+)
+def test_salting_spreads_a_key_with_half_of_the_rows(spark, hot_key, row_id, input_tasks):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(0, 32_000, 1, 32).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS key")
+    rows = session.range(0, 32_000, 1, input_tasks).selectExpr(
+        f"{row_id} AS row_id", f"if(id % 2 = 0, {hot_key}, id) AS key"
+    )
     joined = salted_join(rows, session.range(32_000).toDF("key"), ["key"], "left")
     per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
     assert sum(per_task) == 32_000
@@ -96,6 +101,15 @@ def test_numbers_and_running_sums_carry_across_partitions(spark):
     assert values(numbered) == [(*row, row[0] + 1, running) for row, running in zip(rows, so_far)]
 
 
+def test_running_sums_of_large_amounts_stay_exact(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    amount = Decimal("-99999999999999.9999")
+    rows = frame(session, "key int, amount decimal(18,4)", [(key, amount) for key in range(50)])
+    numbered = number_rows(rows, ["key"], "position", running={"so_far": "amount"})
+    assert values(numbered, "position", "so_far") == [(n, n * amount) for n in range(1, 51)]
+
+
 def test_a_value_equal_to_the_mean_is_not_above_it(spark):
     rows = frame(spark, "value decimal(18,4)", [("0.0001",), ("0.0002",), ("0.0003",), (None,)])
     above = above_average(rows, "value", mean="mean")

@@ -8,10 +8,12 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import kpis, products
 from tillhouse.catalog import QUERIES
+from tillhouse.layers.silver import SILVER, silver_lines
 from tillhouse.plans.build import build_warehouse, loaded_tables
 from tillhouse.plans.export import EXPORT_NAME, export_flat_sales
 from tillhouse.plans.metastore import register_warehouse
@@ -36,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = args.command(create_session(), args)
-    except (IntegrityError, FileNotFoundError) as error:
+    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
         log.error("%s", error)
         return 1
     if args.save:
@@ -67,7 +69,8 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fail if the star breaks a unique key, a required column or a foreign key."""
     warehouse = _existing(spark, args)
     enforce(star_violations(Star.in_warehouse(warehouse)))
-    return row_counts({table.path: warehouse.read(table) for table in warehouse.tables()})
+    tables = {table.path: warehouse.read(table) for table in warehouse.tables()}
+    return row_counts({**tables, SILVER.path: silver_lines(warehouse)})
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,9 +102,11 @@ def top_products(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Register the warehouse in the catalog and run a SQL statement."""
+    """Register the warehouse in the catalog and run a SQL statement in its gold schema."""
     register_warehouse(_existing(spark, args), args.schema_prefix)
-    return spark.sql(args.statement)
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(f"{args.schema_prefix}gold")
+    return session.sql(args.statement)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizes import fits_broadcast, has_small_input, shuffle_tasks
@@ -47,7 +47,7 @@ def lookup_all(
         elif fits_broadcast(measured := materialize(table)):
             joined = joined.join(measured, list(on), how)
         else:
-            joined = salted_join(joined, measured, on, how, key_source=rows)
+            joined = salted_join(joined, measured, on, how, origin=rows)
     return joined
 
 
@@ -56,32 +56,31 @@ def salted_join(
     table: DataFrame,
     on: Sequence[str],
     how: str,
-    key_source: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join in which no key gives a task much more than its fair share of ``rows``.
 
-    Rows are counted per hash bucket of their key, in ``key_source`` if that is cheaper to read. A
-    crowded bucket is cut into splits, and its table rows are repeated for each, so the result is
-    the same whichever split a row lands in. Only the list of crowded buckets is broadcast. Its
-    length is bounded by the number of tasks, whatever the data.
+    Rows are counted per hash bucket of their key, as they were at their ``origin`` if they have
+    been through other joins since. A crowded bucket is cut into splits, and its table rows are
+    repeated for each, so the result is the same whichever split a row lands in. Only the list of
+    crowded buckets is broadcast. Its length is bounded by the number of tasks, whatever the data.
     """
+    origin = rows if origin is None else origin
     tasks = shuffle_tasks(rows)
-    bucket = F.expr(f"pmod(xxhash64({', '.join(on)}), {tasks * BUCKETS_PER_TASK}) AS _bucket")
-    share = "count(*) / sum(count(*)) OVER ()"
-    crowded = F.broadcast(
-        (rows if key_source is None else key_source)
-        .groupBy(bucket)
-        .agg(F.expr(f"int(ceil({share} * {tasks * SPLITS_PER_TASK})) AS _splits"))
-        .where("_splits > 1")
-    )
+    bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).alias("_bucket")
+    share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())
+    splits = F.ceil(share * tasks * SPLITS_PER_TASK).alias("_splits")
+    crowded = F.broadcast(origin.groupBy(bucket).agg(splits).where("_splits > 1"))
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         with_splits = side.select("*", bucket).join(crowded, "_bucket", "left")
-        return with_splits.selectExpr(*side.columns, f"{salt} AS _salt")
+        return with_splits.fillna(1, ["_splits"]).selectExpr(*side.columns, f"{salt} AS _salt")
 
-    # A task that runs again after a lost executor has the same number, and so the same salt.
-    spread = salted(rows, "spark_partition_id() % coalesce(_splits, 1)")
-    repeated = salted(table, "explode(sequence(0, coalesce(_splits, 1) - 1))")
+    # Rows are told apart by their task and their first other column, which is usually their id.
+    # Unlike a random number, both are the same when a task runs again after a lost executor.
+    row_id = next((name for name in origin.columns if name not in on), on[0])
+    spread = salted(rows, f"pmod(spark_partition_id() + bigint(hash({row_id})), _splits)")
+    repeated = salted(table, "explode(sequence(0, _splits - 1))")
     return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 

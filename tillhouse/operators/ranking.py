@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from decimal import Decimal
+from itertools import accumulate
+from operator import sub
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -46,34 +49,33 @@ def number_rows(
 ) -> DataFrame:
     """Number all rows 1, 2, 3, ... in a total ``order``, optionally with running sums.
 
-    ``running`` maps the name of each running sum to the column it adds up. The rows are sorted
-    into ranges and stored, which fixes the ranges even if an executor is lost. Each range is then
-    numbered on its own and shifted by the totals of the ranges before it. Only that list, one row
-    per shuffle partition, passes through a single task and is broadcast.
+    ``running`` maps the name of each running sum to the column of integers or decimals that it
+    adds up. The rows are sorted into ranges and stored, which fixes the ranges even if an executor
+    is lost. Each range is then numbered on its own and shifted by the totals of the ranges before
+    it. Only those totals are collected, one row per shuffle partition.
     """
-    running = running or {}
     ranges = materialize(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _tick"
         )
     )
-    earlier_ranges = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = ranges.groupBy("_range").agg(
-        (_sum_over(earlier_ranges, F.count("*")) - F.min("_tick") + 1).alias("_shift"),
-        *(
-            _sum_over(earlier_ranges, F.sum(column)).alias(f"_before_{name}")
-            for name, column in running.items()
-        ),
-    )
-    so_far = Window.partitionBy("_range").orderBy("_tick")
-    return ranges.join(F.broadcast(shifts), "_range").select(
-        *rows.columns,
-        (F.col("_tick") + F.col("_shift")).alias(position),
-        *(
-            (F.col(f"_before_{name}") + _sum_over(so_far, F.col(column))).alias(name)
-            for name, column in running.items()
-        ),
+    sums = {name: F.sum(F.coalesce(column, F.lit(0))) for name, column in (running or {}).items()}
+    totals = ranges.groupBy("_range").agg(
+        F.min("_tick").alias("first_tick"),
+        F.count("*").alias("size"),
+        *(total.alias(name) for name, total in sums.items()),
     )
+    found = {row["_range"]: row.asDict() for row in totals.collect()}
+
+    def per_range(figure: str) -> list:
+        return [found.get(n, {}).get(figure, 0) for n in range(max(found, default=0) + 1)]
+
+    shifts = map(sub, accumulate(per_range("size"), initial=1), per_range("first_tick"))
+    columns = {position: F.col("_tick") + _of_own_range(shifts)}
+    for name, total in sums.items():
+        carried_over = _of_own_range(accumulate(per_range(name), initial=0))
+        columns[name] = carried_over + total.over(Window.partitionBy("_range").orderBy("_tick"))
+    return ranges.withColumns(columns).drop("_range", "_tick")
 
 
 def above_average(
@@ -92,5 +94,6 @@ def above_average(
     return above.drop("_all")
 
 
-def _sum_over(window: WindowSpec, value: Column) -> Column:
-    return F.coalesce(F.sum(value).over(window), F.lit(0))
+def _of_own_range(values: Iterable[int | Decimal]) -> Column:
+    literals = ", ".join(f"{Decimal(value):f}" for value in values)
+    return F.expr(f"array({literals})[_range]")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows`` is empty or within ``spark.sql.autoBroadcastJoinThreshold``."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= _settings(rows).autoBroadcastJoinThreshold()
+    return estimate <= max(_settings(rows).autoBroadcastJoinThreshold(), 0)
 
 
 def has_small_input(rows: DataFrame) -> bool:
