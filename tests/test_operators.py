@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, in_order, values
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup, prefilter, rows_with_keys, salted_join
+from tillhouse.operators.joins import lookup, lookup_all, prefilter, rows_with_keys, salted_join
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.periods import totals_by_period
@@ -36,6 +36,25 @@ def test_lookup_at_scale_equals_a_plain_join(spark_at_scale, how):
     assert values(lookup(rows, table, ["key"], how)) == values(rows.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_lookup_at_scale_takes_unlike_key_types_and_any_column_name(spark_at_scale, how):
+    rows = spark_at_scale.range(0, 900, 1, 6).selectExpr(
+        "id AS `Row ID`", "if(id % 2 = 0, 7, id % 50) AS `the key`", "1 AS _salt", "2 AS `a.b`"
+    )
+    table = spark_at_scale.range(30).selectExpr("int(id) AS `the key`", "id AS _bucket")
+    joined, plain = lookup(rows, table, ["the key"], how), rows.join(table, "the key", how)
+    assert joined.columns == plain.columns
+    assert sorted(joined.collect()) == sorted(plain.collect())
+
+
+def test_several_large_tables_are_each_salted_by_their_own_hot_keys(spark_at_scale):
+    rows = spark_at_scale.range(900).selectExpr("id", "least(id, 3) AS a", "greatest(id, 800) AS b")
+    first = spark_at_scale.range(4).selectExpr("id AS a", "-id AS x")
+    second = spark_at_scale.range(850).selectExpr("int(id) AS b", "-id AS y")
+    joined = lookup_all(rows, [(first, ["a"]), (second, ["b"])], "inner")
+    assert values(joined) == values(rows.join(first, "a").join(second, "b"))
+
+
 @pytest.mark.parametrize(
     ("hot_key", "row_id", "input_tasks"), [("7", "0", 32), ("NULL", "0", 32), ("7", "id", 1)]
 )

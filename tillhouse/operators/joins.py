@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizes import fits_broadcast, has_small_input, shuffle_tasks
+from tillhouse.operators.sizes import fits_broadcast, has_small_input, is_plain_scan, shuffle_tasks
 from tillhouse.runtime import materialize
 
 # A split is a fraction of a task's fair share, because hashing can put several into one task.
@@ -21,6 +21,19 @@ SPLITS_PER_TASK = 4
 BUCKETS_PER_TASK = 32
 
 
+def column(name: str) -> Column:
+    """The column with exactly this name, which may hold blanks, dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, with as many underscores in front as it takes to clash with no column."""
+    taken = {known.lower() for table in tables for known in table.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, which has at most one row per key. Null keys match nothing.
 
@@ -36,57 +49,45 @@ def lookup_all(
 
     A plain join is used where skew cannot hurt: the table is small enough for Spark to broadcast,
     or the rows themselves are as small. The planner takes an aggregate to be about as large as its
-    input, so a table that looks too large is stored and measured first. Only one that really is
-    too large makes the rows shuffle, and then hot keys are salted.
+    input, so a computed table that looks too large is stored and measured first. Only one that
+    really is too large makes the rows shuffle, and then hot keys are salted. The keys of all such
+    tables are counted in one pass over ``rows``.
     """
     few_rows = has_small_input(rows)
+    tables = [(table if few_rows else _measured(table), list(on)) for table, on in tables]
+    buckets = {
+        number: _bucket(rows, table, on)
+        for number, (table, on) in enumerate(tables)
+        if not (few_rows or fits_broadcast(table))
+    }
+    crowded = _crowded_buckets(rows, buckets) if buckets else None
+    if len(buckets) > 1:
+        crowded = materialize(crowded)
     joined = rows
-    for table, on in tables:
-        if few_rows or fits_broadcast(table):
-            joined = joined.join(table, list(on), how)
-        elif fits_broadcast(measured := materialize(table)):
-            joined = joined.join(measured, list(on), how)
+    for number, (table, on) in enumerate(tables):
+        if number in buckets:
+            own = crowded.where(F.col("table_no") == number)
+            joined = _join_in_splits(joined, table, on, how, buckets[number], own)
         else:
-            joined = salted_join(joined, measured, on, how, origin=rows)
+            joined = joined.join(table, on, how)
     return joined
 
 
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    how: str,
-    origin: DataFrame | None = None,
-) -> DataFrame:
+def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """A shuffle join in which no key gives a task much more than its fair share of ``rows``.
 
-    Rows are counted per hash bucket of their key, as they were at their ``origin`` if they have
-    been through other joins since. A crowded bucket is cut into splits, and its table rows are
-    repeated for each, so the result is the same whichever split a row lands in. Only the list of
-    crowded buckets is broadcast. Its length is bounded by the number of tasks, whatever the data.
+    Rows are counted per hash bucket of their key. A crowded bucket is cut into splits, and its
+    table rows are repeated for each, so the result is the same whichever split a row lands in.
+    Only the list of crowded buckets is broadcast. Its length is bounded by the number of tasks,
+    whatever the data.
     """
-    origin = rows if origin is None else origin
-    tasks = shuffle_tasks(rows)
-    bucket = F.pmod(F.xxhash64(*on), tasks * BUCKETS_PER_TASK).alias("_bucket")
-    share = F.count("*") / F.sum(F.count("*")).over(Window.partitionBy())
-    splits = F.ceil(share * tasks * SPLITS_PER_TASK).alias("_splits")
-    crowded = F.broadcast(origin.groupBy(bucket).agg(splits).where("_splits > 1"))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        with_splits = side.select("*", bucket).join(crowded, "_bucket", "left")
-        return with_splits.fillna(1, ["_splits"]).selectExpr(*side.columns, f"{salt} AS _salt")
-
-    # Rows are told apart by their task and their first other column, which is usually their id.
-    # Unlike a random number, both are the same when a task runs again after a lost executor.
-    row_id = next((name for name in origin.columns if name not in on), on[0])
-    spread = salted(rows, f"pmod(spark_partition_id() + bigint(hash({row_id})), _splits)")
-    repeated = salted(table, "explode(sequence(0, _splits - 1))")
-    return spread.join(repeated, [*on, "_salt"], how).drop("_salt")
+    bucket = _bucket(rows, table, on)
+    return _join_in_splits(rows, table, on, how, bucket, _crowded_buckets(rows, {0: bucket}))
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Either side may repeat a key any number of times."""
-    return lookup(rows, wanted.select(*on).distinct(), on, "left_semi")
+    return lookup(rows, wanted.select(*map(column, on)).distinct(), on, "left_semi")
 
 
 def prefilter(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -95,5 +96,61 @@ def prefilter(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     A large table then stays where it is while a small load is compared with it. A batch too large
     to broadcast leaves ``stored`` as it is, since filtering would cost a shuffle of its own.
     """
-    keys = batch.select(*on)
+    keys = batch.select(*map(column, on))
     return stored.join(keys, list(on), "left_semi") if fits_broadcast(keys) else stored
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    return table if fits_broadcast(table) or is_plain_scan(table) else materialize(table)
+
+
+def _bucket(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Column:
+    """The hash bucket of a key, the same on both sides.
+
+    Equal values of different types hash differently, so keys take their common type first.
+    """
+    keys = [column(name) for name in on]
+    common = rows.select(*keys).union(table.select(*keys)).schema
+    alike = [key.cast(field.dataType) for key, field in zip(keys, common)]
+    return F.pmod(F.xxhash64(*alike), shuffle_tasks(rows) * BUCKETS_PER_TASK)
+
+
+def _crowded_buckets(rows: DataFrame, buckets: dict[int, Column]) -> DataFrame:
+    """Per ``table_no``, each ``bucket`` that needs more than one split, with its ``splits``."""
+    entries = [
+        F.struct(F.lit(number).alias("table_no"), bucket.alias("bucket"))
+        for number, bucket in buckets.items()
+    ]
+    share = F.count("*") * len(buckets) / F.sum(F.count("*")).over(Window.partitionBy())
+    splits = F.ceil(share * shuffle_tasks(rows) * SPLITS_PER_TASK).alias("splits")
+    counted = rows.select(F.inline(F.array(*entries))).groupBy("table_no", "bucket").agg(splits)
+    return counted.where("splits > 1")
+
+
+def _join_in_splits(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str,
+    bucket: Column,
+    crowded: DataFrame,
+) -> DataFrame:
+    in_bucket, splits, salt = (unused_name(x, rows, table) for x in ("_bucket", "_splits", "_salt"))
+    crowded = F.broadcast(crowded.select("bucket", "splits").toDF(in_bucket, splits))
+    split_count = F.coalesce(splits, F.lit(1))
+
+    def salted(side: DataFrame, value: Column) -> DataFrame:
+        with_splits = side.select("*", bucket.alias(in_bucket)).join(crowded, in_bucket, "left")
+        return with_splits.select("*", value.alias(salt)).drop(in_bucket, splits)
+
+    # Rows are told apart by their task and their first other columns, which usually hold their id.
+    # Unlike a random number, both are the same when a task runs again after a lost executor.
+    others = [name for name, kind in rows.dtypes if name not in on and _is_simple(kind)]
+    mark = F.spark_partition_id() + F.hash(F.lit(0), *map(column, others[:8])).cast("bigint")
+    spread = salted(rows, F.pmod(mark, split_count))
+    repeated = salted(table, F.explode(F.sequence(F.lit(0), split_count - 1)))
+    return spread.join(repeated, [*on, salt], how).drop(salt)
+
+
+def _is_simple(type_name: str) -> bool:
+    return "<" not in type_name and type_name != "variant"

@@ -18,6 +18,14 @@ def has_small_input(rows: DataFrame) -> bool:
     return size <= _settings(rows).autoBroadcastJoinThreshold()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only picks columns from stored files, so that its estimate is a fair one."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """Over how many tasks a shuffle of ``rows`` is spread, before small ones are combined."""
     return _settings(rows).numShufflePartitions()
