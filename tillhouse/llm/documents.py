@@ -40,6 +40,12 @@ def keyed_texts(docs: DataFrame, id_col: str, text_col: str, *more: Column) -> D
     return docs.select(key.alias("doc"), column(text_col).alias("text"), *more)
 
 
+def map_batches(rows: DataFrame, in_task: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` with batches that stay small however long the texts are."""
+    _keep_batches_small(rows.sparkSession)
+    return rows.mapInArrow(in_task, schema)
+
+
 def map_texts(
     rows: DataFrame, find: Callable[[pa.Array], tuple], found: str, text_col: str = "text"
 ) -> DataFrame:
@@ -48,7 +54,6 @@ def map_texts(
     ``find`` gets a slice of texts. It returns, for each new row, the number of the text that it
     stems from, and then one array per new column. The other columns of ``rows`` are carried along.
     """
-    _keep_batches_small(rows.sparkSession)
     carried = rows.drop(text_col).schema
     schema = StructType([*carried, *StructType.fromDDL(found)])
     arrow_schema = to_arrow_schema(schema)
@@ -61,7 +66,7 @@ def map_texts(
                 old = [batch[name][part].take(origins) for name in carried.names]
                 yield pa.record_batch([*old, *new], names=schema.names).cast(arrow_schema)
 
-    return rows.mapInArrow(in_task, schema)
+    return map_batches(rows, in_task, schema)
 
 
 def text_function(

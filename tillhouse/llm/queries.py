@@ -5,16 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.html_text import extract_text
 from tillhouse.llm.mixing import cyclic_weights, plan_mix
 from tillhouse.llm.near_duplicates import near_duplicate_groups
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.repeated_lines import remove_repeated_lines
 from tillhouse.llm.repeated_substrings import remove_repeated_substrings
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from tillhouse.llm.url_filter import ALLOW, BLOCK, fit_url_model, judge_urls, label_by_rules
 
 SOURCE_WEIGHTS = cyclic_weights([1, 2, 3])
 MAX_EPOCHS = 3
 SHARDS = 16
+# The fifth of the documents whose labels are kept for measuring the toxicity model.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
+TOXIC_FROM = 0.5
+URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,6 +55,22 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model learned from the labels that are not held out."""
+    labels = read(spark, data_dir, "labels").where(~F.expr(HELD_OUT))
+    return fit_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, and whether its label was held out from learning."""
+    return score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        F.expr(HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of each document in 16 shards of near equal bytes."""
     return describe_shards(read(spark, data_dir, "documents"))
@@ -71,6 +95,19 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a benchmark item, and its best alignment if so."""
+    found = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "contaminated", "n_items", "leak.*").fillna(0, ["score", "similarity"])
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block for each page. The trees learn from the URLs that the rules decide."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    model = fit_url_model(label_by_rules(pages, URL_RULES))
+    return judge_urls(pages, model, URL_RULES).drop("url")
+
+
 def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur more than once."""
     cut = remove_repeated_substrings(read(spark, data_dir, "documents"), min_bytes=400)
@@ -83,3 +120,8 @@ def repeated_substring_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of each page, laid out as a reader sees it."""
+    return extract_text(read(spark, data_dir, "pages")).select("page_id", "url", "text")
