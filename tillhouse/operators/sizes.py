@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SMALL_FILE_BYTES = 8 << 20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is empty or within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -13,9 +15,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def has_small_input(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from is within the broadcast threshold."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size <= _settings(rows).autoBroadcastJoinThreshold()
+    return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()
+
+
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """``rows``, dealt anew if writing them would leave a tiny file per shuffle partition.
+
+    That happens to small inputs in sessions that do not combine small partitions. Rows with
+    generated ids stay where they are, because a repeated task could number them differently.
+    """
+    settings, cores = _settings(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if settings.adaptiveExecutionEnabled() and settings.coalesceShufflePartitionsEnabled():
+        return rows
+    files = max(cores, _input_bytes(rows) // SMALL_FILE_BYTES)
+    is_repeatable = rows._jdf.queryExecution().analyzed().deterministic()
+    return rows.repartition(files) if is_repeatable and 4 * files < shuffle_tasks(rows) else rows
 
 
 def is_plain_scan(rows: DataFrame) -> bool:
@@ -31,5 +45,10 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return _settings(rows).numShufflePartitions()
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def _settings(rows: DataFrame):
     return rows.sparkSession._jsparkSession.sessionState().conf()

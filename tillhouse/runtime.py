@@ -13,6 +13,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.sizes import in_few_files
 from tillhouse.sources.files import Folder
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
@@ -62,7 +63,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("errorifexists").parquet(path)
+    in_few_files(rows).write.mode("errorifexists").parquet(path)
     if (steps := _batch_steps.get()) is None:
         Folder(spark, path).remove_on_exit()
     else:
