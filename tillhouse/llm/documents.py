@@ -86,8 +86,9 @@ def text_function(
 def attach(
     docs: DataFrame, findings: DataFrame, id_col: str, text_col: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``findings``, at most one row per ``doc``, to documents; ``how`` is left or inner.
+    """Join ``findings``, at most one row per ``doc``, to documents.
 
+    ``how`` is ``left``, ``inner``, or ``once`` for an inner join that takes one of repeated rows.
     Columns of ``docs`` that are named like a finding are replaced. If few enough documents have
     findings for their ids to be broadcast, only their texts are shuffled, otherwise all.
     """
@@ -96,14 +97,15 @@ def attach(
     names = findings.drop("doc").columns
     packed = findings.select(F.col("doc").alias(key), F.struct(*map(column, names)).alias(found))
     rows = docs.withColumns({key: document_key(id_col, text_col), mark: F.xxhash64(column(id_col))})
-    if findings.count() > MAX_BROADCAST_IDS:
-        joined = rows.join(packed, key, how)
-    else:
+    touched, untouched = rows, rows.limit(0)
+    if findings.count() <= MAX_BROADCAST_IDS:
         marks = F.broadcast(findings.select(F.xxhash64("doc.id").alias(mark)))
-        joined = rows.join(marks, mark, "left_semi").join(packed, key, how)
-        if how == "left":
-            untouched = rows.join(marks, mark, "left_anti")
-            joined = joined.unionByName(untouched, allowMissingColumns=True)
+        touched, untouched = (rows.join(marks, mark, side) for side in ("left_semi", "left_anti"))
+    if how == "once":
+        touched, how = touched.dropDuplicates([key]), "inner"
+    joined = touched.join(packed, key, how)
+    if how == "left":
+        joined = joined.unionByName(untouched, allowMissingColumns=True)
     return joined.withColumns({name: F.col(found)[name] for name in names}).drop(key, found, mark)
 
 

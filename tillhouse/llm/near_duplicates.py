@@ -228,10 +228,14 @@ class _Forest:
         seats = lookup(followers, blocks, ["pivot"], "inner").selectExpr(
             "xxhash64(pivot, pmod(xxhash64(member), blocks)) AS tile",
             "explode(array(member, pivot)) AS member",
+            "pivot",
         )
-        joined = connected_components(self._confirm(seats.distinct()), "member", "partner")
-        both_ends = joined.selectExpr("explode(array(node, root)) AS member", "root AS club")
-        return materialize(both_ends.distinct())
+        tiles = seats.selectExpr("tile", "member", "if(member = pivot, pivot, NULL) AS club")
+        both_ends = self._confirm(tiles).selectExpr(
+            "stack(2, member, false, partner, true) AS (member, is_head)", "partner"
+        )
+        club = F.min_by("partner", F.struct("is_head", "partner")).alias("club")
+        return materialize(both_ends.groupBy("member").agg(club))
 
     def _leaves(self, paths: DataFrame) -> DataFrame:
         """The ``member`` and ``club`` of everyone in a ``node`` that is left to compare."""
@@ -255,8 +259,7 @@ class _Forest:
         least_agreement = self.similarity.least_agreement
 
         def compare_sketches(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by([("club", "ascending"), ("member", "ascending")])
-            names = tile["club"].fill_null(tile["member"]).to_numpy()
+            tile, names = _by_name(tile)
             agreement = shingles.agreements(tile["sketch"])
             heads = shingles.heads((agreement >= least_agreement) & (names[:, None] != names))
             suspect = np.bincount(heads)[heads] > 1
@@ -267,22 +270,21 @@ class _Forest:
         return sketched.applyInArrow(compare_sketches, "member long, club long, node long").distinct()
 
     def _confirm(self, tiles: DataFrame) -> DataFrame:
-        """Compare the full sets of each ``tile``. Linked members get their first as ``partner``."""
+        """Compare the full sets of each ``tile``. A club is linked in place of its members."""
         words = self.similarity.shingle_words
         least = Fraction(self.similarity.threshold).limit_denominator(10_000)
 
         def compare_sets(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("member")
+            tile, names = _by_name(tile)
             common = shingles.intersections(Texts.of(tile["text"]), words)
             union = common.diagonal()[:, None] + common.diagonal() - common
-            members = tile["member"].to_numpy()
-            partners = members[shingles.heads(common * least.denominator >= union * least.numerator)]
-            return pa.table({"member": members, "partner": partners}).filter(members != partners)
-
-        tiles = materialize(tiles.select("tile", "member"))
-        wanted = self.sets.join(tiles, "member", "left_semi").select("first.doc", "member")
-        texts = attach(self.texts, wanted, "id", "text", "inner").dropDuplicates(["member"])
-        in_tiles = tiles.join(texts.select("member", "text"), "member").groupBy("tile")
+            partners = names[shingles.heads(common * least.denominator >= union * least.numerator)]
+            return pa.table({"member": names, "partner": partners}).filter(names != partners)
+
+        seats = tiles.groupBy("member").agg(F.collect_set(F.struct("tile", "club")).alias("seats"))
+        wanted = self.sets.select("first.doc", "member").join(seats, "member")
+        texts = attach(self.texts, wanted, "id", "text", "once")
+        in_tiles = texts.select("member", "text", F.inline("seats")).groupBy("tile")
         return in_tiles.applyInArrow(compare_sets, "member long, partner long")
 
     def _block_share(self) -> Column:
@@ -291,6 +293,12 @@ class _Forest:
         return F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, by_count), F.lit(1.0))
 
 
+def _by_name(tile: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The tile with its clubs first, and for each row its club or else its own number."""
+    tile = tile.sort_by([("club", "ascending"), ("member", "ascending")])
+    return tile, tile["club"].fill_null(tile["member"]).to_numpy()
+
+
 def _census(paths: DataFrame, weight: Column) -> DataFrame:
     """Per node: its largest club as ``host``, and the weight of its ``hosts`` and ``guests``.
 
