@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame, values
 from tests.comparison import assert_matches_sql
 from tillhouse.models import clusters, forecast, losses, queries
-from tillhouse.schemas import FACT_SALES, STAR_TABLES
+from tillhouse.schemas import DIM_PRODUCT, FACT_SALES, STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
@@ -65,6 +65,11 @@ def test_rare_customers_among_copies_get_their_own_clusters(spark, warehouse, di
     assert len(set(values(assigned, "cluster_no"))) == distinct_points
 
 
+def test_an_unsettled_clustering_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="not settled"):
+        clusters.fit_clusters(frame(spark, CUSTOMERS, [(1, 1, 1, 1)]), max_steps=0)
+
+
 def test_loss_model_beats_discount_alone_on_the_held_out_year(spark, sample_tables, tmp_path):
     result = queries.loss_line_classifier(spark, sample_tables, str(tmp_path))
     known = Star.in_folder(spark, sample_tables).lines("full_date").where("profit IS NOT NULL")
@@ -103,6 +108,34 @@ def test_forecast_beats_repeating_the_prior_year(spark, larger_tables):
     assert forecast.backtest_errors(result).first() == pytest.approx((error, prior_year_error))
 
 
+@pytest.mark.parametrize("idle", ["< 20150101", "< 20150701", ">= 20150101", ">= 20150701"])
+def test_forecast_beats_the_prior_year_when_a_category_starts_or_ends(spark, larger_tables, idle):
+    star = Star.in_folder(spark, larger_tables)
+    lines = star.fact.join(star[DIM_PRODUCT].select("product_key", "category"), "product_key")
+    fact = lines.where(f"NOT (category <=> 'Technology' AND date_key {idle})").drop("category")
+    changed = Star.of({**{table: star[table] for table in STAR_TABLES}, FACT_SALES: fact})
+    error, prior_year_error = forecast.backtest_errors(forecast.backtest(changed, 2016)).first()
+    assert error < 0.9 * prior_year_error
+
+
+@pytest.mark.parametrize("tables", ["odd_tables", "sample_tables"])
+def test_forecast_on_few_lines_stays_near_the_prior_year_beside_true_sales(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    result = queries.monthly_sales_forecast(spark, data_dir)
+    sales = """
+        SELECT category, n::INT AS month_number,
+            coalesce(sum(sales) FILTER (month = make_date(2016, n, 1)), 0) AS actual_sales,
+            coalesce(sum(sales) FILTER (month = make_date(2015, n, 1)), 0) AS prior_year_sales
+        FROM range(1, 13) AS months(n), (
+            SELECT category, sales, date_trunc('month', full_date) AS month
+            FROM fact_sales NATURAL JOIN dim_date NATURAL JOIN dim_product)
+        GROUP BY category, n HAVING min(month) < '2016-01-01'
+    """
+    assert_matches_sql(result.drop("forecast_sales"), data_dir, sales)
+    error, prior_year_error = forecast.backtest_errors(result).first()
+    assert error <= 1.5 * prior_year_error
+
+
 def test_later_sales_do_not_reach_the_forecast(spark, odd_tables):
     star = Star.in_folder(spark, odd_tables)
     first, second = (
@@ -114,8 +147,9 @@ def test_later_sales_do_not_reach_the_forecast(spark, odd_tables):
 
 
 @pytest.mark.parametrize("misdated", [[], [("a", 1, 1, 5, 1), ("a", 2009, 6, 5, 1)]])
-def test_forecast_continues_steady_growth_and_season(spark, misdated):
-    rows = [("a", 2013 + n, month, month * 1.5**n, 90) for n in range(3) for month in range(1, 13)]
+@pytest.mark.parametrize("growth", [1.5, 3, 0.25])
+def test_forecast_continues_steady_growth_and_season(spark, misdated, growth):
+    rows = [("a", 2013 + n, m, m * growth**n, 90) for n in range(3) for m in range(1, 13)]
     shape = "category string, year_number int, month_number int, sales double, lines bigint"
     result = forecast.forecast_year(frame(spark, shape, rows + misdated), 2016)
-    assert values(result, "forecast_sales") == pytest.approx([m * 1.5**3 for m in range(1, 13)])
+    assert values(result, "forecast_sales") == pytest.approx([m * growth**3 for m in range(1, 13)])

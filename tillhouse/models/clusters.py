@@ -8,9 +8,9 @@ estimator cannot be given a start, so the steps are written as aggregations.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +22,6 @@ from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
-log = logging.getLogger(__name__)
-
 Point = Sequence[float]
 
 FEATURES = ("recency_days", "order_count", "total_sales")
@@ -84,9 +82,12 @@ def customer_features(star: Star) -> DataFrame:
 
 
 def fit_clusters(
-    customers: DataFrame, k: int = 5, settled_share: float = 0.98, max_steps: int = 200
+    customers: DataFrame, k: int = 5, settled_share: float = 0.98, max_steps: int | None = None
 ) -> ClusterModel:
-    """Learn ``k`` centers, stopping once a step leaves ``settled_share`` of customers in place."""
+    """Learn ``k`` centers, stopping once a step leaves ``settled_share`` of customers in place.
+
+    There is no limit on the steps unless ``max_steps`` is given, and reaching that is an error.
+    """
     scaling, size = _fit_scaling(customers)
     if not size:
         return scaling
@@ -96,14 +97,14 @@ def fit_clusters(
         start = _equal_groups(size, k)
         centers = _filled_up(points, _group_means(points, start, start)[0], k)
         means, _ = _group_means(points, _nearest(centers), start)
-        for _ in range(max_steps):
+        for _ in islice(count(), max_steps):
             moved = _filled_up(points, means, k)
             next_means, staying = _group_means(points, _nearest(moved), _nearest(centers))
             if staying >= settled_share * size and len(centers) == len(means) == len(moved):
                 break
             centers, means = moved, next_means
         else:
-            log.warning("The customer clusters had not settled after %d steps", max_steps)
+            raise RuntimeError(f"The customer clusters had not settled after {max_steps} steps")
     finally:
         points.unpersist()
     return ClusterModel(scaling.means, scaling.deviations, centers)

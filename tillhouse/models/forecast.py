@@ -1,8 +1,9 @@
-"""Monthly sales per category for a coming year, from growth and season.
+"""Monthly sales per category for a coming year, as level times growth times season.
 
-A small category's own history is mostly noise. Both its growth and its seasonal pattern are
-therefore blended with those of the whole business, and its own weigh more the more lines it has.
-After the first aggregation, everything works on one row per category and month.
+Growth and season are learned from all years, the level mostly from the recent ones. No month is
+discarded: thin and misdated months just weigh little. A small category's own history is mostly
+noise, so its growth and season lean on those of the whole business. After the first aggregation,
+everything works on one row per category and month.
 """
 
 from __future__ import annotations
@@ -36,12 +37,17 @@ ERRORS_NOTE = "models.sales_forecast"
 
 # With this many lines a category's own pattern and the overall one weigh the same.
 CREDIBLE_LINES = 25_000
-# Yearly growth factors outside this range are not projected further.
-GROWTH_RANGE = (0.5, 2.0)
-# History starts with the first month that holds this share of its lines, so that a few misdated
-# lines do not put years of zero sales before it, and it reaches back no further than this.
-TRADING_SHARE = 0.001
-HISTORY_YEARS = 10
+# In a category's level, each year weighs this much of the year after it.
+MEMORY = 0.5
+# A category has been launched once it has had this share of a usual month's lines.
+LAUNCH_SHARE = 0.25
+# The power by which the weight of an incomplete year, or of a month before the launch, falls off.
+STEEPNESS = 8
+# If the last months differ from the level by so many standard errors, they alone set the level.
+RECENT_MONTHS = 3
+BREAK_ERRORS = 4
+# The variance of one line's sales, and of a quarter's sales apart from that, over the squared mean.
+LINE_VARIANCE, QUARTER_VARIANCE = 10, 0.01
 
 
 def monthly_sales(star: Star) -> DataFrame:
@@ -61,16 +67,10 @@ def monthly_sales(star: Star) -> DataFrame:
 
 def forecast_year(monthly: DataFrame, year: int) -> DataFrame:
     """Twelve rows per category with its ``forecast_sales``, from the months before ``year``."""
-    projected = F.col("sales") * F.pow("growth", year - F.col("year_number"))
-    own = (
-        _with_growth(_unbroken_history(monthly, year))
-        .groupBy("category", "month_number")
-        .agg(F.coalesce(F.avg(projected), F.lit(0)).alias("own"), F.max("trust").alias("trust"))
-    )
-    season = F.try_divide(_total("own", "month_number"), _total("own"))
-    pooled = F.coalesce(_total("own", "category") * season, F.lit(0))
-    forecast = F.greatest(_blend(F.col("own"), pooled), F.lit(0))
-    return own.select("category", "month_number", forecast.alias("forecast_sales"))
+    history = _with_weights(_with_season(_with_growth(_unbroken_history(monthly, year))))
+    forecast = F.greatest(_level() * F.col("growth") * F.col("season"), F.lit(0.0))
+    forecasts = history.withColumn("forecast_sales", forecast).where("age = 0")
+    return forecasts.select("category", "month_number", "forecast_sales")
 
 
 def backtest(star: Star, year: int) -> DataFrame:
@@ -108,53 +108,105 @@ def publish_forecast(warehouse: Warehouse, star: Star, year: int) -> DataFrame:
 
 
 def _unbroken_history(monthly: DataFrame, year: int) -> DataFrame:
-    """Every month of every earlier year per category: 0 without lines, null before trade began."""
-    first_trading = F.min(F.when(F.col("is_trading"), F.col("month"))).over(Window.partitionBy())
-    history = (
-        monthly.where(f"year_number < {year}")
-        .selectExpr("category", "sales", "lines", "year_number * 12 + month_number - 1 AS month")
-        .withColumn("is_trading", _total("lines", "month") >= TRADING_SHARE * _total("lines"))
-        .withColumn("start", F.greatest(first_trading, F.lit((year - HISTORY_YEARS) * 12)))
+    """Every month from a category's first year on, with its ``age`` in years; 0 without lines."""
+    history = monthly.where(f"year_number < {year}").selectExpr(
+        "category",
+        f"{year - 1} - year_number AS age",
+        "month_number",
+        "double(sales) AS sales",
+        "lines",
     )
     calendar = (
-        history.select("category", "start")
-        .distinct()
-        .selectExpr("*", f"explode(sequence(start - start % 12, {year * 12 - 1})) AS month")
+        history.groupBy("category")
+        .agg(F.max("age").alias("oldest"))
+        .selectExpr("category", "explode(sequence(0, oldest)) AS age", "0D AS sales", "0L AS lines")
+        .selectExpr("*", "explode(sequence(1, 12)) AS month_number")
     )
     return (
-        history.unionByName(calendar, allowMissingColumns=True)
-        .groupBy("category", "month", "start")
+        history.unionByName(calendar)
+        .groupBy("category", "age", "month_number")
         .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"))
-        .selectExpr(
-            "category",
-            "month DIV 12 AS year_number",
-            "month % 12 + 1 AS month_number",
-            "if(month < start, NULL, greatest(double(sales), 0)) AS sales",
-            "lines",
-        )
     )
 
 
 def _with_growth(history: DataFrame) -> DataFrame:
-    """Add each category's ``trust`` in its own data and its blended yearly ``growth`` factor."""
-    same_month = Window.partitionBy("category", "month_number").orderBy("year_number")
-    comparable = F.when(F.isnotnull("year_before"), F.col("sales"))
-    overall = F.coalesce(F.try_divide(_total(comparable), _total("year_before")), F.lit(1))
-    own = F.try_divide(_total(comparable, "category"), _total("year_before", "category"))
-    growth = _blend(F.coalesce(own, overall), overall)
-    lowest, highest = map(F.lit, GROWTH_RANGE)
-    lines = _total("lines", "category")
+    """Add each category's yearly ``growth`` factor, from months that sold in two years running.
+
+    Such a pair weighs as much as the lines of its thinner month allow.
+    """
+    same_month = Window.partitionBy("category", "month_number").orderBy(F.desc("age"))
+    sales, lines = F.col("sales"), F.col("lines")
+    sales_before, lines_before = F.lag(sales).over(same_month), F.lag(lines).over(same_month)
+    comparable = (sales > 0) & (sales_before > 0)
+    step, weight = F.col("step"), F.col("weight")
+
+    def mean(value: Column, *per: str) -> Column:
+        """The weighted mean, drawn to zero by as much of it as noise could explain."""
+        plain = F.try_divide(_total(weight * value, *per), _total(weight, *per))
+        doubt = F.try_divide(2 * F.col("noise"), _total(weight, *per) * plain**2)
+        return F.coalesce(plain * F.greatest(1 - doubt, F.lit(0)), F.lit(0))
+
+    own = _total(weight * step, "category") / _total(weight, "category")
+    return (
+        history.withColumn("step", F.when(comparable, F.log(sales / sales_before)))
+        .withColumn("weight", F.when(comparable, lines / (lines + lines_before) * lines_before))
+        .withColumn("noise", weight * (step - own) ** 2)
+        .withColumn("noise", F.avg("noise").over(Window.partitionBy()))
+        .withColumn("overall", mean(step))
+        .withColumn("growth", F.exp(F.col("overall") + mean(step - F.col("overall"), "category")))
+    )
+
+
+def _with_season(history: DataFrame) -> DataFrame:
+    """Add each month's share of its category's year. Years with idle months hardly count."""
+    busy_months = _total((F.col("lines") > 0).cast("int"), "category", "age")
+    evidence = F.col("evidence")
+    pooled = F.try_divide(_total(evidence, "month_number"), _total(evidence))
+    overall = F.coalesce(pooled, F.lit(1 / 12))
+    own = F.try_divide(_total(evidence, "category", "month_number"), _total(evidence, "category"))
+    lines = _total(F.col("lines") * F.col("fullness"), "category")
+    trust = lines / (lines + CREDIBLE_LINES)
     return (
-        history.withColumn("year_before", F.lag("sales").over(same_month))
-        .withColumn("trust", lines / (lines + CREDIBLE_LINES))
-        .withColumn("growth", F.least(F.greatest(growth, lowest), highest))
+        history.withColumn("fullness", (F.greatest(busy_months - 1, F.lit(0)) / 11) ** STEEPNESS)
+        .withColumn("evidence", F.col("sales") * F.col("fullness"))
+        .withColumn("season", trust * F.coalesce(own, overall) + (1 - trust) * overall)
+    )
+
+
+def _with_weights(history: DataFrame) -> DataFrame:
+    """Add each month's ``weight`` in the level, and its ``exposure``, that weight net of growth.
+
+    Weights fade with age, and are nearly 0 as long as a category has had only stray lines.
+    """
+    in_time = Window.partitionBy("category").orderBy(F.desc("age"), "month_number")
+    usual_lines = _total(F.col("lines") ** 2, "category") / _total("lines", "category")
+    launched = F.least(F.sum("lines").over(in_time) / (LAUNCH_SHARE * usual_lines), F.lit(1))
+    start = launched**STEEPNESS
+    return history.withColumns(
+        {
+            "weight": start * F.pow(MEMORY * F.least("growth", F.lit(1)), "age"),
+            "exposure": start * F.pow(MEMORY / F.greatest("growth", F.lit(1)), "age"),
+        }
     )
 
 
+def _level() -> Column:
+    """A category's sales in a year like the last one, or like its last months after a break."""
+
+    def total(value: Column) -> Column:
+        return _total(value, "category")
+
+    sales, season, weight = F.col("sales"), F.col("season"), F.col("weight")
+    years = total(F.col("exposure") * season)
+    level, lines = (F.try_divide(total(weight * value), years) for value in (sales, F.col("lines")))
+    is_recent = F.expr(f"age = 0 AND month_number > {12 - RECENT_MONTHS}")
+    recent_share = total(F.when(is_recent, season))
+    recent = F.try_divide(total(F.when(is_recent, sales)), recent_share)
+    variance = F.try_divide(F.lit(LINE_VARIANCE), lines * recent_share) + QUARTER_VARIANCE
+    is_break = (recent - level) ** 2 > BREAK_ERRORS**2 * variance * F.greatest(level, recent) ** 2
+    return F.when(is_break, recent).otherwise(level)
+
+
 def _total(value: Column | str, *per: str) -> Column:
     """On every row, the sum over the rows that agree with it in the ``per`` columns."""
     return F.sum(value).over(Window.partitionBy(*per))
-
-
-def _blend(own: Column, overall: Column) -> Column:
-    return F.col("trust") * own + (1 - F.col("trust")) * overall

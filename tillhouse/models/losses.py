@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_literal
+from tillhouse.operators.ranking import number_rows
 from tillhouse.runtime import materialize
 from tillhouse.schemas import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -38,8 +39,6 @@ PREDICTORS = (*CATEGORICAL, *NUMERIC)
 
 # Hashing keeps the model this size however many categories and regions there are.
 FEATURE_SLOTS = 2**13
-# Scores are compared at this many decimals when the area under the ROC curve is measured.
-SCORE_DECIMALS = 5
 
 
 def labelled_lines(star: Star, period: Column) -> DataFrame:
@@ -102,13 +101,13 @@ def train_and_score(warehouse: Warehouse, star: Star, cutoff: date) -> DataFrame
 
 def score_quality(scored: DataFrame) -> DataFrame:
     """One row: the lines scored, the area under the ROC curve and the mean squared error."""
-    histogram = scored.groupBy(F.expr(f"round(loss_probability, {SCORE_DECIMALS}) AS score")).agg(
+    histogram = scored.groupBy("loss_probability").agg(
         F.count_if("is_loss").alias("losses"),
         F.expr("count_if(NOT is_loss) AS gains"),
         F.expr("sum(pow(loss_probability - int(is_loss), 2)) AS squared_error"),
     )
-    gains_below = "sum(gains) OVER (ORDER BY score) - gains / 2"
-    return histogram.withColumn("gains_below", F.expr(gains_below)).selectExpr(
+    ranked = number_rows(histogram, ["loss_probability"], "position", running={"so_far": "gains"})
+    return ranked.withColumn("gains_below", F.expr("so_far - gains / 2")).selectExpr(
         "coalesce(sum(losses + gains), 0) AS line_count",
         "try_divide(sum(losses * gains_below), double(sum(losses)) * sum(gains)) AS roc_auc",
         "sum(squared_error) / sum(losses + gains) AS mean_squared_error",
