@@ -45,13 +45,20 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def larger_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def sample_tables(data_dir: str) -> str:
+    return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_tables(data_dir: str) -> str:
+    return os.path.join(data_dir, "sf0.1")
 
 
 @pytest.fixture(scope="session")

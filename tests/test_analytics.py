@@ -147,7 +147,10 @@ def test_distinct_counts_are_within_five_percent(spark, larger_tables):
             FROM fact_sales JOIN dim_date USING (date_key)
             GROUP BY ROLLUP (year_number, month_number) ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
         """).fetchall()
-    estimated = values(QUERIES["approx_distinct_kpis"](spark, larger_tables).drop("period_level"))
+    result = QUERIES["approx_distinct_kpis"](spark, larger_tables)
+    levels = values(result, "period_level", "year_number IS NULL", "month_number IS NULL")
+    assert set(levels) == {("month", False, False), ("year", False, True), ("all", True, True)}
+    estimated = values(result.drop("period_level"))
     for estimate, truth in zip(estimated, exact, strict=True):
         assert estimate[:3] == truth[:3]
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
@@ -171,3 +174,9 @@ def test_quantiles_are_within_half_a_point(spark, request, tables):
         below, up_to = bisect_left(sales, quantile), bisect_right(sales, quantile)
         assert line_count == len(sales) and below < up_to
         assert 100 * below / len(sales) - 0.5 <= percent <= 100 * up_to / len(sales) + 0.5
+
+
+def test_cap_recovery_counts_the_lines_that_it_cannot_reprice(star_of):
+    sold = [("0.5", 50, -10), ("1", 0, -30), ("0.3", None, -1), ("0.2", 80, 5)]
+    star = star_of(*(dict(zip(("discount", "sales", "profit"), sale)) for sale in sold))
+    assert values(discounts.cap_recovery(star)) == [("Chairs", 3, 50, -41, 30, -11, 2)]

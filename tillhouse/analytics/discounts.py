@@ -51,18 +51,19 @@ def heavy_discounts(star: Star, at_least: Decimal = Decimal("0.50")) -> DataFram
 def cap_recovery(star: Star, cap: Decimal = Decimal("0.20")) -> DataFrame:
     """Per sub-category, what its lines above a discount ``cap`` would have earned at the cap.
 
-    The list price is worked back from sales and discount, so lines that were given away are left
-    out. Customers are assumed to buy the same, which makes the figure an upper bound.
+    The list price is worked back from sales and discount. Lines that were given away or lack their
+    sales have none: they count as they are, and ``unpriced_lines`` says how many those are.
+    Customers are assumed to buy the same.
     """
     discount = F.col("discount")
-    recoverable = ratio("sales", "1 - discount") * (discount - cap)
+    recoverable = F.when(discount < 1, ratio("sales", "1 - discount") * (discount - cap))
     per_product = (
-        star.fact.where((discount > cap) & (discount < 1))
-        .dropna(subset=["sales", "profit"])
+        star.fact.where(discount > cap)
         .groupBy("product_key")
         .agg(
             *map(F.expr, ("count(*) AS lines", "sum(sales) AS sales", "sum(profit) AS profit")),
-            F.sum(recoverable).alias("recoverable"),
+            F.count_if(recoverable.isNull()).alias("unpriced"),
+            F.coalesce(F.sum(recoverable), F.lit(0)).alias("recoverable"),
         )
     )
     return (
@@ -74,6 +75,7 @@ def cap_recovery(star: Star, cap: Decimal = Decimal("0.20")) -> DataFrame:
             total_profit(),
             F.sum("recoverable").alias("recoverable_sales"),
             F.expr("sum(profit) + sum(recoverable) AS profit_at_cap"),
+            F.sum("unpriced").alias("unpriced_lines"),
         )
     )
 

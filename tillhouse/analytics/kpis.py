@@ -57,11 +57,14 @@ def customer_profitability(star: Star) -> DataFrame:
     return totals.withColumn("profit_margin", profit_margin())
 
 
-def period_kpis(star: Star, start_date: date, end_date: date) -> DataFrame:
+def period_kpis(star: Star, start_date: date | None, end_date: date | None) -> DataFrame:
     """One row: the totals of an inclusive period, and its growth over as many days before it.
 
-    Both periods are read in one pass over just their part of the fact.
+    Both periods are read in one pass over just their part of the fact. A period that lacks a
+    start or an end, or is reversed, has no orders and null sums.
     """
+    if start_date is None or end_date is None:
+        start_date, end_date = date.max, date.min
     days = max((end_date - start_date).days + 1, 0)
     prior_start = start_date - min(timedelta(days), start_date - date.min)
     day = F.col("full_date")

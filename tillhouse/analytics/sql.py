@@ -189,10 +189,11 @@ HEAVY_DISCOUNT_LOSS = f"""
 
 DISCOUNT_CAP_RECOVERY = f"""
     SELECT sub_category, count(*) AS line_count, {MONEY},
-        sum(sales / (1 - discount) * 0.8 - sales) AS recoverable_sales,
-        total_profit + recoverable_sales AS profit_at_cap
-    FROM fact_sales {WITH_PRODUCT}
-    WHERE discount > 0.20 AND discount < 1 AND sales IS NOT NULL AND profit IS NOT NULL
+        coalesce(sum(sales / (1 - discount) * 0.8 - sales) FILTER (discount < 1), 0)
+            AS recoverable_sales,
+        total_profit + recoverable_sales AS profit_at_cap,
+        count(*) FILTER (discount >= 1 OR sales IS NULL) AS unpriced_lines
+    FROM fact_sales {WITH_PRODUCT} WHERE discount > 0.20
     GROUP BY sub_category"""
 
 LOSS_STATE_DISCOUNT_AUDIT = f"""
