@@ -23,7 +23,10 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = BLOCK
     """Pairs ``item_a < item_b`` with their shared ``baskets`` and the ``value`` of both in those.
 
     ``entries`` has one row per ``basket`` and ``item``, with a ``value``; it is read several times.
+    Items that are in too few baskets themselves are removed before pairing.
     """
+    frequent = entries.groupBy("item").count().where(f"count >= {min_baskets}").select("item")
+    entries = materialize(lookup(entries, frequent, ["item"], "left_semi"))
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(f"size > {block_size}"))
     if large.isEmpty():
