@@ -17,7 +17,8 @@ CLASHING = [
 
 
 def prose(random: Random, words: int) -> str:
-    return " ".join("".join(random.choices(SYLLABLES, k=random.randint(2, 4))) for _ in range(words))
+    syllables = (random.choices(SYLLABLES, k=random.randint(2, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def edited(random: Random, text: str, edits: int) -> str:

@@ -20,7 +20,8 @@ def textbook_score(item: list, passage: list) -> int:
     for word in item:
         row = [0]
         for at, other in enumerate(passage):
-            row.append(max(0, above[at] + (2 if word == other else -1), above[at + 1] - 1, row[-1] - 1))
+            paired = above[at] + (2 if word == other else -1)
+            row.append(max(0, paired, above[at + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
 
@@ -57,7 +58,8 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
     item = prose(Random(2), 20)
     items = [(1, item), (1, item), (None, "one two three four"), (2, None), (3, ""), (4, "hi")]
     clean = [(1, None), (2, ""), (None, "hi"), (3, "one two three"), (3, "one two three")]
-    leaked = [(None, item), (3, "One, two, three, four!"), (4, f"{prose(Random(3), 100_000)} {item}")]
+    leaked = [(None, item), (3, "One, two, three, four!")]
+    leaked += [(4, f"{prose(Random(3), 100_000)} {item}")]
     docs = with_clashing_columns(documents(spark, clean + leaked))
     kept = drop_contaminated(docs, with_clashing_columns(documents(spark, items, ITEMS)))
     assert kept.columns == docs.columns and keeps_clashing_columns(kept)
@@ -67,4 +69,5 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 def test_empty_tables(spark):
     some, none = [(1, "one two three")], []
     assert find_leaks(documents(spark, none), documents(spark, some, ITEMS)).isEmpty()
-    assert not find_leaks(documents(spark, some), documents(spark, none, ITEMS)).first().contaminated
+    found = find_leaks(documents(spark, some), documents(spark, none, ITEMS))
+    assert not found.first().contaminated

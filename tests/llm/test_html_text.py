@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, keeps_clashing_columns, with_clashing_columns
 from tillhouse.llm.html_text import extract_text, render
 
+TAGS = "p div b ul ol li table tr td tbody caption pre br h1 dd a".split()
 PAGES = {
     "blocks": ("<h1>A</h1>b<div>c</div><div>d<br>e</div><p>f<p>g", "A\n\nb\nc\nd\ne\n\nf\n\ng"),
     "white space": (" a \n <b> b</b><i>c </i> d&nbsp;e ", "a bc d e"),
@@ -35,7 +36,10 @@ PAGES = {
         "<table><td colspan=2>wide cell<td>z<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>",
         "wide cell  z\na  b       c\n   d       e",
     ),
-    "nested table": ("<table>x<tr><td>a<td><table><td>b<td>c<tr><td>d</table></table>", "x\na  b  c\n   d"),
+    "nested table": (
+        "<table>x<tr><td>a<td><table><td>b<td>c<tr><td>d</table></table>",
+        "x\na  b  c\n   d",
+    ),
     "stray end tags": ("</div>a</td></b><p>b</body></html>c<a href='", "a\n\nbc"),
 }
 
@@ -46,7 +50,7 @@ def test_layout(case):
     assert render(page) == text
 
 
-@given(st.lists(st.sampled_from("p div b ul ol li table tr td tbody caption pre br h1 dd a".split())), st.data())
+@given(st.lists(st.sampled_from(TAGS)), st.data())
 def test_no_tag_soup_loses_or_repeats_a_word(tags, data):
     words = [f"w{n}<&" for n in range(len(tags))]
     slashes = [data.draw(st.sampled_from(["", "/"])) for _ in tags]
@@ -67,6 +71,7 @@ def test_long_broken_markup_ends(unit):
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "<p>a"), (3, "<p>b"), (3, "<p>b"), (4, "<p>w" * 50_000)]
     texts = extract_text(with_clashing_columns(documents(spark, rows, "page_id long, html string")))
-    assert [row.text for row in texts.collect()] == [None, "", "a", "b", "b", "\n\n".join("w" * 50_000)]
+    long = "\n\n".join("w" * 50_000)
+    assert [row.text for row in texts.collect()] == [None, "", "a", "b", "b", long]
     assert keeps_clashing_columns(texts)
     assert extract_text(documents(spark, [], "html string")).isEmpty()

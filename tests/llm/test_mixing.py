@@ -40,7 +40,8 @@ def test_weights_repeat_over_sources_by_code_point_with_null_last(spark):
 def test_a_budget_beyond_all_caps_gives_every_weighted_source_its_cap(spark):
     docs = documents(spark, corpus({"a": 2, "b": 3, "unweighted": 1}), SCHEMA)
     planned = plan_mix(docs, named_weights({"a": 1, "b": 5}), budget_share=10, max_epochs=2)
-    assert set(planned.select("source", "copies").collect()) == {("a", 2), ("b", 2), ("unweighted", 0)}
+    copies = set(planned.select("source", "copies").collect())
+    assert copies == {("a", 2), ("b", 2), ("unweighted", 0)}
 
 
 def test_sources_miss_their_target_by_half_a_document_at_most_at_any_scale(spark, spark_at_scale):

@@ -33,9 +33,12 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     toxic = {n: f"{prose(random, 20)} nitwit {prose(random, 20)}" for n in range(200, 230)}
     copies = {300: texts[0], 301: edited(random, texts[1], 1)}
     leaks = {400: f"{prose(random, 50)} {edited(random, item, 2)}"}
-    rows = [(n, text, [None, "a", "b"][(n or 0) % 3]) for n, text in (texts | toxic | copies | leaks).items()]
+    everything = texts | toxic | copies | leaks
+    rows = [(n, text, [None, "a", "b"][(n or 0) % 3]) for n, text in everything.items()]
     labels = [(n, int(n in toxic)) for n, _, _ in rows]
-    folder = write_tables(spark, tmp_path, documents=rows + rows[:1], labels=labels, benchmark=[(1, item)])
+    folder = write_tables(
+        spark, tmp_path, documents=rows + rows[:1], labels=labels, benchmark=[(1, item)]
+    )
 
     docs, kept = queries.read(spark, folder, "documents"), {}
     columns = docs.columns
@@ -56,6 +59,6 @@ def test_empty_tables_give_an_empty_manifest(spark, tmp_path):
 
 def test_toxicity_is_learned_from_the_sample_tables(spark, larger_tables):
     labels = queries.read(spark, larger_tables, "labels")
-    held_out = queries.toxicity_scores(spark, larger_tables).where("held_out").join(labels, "doc_id")
-    flagged = dict(held_out.groupBy("toxic").avg("predicted").collect())
+    held_out = queries.toxicity_scores(spark, larger_tables).where("held_out")
+    flagged = dict(held_out.join(labels, "doc_id").groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.85 and flagged[0] == pytest.approx(0, abs=0.02)

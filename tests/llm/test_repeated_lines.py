@@ -62,7 +62,8 @@ def test_the_best_ranked_document_keeps_the_line(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a\nb"), (1, None), (2, ""), (3, "--\n--"), (4, "a\na"), (4, "a\na"), (5, "c\na")]
+    rows = [(None, "a\nb"), (1, None), (2, ""), (3, "--\n--")]
+    rows += [(4, "a\na"), (4, "a\na"), (5, "c\na")]
     cut = remove_repeated_lines(with_clashing_columns(documents(spark, rows)))
     kept = Counter(row.kept_text for row in cut.collect())
     assert kept == Counter(["b", None, "", "--\n--", "a\n", "a\n", "c\n"])

@@ -75,11 +75,13 @@ def test_crowded_buckets_are_cut_finer_with_the_same_result(spark_at_scale, monk
     shared = [prose(random, 50), prose(random, 90), "z" * 700]
     texts = [prose(random, 40) + shared[n % 3] + prose(random, n) for n in range(60)]
     docs = documents(spark_at_scale, enumerate(texts))
-    assert results(remove_repeated_substrings(docs, max_bucket_bytes=2000)) == brute_force(texts, 400)
+    cut = remove_repeated_substrings(docs, max_bucket_bytes=2000)
+    assert results(cut) == brute_force(texts, 400)
 
 
 def test_odd_rows(spark):
-    rows = [(1, None), (None, "abcdefgh"), (None, "-cdef-"), (2, "twice"), (2, "twice"), (2, "once")]
+    rows = [(1, None), (None, "abcdefgh"), (None, "-cdef-")]
+    rows += [(2, "twice"), (2, "twice"), (2, "once")]
     cut = remove_repeated_substrings(with_clashing_columns(documents(spark, rows)), 4)
     kept = Counter(row.kept_bytes for row in cut.collect())
     assert kept == Counter([None, b"abgh", b"--", b"", b"", b"once"])

@@ -44,7 +44,8 @@ def model(spark):
     odd_texts = [(None, "no id"), (400, None), (401, "no label"), (0, texts[0])]
     odd_labels = [(None, 1), (400, 1), (401, None), (0, 1), (0, 0), (999, 1)]
     docs = with_clashing_columns(documents(spark, [*enumerate(texts), *odd_texts]))
-    return fit_toxicity(docs, documents(spark, [*enumerate(labels), *odd_labels], LABELS), landmarks=96)
+    labelled = documents(spark, [*enumerate(labels), *odd_labels], LABELS)
+    return fit_toxicity(docs, labelled, landmarks=96)
 
 
 def test_the_kernel_sums_decayed_common_subsequences():
@@ -55,11 +56,11 @@ def test_the_kernel_sums_decayed_common_subsequences():
         length = math.hypot(*found.values())
         return Counter({key: value / length for key, value in found.items()})
 
+    def kernel(a: str, b: str) -> float:
+        return sum(value * features(b)[key] for key, value in features(a).items()) ** DEGREE
+
     words = ["nitwit", "nitxwit", "a", "banana", "züñé"]
-    expected = [
-        [sum(value * features(b)[key] for key, value in features(a).items()) ** DEGREE for b in words]
-        for a in words
-    ]
+    expected = [[kernel(a, b) for b in words] for a in words]
     landmarks = Landmarks(words)
     assert landmarks.kernel(words) == pytest.approx(np.array(expected), abs=1e-5)
     mapped = landmarks.kernel(words) @ landmarks.whitening()
@@ -72,7 +73,8 @@ def test_held_out_texts_are_told_apart(spark, model):
 
 
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
-    disguises = ["N.I.T.W.I.T", "n i t w i t", "half-wit", "blockqhead", "numb5skull", "nit\u200bwit"]
+    disguises = ["N.I.T.W.I.T", "n i t w i t", "half-wit", "blockqhead", "numb5skull"]
+    disguises += ["nit\N{ZERO WIDTH SPACE}wit"]
     assert min(scores(spark, model, [text_with(Random(3), word) for word in disguises])) >= 0.5
 
 

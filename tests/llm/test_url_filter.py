@@ -58,7 +58,8 @@ def test_the_longest_rule_wins_and_odd_urls_get_a_verdict(spark, model):
     assert {row.url: (row.host, row.path, row.rule) for row in rows} == expected
     assert len(rows) == len(expected) + 1 and keeps_clashing_columns(judged)
     for row in rows:
-        assert row.verdict == URL_RULES.get(row.rule, "block" if row.block_score >= 0.5 else "allow")
+        by_score = "block" if row.block_score >= 0.5 else "allow"
+        assert row.verdict == URL_RULES.get(row.rule, by_score)
 
 
 @pytest.mark.parametrize(

@@ -127,10 +127,17 @@ class Texts(NamedTuple):
         data[marks[:, None] + np.arange(3)] = BLANK
         return data
 
-    def words(self, spelled: np.ndarray) -> Words:
-        """The runs between blanks in ``spelled``, which is :meth:`lowered` or :meth:`folded`."""
+    def words(self, spelled: np.ndarray, longest: int | None = None) -> Words:
+        """The runs between blanks in ``spelled``, which is :meth:`lowered` or :meth:`folded`.
+
+        A run of more than ``longest`` bytes counts as several words.
+        """
         edges = np.flatnonzero(np.diff(spelled != BLANK, prepend=False))
         starts, ends = edges[0::2].copy(), edges[1::2].copy()
+        if longest and (ends - starts > longest).any():
+            pieces = -((starts - ends) // longest)
+            starts = np.repeat(starts, pieces) + ranges(0, pieces) * longest
+            ends = np.minimum(starts + longest, np.repeat(ends, pieces))
         hashes = hash_pieces(spelled, starts, ends - starts)
         return Words(starts, ends, hashes, np.searchsorted(starts, self.bounds))
 

@@ -226,7 +226,7 @@ def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     """The stretches of ``words`` around n-grams that may be seeds, with those ``grams``."""
     slot = F.pmod("gram", F.lit(1 << FILTER_BITS))
     flags = (
-        seeds.select(F.shiftright(slot, 3).alias("byte"), (slot % 8).cast("int").alias("bit"), "length")
+        seeds.withColumns({"byte": F.shiftright(slot, 3), "bit": (slot % 8).cast("int")})
         .groupBy("byte")
         .agg(F.expr("bit_or(shiftleft(1, bit)) AS bits"), F.max("length").alias("length"))
         .toArrow()

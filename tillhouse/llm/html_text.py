@@ -38,8 +38,8 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     """Add the visible text of each page as ``text_col``. No row is shuffled.
 
     Null HTML gives null, and a page without visible text gives an empty string. Broken, very long
-    and very deep pages are rendered whole. Repeated rows get the same text, and an empty table gives
-    an empty result. Other columns are kept, except one named like the added column.
+    and very deep pages are rendered whole. Repeated rows get the same text, and an empty table
+    gives an empty result. Other columns are kept, except one named like the added column.
     """
 
     def render_all(values: pa.Array) -> list[str | None]:
@@ -53,7 +53,7 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
 def render(html: str) -> str:
     """The visible text of one page. Of its styles, only those in ``style`` attributes count."""
     sheet = _Sheet()
-    sheet.fill(build_tree(html.removeprefix("﻿")), visible=True, verbatim=False)
+    sheet.fill(build_tree(html.removeprefix("\N{BYTE ORDER MARK}")), visible=True, verbatim=False)
     return "\n".join(sheet.finish())
 
 
@@ -106,7 +106,8 @@ class _Sheet:
             self.numbers.pop()
         else:
             self.fill(element, visible, verbatim)
-        self.breaks, self.lead, self.indent = max(self.breaks, spacing), self.lead[: len(outer)], outer
+        self.breaks = max(self.breaks, spacing)
+        self.lead, self.indent = self.lead[: len(outer)], outer
 
     def next_marker(self, item: Element) -> str:
         if not self.numbers or self.numbers[-1] is None:
@@ -128,8 +129,10 @@ class _Sheet:
                 self.write(child if visible else "")
             elif child.tag in tags or child.tag in SECTIONS:
                 display, shown = _appearance(child, visible)
-                if display != "none":
-                    yield from [(child, shown)] if child.tag in tags else self.parts_of(child, shown, tags)
+                if display != "none" and child.tag in tags:
+                    yield child, shown
+                elif display != "none":
+                    yield from self.parts_of(child, shown, tags)
             else:
                 self.place(child, visible, verbatim=False)
 
@@ -207,7 +210,8 @@ def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> Iterator[str]:
             parts, length = [], 0
             for (start, _, _), piece in zip(row, pieces):
                 if piece:
-                    parts.append(" " * max(edges[start] - length, len(COLUMN_GAP) * bool(parts)) + piece)
+                    padding = max(edges[start] - length, len(COLUMN_GAP) * bool(parts))
+                    parts.append(" " * padding + piece)
                     length += len(parts[-1])
             if parts:
                 yield "".join(parts)

@@ -16,7 +16,8 @@ SECTIONS = frozenset(["tbody", "tfoot", "thead"])
 TABLE_PARTS = CELLS | SECTIONS | {"caption", "colgroup", "tr"}
 BLOCKS = (HEADINGS | LISTS).union(
     """address article aside blockquote center dd details dialog div dl dt fieldset figcaption
-    figure footer form header hgroup hr legend li main nav p pre section summary table xmp""".split()
+    figure footer form header hgroup hr legend li main nav p pre section summary table
+    xmp""".split()
 )
 # Deeper elements become siblings of the deepest, as in browsers. Their text is kept.
 MAX_DEPTH = 128
@@ -78,11 +79,11 @@ def build_tree(html: str) -> Element:
 
 def decode(text: str) -> str:
     """``text`` with its character references replaced."""
-    return unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text
+    return unescape(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _tokens(html: str) -> Iterator[tuple[bool, str, str]]:
-    """Whether it is an end tag, the tag's name and its attributes; for text, no name and the text."""
+    """Per tag: whether it is an end tag, its name and attributes. Text comes without a name."""
     at = 0
     while match := _MARKUP.search(html, at):
         if match.start() > at:

@@ -262,12 +262,13 @@ class _Forest:
             tile, names = _by_name(tile)
             agreement = shingles.agreements(tile["sketch"])
             heads = shingles.heads((agreement >= least_agreement) & (names[:, None] != names))
-            suspect = np.bincount(heads)[heads] > 1
-            return tile.select(["member", "club"]).append_column("node", [names[heads]]).filter(suspect)
+            regrouped = tile.select(["member", "club"]).append_column("node", [names[heads]])
+            return regrouped.filter(np.bincount(heads)[heads] > 1)
 
         tiles = _tiles(leaves, F.lit(1 / self.similarity.node_size))
         sketched = tiles.join(self.sets.select("member", "sketch"), "member").groupBy("tile")
-        return sketched.applyInArrow(compare_sketches, "member long, club long, node long").distinct()
+        suspects = sketched.applyInArrow(compare_sketches, "member long, club long, node long")
+        return suspects.distinct()
 
     def _confirm(self, tiles: DataFrame) -> DataFrame:
         """Compare the full sets of each ``tile``. A club is linked in place of its members."""
@@ -336,5 +337,6 @@ def _tiles(paths: DataFrame, block_share: Column) -> DataFrame:
             " pmod(xxhash64(member), guest_blocks)) AS own",
             "explode(sequence(0, guest_blocks + if(is_host, 0, host_blocks) - 1)) AS other",
         )
-        .selectExpr("xxhash64(node, least(own, other), greatest(own, other)) AS tile", "member", "club")
+        .withColumn("tile", F.expr("xxhash64(node, least(own, other), greatest(own, other))"))
+        .select("tile", "member", "club")
     )

@@ -50,9 +50,9 @@ def nearest_neighbours(
     with a probability of at least ``recall``; with ``k`` candidates or fewer, all are returned.
 
     Ids are integers. Rows without an id take no part, nor do vectors that are null, empty or zero
-    or have a null or non-finite component. Only vectors of equal length are compared. An id that
-    repeats is listed once, with its best score. If either table is empty, so is the result. Other
-    columns are ignored.
+    or have a null or non-finite component. Only vectors of equal length are compared. Of rows that
+    share an id, the vector that sorts last counts. If either table is empty, so is the result.
+    Other columns are ignored.
     """
     if not 0 < recall < 1 or not 0 < projections < 256:
         raise ValueError("recall must lie between 0 and 1, and projections between 1 and 255")
@@ -81,13 +81,12 @@ def nearest_neighbours(
     indexed = in_cells(vectors, _one_of(shards), _each_of(blocks))
     asked = in_cells(queries, _each_of(shards), _one_of(blocks))
     found = indexed.cogroup(asked).applyInArrow(search, "query_id long, id long, score double")
-    scored = found.repartition("query_id").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    best = top_n_per_group(scored, ["query_id"], [F.desc("score"), "id"], k, "rank")
+    best = top_n_per_group(found, ["query_id"], [F.desc("score"), "id"], k, "rank")
     return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
 def collision_threshold(projections: int, recall: float) -> int:
-    """The most collisions that a vector at the search radius reaches with probability ``recall``."""
+    """The collisions that a vector at the search radius reaches with probability ``recall``."""
     chance = 2 * NormalDist().cdf(HALF_WIDTH) - 1
     reached = 0.0
     for count in range(projections, 0, -1):
@@ -128,7 +127,8 @@ class CollisionIndex:
             seen[searching] |= fresh
             reach = np.full(len(searching), np.inf)
             for at, query in enumerate(searching):
-                best[query] = self._verify(queries[query], np.flatnonzero(fresh[at]), best[query], k)
+                candidates = np.flatnonzero(fresh[at])
+                best[query] = self._verify(queries[query], candidates, best[query], k)
                 if len(scores := best[query][1]) == k:
                     reach[at] = math.sqrt(max(2 - 2 * scores[-1] / norms[query] / self.scale, 0))
             unsettled = (reach > radius[searching]) & ~seen[searching].all(axis=1)
@@ -154,8 +154,7 @@ class CollisionIndex:
             return best
         ids = np.concatenate([best[0], self.ids[candidates]])
         scores = np.concatenate([best[1], (self.vectors[candidates] * query).sum(axis=1)])
-        order = np.lexsort((ids, -scores))
-        order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
+        order = np.lexsort((ids, -scores))[:k]
         return ids[order], scores[order]
 
 
@@ -179,11 +178,12 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("vector", lambda value: value != 0)
-    return typed.where(F.col("id").isNotNull() & is_finite & has_length).distinct()
+    usable = typed.where(F.col("id").isNotNull() & is_finite & has_length)
+    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("id", "vector"), count).cast("int")
+    return F.pmod(F.xxhash64("id"), count).cast("int")
 
 
 def _each_of(count: int) -> Column:

@@ -63,7 +63,8 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, and whether its label was held out from learning."""
-    return score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir)).select(
+    scored = score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scored.select(
         "doc_id",
         F.expr(HELD_OUT).alias("held_out"),
         "score",
@@ -98,7 +99,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds a benchmark item, and its best alignment if so."""
     found = find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
-    return found.select("doc_id", "contaminated", "n_items", "leak.*").fillna(0, ["score", "similarity"])
+    flat = found.select("doc_id", "contaminated", "n_items", "leak.*")
+    return flat.fillna(0, ["score", "similarity"])
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

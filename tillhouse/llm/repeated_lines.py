@@ -118,6 +118,7 @@ def _units_between(cuts: np.ndarray, texts: Texts, words: Words) -> tuple[np.nda
     text = texts.bounds.searchsorted(starts, "right") - 1
     ends = np.minimum(np.append(starts, len(texts.data))[1:], texts.bounds[text + 1] - 1)
     placed = scramble(words.hashes + ranges(0, counts).astype(np.uint64) * ODD)
-    high, low = (np.add.reduceat(lane, firsts).view(np.int64) for lane in (placed, scramble(placed)))
+    lanes = (placed, scramble(placed))
+    high, low = (np.add.reduceat(lane, firsts).view(np.int64) for lane in lanes)
     base, first_word = texts.bounds[text], firsts - words.bounds[text]
     return text, high, low, starts - base, ends - base, first_word, first_word + counts

@@ -164,10 +164,10 @@ def _repeated_windows(
     blocks = (total or 0) // BLOCK_BYTES + 1
     if finer_grams and (largest or 0) > max_bucket_bytes:
         crowded = materialize(sizes.where(F.col("size") > max_bucket_bytes).select("bucket"))
-        finer = _cut_again(lookup(distinct, crowded, ["bucket"], "left_semi"), window, finer_grams[0])
-        in_crowded = _repeated_windows(finer, window, finer_grams[1:], max_bucket_bytes)
-        in_others = _sort_blocks(lookup(distinct, crowded, ["bucket"], "left_anti"), window, blocks)
-        runs = in_others.unionByName(in_crowded)
+        large, small = (lookup(distinct, crowded, ["bucket"], how) for how in ("semi", "anti"))
+        finer = _cut_again(large, window, finer_grams[0])
+        in_large = _repeated_windows(finer, window, finer_grams[1:], max_bucket_bytes)
+        runs = _sort_blocks(small, window, blocks).unionByName(in_large)
     else:
         runs = _sort_blocks(distinct, window, blocks)
     per_segment = runs.groupBy(F.col("owner").alias("digest")).agg(

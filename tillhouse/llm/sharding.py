@@ -151,7 +151,7 @@ def _divide_oversized(rows: DataFrame, groups: DataFrame, shard_size: float) ->
     parts = oversized.select("group", F.ceil(F.col("size") * 4 / shard_size).alias("parts"))
     marked = rows.join(F.broadcast(parts), "group", "left")
     numbered = number_rows(marked.where("parts IS NOT NULL"), ["group", "id"], "position")
-    divided = numbered.withColumn("group", F.expr("concat(group, binary(string(position % parts)))"))
+    divided = numbered.withColumn("group", F.expr("group || binary(string(position % parts))"))
     return marked.where("parts IS NULL").select(rows.columns).union(divided.select(rows.columns))
 
 

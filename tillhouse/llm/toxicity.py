@@ -26,8 +26,8 @@ from tillhouse.llm.documents import text_function
 from tillhouse.llm.string_kernel import Landmarks, fit_svm
 from tillhouse.operators.joins import column
 
-# Longer sentences are judged in pieces of this many words.
-SENTENCE_WORDS = 16
+# Longer sentences and words are judged in pieces.
+SENTENCE_WORDS, WORD_BYTES = 16, 256
 # The character n-grams whose counts per label tell which words may be insults.
 CLUE_LENGTH = 5
 # By how much a suspect word multiplies the odds of the toxic label: as seen, and at the least.
@@ -74,10 +74,10 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Fit on a seeded sample of whole texts, of at most ``sample_rows`` and ``sample_bytes`` a label.
+    """Fit on a seeded sample of whole texts: per label ``sample_rows`` or ``sample_bytes`` at most.
 
-    ``labels`` has the id and a label of 0 or 1. Rows with a null id, label or text are left out, and
-    repeated texts count once. An id with both labels is toxic. Without toxic examples the model
+    ``labels`` has the id and a label of 0 or 1. Rows with a null id, label or text are left out,
+    and repeated texts count once. An id with both labels is toxic. Without toxic examples the model
     finds everything clean.
     """
     labelled = (
@@ -148,7 +148,7 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> Toxicit
 
 
 class Sentences:
-    """The sentences of some texts, as sets of words. ``i.d.i.o.t`` and ``i d i o t`` are one word."""
+    """Sentences as sets of words. ``i.d.i.o.t`` and ``i d i o t`` are each read as one word."""
 
     def __init__(self, texts: Texts):
         raw, letters = np.frombuffer(texts.data, np.uint8), texts.folded()
@@ -164,7 +164,7 @@ class Sentences:
         gone = np.flatnonzero(~stays)
         letters = letters[stays]
         squeezed = Texts(letters.tobytes(), texts.bounds - gone.searchsorted(texts.bounds))
-        words = squeezed.words(letters)
+        words = squeezed.words(letters, longest=WORD_BYTES)
         ends = words.starts.searchsorted(breaks - gone.searchsorted(breaks))
         sentence = np.cumsum(ranges(0, np.diff(ends, prepend=0)) % SENTENCE_WORDS == 0)
         placed = words.hashes + sentence.view(np.uint64)
@@ -206,7 +206,8 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> np.ndarray:
         if self.landmarks is None:
             self.landmarks = Landmarks(self.model.landmarks)
-            self.known, self.values = np.zeros(1 << CACHE_BITS, np.uint64), np.zeros(1 << CACHE_BITS)
+            self.known = np.zeros(1 << CACHE_BITS, np.uint64)
+            self.values = np.zeros(1 << CACHE_BITS)
         sentences = Sentences(Texts.of(texts))
         hashes = sentences.words.hashes
         slots = (hashes >> 64 - CACHE_BITS).view(np.int64)
@@ -284,6 +285,6 @@ def _threshold(evidence: np.ndarray, is_toxic: np.ndarray) -> float:
     return float(candidates[(errors <= errors.min() + 0.001).argmax()])
 
 
-def _add_highest(chosen: np.ndarray, pool: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+def _add_highest(chosen: np.ndarray, pool: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
     others = np.setdiff1d(pool, chosen, assume_unique=True)
-    return np.concatenate([chosen, others[np.argsort(-values[others], kind="stable")[:count]]])
+    return np.concatenate([chosen, others[np.argsort(-values[others], kind="stable")[:n]]])

@@ -54,7 +54,8 @@ def fitting_rule(url: Column, rules: Mapping[str, str]) -> Column:
     found = F.when(F.lit(False), F.lit(""))
     for rule in sorted(rules, key=lambda rule: (-len(rule), rules[rule] != BLOCK, rule)):
         rule_host, slash, rule_path = rule.partition("/")
-        found = found.when(host.endswith(f".{rule_host}") & path.startswith(slash + rule_path), rule)
+        fits = host.endswith(f".{rule_host}") & path.startswith(slash + rule_path)
+        found = found.when(fits, rule)
     return found
 
 
@@ -70,8 +71,8 @@ def fit_url_model(
     """Fit on a table of ``url`` and ``blocked``. Rows without a label are left out.
 
     The suffix statistics cover all labelled rows. The trees learn from a seeded sample of at most
-    ``sample_rows`` distinct ones. Unless both labels occur, every URL scores the overall block rate,
-    which is 0 without any labels.
+    ``sample_rows`` distinct ones. Unless both labels occur, every URL scores the overall block
+    rate, which is 0 without any labels.
     """
     examples = materialize(
         labelled.where("blocked IS NOT NULL")
@@ -107,7 +108,7 @@ def judge_urls(
     columns are kept, unless they have the name of one that is added.
     """
     url = F.col("url")
-    rows = pages.select(F.struct("*").alias("page"), F.coalesce(column(url_col), F.lit("")).alias("url"))
+    rows = pages.select(F.struct("*").alias("page"), column(url_col).alias("url")).fillna("")
     if model.trees is None:
         rows = rows.withColumn("block_score", F.lit(model.block_rate))
     else:
