@@ -22,15 +22,19 @@ def result_of(spark, tmp_path_factory):
     return run
 
 
-def test_build_follow_and_query(result_of, warehouse, tmp_path):
+def test_build_follow_and_query(spark, result_of, warehouse, tmp_path):
     root = warehouse.root
     extracts = deliver(tmp_path / "extracts", "a.csv", line(1, order_date="07.03.2016"), line("?"))
     built = result_of("build", extracts, root, "--date-format=dd.MM.yyyy")
     assert ("fact_sales", 1) in values(built)
+    analyst = spark.newSession()
+    assert values(analyst.table("gold.monthly_sales_kpi"), "total_sales") == [100]
 
-    renaming = line(2, order_date="2016-03-08", product_name="New")
+    renaming = line(2, order_date="08.03.2016", product_name="New")
     inbox = deliver(tmp_path / "inbox", "b.csv", renaming)
+    assert main(["follow", inbox, root, "--ignore-case"]) == 1
     assert ("fact_sales", 2) in values(result_of("follow", inbox, root))
+    assert values(analyst.table("gold.monthly_sales_kpi"), "total_sales") == [200]
     assert not result_of("compact", root).isEmpty()
     assert ("silver/sales", 2) in values(result_of("check", root))
 

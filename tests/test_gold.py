@@ -94,9 +94,26 @@ def test_upserting_twice_changes_nothing(spark, warehouse):
 
 
 def test_broken_keys_are_counted(spark):
-    customers = frame(spark, DIM_CUSTOMER, [(1, "a"), (1, "b"), (2, "b"), (3, "b"), (4, None)])
+    rows = [(1, "a"), (1, "b"), (2, "b"), (3, "b"), (4, None), (None, "c")]
+    customers = frame(spark, DIM_CUSTOMER, rows)
     assert values(key_violations(DIM_CUSTOMER, customers), "rule", "row_count") == [
-        ("required columns", 1),
+        ("required customer_id", 1),
+        ("required customer_key", 1),
         ("unique customer_id", 3),
         ("unique customer_key", 2),
     ]
+
+
+@pytest.mark.parametrize(
+    ("key", "rule"), [("1", "unique customer_key"), ("NULL", "required customer_key")]
+)
+def test_a_broken_merge_publishes_nothing(spark, warehouse, monkeypatch, key, rule):
+    gold.rebuild_star(warehouse, typed_lines(spark, line(1)))
+    before = content(warehouse)
+    faulty_keys = f"bigint({key}) AS customer_key"
+    monkeypatch.setattr(dimensions, "with_keys", lambda new, *_: new.selectExpr("*", faulty_keys))
+    with pytest.raises(IntegrityError, match=rule):
+        gold.merge_into_star(warehouse, typed_lines(spark, line(2, customer_id="C-2")))
+    with pytest.raises(IntegrityError, match="unique row_id"):
+        gold.merge_into_star(warehouse, typed_lines(spark, line(2), line(2)))
+    assert content(warehouse) == before

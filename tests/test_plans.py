@@ -8,7 +8,7 @@ from tillhouse.layers import gold
 from tillhouse.layers.bronze import BRONZE, LOAD_LOG
 from tillhouse.layers.silver import SILVER
 from tillhouse.layers.staging import STAGING
-from tillhouse.plans import monthly
+from tillhouse.plans import monthly, revisions
 from tillhouse.plans.build import build_warehouse
 from tillhouse.plans.export import export_flat_sales
 from tillhouse.plans.reports import REPORTS, run_reports
@@ -47,9 +47,9 @@ def test_build_with_own_rules_formats_and_case_handling(spark, warehouse, tmp_pa
         line(3, customer_id="c-1", order_date="20160308"),
         line(4, sales="2000000"),
     ]
-    cleaning = Cleaning(date_formats=("yyyyMMdd",), rules={"implausible": "sales > 1000000"})
+    cleaning = Cleaning(("yyyyMMdd",), rules={"implausible": "sales > 1000000"}, ignore_case=True)
     folder = deliver(tmp_path / "in", "a.csv", *lines)
-    build_warehouse(spark, folder, warehouse.root, cleaning=cleaning, ignore_case=True)
+    build_warehouse(spark, folder, warehouse.root, cleaning=cleaning)
 
     star = Star.in_warehouse(Warehouse(spark, warehouse.root))
     assert values(star.fact, "row_id", "date_key % 100") == [(1, 7), (2, 7), (3, 8)]
@@ -90,3 +90,22 @@ def test_restated_figures_equal_those_of_a_merged_star(
     gold.merge_into_star(warehouse, lines)
     monthly.store_monthly_figures(warehouse, Star.in_warehouse(warehouse))
     assert values(warehouse.read(monthly.MONTHLY_FIGURES)) == restated
+
+
+def test_revisions_follow_corrections_moves_and_rival_spellings(spark):
+    versions = [
+        (1, line(1)),
+        (4, line(1, sales="999")),
+        (2, line(1, order_date="2016-04-01")),
+        (3, line("01", order_date="2016-04-01", sales="5")),
+        (5, line("01", quantity="0")),
+    ]
+    raw = history(spark, *({**row, "load_timestamp": f"2016-05-0{day}"} for day, row in versions))
+    figures = ("month_number", "revision_no", "day(load_date)", "order_count", "total_sales")
+    assert values(revisions.kpi_revisions(raw), *figures) == [
+        (3, 1, 1, 1, 100),
+        (3, 2, 2, 0, None),
+        (4, 1, 2, 1, 100),
+        (4, 2, 3, 1, 5),
+        (4, 3, 5, 1, 100),
+    ]

@@ -11,14 +11,17 @@ from tests.comparison import assert_matches_sql, statement_for
 from tillhouse.catalog import QUERIES
 
 WITH_SQL = [name for name in QUERIES if statement_for(name)]
-# Jobs whose results are open in part. The tests of their modules check the laws that they obey.
+# Jobs that are open in part or work step by step. The tests of their modules check their laws.
 WITHOUT_SQL = {
     "approx_distinct_kpis",
     "approx_sale_size_quantiles",
     "bronze_incremental_append",
+    "checked_star_loads",
     "customer_value_clusters",
     "loss_line_classifier",
     "monthly_sales_forecast",
+    "warehouse_compaction",
+    "warehouse_stored_settings",
 }
 
 # The session and the tables of each setting, as fixture names.

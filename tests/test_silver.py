@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import DataFrameWriter
+
 from tests.builders import history, line, typed_lines, values
 from tillhouse.layers import product_names, silver
+from tillhouse.layers.deciding import DECIDING_LINES
 from tillhouse.layers.silver import REPEATED_ROW_IDS, SILVER, SilverReport
 from tillhouse.schemas import BRONZE_SALES
 from tillhouse.sources.tables import read_table
+from tillhouse.sources.warehouse import Warehouse
 
 
 def test_rules_at_their_limits(spark):
@@ -84,7 +90,23 @@ def test_merges_with_stops_equal_a_full_refresh(spark, warehouse, odd_tables, st
 
     assert not silver.merge_silver(warehouse, raw).isEmpty()
     assert silver.merge_silver(warehouse, raw).isEmpty()
-    assert values(warehouse.read(SILVER)) == values(silver.silver_rows(raw), *SILVER.columns)
+    merged = [values(warehouse.read(table)) for table in (SILVER, DECIDING_LINES)]
+    silver.refresh_silver(warehouse, raw)
+    assert merged == [values(warehouse.read(table)) for table in (SILVER, DECIDING_LINES)]
+
+
+def test_a_refresh_deduplicates_bronze_once(spark_at_scale, odd_tables, tmp_path, monkeypatch):
+    """Whatever reads bronze's row ids does so to deduplicate them."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    raw = read_table(spark_at_scale, odd_tables, BRONZE_SALES)
+    silver.refresh_silver(Warehouse(spark_at_scale, str(tmp_path)), raw)
+    assert len(re.findall(r"Relation \[bronze_id#\w+, ?load_timestamp", "".join(plans))) == 1
 
 
 def test_a_name_that_returns_starts_a_new_version(spark):

@@ -6,12 +6,12 @@ from datetime import date
 
 import pytest
 
-from tests.builders import values
+from tests.builders import frame, values
 from tillhouse.analytics import kpis, products
 from tillhouse.analytics.views import KPI_VIEWS
 from tillhouse.layers import gold
-from tillhouse.plans.metastore import register_warehouse
-from tillhouse.schemas import ORDER_LINES
+from tillhouse.plans.metastore import analyst_session, register_warehouse
+from tillhouse.schemas import DIM_DATE, FACT_SALES, ORDER_LINES
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
@@ -19,12 +19,11 @@ from tillhouse.star import Star
 
 @pytest.fixture(scope="module")
 def registered(spark, odd_tables, tmp_path_factory) -> Warehouse:
-    """A warehouse that was registered while empty, then filled, merged and registered again."""
+    """A warehouse that was registered once, while empty, and then filled and merged."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("registered")))
     register_warehouse(warehouse, "shop_")
     gold.import_star(warehouse, Star.in_folder(spark, odd_tables))
     gold.merge_into_star(warehouse, read_table(spark, odd_tables, ORDER_LINES))
-    register_warehouse(warehouse, "shop_")
     return warehouse
 
 
@@ -51,9 +50,9 @@ def test_kpi_views(analyst, registered, view):
     assert_same(analyst.table(view), KPI_VIEWS[view](Star.in_warehouse(registered)))
 
 
-@pytest.mark.parametrize("end_date", [date(2016, 12, 31), date(2015, 12, 31)])
+@pytest.mark.parametrize("end_date", [date(2016, 12, 31), date(2015, 12, 31), None])
 def test_period_function(analyst, registered, end_date):
-    arguments = f"end_date => DATE '{end_date}', start_date => DATE '2016-01-01'"
+    arguments = f"end_date => try_cast('{end_date}' AS DATE), start_date => DATE '2016-01-01'"
     assert_same(
         analyst.sql(f"SELECT * FROM sales_kpis_by_period({arguments})"),
         kpis.period_kpis(Star.in_warehouse(registered), date(2016, 1, 1), end_date),
@@ -62,10 +61,22 @@ def test_period_function(analyst, registered, end_date):
 
 @pytest.mark.parametrize(
     ("arguments", "n", "category"),
-    [("top_n => 5", 5, None), ("2, in_category => 'Technology'", 2, "Technology")],
+    [
+        ("top_n => 5", 5, None),
+        ("1001", 1001, None),
+        ("2, in_category => 'Technology'", 2, "Technology"),
+    ],
 )
 def test_top_products_function(analyst, registered, arguments, n, category):
     assert_same(
         analyst.sql(f"SELECT * FROM top_products_by_profit({arguments})"),
         products.top_by_profit(Star.in_warehouse(registered), n, category),
     )
+
+
+def test_the_period_function_goes_by_the_date_not_by_its_key(spark, warehouse):
+    warehouse.replace(DIM_DATE, frame(spark, DIM_DATE, [(7, "2016-03-07")]))
+    warehouse.replace(FACT_SALES, frame(spark, FACT_SALES, [{"date_key": 7, "sales": 5}]))
+    register_warehouse(warehouse, "keyed_")
+    call = "SELECT total_sales FROM sales_kpis_by_period(DATE '2016-03-01', DATE '2016-03-31')"
+    assert values(analyst_session(spark, "keyed_").sql(call)) == [(5,)]

@@ -66,3 +66,10 @@ def test_a_long_extract_is_written_in_parts_and_read_as_one(spark, tmp_path):
     write_extracts(frame(spark, EXTRACT_LINES, lines[::-1]), str(tmp_path), lines_per_part=10)
     assert len(list(tmp_path.glob("*/part=*"))) == 13
     assert values(read_extracts(spark, str(tmp_path))) == lines
+
+
+def test_a_hidden_extract_is_named_as_rejected(warehouse, tmp_path):
+    deliver(tmp_path / "in", "_late.csv", line(1))
+    staged = load_staging(warehouse, deliver(tmp_path / "in", "a.csv", line(2)))
+    assert values(staged, "row_id") == ["2"]
+    assert values(warehouse.read(REJECTED_FILES)) == [("_late.csv", None, None, None)]

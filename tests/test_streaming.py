@@ -83,17 +83,22 @@ def test_a_file_with_an_old_time_stamp_is_not_skipped(warehouse, arrive, tmp_pat
     assert values(warehouse.read(ingest.QUARANTINE), "file_name") == ["new.csv", "old.csv"]
 
 
-def test_a_load_may_span_batches(warehouse, arrive):
+def test_a_load_may_span_batches(warehouse, arrive, stop_after_writing):
     batches = [[(1, 1, "a")], [(2, 1, "a"), (3, 2, "a"), (4, 2, "b")], [(5, 2, "b"), (6, 3, "b")]]
     for batch in batches:
-        ingest.feed_bronze(arrive(schemas.STAGING_SALES, *batch), warehouse).awaitTermination()
+        loads = arrive(schemas.STAGING_SALES, *batch)
+        with stop_after_writing(BRONZE):
+            ingest.feed_bronze(loads, warehouse).awaitTermination()
+        ingest.feed_bronze(loads, warehouse).awaitTermination()
     assert values(warehouse.read(BRONZE), "staged_id") == [1, 2, 4, 5]
 
 
-def test_a_late_older_version_does_not_replace_a_line(warehouse, arrive):
+def test_a_late_older_version_does_not_replace_a_line(warehouse, arrive, stop_after_writing):
     batches = [{5: "7", 2: "8"}, {3: "07", 6: "+8"}]
     for batch in batches:
         raw = arrive(schemas.BRONZE_SALES, *(line(i, bronze_id=n) for n, i in batch.items()))
+        with stop_after_writing(CURRENT_LINES):
+            ingest.keep_lines_current(raw, warehouse).awaitTermination()
         ingest.keep_lines_current(raw, warehouse).awaitTermination()
     assert values(warehouse.read(CURRENT_LINES), "row_id", "bronze_id") == [(7, 5), (8, 6)]
 
@@ -110,7 +115,7 @@ def test_a_late_line_is_counted_but_does_not_rename(warehouse, arrive, stop_afte
     assert values(names, "canonical_product_name", "line_count", "name_count") == [("New", 3, 2)]
 
 
-def test_an_order_split_over_batches_counts_once(spark, warehouse, arrive):
+def test_an_order_split_over_batches_counts_once(spark, warehouse, arrive, stop_after_writing):
     day = date_row(DAYS[0])
     dimensions = Star.of(
         {
@@ -121,6 +126,8 @@ def test_an_order_split_over_batches_counts_once(spark, warehouse, arrive):
     sale = {"product_key": 1, "date_key": day[0], "sales": 10}
     for orders in ("aa", "ab"):
         fact = arrive(schemas.FACT_SALES, *({**sale, "order_id": order} for order in orders))
+        with stop_after_writing(summaries.CATEGORY_KPIS):
+            summaries.keep_kpis_current(fact, dimensions, warehouse).awaitTermination()
         summaries.keep_kpis_current(fact, dimensions, warehouse).awaitTermination()
     kpis = warehouse.read(summaries.CATEGORY_KPIS)
     assert values(kpis) == [(2012, 6, None, 4, 2, 40, None, None)]

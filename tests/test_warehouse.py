@@ -8,6 +8,7 @@ import pytest
 
 from tests.builders import frame, values
 from tillhouse.schemas import Table
+from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 STOCK = Table("silver", "stock", {"item": "int", "units": "int"}, key=("item",))
@@ -90,3 +91,32 @@ def test_keyed_tables_are_merged_and_others_appended(spark, warehouse):
         warehouse.merge(MOVES, changes(spark))
     with pytest.raises(ValueError, match="has a key"):
         warehouse.append(STOCK, changes(spark))
+
+
+def test_many_small_appends_leave_few_folders_and_no_listing(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), max_merges=4)
+    warehouse.append(MOVES, spark.range(20_000).selectExpr("hash(id) AS item", "0 AS units"))
+    large = warehouse.layout(MOVES).rows[0]
+    monkeypatch.delattr(Folder, "names")
+    for step in range(11):
+        warehouse.append(MOVES, frame(spark, MOVES, [(step, 1)]))
+        folders = Warehouse(spark, warehouse.root).layout(MOVES).rows
+        assert folders == warehouse.layout(MOVES).rows and len(folders) <= 4 and large in folders
+    warehouse.append(MOVES, frame(spark, MOVES, []))
+    assert warehouse.layout(MOVES).rows == folders
+
+    warehouse.compact(MOVES)
+    assert len(warehouse.layout(MOVES).rows) == 1
+    assert values(warehouse.read(MOVES), "count(*)", "sum(units)") == [(20_011, 11)]
+
+
+def test_corrections_too_large_to_broadcast_are_applied_at_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.replace(STOCK, frame(session, STOCK, [(1, 1), (2, 1), (3, 1)]))
+    warehouse.merge(STOCK, changes(session, (2, 5, "counted"), (3, None, "deleted")))
+    assert warehouse.layout(STOCK).corrections == []
+    assert values(warehouse.read_merged(STOCK)) == [(1, 1, "kept"), (2, 5, "counted")]
+    warehouse.merge(STOCK, changes(session, (2, 6, "recounted")))
+    assert values(warehouse.read_merged(STOCK)) == [(1, 1, "kept"), (2, 6, "recounted")]

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.analytics import kpis, products
 from tillhouse.catalog import QUERIES
+from tillhouse.layers.settings import SettingsError
 from tillhouse.layers.silver import SILVER, silver_lines
 from tillhouse.plans.build import build_warehouse, loaded_tables
+from tillhouse.plans.compaction import consolidate
 from tillhouse.plans.export import EXPORT_NAME, export_flat_sales
-from tillhouse.plans.metastore import register_warehouse
+from tillhouse.plans.metastore import analyst_session, register_warehouse
 from tillhouse.plans.reports import run_reports
 from tillhouse.quality.integrity import IntegrityError, enforce, row_counts, star_violations
 from tillhouse.rules import Cleaning
@@ -38,7 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = args.command(create_session(), args)
-    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
+    except (AnalysisException, FileNotFoundError, IntegrityError, SettingsError) as error:
         log.error("%s", error)
         return 1
     if args.save:
@@ -51,17 +53,15 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of CSV extracts and rebuild silver and the star."""
     history = spark.read.schema(BRONZE_SALES.ddl).parquet(args.history) if args.history else None
-    cleaning = Cleaning(date_formats=tuple(args.date_format))
     return build_warehouse(
-        spark, args.extracts, args.warehouse, history, cleaning, args.ignore_case
+        spark, args.extracts, args.warehouse, history, _cleaning(args), args.schema_prefix
     )
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge CSV extracts into all layers as they land in a folder."""
     warehouse = Warehouse(spark, args.warehouse)
-    cleaning = Cleaning(date_formats=tuple(args.date_format))
-    keep_warehouse_current(warehouse, args.extracts, args.every, cleaning).awaitTermination()
+    keep_warehouse_current(warehouse, args.extracts, args.every, _cleaning(args)).awaitTermination()
     return row_counts(loaded_tables(warehouse))
 
 
@@ -74,8 +74,9 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fold past merges into their tables, and list the folders that are no longer in use."""
+    """Consolidate the files of all tables, and list the folders that are no longer in use."""
     warehouse = _existing(spark, args)
+    consolidate(warehouse)
     for table in warehouse.tables():
         warehouse.compact(table)
     return spark.createDataFrame(warehouse.unused_folders(), "string").toDF("unused_folder")
@@ -104,9 +105,7 @@ def top_products(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Register the warehouse in the catalog and run a SQL statement in its gold schema."""
     register_warehouse(_existing(spark, args), args.schema_prefix)
-    session = spark.newSession()
-    session.catalog.setCurrentDatabase(f"{args.schema_prefix}gold")
-    return session.sql(args.statement)
+    return analyst_session(spark, args.schema_prefix).sql(args.statement)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -119,6 +118,13 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job(spark, args.tables, root=args.warehouse)
 
 
+def _cleaning(args: argparse.Namespace) -> Cleaning | None:
+    """The settings asked for; none, so that the stored ones apply, if no option names any."""
+    if args.date_format or args.ignore_case:
+        return Cleaning(date_formats=tuple(args.date_format), ignore_case=args.ignore_case)
+    return None
+
+
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     """A mistyped path must not pass for a warehouse without sales."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -150,10 +156,10 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument(
             "--date-format", action="append", default=[], help="a further date pattern to accept"
         )
+        loading.add_argument(
+            "--ignore-case", action="store_true", help="take text differing only in case as equal"
+        )
     building.add_argument("--history", help="a Parquet table of raw rows to start bronze from")
-    building.add_argument(
-        "--ignore-case", action="store_true", help="treat text that differs only in case as equal"
-    )
     following.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     add(check, "warehouse")
@@ -169,9 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     ranking.add_argument("-n", type=int, default=5, help="how many products")
     ranking.add_argument("--category", help="only this category")
 
-    add(sql, "warehouse", "statement").add_argument(
-        "--schema-prefix", default="", help="text to put before the schema names"
-    )
+    for registering in (building, add(sql, "warehouse", "statement")):
+        registering.add_argument("--schema-prefix", default="", help="text before the schema names")
 
     running = add(run)
     running.add_argument("job", choices=sorted(QUERIES), metavar="job", help="one of %(choices)s")

@@ -53,7 +53,8 @@ def to_date(column: str, other_formats: Sequence[str] = ()) -> Column:
                 THEN regexp_replace({text}, r'{MONTH_FIRST_DATE}', '$3-$1-$2')
         END AS date)
     """)
-    others = [F.try_to_date(F.trim(column), pattern) for pattern in other_formats]
+    parsed = (F.try_to_date(F.trim(column), pattern) for pattern in other_formats)
+    others = [F.when(F.year(day).between(1, 9999), day) for day in parsed]
     return F.coalesce(standard, *others) if others else standard
 
 

@@ -1,8 +1,8 @@
 """Bronze: the append-only history of raw rows.
 
 The first load that brings a row id owns it. That load may repeat the id, but later loads that
-send it again are ignored, so delivering a file twice does no harm. Ids compare as exact text, and
-rows without an id are always taken because nothing tells them apart.
+send it again are ignored, so delivering a file twice does no harm. Ids compare as exact text
+unless the warehouse ignores case. Rows without an id are always taken: nothing tells them apart.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import is_blank
+from tillhouse.functions.text import folded, is_blank
+from tillhouse.layers.settings import stored_cleaning
 from tillhouse.operators.joins import lookup, prefilter
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sets import ascending_slices, union_all
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # Beside the raw row, bronze records where it came from: load, file if any, and position.
 LINEAGE = {"load_id": "string", "file_name": "string", "staged_id": "bigint"}
-BRONZE = Table("bronze", "sales", {**BRONZE_SALES.columns, **LINEAGE})
+BRONZE = Table("bronze", "sales", {**BRONZE_SALES.columns, **LINEAGE}, sought=("row_id",))
 LOAD_LOG = Table(
     "bronze",
     "load_log",
@@ -61,12 +62,18 @@ def latest_rows(bronze: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["row_id"], ["bronze_id"], versions)
 
 
-def admitted_rows(staged: DataFrame, bronze: DataFrame, load: str) -> DataFrame:
+def admitted_rows(
+    staged: DataFrame, bronze: DataFrame, load: str, ignore_case: bool = False
+) -> DataFrame:
     """The staged rows whose load owns their row id, or that have none.
 
     ``staged`` may hold any number of loads, named and ordered by its ``load`` column. They are all
     decided in one pass over bronze's ids, with the same result as applying them one by one.
     """
+    if ignore_case:
+        ids = {"written_id": F.col("row_id"), "row_id": folded("row_id")}
+        admitted = admitted_rows(staged.withColumns(ids), bronze.withColumns(ids), load)
+        return admitted.withColumn("row_id", F.col("written_id")).drop("written_id")
     claims = union_all(
         [
             prefilter(bronze, staged, ["row_id"]).selectExpr("row_id", "load_id AS stored_load"),
@@ -106,8 +113,9 @@ def append_rows(warehouse: Warehouse, staged: DataFrame, load: str, position: st
         staged = staged.selectExpr("*", "string(NULL) AS file_name")
     with warehouse.update():
         first_id = bronze_extent(warehouse).last_id + 1
+        ignore_case = stored_cleaning(warehouse).ignore_case
         stamped = (
-            admitted_rows(staged, warehouse.read(BRONZE), load)
+            admitted_rows(staged, warehouse.read(BRONZE), load, ignore_case)
             .orderBy(load, "file_name", position)
             .selectExpr(
                 f"{first_id} + monotonically_increasing_id() AS bronze_id",

@@ -15,6 +15,7 @@ from tillhouse.layers.silver import type_fields
 from tillhouse.operators.joins import prefilter
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.rules import has_invalid_value
+from tillhouse.runtime import materialize
 from tillhouse.schemas import FIELD_TYPES, FIELDS, RAW_FIELDS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -34,9 +35,9 @@ def start_current_raw(warehouse: Warehouse, bronze: DataFrame) -> None:
 
 
 def upsert_raw(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    """Merge in the last staged version of every row id, and return the changes.
+    """Merge in the last staged version of every row id, and return it with its action.
 
-    A staged row replaces every field, also with nulls.
+    A staged row replaces every field, also with nulls. An ``unchanged`` one is not stored again.
     """
     identified = staged.where(~is_blank("row_id"))
     content = f"struct({', '.join(FIELDS)})"
@@ -47,12 +48,13 @@ def upsert_raw(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """
     with warehouse.update():
         stored = prefilter(warehouse.read(CURRENT_RAW), identified, ["row_id"])
-        changes = (
+        changes = materialize(
             latest_per_key(identified, ["row_id"], ["load_no", "staged_id"])
             .join(stored.selectExpr("row_id", f"{content} AS stored"), "row_id", "left")
             .withColumn("merge_action", F.expr(action))
         )
-        return warehouse.merge(CURRENT_RAW, changes)
+        warehouse.merge(CURRENT_RAW, changes.where("merge_action <> 'unchanged'"))
+    return changes.drop("stored")
 
 
 def upsert_typed(warehouse: Warehouse, bronze_rows: DataFrame) -> DataFrame:

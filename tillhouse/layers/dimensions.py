@@ -10,17 +10,18 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes
 from tillhouse.layers.product_names import recency
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.ranking import number_rows
 from tillhouse.operators.sets import union_all, without_keys
 from tillhouse.operators.versions import VALIDITY_COLUMNS, versions
 from tillhouse.rules import valid_lines, with_validity
-from tillhouse.runtime import run_together
+from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -119,7 +120,7 @@ DATE = Dimension(DIM_DATE, ("date_key",), date_members)
 DIMENSIONS = (CUSTOMER, PRODUCT, LOCATION, SHIP_MODE, DATE)
 
 
-def with_keys(members: DataFrame, dimension: Dimension, above: Column | int = 0) -> DataFrame:
+def with_keys(members: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
     """Give the members that have no key yet consecutive ones ``above`` a number.
 
     Keys follow the order of the natural keys, so the same members always get the same keys.
@@ -175,7 +176,7 @@ def rebuild_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFra
 
 
 def reserve_keys(warehouse: Warehouse, dimension: Dimension, up_to: int) -> None:
-    """Keep new members from taking keys that fact rows use but the dimension has lost."""
+    """Keep new members from taking the keys ``up_to`` a number, such as those that facts use."""
     warehouse.set_note(_reserved_note(dimension), up_to)
 
 
@@ -183,6 +184,8 @@ def add_members(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) ->
     """Add the members of ``lines`` that the dimension lacks, and return them."""
     with warehouse.update():
         stored = warehouse.read(dimension.table)
+        if dimension.stable_attributes:
+            stored = narrowed(stored, lines, *dimension.natural_key)
         new = without_keys(dimension.members(lines), stored, dimension.natural_key)
         return _merge_members(warehouse, dimension, new.withColumn("merge_action", F.lit(INSERTED)))
 
@@ -193,15 +196,20 @@ def upsert_members(warehouse: Warehouse, dimension: Dimension, lines: DataFrame)
     Known members keep their keys, so the fact rows that point at them stay right. Returns the
     changes.
     """
+    return overwrite_members(warehouse, dimension, dimension.members(lines))
+
+
+def overwrite_members(warehouse: Warehouse, dimension: Dimension, members: DataFrame) -> DataFrame:
+    """As :func:`upsert_members`, for members that are decided already."""
     attributes = f"struct({', '.join(dimension.attributes)})"
     is_new = f"{dimension.key} IS NULL"
     with warehouse.update():
-        stored = warehouse.read(dimension.table).selectExpr(
+        stored = narrowed(warehouse.read(dimension.table), members, *dimension.natural_key)
+        stored = stored.selectExpr(
             dimension.key, *dimension.natural_key, f"{attributes} AS stored_attributes"
         )
         changes = (
-            dimension.members(lines)
-            .join(stored, list(dimension.natural_key), "left")
+            members.join(stored, list(dimension.natural_key), "left")
             .where(f"{is_new} OR {attributes} <> stored_attributes")
             .withColumn("merge_action", F.expr(f"if({is_new}, '{INSERTED}', 'updated')"))
             .drop("stored_attributes")
@@ -210,9 +218,17 @@ def upsert_members(warehouse: Warehouse, dimension: Dimension, lines: DataFrame)
 
 
 def _merge_members(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> DataFrame:
-    stored = warehouse.read(dimension.table)
+    changes, key = materialize(changes), dimension.key
+    if key in dimension.natural_key:
+        return warehouse.merge(dimension.table, changes)
+    if changes.where(f"merge_action = '{INSERTED}'").isEmpty():
+        known_keys = F.col(key) if key in changes.columns else F.lit(None)
+        return warehouse.merge(dimension.table, changes.withColumn(key, known_keys))
+    # Statistics skip the files whose keys were noted before, so finding the last key stays cheap.
     reserved = warehouse.note(_reserved_note(dimension), 0)
-    last_key = stored.selectExpr(f"greatest(max({dimension.key}), {reserved}, 0)").scalar()
+    later = warehouse.read(dimension.table).where(f"{key} > {reserved}")
+    last_key = max(later.agg(F.max(key)).first()[0] or reserved, 0)
+    reserve_keys(warehouse, dimension, last_key)
     return warehouse.merge(dimension.table, with_keys(changes, dimension, last_key))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.layers.dimensions import CUSTOMER, LOCATION, PRODUCT, SHIP_MODE, Dimension
-from tillhouse.operators.joins import lookup_all, prefilter
+from tillhouse.operators.joins import lookup_all, narrowed, prefilter
 from tillhouse.rules import INVALID, LOADED, SUPERSEDED, loadable_lines, with_outcome
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import FACT_SALES, MEASURE_FIELDS, Table, typed
@@ -18,6 +18,7 @@ SET_ASIDE = Table(
     "audit",
     "lines_set_aside",
     {**typed("row_id", "order_id", *MEASURE_FIELDS), "outcome": "string"},
+    sought=("row_id",),
 )
 
 # The dimensions that a line is looked up in, by the outcome of a line that finds no member.
@@ -75,16 +76,24 @@ def merge_fact(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     with warehouse.update():
         star = Star.in_warehouse(warehouse)
-        resolved = materialize(resolve_keys(lines, star))
-        missed = resolved.where(f"outcome <> '{LOADED}'").select(*SET_ASIDE.columns)
+        members = {each.table: star[each.table] for each in LOOKUPS.values()}
+        for growing in (CUSTOMER, PRODUCT):
+            members[growing.table] = narrowed(members[growing.table], lines, *growing.natural_key)
+        resolved = materialize(resolve_keys(lines, Star.of(members)))
         changes, _ = run_together(
             warehouse.spark,
             lambda: warehouse.merge(FACT_SALES, _fact_changes(star.fact, resolved)),
-            lambda: warehouse.append(SET_ASIDE, missed.subtract(warehouse.read(SET_ASIDE))),
+            lambda: _set_aside(warehouse, resolved.where(f"outcome <> '{LOADED}'")),
         )
     return changes
 
 
+def _set_aside(warehouse: Warehouse, missed: DataFrame) -> None:
+    if not missed.isEmpty():
+        known = narrowed(warehouse.read(SET_ASIDE), missed, "row_id")
+        warehouse.append(SET_ASIDE, missed.select(*SET_ASIDE.columns).subtract(known))
+
+
 def _fact_changes(fact: DataFrame, resolved: DataFrame) -> DataFrame:
     loaded = resolved.where(f"outcome = '{LOADED}'")
     refused = resolved.where(f"outcome <> '{LOADED}'")

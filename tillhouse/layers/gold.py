@@ -3,26 +3,29 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.layers import deciding
 from tillhouse.layers.dimensions import (
+    CUSTOMER,
     DIMENSIONS,
     PRODUCT,
     Dimension,
     add_members,
+    overwrite_members,
     rebuild_dimension,
     reserve_keys,
     upsert_members,
 )
 from tillhouse.layers.facts import SET_ASIDE, load_fact, merge_fact
 from tillhouse.operators.joins import rows_with_keys
-from tillhouse.operators.sets import union_all
-from tillhouse.quality.integrity import enforce, key_violations, row_counts, star_violations
+from tillhouse.quality.integrity import change_violations, enforce, row_counts, star_violations
 from tillhouse.runtime import materialize, run_together
-from tillhouse.schemas import STAR_TABLES
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.schemas import FACT_SALES, STAR_TABLES, Table
+from tillhouse.sources.warehouse import NOT_DELETED, Warehouse
 from tillhouse.star import Star
 
 log = logging.getLogger(__name__)
@@ -51,6 +54,8 @@ def rebuild_star(warehouse: Warehouse, lines: DataFrame) -> Star:
             spark, lambda: enforce(star_violations(star)), row_counts(written).collect
         )
         warehouse.set_note(REPORT_NOTE, dict(counts))
+        for dimension in DIMENSIONS:
+            reserve_keys(warehouse, dimension, dict(counts)[dimension.table.name])
     log.info("Rebuilt the star: %s", dict(counts))
     return star
 
@@ -58,7 +63,7 @@ def rebuild_star(warehouse: Warehouse, lines: DataFrame) -> Star:
 def import_star(warehouse: Warehouse, star: Star) -> None:
     """Copy a star that was built elsewhere into a warehouse that has none."""
     with warehouse.update():
-        if any(warehouse.has(table) for table in STAR_TABLES):
+        if any(warehouse.layout(table).folders for table in STAR_TABLES):
             return
         highest_keys = star.fact.selectExpr(*(f"coalesce(max({d.key}), 0)" for d in DIMENSIONS))
         in_use, *_ = run_together(
@@ -74,50 +79,64 @@ def upsert_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFram
     """Take in new and changed members, and publish them only if keys and ids are still unique."""
     with warehouse.update():
         changes = upsert_members(warehouse, dimension, lines)
-        enforce(key_violations(dimension.table, warehouse.read(dimension.table)))
+        _audit(warehouse, dimension.table, changes)
     return changes
 
 
 def merge_into_star(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge new, corrected and cancelled lines into the star, and return the fact's changes.
 
-    Unknown members join their dimensions; known ones keep their keys and attributes.
+    Unknown members join their dimensions; known ones keep their keys and attributes. If a changed
+    row breaks a unique key, a required column or a foreign key, nothing is published.
     """
-    with warehouse.update():
-        run_together(
-            warehouse.spark, *(partial(add_members, warehouse, d, lines) for d in DIMENSIONS)
-        )
-        return merge_fact(warehouse, lines)
+    return _merge(warehouse, lambda: lines, lambda each: add_members(warehouse, each, lines))
 
 
 def follow_silver(warehouse: Warehouse, silver: DataFrame, changes: DataFrame) -> None:
     """Carry the ``changes`` of a silver merge into the star, keeping all surrogate keys.
 
-    Customers, products and row ids that the changes touch are decided again from all their silver
-    lines, so a late line with an old date does not overrule a newer one.
+    Touched customers and products take the attributes of their deciding lines, so a late line with
+    an old date does not overrule a newer one. The constraints hold as in :func:`merge_into_star`.
     """
-    lines = under_canonical_names(silver)
     arrivals = changes.where("merge_action <> 'renamed'")
 
-    def update_dimension(dimension: Dimension) -> None:
-        if dimension.stable_attributes:
-            touched = changes if dimension is PRODUCT else arrivals
-            their_lines = rows_with_keys(lines, touched, dimension.natural_key)
-            upsert_members(warehouse, dimension, their_lines)
+    def decided(role: str, touched: DataFrame) -> DataFrame:
+        members = deciding.decisions(warehouse.read(deciding.DECIDING_LINES), role)
+        return rows_with_keys(members, touched, members.columns[:1])
+
+    def update_dimension(dimension: Dimension) -> DataFrame:
+        if dimension is CUSTOMER:
+            members = decided(deciding.CUSTOMER, arrivals)
+        elif dimension is PRODUCT:
+            members = decided(deciding.PRODUCT, changes)
+            members = members.join(decided(deciding.NAME, changes), "product_id")
         else:
-            add_members(warehouse, dimension, arrivals)
+            return add_members(warehouse, dimension, arrivals)
+        return overwrite_members(warehouse, dimension, materialize(members))
+
+    def with_rivals() -> DataFrame:
+        """Older lines that share a row id with an arrival compete with it for the fact row."""
+        return materialize(rows_with_keys(silver, arrivals, ["row_id"]))
+
+    _merge(warehouse, with_rivals, update_dimension)
+
+
+def _merge(
+    warehouse: Warehouse,
+    find_lines: Callable[[], DataFrame],
+    update_dimension: Callable[[Dimension], DataFrame],
+) -> DataFrame:
+    def update_and_audit(dimension: Dimension) -> None:
+        _audit(warehouse, dimension.table, update_dimension(dimension))
 
     with warehouse.update():
-        candidates, *_ = run_together(
-            warehouse.spark,
-            lambda: materialize(_with_rivals(arrivals, silver)),
-            *(partial(update_dimension, dimension) for dimension in DIMENSIONS),
-        )
-        merge_fact(warehouse, candidates)
+        updates = (partial(update_and_audit, dimension) for dimension in DIMENSIONS)
+        lines, *_ = run_together(warehouse.spark, find_lines, *updates)
+        changes = merge_fact(warehouse, lines)
+        _audit(warehouse, FACT_SALES, changes)
+    return changes
 
 
-def _with_rivals(arrivals: DataFrame, silver: DataFrame) -> DataFrame:
-    """Add the older silver lines that share a row id with an arrival. Ids alone find the few."""
-    same_row_id = rows_with_keys(silver.select("row_id", "bronze_id"), arrivals, ["row_id"])
-    rivals = same_row_id.join(arrivals, "bronze_id", "left_anti")
-    return union_all([arrivals, rows_with_keys(silver, rivals, ["bronze_id"])])
+def _audit(warehouse: Warehouse, table: Table, changes: DataFrame) -> None:
+    if changes.inputFiles():
+        enforce(change_violations(Star(warehouse.read), table, changes.where(NOT_DELETED)))

@@ -12,8 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers import bronze, current_state, dimensions, facts, gold, product_names, silver
+from tillhouse.layers.checked_loads import insert_loads
 from tillhouse.layers.staging import load_staging
-from tillhouse.runtime import scratch_folder
+from tillhouse.operators.sets import content_id
+from tillhouse.runtime import passing_folder
 from tillhouse.schemas import (
     BRONZE_SALES,
     DIM_CUSTOMER,
@@ -33,7 +35,7 @@ from tillhouse.star import Star
 
 def staging_csv_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Restore the archived extracts as CSV files and stage those without a malformed record."""
-    landing = scratch_folder(spark, "extracts")
+    landing = passing_folder(spark, "extracts")
     write_extracts(read_table(spark, data_dir, EXTRACT_LINES), landing)
     return load_staging(Warehouse(spark, root), landing).drop("line_no")
 
@@ -44,12 +46,15 @@ def staging_clean_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_incremental_append(
-    spark: SparkSession, data_dir: str, root: str | None = None
+    spark: SparkSession, data_dir: str, root: str | None = None, load_id: str | None = None
 ) -> DataFrame:
-    """Append all staged rows to the history as one load; the rows that it added."""
-    warehouse = Warehouse(spark, root)
+    """Append all staged rows to the history as one load; the rows that it added.
+
+    A load is appended once. Unless it is given a ``load_id``, it is known by its content.
+    """
+    warehouse, staged = Warehouse(spark, root), read_table(spark, data_dir, STAGING_SALES)
     bronze.import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
-    added = bronze.append_load(warehouse, read_table(spark, data_dir, STAGING_SALES), "staging")
+    added = bronze.append_load(warehouse, staged, load_id or f"staging-{content_id(staged)}")
     return added.selectExpr("staged_id", *BRONZE_SALES.columns)
 
 
@@ -71,8 +76,10 @@ def latest_load_upsert(spark: SparkSession, data_dir: str, root: str | None = No
     """The current raw row of every id once staged corrections have taken effect."""
     warehouse = Warehouse(spark, root)
     current_state.start_current_raw(warehouse, read_table(spark, data_dir, BRONZE_SALES))
-    current_state.upsert_raw(warehouse, read_table(spark, data_dir, STAGING_SALES))
-    return warehouse.read_merged(current_state.CURRENT_RAW).selectExpr(*FIELDS, "merge_action")
+    sent = current_state.upsert_raw(warehouse, read_table(spark, data_dir, STAGING_SALES))
+    current = warehouse.read(current_state.CURRENT_RAW)
+    marked = current.join(sent.select("row_id", "merge_action"), "row_id", "left")
+    return marked.selectExpr(*FIELDS, "coalesce(merge_action, 'kept') AS merge_action")
 
 
 def silver_full_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -88,7 +95,8 @@ def silver_incremental_merge(
     """The silver rows that change when the loads ``since`` a day are merged into earlier ones."""
     warehouse = Warehouse(spark, root)
     history = read_table(spark, data_dir, BRONZE_SALES)
-    silver.refresh_silver(warehouse, history.where(f"load_timestamp < TIMESTAMP_NTZ '{since}'"))
+    if not warehouse.has(silver.SILVER):
+        silver.refresh_silver(warehouse, history.where(f"load_timestamp < TIMESTAMP_NTZ '{since}'"))
     return silver.merge_silver(warehouse, history).select(
         "bronze_id",
         "row_id",
@@ -200,6 +208,13 @@ def fact_incremental_merge(
     return merged.select("row_id", "order_id", *ids, "date_key", *MEASURE_FIELDS, "merge_action")
 
 
+def checked_star_loads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Insert the staged loads into the published star under its constraints; every attempt."""
+    warehouse = Warehouse(spark, root)
+    gold.import_star(warehouse, Star.in_folder(spark, data_dir))
+    return insert_loads(warehouse, read_table(spark, data_dir, STAGING_SALES))
+
+
 def _build_dimension(
     spark: SparkSession, data_dir: str, root: str | None, dimension: dimensions.Dimension
 ) -> DataFrame:

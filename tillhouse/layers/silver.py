@@ -10,13 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.conversion import convert
+from tillhouse.functions.text import folded
+from tillhouse.layers import deciding
 from tillhouse.layers.bronze import LINEAGE, latest_rows
-from tillhouse.layers.product_names import canonical_names, recency
+from tillhouse.layers.deciding import DECIDING_LINES
+from tillhouse.layers.product_names import canonical_names
+from tillhouse.layers.settings import agree_cleaning, store_cleaning, stored_cleaning
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.joins import lookup, prefilter, rows_with_keys
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sets import union_all
-from tillhouse.rules import BUSINESS_RULES, STANDARD_CLEANING, Cleaning, has_invalid_value
+from tillhouse.quality.spellings import agree_spellings
+from tillhouse.rules import BUSINESS_RULES, Cleaning, has_invalid_value
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import FIELD_TYPES, FIELDS, MEASURE_FIELDS, Table, typed
 from tillhouse.sources.warehouse import Warehouse
@@ -38,6 +42,7 @@ SILVER = Table(
         "has_name_mismatch": "boolean",
     },
     key=("source_row_id",),
+    sought=("row_id", "product_id"),
 )
 HAS_ROW_ID = "row_id IS NOT NULL"
 REPEATED_ROW_IDS = Table("audit", "repeated_row_ids", {"row_id": "bigint", "row_count": "bigint"})
@@ -80,17 +85,20 @@ def flag_lines(
     )
 
 
-def latest_lines(bronze: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """The latest version of every row id, typed, with the id as written in ``source_row_id``."""
-    latest = latest_rows(bronze.drop("load_timestamp", *LINEAGE)).drop("version_count")
-    return type_fields(latest.selectExpr("*", "row_id AS source_row_id"), date_formats=date_formats)
+def latest_lines(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
+    """The latest version of every row id, typed and judged by the warehouse's settings.
 
-
-def silver_rows(bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING) -> DataFrame:
-    """The content of the silver table for a raw history."""
-    name_evidence = bronze.select("bronze_id", "row_id", "order_date", "product_id", "product_name")
-    names = canonical_names(latest_lines(name_evidence, cleaning.date_formats))
-    return flag_lines(latest_lines(bronze, cleaning.date_formats), names, cleaning.rules)
+    ``source_row_id`` is the id as written, or folded if case is ignored. The result is stored, so
+    that bronze is deduplicated once however often it is used.
+    """
+    cleaning, raw = stored_cleaning(warehouse), bronze.drop("load_timestamp", *LINEAGE)
+    if cleaning.ignore_case:
+        raw = raw.withColumn("row_id", folded("row_id"))
+    latest = latest_rows(raw).drop("version_count").selectExpr("*", "row_id AS source_row_id")
+    lines = type_fields(latest, date_formats=cleaning.date_formats)
+    if cleaning.ignore_case:
+        lines = agree_spellings(warehouse, materialize(lines))
+    return materialize(lines.withColumn("has_invalid_value", has_invalid_value(cleaning.rules)))
 
 
 def silver_lines(warehouse: Warehouse) -> DataFrame:
@@ -99,18 +107,23 @@ def silver_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_silver(
-    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning | None = None
 ) -> SilverReport:
     """Rebuild silver from the whole history, and note what was found.
 
-    Row ids that collide once converted are listed in ``audit/repeated_row_ids``.
+    A given ``cleaning`` becomes the warehouse's settings. Row ids that collide once converted are
+    listed in ``audit/repeated_row_ids``.
     """
     with warehouse.update():
-        run_together(
+        cleaning = cleaning or stored_cleaning(warehouse)
+        store_cleaning(warehouse, cleaning)
+        latest, _ = run_together(
             warehouse.spark,
-            lambda: warehouse.replace(SILVER, silver_rows(bronze, cleaning)),
+            lambda: latest_lines(warehouse, bronze),
             lambda: warehouse.set_note(PROGRESS_NOTE, _reach(bronze)),
         )
+        deciders = warehouse.replace(DECIDING_LINES, deciding.deciding_lines(latest))
+        warehouse.replace(SILVER, flag_lines(latest, _names(deciders), cleaning.rules))
         lines = silver_lines(warehouse)
         flagged = lines.selectExpr(
             "count(*)", "count_if(has_invalid_value)", "count_if(has_name_mismatch)"
@@ -127,7 +140,7 @@ def refresh_silver(
 
 
 def merge_silver(
-    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
+    warehouse: Warehouse, bronze: DataFrame, cleaning: Cleaning | None = None
 ) -> DataFrame:
     """Merge the bronze rows that silver has not seen yet, and return the changed rows.
 
@@ -137,57 +150,50 @@ def merge_silver(
     with warehouse.update():
         progress = warehouse.note(PROGRESS_NOTE)
         unseen = bronze.where(_beyond(progress)) if progress else bronze
-        stored = warehouse.read(SILVER)
+        rules = agree_cleaning(warehouse, cleaning).rules
         changes, reach = run_together(
             warehouse.spark,
-            lambda: warehouse.merge(SILVER, silver_changes(stored, unseen, cleaning)),
+            lambda: warehouse.merge(SILVER, _changes(warehouse, unseen, rules)),
             lambda: _reach(unseen, progress),
         )
         warehouse.set_note(PROGRESS_NOTE, reach)
     return changes.where(HAS_ROW_ID).drop("source_row_id")
 
 
-def silver_changes(
-    stored: DataFrame, new_bronze: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
-) -> DataFrame:
-    """The rows to merge into a ``stored`` silver table to account for further bronze rows.
+def merged_up_to(warehouse: Warehouse) -> int:
+    """The greatest bronze id that silver accounts for."""
+    return (warehouse.note(PROGRESS_NOTE) or {}).get("bronze_id", 0)
+
+
+def _changes(warehouse: Warehouse, new_bronze: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The rows to merge into silver to account for further bronze rows.
 
-    Of most stored rows only ids, dates and names are needed. Whole rows are fetched just for the
-    few products whose canonical name changes.
+    Stored lines are fetched only if they are replaced, or if their product's name changes.
     """
-    previous = prefilter(
-        stored, new_bronze.selectExpr("row_id AS source_row_id"), ["source_row_id"]
-    ).selectExpr("source_row_id", "bronze_id AS previous_id", "product_id AS previous_product_id")
-    arrivals = materialize(
-        latest_lines(new_bronze, cleaning.date_formats)
-        .join(previous, "source_row_id", "left")
-        .where("previous_id IS NULL OR bronze_id > previous_id")
-        .withColumn("merge_action", F.expr("if(previous_id IS NULL, 'inserted', 'replaced')"))
-    )
-    replaced = arrivals.selectExpr("previous_id AS bronze_id").dropna()
-    names = materialize(_names_afresh(stored.join(replaced, "bronze_id", "left_anti"), arrivals))
-    renamed = (
-        rows_with_keys(stored, names.where("is_renamed"), ["product_id"])
-        .join(replaced, "bronze_id", "left_anti")
-        .drop("canonical_product_name")
-        .withColumn("merge_action", F.lit("renamed"))
-    )
-    return flag_lines(union_all([arrivals, renamed]), names, cleaning.rules)
-
-
-def _names_afresh(staying: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The canonical name of each product that gains or loses a line, and if it ``is_renamed``."""
-    products = arrivals.selectExpr("explode(array(product_id, previous_product_id)) AS product_id")
-    order = recency(arrivals)
-    evidence = ("product_id", "product_name", *order)
-    stored = staying.selectExpr(*evidence, "struct(canonical_product_name AS name) AS stored")
-    neighbours = rows_with_keys(stored, products, ["product_id"])
-    lines = union_all([arrivals.select(*evidence), neighbours])
-    return latest_per_key(lines, ["product_id"], order, F.max("stored").alias("old")).selectExpr(
-        "product_id",
-        "product_name AS canonical_product_name",
-        "old IS NOT NULL AND old.name IS DISTINCT FROM product_name AS is_renamed",
+    stored, lines = warehouse.read(SILVER), latest_lines(warehouse, new_bronze)
+    if not warehouse.has(DECIDING_LINES):
+        warehouse.replace(DECIDING_LINES, deciding.deciding_lines(stored))
+    earlier = prefilter(stored, lines, ["source_row_id"])
+    paired = materialize(
+        lines.join(earlier.selectExpr("source_row_id", "struct(*) AS old"), "source_row_id", "left")
+        .where("old IS NULL OR bronze_id > old.bronze_id")
+        .withColumn("merge_action", F.expr("if(old IS NULL, 'inserted', 'replaced')"))
     )
+    changes, replaced = paired.drop("old"), paired.where("old IS NOT NULL").select("old.*")
+    deciders = deciding.advance(warehouse, stored, changes, replaced)
+    if not (new_names := _names(deciders.where("attributes <> old_attributes"))).isEmpty():
+        renamed = (
+            rows_with_keys(stored, new_names, ["product_id"])
+            .join(replaced.select("bronze_id"), "bronze_id", "left_anti")
+            .drop("canonical_product_name")
+            .withColumn("merge_action", F.lit("renamed"))
+        )
+        changes = union_all([changes, renamed])
+    return flag_lines(changes, _names(deciders), rules)
+
+
+def _names(deciders: DataFrame) -> DataFrame:
+    return deciding.decisions(deciders, deciding.NAME).toDF("product_id", "canonical_product_name")
 
 
 def _reach(bronze: DataFrame, so_far: dict | None = None) -> dict | None:

@@ -15,6 +15,7 @@ from tillhouse.functions.csv_records import is_record, record_fields
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import FIELDS, RAW_FIELDS, Table
 from tillhouse.sources.extracts import read_extracts
+from tillhouse.sources.files import Folder
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ REJECTED_FILES = Table(
 )
 
 IS_HEADER = "line_no = 1"
+LOGGED_FILES = 20
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -69,21 +71,27 @@ def accepted_records(lines: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def log_rejections(rejected: DataFrame) -> None:
-    """Name every rejected file in the log, with the line at which to start looking.
-
-    This fetches at most a row per delivered file, of which Spark already holds the list.
-    """
-    for file in rejected.select("file_name", "malformed_count", "first_bad_line").collect():
+    """Count the rejected files in the log, and name the first few. The audit table has them all."""
+    first = rejected.select("file_name", "malformed_count", "first_bad_line").take(LOGGED_FILES)
+    for file in first:
         log.warning("Rejected %s: %d malformed record(s), the first on line %d", *file)
+    if len(first) == LOGGED_FILES:
+        log.warning("Rejected %d files in all; see %s", rejected.count(), REJECTED_FILES.path)
 
 
 def load_staging(warehouse: Warehouse, extract_folder: str) -> DataFrame:
     """Replace staging with the CSV files in a folder, and return the staged rows.
 
-    Refused files are named in the log and in ``audit/rejected_files``.
+    Refused files are named in the log and in ``audit/rejected_files``. So are CSV files whose names
+    start with ``.`` or ``_``, which Spark does not read; their counts are null.
     """
     lines = read_extracts(warehouse.spark, extract_folder)
     with warehouse.update():
         rejected = warehouse.replace(REJECTED_FILES, rejected_files(lines))
         log_rejections(rejected)
+        if hidden := Folder(warehouse.spark, extract_folder).names("[._]*.csv"):
+            log.warning("Passed over %d hidden file(s): %s", len(hidden), hidden[:LOGGED_FILES])
+            unread = [(name, None, None, None) for name in hidden]
+            named = warehouse.spark.createDataFrame(unread, REJECTED_FILES.ddl)
+            warehouse.append(REJECTED_FILES, named)
         return warehouse.replace(STAGING, accepted_records(lines, rejected))

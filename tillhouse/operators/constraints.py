@@ -15,9 +15,10 @@ def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
 
 
-def incomplete_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
-    """The rows with a null in any of the ``required`` columns."""
-    return rows.where(" OR ".join(f"{column} IS NULL" for column in required))
+def null_counts(rows: DataFrame, required: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` among ``required`` that has nulls, with their ``row_count``."""
+    counts = rows.select(*(F.count_if(F.isnull(name)).alias(name) for name in required))
+    return counts.unpivot([], list(required), "column_name", "row_count").where("row_count > 0")
 
 
 def orphan_keys(

@@ -19,6 +19,7 @@ SPLITS_PER_TASK = 4
 # Keys are counted in this many hash buckets per task. More buckets repeat fewer of the table's
 # rows; fewer make the counting cheaper.
 BUCKETS_PER_TASK = 32
+MAX_CONSTANT_KEYS = 500
 
 
 def column(name: str) -> Column:
@@ -87,7 +88,8 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``wanted``. Either side may repeat a key any number of times."""
-    return lookup(rows, wanted.select(*map(column, on)).distinct(), on, "left_semi")
+    keys = wanted.select(*map(column, on))
+    return lookup(narrowed(rows, keys, on[0]), keys.distinct(), on, "left_semi")
 
 
 def prefilter(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -97,7 +99,24 @@ def prefilter(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFra
     to broadcast leaves ``stored`` as it is, since filtering would cost a shuffle of its own.
     """
     keys = batch.select(*map(column, on))
-    return stored.join(keys, list(on), "left_semi") if fits_broadcast(keys) else stored
+    if not fits_broadcast(keys):
+        return stored
+    return narrowed(stored, keys, on[0]).join(keys, list(on), "left_semi")
+
+
+def narrowed(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """At least the stored rows with a ``key`` of the batch, by a filter that reaches the scan.
+
+    A few keys are named as constants, so that Parquet's statistics and Bloom filters skip the row
+    groups without them. For more keys, ``stored`` is left as it is.
+    """
+    keys = batch.select(column(key)).dropna()
+    if not fits_broadcast(keys) or stored.schema[key].dataType != keys.schema[0].dataType:
+        return stored
+    values = [value for (value,) in keys.take(MAX_CONSTANT_KEYS + 1)]
+    if len(values) > MAX_CONSTANT_KEYS or not all(isinstance(v, (int, str)) for v in values):
+        return stored
+    return stored.where(column(key).isin(set(values)) if values else F.lit(False))
 
 
 def _measured(table: DataFrame) -> DataFrame:

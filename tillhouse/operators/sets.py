@@ -21,6 +21,12 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return rows.join(taken, same_key, "left_anti")
 
 
+def content_id(rows: DataFrame) -> str:
+    """A name for a delivery that depends on its rows, not on their order or how they were read."""
+    count, digest = rows.fillna("").selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
+    return f"{count}-{digest}"
+
+
 def ascending_slices(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
     """Cut all rows into at most ``count`` consecutive ranges of a column without nulls.
 

@@ -13,6 +13,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimate <= max(_settings(rows).autoBroadcastJoinThreshold(), 0)
 
 
+def outgrows_broadcast(rows: DataFrame) -> bool:
+    """Whether the session broadcasts small tables, but ``rows`` is too large for that."""
+    return _settings(rows).autoBroadcastJoinThreshold() > 0 and not fits_broadcast(rows)
+
+
 def has_small_input(rows: DataFrame) -> bool:
     """Whether everything that ``rows`` is computed from is within the broadcast threshold."""
     return _input_bytes(rows) <= _settings(rows).autoBroadcastJoinThreshold()

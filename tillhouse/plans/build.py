@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics.views import publish_kpi_views
 from tillhouse.layers.bronze import BRONZE, append_load, bronze_extent, import_history
 from tillhouse.layers.gold import rebuild_star, under_canonical_names
+from tillhouse.layers.settings import agree_cleaning, stored_cleaning
 from tillhouse.layers.silver import SILVER, refresh_silver, silver_lines
 from tillhouse.layers.staging import STAGING, load_staging
+from tillhouse.operators.sets import content_id
+from tillhouse.plans.metastore import register_warehouse
 from tillhouse.quality.integrity import row_counts
-from tillhouse.quality.spellings import unify_spellings
-from tillhouse.rules import STANDARD_CLEANING, Cleaning
-from tillhouse.runtime import materialize, run_together
-from tillhouse.schemas import FIELD_TYPES, STAR_TABLES
+from tillhouse.rules import Cleaning
+from tillhouse.runtime import run_together
+from tillhouse.schemas import STAR_TABLES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 
-TEXT_FIELDS = tuple(field for field, sql_type in FIELD_TYPES.items() if sql_type == "string")
-
 _RESUME_NOTE = "build.silver_awaiting_gold"
 
 
@@ -27,42 +27,46 @@ def build_warehouse(
     extract_folder: str,
     warehouse_root: str,
     history: DataFrame | None = None,
-    cleaning: Cleaning = STANDARD_CLEANING,
-    ignore_case: bool = False,
+    cleaning: Cleaning | None = None,
+    schema_prefix: str | None = "",
 ) -> DataFrame:
     """Take the extracts in as one load, rebuild silver and gold, and return the row counts.
 
     ``history`` gives a new warehouse its earlier raw rows. Each stage is published when it is
     done, and the load is known by its content, so running again never appends it twice. Rejected
     files, key conflicts and lines that miss the fact are logged and kept in the ``audit`` layer.
+
+    The first load's ``cleaning`` is stored and holds for all later ones. Tables, views and reports
+    are registered in the catalog under ``schema_prefix``; with ``None``, the KPI views exist in
+    this session only.
     """
     warehouse = Warehouse(spark, warehouse_root)
     with warehouse.update():
+        agree_cleaning(warehouse, cleaning)
         warehouse.create(STAGING, BRONZE, SILVER, *STAR_TABLES)
         intake = [lambda: load_staging(warehouse, extract_folder)]
         if history is not None:
             intake.append(lambda: import_history(warehouse, history))
         staged, *_ = run_together(spark, *intake)
-    append_load(warehouse, staged, _content_id(staged), position="line_no")
-    publish_kpi_views(rebuild_from_bronze(warehouse, cleaning, ignore_case))
+    append_load(warehouse, staged, f"extracts-{content_id(staged)}", position="line_no")
+    publish_kpi_views(rebuild_from_bronze(warehouse))
+    if schema_prefix is not None:
+        register_warehouse(warehouse, schema_prefix)
     return row_counts({"staging": staged, **loaded_tables(warehouse)})
 
 
-def rebuild_from_bronze(
-    warehouse: Warehouse, cleaning: Cleaning = STANDARD_CLEANING, ignore_case: bool = False
-) -> Star:
+def rebuild_from_bronze(warehouse: Warehouse, cleaning: Cleaning | None = None) -> Star:
     """Rebuild silver, then gold. After a stop between the two, only gold is left to do.
 
-    With ``ignore_case``, text that differs only in case enters the star in its usual spelling.
+    Giving a ``cleaning`` here is the way to change a warehouse's settings.
     """
+    cleaning = cleaning or stored_cleaning(warehouse)
     source = f"bronze up to {bronze_extent(warehouse).last_id}, {cleaning}"
     if warehouse.note(_RESUME_NOTE) != source:
         with warehouse.update():
             refresh_silver(warehouse, warehouse.read(BRONZE), cleaning)
             warehouse.set_note(_RESUME_NOTE, source)
     lines = under_canonical_names(silver_lines(warehouse))
-    if ignore_case:
-        lines = materialize(unify_spellings(lines, TEXT_FIELDS))
     with warehouse.update():
         warehouse.set_note(_RESUME_NOTE, None)
         return rebuild_star(warehouse, lines)
@@ -75,9 +79,3 @@ def loaded_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
         "silver": silver_lines(warehouse),
         **{table.name: warehouse.read(table) for table in STAR_TABLES},
     }
-
-
-def _content_id(staged: DataFrame) -> str:
-    """A name for a delivery that depends on its files and records, not on how they were read."""
-    count, digest = staged.fillna("").selectExpr("count(*)", "hex(bit_xor(xxhash64(*)))").first()
-    return f"extracts-{count}-{digest}"

@@ -7,18 +7,22 @@ time; the tests hold them equal to their DataFrame forms.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.layers.silver import HAS_ROW_ID, SILVER
-from tillhouse.schemas import MONEY_TOTAL, STAR_TABLES, Table
-from tillhouse.sources.warehouse import NOT_DELETED, Warehouse, corrected_later, no_rows
+from tillhouse.schemas import DIM_DATE, MONEY_TOTAL, STAR_TABLES
+from tillhouse.sources.warehouse import Warehouse
 
 _SALES = f"CAST(sum(sales) AS {MONEY_TOTAL}) AS total_sales"
 _PROFIT = f"CAST(sum(profit) AS {MONEY_TOTAL}) AS total_profit"
 _MARGIN = "try_divide(double(sum(profit)), double(sum(sales))) AS profit_margin"
 _PRIOR_START = "date_sub(start_date, datediff(end_date, start_date) + 1)"
-# A warehouse keys its days as YYYYMMDD. Filtering on that key lets the fact's scan skip files.
 _DATE_KEY = "year({0}) * 10000L + month({0}) * 100 + day({0})"
+# Where all days are keyed as YYYYMMDD, this changes no result and lets the fact's scan skip files.
+_KEY_RANGE = f"date_key BETWEEN {_DATE_KEY.format(_PRIOR_START)} AND {_DATE_KEY.format('end_date')}"
+# Products are first ranked within so many lots, so that no task sorts more than the best of each.
+_LOTS = 256
+_BY_PROFIT = "ORDER BY total_profit DESC, product_name, category, sub_category"
 
 MONTHLY_VIEW = f"""
     CREATE OR REPLACE VIEW {{gold}}.monthly_sales_kpi AS
@@ -51,9 +55,9 @@ PERIOD_FUNCTION = f"""
             CAST(sum(if(in_period, NULL, sales)) AS {MONEY_TOTAL}) AS prior_period_sales
         FROM {{gold}}.fact_sales JOIN (
             SELECT date_key, full_date >= start_date AS in_period
-            FROM {{gold}}.dim_date
+            FROM {{gold}}.dim_date WHERE full_date BETWEEN {_PRIOR_START} AND end_date
         ) USING (date_key)
-        WHERE date_key BETWEEN {_DATE_KEY.format(_PRIOR_START)} AND {_DATE_KEY.format("end_date")}
+        WHERE {{key_range}}
     )
 """
 
@@ -63,14 +67,22 @@ TOP_PRODUCTS_FUNCTION = f"""
     )
     RETURNS TABLE RETURN
     SELECT * FROM (
-        SELECT row_number() OVER (ORDER BY sum(profit) DESC, product_name, category, sub_category)
-            AS profit_rank, product_name, category, sub_category, {_PROFIT}, {_SALES}
-        FROM {{gold}}.dim_product JOIN (
-            SELECT product_key, sum(sales) AS sales, sum(profit) AS profit
-            FROM {{gold}}.fact_sales GROUP BY product_key
-        ) USING (product_key)
-        WHERE in_category IS NULL OR category = in_category
-        GROUP BY product_name, category, sub_category
+        SELECT row_number() OVER ({_BY_PROFIT}) AS profit_rank, * EXCEPT (rank_in_lot)
+        FROM (
+            SELECT *, row_number() OVER (
+                PARTITION BY pmod(hash(product_name, category, sub_category), {_LOTS}) {_BY_PROFIT}
+            ) AS rank_in_lot
+            FROM (
+                SELECT product_name, category, sub_category, {_PROFIT}, {_SALES}
+                FROM {{gold}}.dim_product JOIN (
+                    SELECT product_key, sum(sales) AS sales, sum(profit) AS profit
+                    FROM {{gold}}.fact_sales GROUP BY product_key
+                ) USING (product_key)
+                WHERE in_category IS NULL OR category = in_category
+                GROUP BY product_name, category, sub_category
+            )
+        )
+        WHERE rank_in_lot <= top_n
     )
     WHERE profit_rank <= top_n
 """
@@ -79,39 +91,41 @@ TOP_PRODUCTS_FUNCTION = f"""
 def register_warehouse(warehouse: Warehouse, schema_prefix: str = "") -> None:
     """Make every table available to SQL as ``<schema_prefix><layer>.<table>``, with the reports.
 
-    The views show the warehouse as it is now. Register it again after an update to move them on.
-    Spark finds a table function only in the current schema, so call those after ``USE gold``.
+    Once is enough: every later build, merge or stream batch moves the views on.
     """
-    spark = warehouse.spark
-    tables = {table.path: table for table in (*STAR_TABLES, *warehouse.tables())}.values()
-    for layer in sorted({table.layer for table in tables}):
-        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": schema_prefix + layer})
-    for table in tables:
-        name = f"{schema_prefix}{table.layer}.{table.name}"
-        rows = _current_rows(warehouse, table)
-        if table.path == SILVER.path:
-            rows = f"SELECT * EXCEPT (source_row_id) FROM ({rows}) WHERE {HAS_ROW_ID}"
-        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+    with warehouse.update():
+        warehouse.create(*STAR_TABLES)
+        lines = f"SELECT * EXCEPT (source_row_id) FROM ({{rows}}) WHERE {HAS_ROW_ID}"
+        warehouse.show_in_catalog(schema_prefix, {SILVER.path: lines})
+    # The library's own days are keyed as YYYYMMDD. Only an import into an empty star brings others.
+    regular = f"bool_and(date_key = {_DATE_KEY.format('full_date')})"
+    key_range = _KEY_RANGE if warehouse.read(DIM_DATE).selectExpr(regular).first()[0] else "true"
     for statement in (MONTHLY_VIEW, CUSTOMER_VIEW, PERIOD_FUNCTION, TOP_PRODUCTS_FUNCTION):
-        spark.sql(statement.format(gold=f"{schema_prefix}gold"))
-
-
-def _current_rows(warehouse: Warehouse, table: Table) -> str:
-    """What :meth:`Warehouse.read` returns, as a statement over the table's folders."""
-    layout, columns = warehouse.layout(table), ", ".join(table.columns)
-
-    def files(folders: Sequence[str]) -> str:
-        return f"parquet.`{warehouse.root}/{{{','.join(folders)}}}`"
-
-    if not layout.folders:
-        return no_rows(table.columns)
-    if not layout.corrections:
-        return f"SELECT {columns} FROM {files(layout.folders)}"
-    merged = files([*layout.inserts, *layout.corrections])
-    written = f"SELECT {columns}, merge_no FROM {merged} WHERE {NOT_DELETED}"
-    if layout.rows:
-        written += f" UNION ALL SELECT {columns}, NULL FROM {files(layout.rows)}"
-    return f"""
-        SELECT {columns} FROM ({written}) AS written
-        LEFT ANTI JOIN {files(layout.corrections)} AS correction ON {corrected_later(table)}
-    """
+        warehouse.spark.sql(statement.format(gold=f"{schema_prefix}gold", key_range=key_range))
+
+
+def analyst_session(spark: SparkSession, schema_prefix: str = "") -> SparkSession:
+    """A new session in the gold schema, where Spark must be to find its table functions."""
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(f"{schema_prefix}gold")
+    return session
+
+
+def standard_readings(analyst: SparkSession) -> DataFrame:
+    """The rows of both views and of four typical report calls, in one shape, by ``call_name``."""
+    period = "NULL, NULL, order_count, {money}, prior_period_sales FROM sales_kpis_by_period"
+    best = "profit_rank, product_name, NULL, {money}, NULL FROM top_products_by_profit"
+    calls = {
+        "monthly": """year_number * 100L + month_number, month_name, order_count, {money}, NULL
+            FROM monthly_sales_kpi""",
+        "customers": "NULL, customer_name, order_count, {money}, NULL FROM customer_profitability",
+        "period": f"{period}(DATE '2016-01-01', DATE '2016-12-31')",
+        "null_period": f"{period}(NULL, DATE '2016-12-31')",
+        "top_all": f"{best}(5)",
+        "top_technology": f"{best}(5, 'Technology')",
+    }
+    money = ("total_sales", "total_profit")
+    statement = " UNION ALL ".join(f"SELECT '{name}', {call}" for name, call in calls.items())
+    rows = analyst.sql(statement.format(money=", ".join(money)))
+    item = ("call_name", "item_no", "item_name")
+    return rows.toDF(*item, "order_count", *money, "prior_period_sales")

@@ -64,7 +64,8 @@ def restate_months(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFr
     """Update the stored figures of just the months that ``lines`` touch; old and new side by side.
 
     A line replaces the star's row with the same id, or cancels it if the line is not loadable.
-    Distinct orders cannot be adjusted by a difference, so touched months are counted afresh.
+    Distinct orders cannot be adjusted by a difference, so touched months are counted afresh. The
+    old figures are the star's, so a retry reports the same ones.
     """
     incoming = _in_months(loadable_lines(lines), "order_date")
     removed = _in_months(star.lines("full_date"), "full_date").join(lines, "row_id", "left_semi")
@@ -77,7 +78,7 @@ def restate_months(warehouse: Warehouse, star: Star, lines: DataFrame) -> DataFr
 
     with warehouse.update():
         compared = (
-            touched.join(_prefixed(warehouse.read(MONTHLY_FIGURES), "old"), list(MONTH), "left")
+            touched.join(_prefixed(_figures(published), "old"), list(MONTH), "left")
             .join(_prefixed(_figures(current), "new"), list(MONTH), "left")
             .fillna(0, ["old_order_count", "new_order_count"])
         )

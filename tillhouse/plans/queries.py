@@ -5,11 +5,15 @@ They write to scratch space, unless they are given the ``root`` of a warehouse.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.plans import build, export, monthly, reports
-from tillhouse.runtime import scratch_folder
-from tillhouse.schemas import BRONZE_SALES, EXTRACT_LINES, ORDER_LINES
+from tillhouse.layers import bronze, gold
+from tillhouse.plans import build, compaction, export, metastore, monthly, reports, revisions
+from tillhouse.runtime import passing_folder, scratch_folder
+from tillhouse.schemas import BRONZE_SALES, DIM_DATE, EXTRACT_LINES, FACT_SALES, ORDER_LINES
 from tillhouse.sources.extracts import write_extracts
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
@@ -18,10 +22,12 @@ from tillhouse.star import Star
 
 def warehouse_full_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build a warehouse from the history and the archived extracts; its tables' row counts."""
-    landing = scratch_folder(spark, "extracts")
+    landing = passing_folder(spark, "extracts")
     write_extracts(read_table(spark, data_dir, EXTRACT_LINES), landing)
     history = read_table(spark, data_dir, BRONZE_SALES)
-    return build.build_warehouse(spark, landing, Warehouse(spark, root).root, history)
+    # Catalog objects would outlast a warehouse in scratch space.
+    location, prefix = Warehouse(spark, root).root, None if root is None else ""
+    return build.build_warehouse(spark, landing, location, history, schema_prefix=prefix)
 
 
 def analytics_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,5 +51,63 @@ def monthly_kpi_restatement(
 ) -> DataFrame:
     """The months that the typed lines touch, with their figures before and after."""
     warehouse, star = Warehouse(spark, root), Star.in_folder(spark, data_dir)
-    monthly.store_monthly_figures(warehouse, star)
+    if not warehouse.has(monthly.MONTHLY_FIGURES):
+        monthly.store_monthly_figures(warehouse, star)
     return monthly.restate_months(warehouse, star, read_table(spark, data_dir, ORDER_LINES))
+
+
+def monthly_kpi_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's figures as they stood after every day of loading that changed them."""
+    return revisions.kpi_revisions(read_table(spark, data_dir, BRONZE_SALES))
+
+
+def lasting_sql_reports(
+    spark: SparkSession, data_dir: str, root: str | None = None, schema_prefix: str | None = None
+) -> DataFrame:
+    """What another session reads through SQL before and after the typed lines are merged in.
+
+    The star is registered once, by default in schemas that are named after its warehouse.
+    """
+    warehouse = Warehouse(spark, root)
+    if schema_prefix is None:
+        schema_prefix = f"warehouse_{zlib.crc32(warehouse.root.encode()):08x}_"
+    gold.import_star(warehouse, Star.in_folder(spark, data_dir))
+    metastore.register_warehouse(warehouse, schema_prefix)
+    analyst, folder = metastore.analyst_session(spark, schema_prefix), passing_folder(spark, "read")
+
+    def take_readings(stage: str) -> None:
+        readings = metastore.standard_readings(analyst)
+        readings.select(F.lit(stage).alias("stage"), "*").write.mode("append").parquet(folder)
+
+    take_readings("before")
+    gold.merge_into_star(warehouse, read_table(spark, data_dir, ORDER_LINES))
+    take_readings("after")
+    return spark.read.parquet(folder)
+
+
+def warehouse_compaction(
+    spark: SparkSession, data_dir: str, root: str | None = None, loads: int = 24
+) -> DataFrame:
+    """Consolidate bronze and the fact; each month's rows, and its files before and after.
+
+    A warehouse that lacks the tables first takes them in, cut into the files of so many ``loads``.
+    """
+    warehouse = Warehouse(spark, root)
+
+    def as_loaded(rows: DataFrame) -> DataFrame:
+        return rows.repartition(loads * max(len(rows.inputFiles()), 1), rows.columns[0])
+
+    with warehouse.update():
+        bronze.import_history(warehouse, as_loaded(read_table(spark, data_dir, BRONZE_SALES)))
+        if not warehouse.has(FACT_SALES):
+            warehouse.replace(DIM_DATE, read_table(spark, data_dir, DIM_DATE))
+            warehouse.replace(FACT_SALES, as_loaded(read_table(spark, data_dir, FACT_SALES)))
+    before = compaction.months_in_files(warehouse).alias("old")
+    compaction.consolidate(warehouse)
+    same_month = F.expr("old.table_name = new.table_name AND old.month_start <=> new.month_start")
+    return (
+        compaction.months_in_files(warehouse)
+        .alias("new")
+        .join(before, same_month)
+        .selectExpr("new.* EXCEPT (files)", "old.files AS files_before", "new.files AS files_after")
+    )

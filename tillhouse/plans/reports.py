@@ -19,7 +19,6 @@ from tillhouse.analytics import (
 from tillhouse.analytics.views import CUSTOMER_VIEW, MONTHLY_VIEW, publish_kpi_views
 from tillhouse.operators.sets import union_all
 from tillhouse.runtime import run_together
-from tillhouse.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT
 from tillhouse.star import Star
 
 Report = Callable[[Star], DataFrame]
@@ -57,7 +56,8 @@ def run_reports(star: Star, output_folder: str) -> DataFrame:
     Most reports start from the same few subtotals of the fact, so those are computed once.
     """
     spark = star.fact.sparkSession
-    prepared = star.with_stored_subtotals(DIM_CUSTOMER, DIM_PRODUCT, DIM_LOCATION, DIM_DATE)
+    few_values = ["location_key", "date_key", "ship_mode_key", "discount"]
+    prepared = star.with_stored_subtotals(["customer_key"], ["product_key"], few_values)
     publish_kpi_views(prepared)
     deliveries = [
         partial(_deliver, prepared, number, name, output_folder)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, total_sales
-from tillhouse.operators.constraints import incomplete_rows, orphan_keys, repeated_keys
+from tillhouse.operators.constraints import null_counts, orphan_keys, repeated_keys
+from tillhouse.operators.joins import narrowed, rows_with_keys
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FACT_SALES, FOREIGN_KEYS, STAR_TABLES, Table
 from tillhouse.star import Star
@@ -60,13 +61,19 @@ def key_violations(table: Table, rows: DataFrame) -> DataFrame:
 
 def star_violations(star: Star) -> DataFrame:
     """Every broken constraint of the star with the number of rows that break it."""
-    orphans = foreign_key_orphans(star).selectExpr(
-        f"'{FACT_SALES.name}' AS table_name",
-        "'known ' || key_column AS rule",
-        "line_count AS row_count",
-    )
     broken = [_broken_keys(table, star[table]) for table in STAR_TABLES]
-    return _per_constraint(union_all([orphans, *broken]))
+    return _per_constraint(union_all([_unknown_keys(star), *broken]))
+
+
+def change_violations(star: Star, table: Table, changed: DataFrame) -> DataFrame:
+    """The constraints that rows just merged into a table break. Older faults do not count."""
+    broken = [_missing_values(table, changed)]
+    for key in _unique_keys(table):
+        broken.append(_repeats(table, rows_with_keys(star[table], changed, key), key))
+    if table is FACT_SALES:
+        parents = {each: narrowed(star[each], changed, key) for key, each in FOREIGN_KEYS.items()}
+        broken.append(_unknown_keys(Star.of({**parents, FACT_SALES: changed})))
+    return _per_constraint(union_all(broken))
 
 
 def enforce(violations: DataFrame) -> None:
@@ -77,20 +84,31 @@ def enforce(violations: DataFrame) -> None:
         )
 
 
+def _unique_keys(table: Table) -> list[tuple[str, ...]]:
+    return [table.key, *((column,) for column in table.unique)]
+
+
 def _broken_keys(table: Table, rows: DataFrame) -> DataFrame:
-    unique = [table.key, *((column,) for column in table.unique)]
-    required = (*table.key, *table.unique, *table.required)
-    incomplete = incomplete_rows(rows, required).selectExpr("1L AS row_count")
-    return union_all(
-        [
-            _labelled(incomplete, table, "required columns"),
-            *(_labelled(repeated_keys(rows, k), table, f"unique {', '.join(k)}") for k in unique),
-        ]
-    )
+    repeats = (_repeats(table, rows, key) for key in _unique_keys(table))
+    return union_all([_missing_values(table, rows), *repeats])
+
+
+def _missing_values(table: Table, rows: DataFrame) -> DataFrame:
+    nulls = null_counts(rows, (*table.key, *table.unique, *table.required))
+    return _labelled(nulls, table, "'required ' || column_name")
+
+
+def _repeats(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return _labelled(repeated_keys(rows, key), table, f"'unique {', '.join(key)}'")
+
+
+def _unknown_keys(star: Star) -> DataFrame:
+    orphans = foreign_key_orphans(star).withColumnRenamed("line_count", "row_count")
+    return _labelled(orphans, FACT_SALES, "'known ' || key_column")
 
 
 def _labelled(offenders: DataFrame, table: Table, rule: str) -> DataFrame:
-    return offenders.selectExpr(f"'{table.name}' AS table_name", f"'{rule}' AS rule", "row_count")
+    return offenders.selectExpr(f"'{table.name}' AS table_name", f"{rule} AS rule", "row_count")
 
 
 def _per_constraint(offenders: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def case_variant_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usual_spelling_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed lines with the keys and names that differ only in case in one spelling."""
+    """The typed lines with all text that differs only in case in one spelling."""
     return spellings.unify_spellings(read_table(spark, data_dir, ORDER_LINES))
 
 

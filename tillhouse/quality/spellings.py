@@ -12,27 +12,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
-from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.operators.joins import lookup, lookup_all, prefilter
 from tillhouse.runtime import materialize
+from tillhouse.schemas import TEXT_FIELDS, Table
+from tillhouse.sources.warehouse import Warehouse
 
 KEYS_AND_NAMES = ("customer_id", "product_id", "product_name", "ship_mode", "city", "state")
 
 _VALUE = ["column_name", "folded_value"]
+AGREED_SPELLINGS = Table(
+    "silver",
+    "agreed_spellings",
+    dict.fromkeys([*_VALUE, "usual_spelling"], "string"),
+    sought=("folded_value",),
+)
 
 
 def case_variants(lines: DataFrame, columns: Sequence[str] = KEYS_AND_NAMES) -> DataFrame:
     """The values that have several spellings, each with the one that most lines use."""
-    return _variants(_spellings(lines, columns))
+    return _values(_spellings(lines, columns)).where("spelling_count > 1")
 
 
-def unify_spellings(lines: DataFrame, columns: Sequence[str] = KEYS_AND_NAMES) -> DataFrame:
-    """The lines with every value of ``columns`` in its usual spelling.
+def unify_spellings(lines: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """The lines with every value of ``columns``, by default of all text, in its usual spelling."""
+    spellings = materialize(_spellings(lines, columns))
+    return _respelled(lines, columns, spellings, _values(spellings).where("spelling_count > 1"))
+
+
+def agree_spellings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """The lines with all text as the warehouse spells it, so that no load splits a known value.
 
-    Only the unusual spellings are joined back. They are normally few enough to broadcast, and the
-    lines then need no shuffle.
+    A value that it has not seen yet is recorded in its usual spelling among ``lines``.
     """
-    spellings = materialize(_spellings(lines, columns))
-    usual = _variants(spellings).select(*_VALUE, "usual_spelling")
+    spellings = materialize(_spellings(lines, TEXT_FIELDS))
+    with warehouse.update():
+        known = prefilter(warehouse.read(AGREED_SPELLINGS), spellings, ["folded_value"])
+        unknown = _values(spellings).join(known, _VALUE, "left_anti")
+        new = warehouse.append(AGREED_SPELLINGS, unknown)
+        return _respelled(lines, TEXT_FIELDS, spellings, known.unionByName(new))
+
+
+def _respelled(
+    lines: DataFrame, columns: Sequence[str], spellings: DataFrame, values: DataFrame
+) -> DataFrame:
+    """Only unusual spellings are joined back. They are normally few enough to broadcast."""
+    usual = values.select(*_VALUE, "usual_spelling")
     unusual = materialize(
         lookup(spellings, usual, _VALUE, "inner")
         .where("spelling <> usual_spelling")
@@ -60,13 +84,9 @@ def _spellings(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _variants(spellings: DataFrame) -> DataFrame:
-    return (
-        spellings.groupBy(*_VALUE)
-        .agg(
-            F.count("*").alias("spelling_count"),
-            F.sum("uses").alias("line_count"),
-            F.expr("min_by(spelling, struct(-uses, spelling)) AS usual_spelling"),
-        )
-        .where("spelling_count > 1")
+def _values(spellings: DataFrame) -> DataFrame:
+    return spellings.groupBy(*_VALUE).agg(
+        F.count("*").alias("spelling_count"),
+        F.sum("uses").alias("line_count"),
+        F.expr("min_by(spelling, struct(-uses, spelling)) AS usual_spelling"),
     )

@@ -13,7 +13,7 @@ from tillhouse.functions.sql import (
     converted,
 )
 from tillhouse.layers.sql import LINE_QUALITY_FLAGS, latest_of
-from tillhouse.schemas import FIELD_TYPES, FIELDS, FOREIGN_KEYS, STAR_TABLES
+from tillhouse.schemas import FIELD_TYPES, FIELDS, FOREIGN_KEYS, STAR_TABLES, TEXT_FIELDS
 
 _CONTENT_FIELDS = [field for field in FIELDS if field != "row_id"]
 
@@ -158,14 +158,14 @@ CASE_VARIANT_VALUES = """
     FROM spellings GROUP BY column_name, folded_value HAVING spelling_count > 1"""
 
 _RESPELLED = ", ".join(
-    f"""coalesce((
-        SELECT usual_spelling FROM variants
-        WHERE column_name = '{column}' AND folded_value = lower(rtrim({column}, ' '))
-    ), {column}) AS {column}"""
-    for column in ("customer_id", "product_id", "product_name", "ship_mode", "city", "state")
+    f"""first({field}) OVER (PARTITION BY lower(rtrim({field}, ' '))
+        ORDER BY {field}_uses DESC, {field}) AS {field}"""
+    if field in TEXT_FIELDS
+    else field
+    for field in FIELDS
 )
-USUAL_SPELLING_LINES = f"""
-    WITH variants AS ({CASE_VARIANT_VALUES}) SELECT * REPLACE ({_RESPELLED}) FROM order_lines"""
+_USES = ", ".join(f"count(*) OVER (PARTITION BY {field}) AS {field}_uses" for field in TEXT_FIELDS)
+USUAL_SPELLING_LINES = f"SELECT {_RESPELLED} FROM (SELECT *, {_USES} FROM order_lines)"
 
 FOREIGN_KEY_ORPHANS = _union(
     f"""
@@ -194,9 +194,10 @@ _CONSTRAINT_COUNTS = _union(
             for column in (*table.key, *table.unique)
         ),
         *(
-            f"""SELECT '{table.name}', 'required columns', count(*) FROM {table.name}
-            WHERE {" IS NULL OR ".join((*table.key, *table.unique, *table.required))} IS NULL"""
+            f"""SELECT '{table.name}', 'required {column}', count(*) - count({column})
+            FROM {table.name}"""
             for table in STAR_TABLES
+            for column in (*table.key, *table.unique, *table.required)
         ),
     ]
 )

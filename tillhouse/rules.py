@@ -38,11 +38,13 @@ class Cleaning:
     """How raw rows are typed and judged.
 
     ``date_formats`` are Spark date patterns to accept beside the standard ones. ``rules`` maps the
-    name of each rule to the SQL condition under which a typed line breaks it.
+    name of each rule to the SQL condition under which a typed line breaks it. With ``ignore_case``,
+    text that differs only in case or trailing spaces is equal in every layer, row ids included.
     """
 
     date_formats: Sequence[str] = ()
     rules: Mapping[str, str] = field(default_factory=BUSINESS_RULES.copy)
+    ignore_case: bool = False
 
 
 STANDARD_CLEANING = Cleaning()

@@ -54,6 +54,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty :func:`scratch_folder` that is removed when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, label))
+    folder.create()
+    folder.remove_on_exit()
+    return folder.uri
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and continue from the written files.
 

@@ -34,6 +34,7 @@ FIELD_TYPES = {
 }
 FIELDS = tuple(FIELD_TYPES)
 RAW_FIELDS = dict.fromkeys(FIELDS, "string")
+TEXT_FIELDS = tuple(field for field, sql_type in FIELD_TYPES.items() if sql_type == "string")
 LOCATION_FIELDS = ("country", "city", "state", "postal_code", "region")
 MEASURE_FIELDS = ("sales", "quantity", "discount", "profit")
 
@@ -53,7 +54,8 @@ class Table:
     """The declaration of a table. Schemas are always declared and never inferred.
 
     ``key`` identifies a row, and so does each ``unique`` column by itself. Those and the
-    ``required`` columns are never null.
+    ``required`` columns are never null. Loads look rows up by the key, the unique columns and the
+    ``sought`` ones, so these are written with Parquet's Bloom filters.
     """
 
     layer: str
@@ -62,6 +64,7 @@ class Table:
     key: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
+    sought: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

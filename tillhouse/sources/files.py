@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,14 +26,17 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if the folder is absent."""
-        return [entry.getPath().getName() for entry in self._entries()]
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the entries that match; none if the folder is absent."""
+        matches = self._fs.globStatus(self._new_path(self._path, pattern))
+        return [entry.getPath().getName() for entry in matches or ()]
 
-    def last_name(self) -> str | None:
-        """The name that sorts last, without fetching all the others."""
-        entries = self._entries()
-        return entries[-1].getPath().getName() if len(entries) else None
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._new_path(self._path, name))
+
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._new_path(self._path, name))
@@ -42,13 +47,19 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another one."""
+        with self.drafting(name) as draft:
+            stream = self._fs.create(self._new_path(draft), False)
+            try:
+                stream.write(bytearray(text.encode()))
+            finally:
+                stream.close()
+
+    @contextmanager
+    def drafting(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which becomes the new entry ``name`` when the block ends."""
         target = self._new_path(self._path, name)
         draft = self._new_path(self._path, f".{name}.{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
+        yield draft.toString()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(target.toString())
 
@@ -59,8 +70,3 @@ class Folder:
     def remove_on_exit(self) -> None:
         """Have a scratch folder that this application created removed when it ends."""
         self._fs.deleteOnExit(self._path)
-
-    def _entries(self):
-        """Hadoop returns the matches of a pattern in sorted order, unlike a plain listing."""
-        matches = self._fs.globStatus(self._new_path(self._path, "*"))
-        return [] if matches is None else matches

@@ -17,14 +17,16 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from copy import deepcopy
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.operators.sizes import outgrows_broadcast
+from tillhouse.runtime import passing_folder
 from tillhouse.schemas import Table, ddl
 from tillhouse.sources.files import Folder
 
@@ -35,6 +37,10 @@ DELETED = "deleted"
 MERGE_COLUMNS = {"merge_action": "string", "merge_no": "int"}
 NOT_DELETED = f"merge_action IS DISTINCT FROM '{DELETED}'"
 
+# The folders of a table that was laid out by month end in ``month=2016-03`` or ``month=undated``.
+MONTH, UNDATED = "month", "undated"
+_CATALOG_NOTE = "catalog.views"
+
 
 def corrected_later(table: Table) -> str:
     """The join condition under which a row of ``correction`` overrules a row of ``written``."""
@@ -52,15 +58,28 @@ class Layout:
     inserts: list[str] = field(default_factory=list)
     corrections: list[str] = field(default_factory=list)
     merges: int = 0
+    sought: list[str] = field(default_factory=list)
 
     @classmethod
     def empty(cls, table: Table) -> Layout:
-        return cls(dict(table.columns), list(table.key))
+        return cls(dict(table.columns), list(table.key), sought=[*table.unique, *table.sought])
 
     @property
     def folders(self) -> list[str]:
         return [*self.rows, *self.inserts, *self.corrections]
 
+    @property
+    def by_month(self) -> dict[str, str]:
+        """The folders that hold one month each, with that month."""
+        parts = (folder.partition(f"/{MONTH}=") for folder in self.rows)
+        return {"".join(part): part[2] for part in parts if part[1]}
+
+    @property
+    def loose_rows(self) -> list[str]:
+        """The other folders of plain rows, oldest first."""
+        by_month = self.by_month
+        return [folder for folder in self.rows if folder not in by_month]
+
 
 @dataclass
 class Manifest:
@@ -80,22 +99,24 @@ class Manifest:
 class Warehouse:
     """The tables under ``root``, as last published when it was opened or updated.
 
-    Without a ``root`` it is a new warehouse in the session's shared scratch space. A table is
-    rewritten in one piece once it has gathered ``max_merges`` merges.
+    Without a ``root`` it is a new warehouse in the session's shared scratch space, which is removed
+    when the application ends. A table is rewritten once it has gathered ``max_merges`` merges, or
+    more corrections than Spark would broadcast. As many appended folders are combined likewise.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, max_merges: int = 64):
         self.spark = spark
-        self.root = Folder(spark, root or scratch_folder(spark, "warehouse")).uri
+        self.root = Folder(spark, root or passing_folder(spark, "warehouse")).uri
         self.max_merges = max_merges
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self._manifest = self._published()
+        self._manifest = self._published(since=0)
         self._updating = False
+        self._shown: dict[str, str] = {}
 
     def tables(self) -> list[Table]:
         """All tables that have been created, with their columns and keys."""
         return [
-            Table(*path.split("/"), layout.columns, tuple(layout.key))
+            Table(*path.split("/"), layout.columns, tuple(layout.key), sought=tuple(layout.sought))
             for path, layout in sorted(self._manifest.tables.items())
         ]
 
@@ -116,6 +137,32 @@ class Warehouse:
             return self.read_merged(table).drop("merge_action")
         return self._scan(layout.folders, table.columns)
 
+    def snapshot(self) -> Warehouse:
+        """The warehouse as it is now, for reading; later updates do not show through."""
+        frozen = copy(self)
+        frozen._manifest = deepcopy(self._manifest)
+        return frozen
+
+    def read_months(self, table: Table, first: date, last: date, undated: bool) -> DataFrame:
+        """At least the rows from one day's month to another's. Other months' files stay closed."""
+        wanted = (first.isoformat()[:7], last.isoformat()[:7])
+        part = self.snapshot()
+        for folder, month in self.layout(table).by_month.items():
+            if not (undated if month == UNDATED else wanted[0] <= month <= wanted[1]):
+                part.layout(table).rows.remove(folder)
+        return part.read(table)
+
+    def read_files(self, table: Table) -> DataFrame:
+        """What the table's data files hold, outdated rows included, each with its ``file_path``."""
+        folders = self.layout(table).folders
+        path = "_metadata.file_path" if folders else "string(NULL) AS file_path"
+        return self._scan(folders, table.columns).selectExpr("*", path)
+
+    def written_since_months(self, other: Table, table: Table) -> bool:
+        """Whether ``other`` has gained rows since ``table`` was laid out by month."""
+        laid_out = min(map(_version_of, self.layout(table).by_month), default=0)
+        return any(_version_of(folder) > laid_out for folder in self.layout(other).folders)
+
     def read_merged(self, table: Table, untouched: str = "kept") -> DataFrame:
         """The current rows, with what the last merge did to each in ``merge_action``.
 
@@ -138,19 +185,28 @@ class Warehouse:
         if self._updating:
             yield
             return
-        before = self._published()
+        before = self._published(self._manifest.version)
         self._manifest, self._updating = deepcopy(before), True
         try:
             yield
             if self._manifest != before:
                 self._manifest.version += 1
                 text = json.dumps(asdict(self._manifest), indent=1)
-                self._manifests.publish_text(f"{self._manifest.version:010d}.json", text)
+                self._manifests.publish_text(_manifest_name(self._manifest.version), text)
         except BaseException:
             self._manifest = before
             raise
         finally:
             self._updating = False
+        self._move_views_on()
+
+    def show_in_catalog(self, schema_prefix: str, wrappers: Mapping[str, str]) -> None:
+        """From now on keep a view ``<schema_prefix><layer>.<table>`` on each table's current rows.
+
+        Whichever job publishes an update also moves the views on. ``wrappers`` maps the paths of
+        some tables to a statement in which ``{rows}`` stands for those rows.
+        """
+        self.set_note(_CATALOG_NOTE, {"schema_prefix": schema_prefix, "wrappers": dict(wrappers)})
 
     def set_note(self, name: str, value: Any) -> None:
         with self.update():
@@ -161,7 +217,7 @@ class Warehouse:
         with self.update():
             for table in tables:
                 if not self.has(table):
-                    Folder(self.spark, f"{self.root}/{table.path}").create()
+                    self._folder(table.path).create()
                     self._manifest.tables[table.path] = Layout.empty(table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -177,9 +233,15 @@ class Warehouse:
         if table.key:
             raise ValueError(f"{table.path} has a key, so rows must be merged into it")
         with self.update():
+            if len(self.layout(table).loose_rows) >= self.max_merges:
+                self._combine(table, self._small_folders(table))
+            layout = self._manifest.tables.setdefault(table.path, Layout.empty(table))
             folder = self._write(table, _conformed(rows, table.columns))
-            self._manifest.tables.setdefault(table.path, Layout.empty(table)).rows.append(folder)
-        return self._scan([folder], table.columns)
+            if (written := self._scan([folder], table.columns)).isEmpty():
+                self._folder(folder).remove()
+                return self._scan([], table.columns)
+            layout.rows.append(folder)
+        return written
 
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
         """Insert, replace or delete rows by the table's key, and return the changes as written.
@@ -201,40 +263,117 @@ class Warehouse:
             )
             folder = self._write(table, labelled, "new_keys")
             lists = {"new_keys=true": layout.inserts, "new_keys=false": layout.corrections}
-            parts = sorted(lists.keys() & Folder(self.spark, f"{self.root}/{folder}").names())
+            parts = sorted(lists.keys() & self._folder(folder).names())
             for part in parts:
                 lists[part].append(f"{folder}/{part}")
+            if outgrows_broadcast(self._scan(layout.corrections, columns).select(*table.key)):
+                self._apply_corrections(table)
         return self._scan([f"{folder}/{part}" for part in parts], columns)
 
     def compact(self, table: Table) -> None:
-        """Fold past merges into the table, which makes reading it a plain scan again."""
+        """Fold past merges or appends into one folder, which makes reading a plain scan again."""
         with self.update():
             if self.layout(table).merges:
                 self.replace(table, self.read(table))
+            else:
+                self._combine(table, self.layout(table).loose_rows)
+
+    def replace_by_month(self, table: Table, rows: DataFrame) -> None:
+        """Like :meth:`replace`, with a folder for each value of the column :data:`MONTH`."""
+        with self.update():
+            folder = self._write(table, rows.select(*table.columns, MONTH), MONTH)
+            months = (name for name in self._folder(folder).names() if name.startswith(MONTH))
+            layout = self._manifest.tables[table.path] = Layout.empty(table)
+            layout.rows = [f"{folder}/{name}" for name in months]
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped jobs, for a retention job to remove.
 
         They are never deleted here, because a reader may still be working on an earlier version.
         """
-        manifest = self._published()
+        manifest = self._published(since=0)
         unpublished = f"{manifest.version + 1:010d}"
         unused = []
         for path, layout in sorted(manifest.tables.items()):
             used = {folder.removeprefix(f"{path}/").partition("/")[0] for folder in layout.folders}
-            others = sorted(set(Folder(self.spark, f"{self.root}/{path}").names()) - used)
+            others = sorted(set(self._folder(path).names()) - used)
             unused += [f"{self.root}/{path}/{name}" for name in others if name < unpublished]
         return unused
 
-    def _published(self) -> Manifest:
-        name = self._manifests.last_name()
-        if name is None or not name.endswith(".json"):
+    def _published(self, since: int) -> Manifest:
+        """The newest manifest. Versions have no gaps, so a few probes find it without a listing."""
+        version, step = since, 1
+        while self._manifests.has(_manifest_name(version + step)):
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            version += step * self._manifests.has(_manifest_name(version + step))
+        if not version:
             return Manifest()
-        return Manifest.from_json(self._manifests.read_text(name))
+        return Manifest.from_json(self._manifests.read_text(_manifest_name(version)))
+
+    def _small_folders(self, table: Table) -> list[str]:
+        """The appended folders but the oldest ones that are larger than all after them together."""
+        folders = self.layout(table).loose_rows
+        sizes = [self._folder(folder).size() for folder in folders]
+        small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return folders[next(small, -2) :]
+
+    def _combine(self, table: Table, folders: Sequence[str]) -> None:
+        if len(folders) > 1:
+            layout, rows = self.layout(table), self._scan(folders, table.columns)
+            kept = [folder for folder in layout.rows if folder not in folders]
+            layout.rows = [*kept, self._write(table, rows)]
+
+    def _apply_corrections(self, table: Table) -> None:
+        """Rewrite the table without outdated rows, keeping what the last merge did to each."""
+        merged = self.read_merged(table, untouched="")
+        current = merged.selectExpr("*", "int(merge_action <> '') AS merge_no")
+        layout = Layout.empty(table)
+        layout.inserts, layout.merges = [self._write(table, current)], 1
+        self._manifest.tables[table.path] = layout
+
+    def _move_views_on(self) -> None:
+        """The fact comes after its dimensions, so no reader finds a key without its member."""
+        catalog = self.note(_CATALOG_NOTE)
+        for table in self.tables() if catalog else ():
+            schema = catalog["schema_prefix"] + table.layer
+            wrapper = catalog["wrappers"].get(table.path, "{rows}")
+            view, rows = f"{schema}.{table.name}", wrapper.format(rows=self._statement(table))
+            if self._shown.get(view) != rows:
+                location = json.dumps(f"{self.root}/_schemas/{table.layer}")
+                self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+                self._shown[view] = rows
+
+    def _statement(self, table: Table) -> str:
+        """What :meth:`read` returns, as SQL over the table's folders."""
+        layout, columns = self.layout(table), ", ".join(table.columns)
+
+        def files(folders: Sequence[str]) -> str:
+            return f"parquet.`{self.root}/{{{','.join(folders)}}}`"
+
+        if not layout.folders:
+            return no_rows(table.columns)
+        if not layout.corrections:
+            return f"SELECT {columns} FROM {files(layout.folders)}"
+        merged = files([*layout.inserts, *layout.corrections])
+        written = f"SELECT {columns}, merge_no FROM {merged} WHERE {NOT_DELETED}"
+        if layout.rows:
+            written += f" UNION ALL SELECT {columns}, NULL FROM {files(layout.rows)}"
+        return f"""
+            SELECT {columns} FROM ({written}) AS written
+            LEFT ANTI JOIN {files(layout.corrections)} AS correction ON {corrected_later(table)}
+        """
+
+    def _folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{path}")
 
     def _write(self, table: Table, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{table.path}/{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
+        for name in (*table.key, *table.unique, *table.sought):
+            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
+        writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
     def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -250,5 +389,13 @@ def no_rows(columns: Mapping[str, str]) -> str:
     return f"SELECT {nulls} LIMIT 0"
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("/")[2].partition("-")[0])
+
+
 def _conformed(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {to}) AS {name}" for name, to in columns.items()))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
+from datetime import date
 from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, lookup_all
 from tillhouse.runtime import materialize, run_together
-from tillhouse.schemas import DIM_DATE, DIMENSION_TABLES, FACT_SALES, STAR_TABLES, Table
+from tillhouse.schemas import DIM_DATE, DIMENSION_TABLES, FACT_SALES, Table
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -38,6 +41,7 @@ class Star:
     def __init__(self, read: Callable[[Table], DataFrame]):
         self._read = cache(read)
         self._stored_subtotals: dict[str, DataFrame] = {}
+        self._fact_between: Callable[[date, date], DataFrame] = lambda first, last: self.fact
 
     @classmethod
     def of(cls, tables: Mapping[Table, DataFrame]) -> Star:
@@ -52,7 +56,12 @@ class Star:
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse) -> Star:
         """The warehouse's star as it is now; later updates do not show through."""
-        return cls.of({table: warehouse.read(table) for table in STAR_TABLES})
+        now = warehouse.snapshot()
+        star = cls(now.read)
+        # Rows that had no date when the fact was laid out by month may have got one since.
+        undated = now.written_since_months(DIM_DATE, FACT_SALES)
+        star._fact_between = partial(now.read_months, FACT_SALES, undated=undated)
+        return star
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
@@ -67,14 +76,25 @@ class Star:
             return self._stored_subtotals[key]
         return self.fact.groupBy(key).agg(*map(F.expr, SUBTOTALS + EXTRA_SUBTOTALS.get(key, ())))
 
-    def with_stored_subtotals(self, *dimensions: Table) -> Star:
-        """The same star with its subtotals by these dimensions computed once, for many reports."""
-        keys = [dimension.key[0] for dimension in dimensions]
-        jobs = [partial(materialize, self.subtotals(key)) for key in keys]
-        star = Star(self._read)
-        star._stored_subtotals.update(zip(keys, run_together(self.fact.sparkSession, *jobs)))
+    def with_stored_subtotals(self, *passes: Sequence[str]) -> Star:
+        """The same star with its subtotals by some of the fact's columns stored, for many reports.
+
+        The columns of each of the ``passes`` share one scan of the fact.
+        """
+        jobs = [partial(self._store_subtotals, keys) for keys in passes]
+        star = copy(self)
+        star._stored_subtotals = dict(ChainMap(*run_together(self.fact.sparkSession, *jobs)))
         return star
 
+    def _store_subtotals(self, keys: Sequence[str]) -> dict[str, DataFrame]:
+        if len(keys) == 1:
+            return {keys[0]: materialize(self.subtotals(*keys))}
+        grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
+        sets = self.fact.groupingSets([[key] for key in keys], *keys)
+        stored = materialize(sets.agg(grouped_by.alias("grouped_by"), *map(F.expr, SUBTOTALS)))
+        figures = stored.columns[len(keys) + 1 :]
+        return {key: stored.where(F.col("grouped_by") == key).select(key, *figures) for key in keys}
+
     def by(self, dimension: Table) -> DataFrame:
         """The :data:`SUBTOTALS` and attributes of every member of a dimension that has lines.
 
@@ -105,6 +125,8 @@ class Star:
         constants, so that files and row groups of other periods are not read.
         """
         chosen = self[DIM_DATE].where(days).select("date_key", "full_date")
-        lowest, highest = chosen.selectExpr("min(date_key)", "max(date_key)").first()
-        in_range = self.fact.where(F.col("date_key").between(lowest, highest))
+        ends = (f"{end}({name})" for name in chosen.columns for end in ("min", "max"))
+        lowest, highest, first, last = chosen.selectExpr(*ends).first()
+        fact = self._fact_between(first, last) if first else self.fact
+        in_range = fact.where(F.col("date_key").between(lowest, highest))
         return lookup(in_range, chosen, ["date_key"], "inner")

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.csv_records import is_record
 from tillhouse.layers import staging
-from tillhouse.layers.bronze import BRONZE, append_loads, append_rows
+from tillhouse.layers.bronze import BRONZE, append_loads, append_rows, bronze_extent
 from tillhouse.layers.current_state import upsert_typed
 from tillhouse.layers.gold import follow_silver
-from tillhouse.layers.silver import merge_silver, silver_lines
-from tillhouse.rules import STANDARD_CLEANING, Cleaning
+from tillhouse.layers.settings import agree_cleaning
+from tillhouse.layers.silver import merge_silver, merged_up_to, silver_lines
+from tillhouse.rules import Cleaning
 from tillhouse.runtime import run_together
 from tillhouse.schemas import EXTRACT_LINES, Table
 from tillhouse.sources.extracts import number_lines, scan_lines
@@ -50,30 +51,33 @@ def keep_warehouse_current(
     warehouse: Warehouse,
     extract_folder: str,
     every: str | None = None,
-    cleaning: Cleaning = STANDARD_CLEANING,
+    cleaning: Cleaning | None = None,
 ) -> StreamingQuery:
     """Take each CSV file that lands in a folder as one load, and merge it through to the star.
 
-    An extract must appear whole: write it elsewhere and move it in. Each name is loaded once.
+    An extract must appear whole: write it elsewhere and move it in. Each name is loaded once. The
+    warehouse's stored settings apply; a ``cleaning`` that differs from them is refused.
     """
+    agree_cleaning(warehouse, cleaning)
 
     def load_batch(target: Warehouse, scanned: DataFrame) -> None:
-        load_files(target, number_lines(scanned, extract_folder), cleaning)
+        load_files(target, number_lines(scanned, extract_folder))
 
     arrivals = scan_lines(file_stream(warehouse.spark), extract_folder)
     return start_stream(arrivals, warehouse, "warehouse", load_batch, every)
 
 
-def load_files(
-    warehouse: Warehouse, lines: DataFrame, cleaning: Cleaning = STANDARD_CLEANING
-) -> None:
+def load_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Carry the lines of whole files through all layers, in name order, as one update."""
     with warehouse.update():
         rejected = warehouse.append(staging.REJECTED_FILES, staging.rejected_files(lines))
         staging.log_rejections(rejected)
         staged = warehouse.replace(staging.STAGING, staging.accepted_records(lines, rejected))
-        if not append_loads(warehouse, staged, "file_name", "line_no").isEmpty():
-            changes = merge_silver(warehouse, warehouse.read(BRONZE), cleaning)
+        silver_is_current = merged_up_to(warehouse) == bronze_extent(warehouse).last_id
+        appended = append_loads(warehouse, staged, "file_name", "line_no")
+        unseen = appended if silver_is_current else warehouse.read(BRONZE)
+        if unseen.inputFiles():
+            changes = merge_silver(warehouse, unseen)
             follow_silver(warehouse, silver_lines(warehouse), changes)
 
 

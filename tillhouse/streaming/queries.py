@@ -1,39 +1,46 @@
 """The streaming jobs, run to completion on a folder of tables that is replayed in batches.
 
-Each replay fills a new warehouse in scratch space. For a stream that keeps running, or resumes from
-its checkpoint, give the functions of ``ingest`` and ``summaries`` a lasting inbox and warehouse.
+Each fills the warehouse at ``root``, by default a new one in scratch space. After a stop, run the
+job again with the same ``root``. For a stream that keeps running, see ``ingest`` and ``summaries``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.text import folded
 from tillhouse.layers.bronze import BRONZE, IMPORTED, import_history
 from tillhouse.layers.current_state import CURRENT_LINES
+from tillhouse.layers.settings import agree_cleaning
+from tillhouse.layers.silver import silver_lines
+from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sets import ascending_slices, union_all
 from tillhouse.plans.build import loaded_tables, rebuild_from_bronze
 from tillhouse.quality.integrity import row_counts
-from tillhouse.runtime import scratch_folder
+from tillhouse.rules import Cleaning, loadable_lines
 from tillhouse.schemas import (
     BRONZE_SALES,
     EXTRACT_LINES,
     FACT_SALES,
     FIELDS,
+    FOREIGN_KEYS,
+    LOCATION_FIELDS,
     ORDER_LINES,
     STAGING_SALES,
+    Table,
 )
 from tillhouse.sources.extracts import write_extracts
 from tillhouse.sources.tables import read_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import Star
 from tillhouse.streaming import ingest, summaries
-from tillhouse.streaming.replay import BATCHES, read_arrivals, replay_table
+from tillhouse.streaming.replay import BATCHES, deliver_once, read_arrivals, replay_table
 
 
-def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_landing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Every record of the extracts, landed with its fields or quarantined."""
-    warehouse = Warehouse(spark)
-    ingest.land_lines(replay_table(spark, data_dir, EXTRACT_LINES), warehouse).awaitTermination()
+    warehouse = Warehouse(spark, root)
+    ingest.land_lines(_replay(warehouse, data_dir, EXTRACT_LINES), warehouse).awaitTermination()
     outcomes = {"landed": ingest.LANDED, "quarantined": ingest.QUARANTINE}
     lines = union_all(
         warehouse.read(table).selectExpr("*", f"'{status}' AS line_status")
@@ -42,58 +49,109 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.selectExpr("file_name", "line_no", "line_status", *FIELDS)
 
 
-def stream_bronze_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_new_rows(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The staged rows that bronze admits when the loads arrive one after another."""
-    warehouse = Warehouse(spark)
+    warehouse = Warehouse(spark, root)
     import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
-    inbox = scratch_folder(spark, "arrivals")
+    inbox = _inbox(warehouse, STAGING_SALES)
     for loads in ascending_slices(read_table(spark, data_dir, STAGING_SALES), "load_no", BATCHES):
-        loads.write.mode("append").parquet(inbox)
+        deliver_once(inbox, loads, lambda rows, path: rows.write.parquet(path))
         ingest.feed_bronze(read_arrivals(spark, inbox, STAGING_SALES), warehouse).awaitTermination()
     admitted = warehouse.read(BRONZE).where(f"load_id <> '{IMPORTED}'")
     return admitted.selectExpr("staged_id", "try_cast(load_id AS int) AS load_no", *FIELDS)
 
 
-def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current typed line of every row id after streaming the history."""
-    warehouse = Warehouse(spark)
-    history = replay_table(spark, data_dir, BRONZE_SALES)
+    warehouse = Warehouse(spark, root)
+    history = _replay(warehouse, data_dir, BRONZE_SALES)
     ingest.keep_lines_current(history, warehouse).awaitTermination()
     return warehouse.read(CURRENT_LINES)
 
 
-def stream_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_warehouse_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The row counts of a warehouse built from the history, then fed the extracts as they land."""
-    warehouse = Warehouse(spark)
-    import_history(warehouse, read_table(spark, data_dir, BRONZE_SALES))
-    rebuild_from_bronze(warehouse)
-    extracts = read_table(spark, data_dir, EXTRACT_LINES)
-    landing = scratch_folder(spark, "extracts")
-    for delivery in ascending_slices(extracts, "file_name", BATCHES):
-        write_extracts(delivery, landing)
-        ingest.keep_warehouse_current(warehouse, landing).awaitTermination()
+    warehouse = Warehouse(spark, root)
+    _build_from_history(warehouse, data_dir)
+    _follow_extracts(warehouse, data_dir)
     return row_counts(loaded_tables(warehouse))
 
 
-def stream_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_stored_settings(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """The fact, with folded text, of a warehouse that ignores case and also reads yyyyMMdd dates.
+
+    Only the build is told so. The run that follows the extracts finds it in the warehouse.
+    """
+    built = Warehouse(spark, root)
+    _build_from_history(built, data_dir, Cleaning(date_formats=("yyyyMMdd",), ignore_case=True))
+    warehouse = Warehouse(spark, built.root)
+    _follow_extracts(warehouse, data_dir)
+
+    attributes = ("customer_id", "product_id", "product_name", *LOCATION_FIELDS, "ship_mode")
+    lines = loadable_lines(silver_lines(warehouse))
+    flags = lines.select("row_id", "bronze_id", "has_name_mismatch")
+    own = ("sales", "profit", "has_name_mismatch")
+    return (
+        Star.in_warehouse(warehouse)
+        .lines(*attributes)
+        .join(latest_per_key(flags, ["row_id"], ["bronze_id"]), "row_id")
+        .withColumns({name: folded(name) for name in ("order_id", *attributes)})
+        .select("row_id", "order_id", *FOREIGN_KEYS, *attributes, *own)
+    )
+
+
+def stream_canonical_names(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each product's canonical name after streaming the typed lines."""
-    warehouse = Warehouse(spark)
-    lines = replay_table(spark, data_dir, ORDER_LINES)
+    warehouse = Warehouse(spark, root)
+    lines = _replay(warehouse, data_dir, ORDER_LINES)
     summaries.keep_names_current(lines, warehouse).awaitTermination()
     return warehouse.read(summaries.CANONICAL_NAMES).drop("source_row_id")
 
 
-def stream_monthly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_kpi(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The KPIs per month and category after streaming the fact."""
-    warehouse = Warehouse(spark)
-    fact = replay_table(spark, data_dir, FACT_SALES)
+    warehouse = Warehouse(spark, root)
+    fact = _replay(warehouse, data_dir, FACT_SALES)
     summaries.keep_kpis_current(fact, Star.in_folder(spark, data_dir), warehouse).awaitTermination()
     return warehouse.read(summaries.CATEGORY_KPIS)
 
 
-def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_monitor(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Volume and completeness per day of loading after streaming the history."""
-    warehouse = Warehouse(spark)
-    history = replay_table(spark, data_dir, BRONZE_SALES)
+    warehouse = Warehouse(spark, root)
+    history = _replay(warehouse, data_dir, BRONZE_SALES)
     summaries.monitor_loads(history, warehouse).awaitTermination()
     return warehouse.read(summaries.DAILY_LOADS)
+
+
+def _inbox(warehouse: Warehouse, table: Table) -> str:
+    return f"{warehouse.root}/inbox/{table.name}"
+
+
+def _replay(warehouse: Warehouse, data_dir: str, table: Table) -> DataFrame:
+    return replay_table(warehouse.spark, data_dir, table, inbox=_inbox(warehouse, table))
+
+
+def _build_from_history(
+    warehouse: Warehouse, data_dir: str, cleaning: Cleaning | None = None
+) -> None:
+    agree_cleaning(warehouse, cleaning)
+    import_history(warehouse, read_table(warehouse.spark, data_dir, BRONZE_SALES))
+    if not warehouse.layout(FACT_SALES).folders:
+        rebuild_from_bronze(warehouse)
+
+
+def _follow_extracts(warehouse: Warehouse, data_dir: str) -> None:
+    extracts = read_table(warehouse.spark, data_dir, EXTRACT_LINES)
+    landing = _inbox(warehouse, EXTRACT_LINES)
+    for delivery in ascending_slices(extracts, "file_name", BATCHES):
+        deliver_once(landing, delivery, write_extracts)
+        ingest.keep_warehouse_current(warehouse, landing).awaitTermination()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.runtime import scratch_folder
+from tillhouse.operators.sets import content_id
+from tillhouse.runtime import passing_folder
 from tillhouse.schemas import Table
+from tillhouse.sources.files import Folder
 from tillhouse.sources.tables import read_table, table_path
 
 BATCHES = 3
@@ -23,23 +26,38 @@ def read_arrivals(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder``, as a stream with the table's schema."""
-    reader = file_stream(spark).schema(table.ddl)
+    reader = file_stream(spark).schema(table.ddl).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
+def deliver_once(inbox: str, rows: DataFrame, write: Callable[[DataFrame, str], None]) -> None:
+    """Have ``write`` put ``rows`` into an inbox, all at once, unless the same rows are there."""
+    folder, name = Folder(rows.sparkSession, inbox), content_id(rows)
+    if not folder.has(name):
+        with folder.drafting(name) as draft:
+            write(rows, draft)
+
+
 def replay_table(
-    spark: SparkSession, data_dir: str, table: Table, batches: int = BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    batches: int = BATCHES,
+    inbox: str | None = None,
 ) -> DataFrame:
     """A whole stored table as a stream of about that many batches, in no particular order.
 
-    A stream takes whole files, so a table with too few of them is first cut up in scratch space.
+    A stream takes whole files, so a table with too few of them is first cut up, in scratch space
+    or in a lasting ``inbox`` from which a stopped stream can resume.
     """
     folder, rows = table_path(data_dir, table), read_table(spark, data_dir, table)
     file_count = len(rows.inputFiles())
     if file_count < batches:
-        folder = scratch_folder(spark, "arrivals")
-        rows.write.option("maxRecordsPerFile", ceil(rows.count() / batches)).parquet(folder)
-        file_count = len(spark.read.schema(table.ddl).parquet(folder).inputFiles())
+        folder, limit = inbox or passing_folder(spark, "arrivals"), ceil(rows.count() / batches)
+        writer = rows.write.option("maxRecordsPerFile", limit)
+        deliver_once(folder, rows, lambda _, path: writer.parquet(path))
+        delivered = spark.read.schema(table.ddl).parquet(folder, recursiveFileLookup=True)
+        file_count = len(delivered.inputFiles())
     return read_arrivals(spark, folder, table, ceil(file_count / batches))

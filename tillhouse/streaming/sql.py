@@ -3,9 +3,16 @@
 from __future__ import annotations
 
 from tillhouse.analytics.sql import DATED, MARGIN, MONEY, ORDERS, WITH_PRODUCT
-from tillhouse.functions.sql import ALL_FIELDS, INVALID, PARSED_LINES, TYPED_FIELDS
-from tillhouse.layers.sql import CANONICAL_PRODUCT_NAMES, JUDGED_LOADS
+from tillhouse.functions.sql import ALL_FIELDS, INVALID, LOADABLE, PARSED_LINES, TYPED_FIELDS
+from tillhouse.layers.sql import (
+    CANONICAL_PRODUCT_NAMES,
+    JUDGED_LOADS,
+    PLACE,
+    STAGED_RECORDS,
+    silver_of,
+)
 from tillhouse.plans.sql import UNSEEN_RECORDS, row_counts_after
+from tillhouse.schemas import FIELD_TYPES
 
 STREAM_CSV_LANDING = f"""
     SELECT file_name, line_no, if(well_formed, 'landed', 'quarantined') AS line_status, {ALL_FIELDS}
@@ -40,3 +47,26 @@ STREAM_LOAD_MONITOR = f"""
         SELECT load_timestamp, [coalesce(trim(cell, ' '), '') FOR cell IN [{ALL_FIELDS}]] AS bare
         FROM bronze_sales)
     GROUP BY load_date"""
+
+_FOLDED_FIELDS = ", ".join(
+    rf"regexp_replace(trim({field}, ' '), '^(\d{{4}})(\d\d)(\d\d)$', '\1-\2-\3') AS {field}"
+    if sql_type == "date"
+    else f"lower(rtrim({field}, ' ')) AS {field}"
+    for field, sql_type in FIELD_TYPES.items()
+)
+# The lines of a warehouse that ignores case and reads yyyyMMdd, without their surrogate keys.
+FOLDED_FACT_LINES = f"""
+    WITH built AS (
+        SELECT NULL AS file_name, bronze_id AS place, {_FOLDED_FIELDS} FROM bronze_sales),
+    followed AS (
+        FROM (SELECT file_name, line_no, {_FOLDED_FIELDS} FROM {STAGED_RECORDS})
+        ANTI JOIN built USING (row_id)
+        QUALIFY row_id IS NULL OR file_name = min(file_name) OVER (PARTITION BY row_id)),
+    history AS (
+        SELECT row_number() OVER (ORDER BY file_name NULLS FIRST, place) AS bronze_id, {ALL_FIELDS}
+        FROM (FROM built UNION ALL FROM followed))
+    SELECT row_id, order_id, strftime(order_date, '%Y%m%d')::BIGINT AS date_key, customer_id,
+        product_id, canonical_product_name AS product_name, {PLACE}, ship_mode, sales, profit,
+        has_name_mismatch
+    FROM {silver_of("history")} WHERE {LOADABLE}
+    QUALIFY bronze_id = max(bronze_id) OVER (PARTITION BY row_id)"""

@@ -49,7 +49,9 @@ CANONICAL_NAMES = Table(
     },
     key=("product_id",),
 )
-NAMES_SEEN = Table("state", "names_seen", typed("product_id", "product_name"))
+NAMES_SEEN = Table(
+    "state", "names_seen", typed("product_id", "product_name"), sought=("product_id",)
+)
 
 _KPI_GROUP = {"year_number": "int", "month_number": "int", "category": "string"}
 _KPI_SUMS = {
@@ -61,7 +63,9 @@ _KPI_SUMS = {
 CATEGORY_KPIS = Table(
     "gold", "monthly_category_kpis", {**_KPI_GROUP, **_KPI_SUMS, "profit_margin": "double"}
 )
-ORDERS_SEEN = Table("state", "orders_seen", {"order_id": "string", **_KPI_GROUP})
+ORDERS_SEEN = Table(
+    "state", "orders_seen", {**_KPI_GROUP, "order_id": "string"}, sought=("order_id",)
+)
 
 
 def monitor_loads(
@@ -166,8 +170,10 @@ def _first_sightings(
 ) -> DataFrame:
     """Record and return the combinations in ``rows`` that no earlier batch had.
 
-    ``among`` may narrow down the stored combinations that are worth comparing with.
+    ``among`` may narrow down the stored combinations that are worth comparing with. They are stored
+    in sorted order, so that such a filter skips whole files.
     """
     columns = list(seen.columns)
-    earlier = prefilter(warehouse.read(seen).where(among), rows, columns[:1])
-    return warehouse.append(seen, without_keys(rows.select(*columns).distinct(), earlier, columns))
+    earlier = prefilter(warehouse.read(seen).where(among), rows, seen.sought)
+    new = without_keys(rows.select(*columns).distinct(), earlier, columns)
+    return warehouse.append(seen, new.orderBy(*columns))
