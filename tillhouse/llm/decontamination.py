@@ -71,7 +71,7 @@ def find_leaks(
         _leaks(keyed_texts(docs, id_col, text_col), benchmark, rule)
         .groupBy("doc")
         .agg(
-            F.size(F.collect_set("item")).alias("n_items"),
+            F.count_distinct("item").alias("n_items"),
             F.min_by(leak, F.struct(-F.col("score"), "item_id", "first_word")).alias("leak"),
         )
     )
