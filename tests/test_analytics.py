@@ -61,7 +61,7 @@ def test_correlation_needs_variation(star_of):
 def test_a_discount_cap_recovers_part_of_the_list_price(star_of):
     star = star_of({"discount": "0.5", "profit": -30}, {"discount": "0.1"}, {"discount": "1"})
     recovered = discounts.cap_recovery(star, cap=Decimal("0.1"))
-    assert values(recovered) == [("Chairs", 1, 100, -30, pytest.approx(80), pytest.approx(50))]
+    assert values(recovered) == [("Chairs", 2, 200, -20, pytest.approx(80), pytest.approx(60), 1)]
 
 
 def test_a_margin_on_the_limit_is_healthy(star_of):
