@@ -11,9 +11,12 @@ words occur with that label far more often than chance explains.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 from random import Random
 from string import ascii_lowercase
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tillhouse.llm.arrays import BLANK, Texts, Words, changes, owners, ranges, scramble
+from tillhouse.llm.arrays import (
+    BLANK,
+    ODD,
+    Texts,
+    bounds_of,
+    changes,
+    owners,
+    ranges,
+    scramble,
+    slices,
+)
 from tillhouse.llm.documents import text_function
 from tillhouse.llm.string_kernel import Landmarks, fit_svm
 from tillhouse.operators.joins import column
@@ -46,10 +59,10 @@ class ToxicityModel:
     A text is toxic if the positive margins of its sentences add up to ``threshold``.
     """
 
-    landmarks: tuple[str, ...]
-    weights: tuple[float, ...]
-    bias: float
-    threshold: float
+    landmarks: Sequence[str] = ()
+    weights: Sequence[float] = ()
+    bias: float = -1.0
+    threshold: float = 0.0
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -99,10 +112,15 @@ def fit_toxicity(
         .distinct()
         .withColumn("bytes", F.sum(F.octet_length("text")).over(by_lot))
         .where(F.col("bytes") <= sample_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("text", "ascending")])
     )
-    return fit_sample(sample["text"], sample["toxic"].to_numpy().astype(bool), landmarks)
+
+    def fit_in_task(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("toxic", "ascending"), ("text", "ascending")])
+        model = fit_sample(rows["text"], rows["toxic"].to_numpy(), landmarks)
+        return pa.table({"model": [json.dumps(asdict(model))]})
+
+    fitted = sample.groupBy().applyInArrow(fit_in_task, "model string").collect()
+    return ToxicityModel(**json.loads(fitted[0].model)) if fitted else ToxicityModel()
 
 
 def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> ToxicityModel:
@@ -110,17 +128,25 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> Toxicit
 
     Up to half of the landmarks are suspect words, and the others are those clean words.
     """
-    sentences = Sentences(Texts.of(texts))
-    _, examples, word = np.unique(sentences.words.hashes, return_index=True, return_inverse=True)
-    vocabulary = sentences.spell(examples)
-    in_toxic, in_all = _word_counts(word, owners(np.diff(sentences.words.bounds)), is_toxic)
+    sentences, word, vocabulary, is_first = _read_sample(texts)
+    from_toxic = is_toxic[sentences.text]
+    in_toxic, in_all = _word_counts(word, is_first, from_toxic.repeat(sentences.sizes))
     if not in_toxic.any():
-        return ToxicityModel((), (), -1.0, 0.0)
+        return ToxicityModel()
 
     suspects = _suspects(vocabulary, in_toxic, in_all)
-    toxic = _toxic_sentences(sentences, np.isin(word, suspects), is_toxic)
-    clean = np.flatnonzero(~is_toxic[sentences.text])
-    clean = clean[np.unique(sentences.total(sentences.words.hashes)[clean], return_index=True)[1]]
+    bounds = bounds_of(sentences.sizes)
+
+    def spell(chosen: np.ndarray) -> list[list[str]]:
+        return [[vocabulary[at] for at in word[bounds[n] : bounds[n + 1]]] for n in chosen]
+
+    has_suspect = sentences.total(np.isin(word, suspects)) > 0
+    found = np.flatnonzero(from_toxic & has_suspect)
+    toxic = spell(found[:: len(found) // SENTENCES_PER_LABEL + 1])
+    _disguise(toxic[3::4], {vocabulary[at] for at in suspects})
+    clean = np.flatnonzero(~from_toxic)
+    hashes = sentences.total(scramble(np.arange(len(vocabulary), dtype=np.uint64) + 1)[word])
+    clean = clean[np.unique(hashes[clean], return_index=True)[1]]
     suspects = suspects[: max(landmarks // 2, 1)]
     innocents = np.setdiff1d(np.flatnonzero(in_all > in_toxic), suspects, assume_unique=True)
 
@@ -131,72 +157,76 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray, landmarks: int) -> Toxicit
     for _ in range(2):
         margins = sentences.total(values[word])
         # One sentence for each worst word, so that a common word cannot crowd out the others.
-        worst = np.maximum.reduceat(values[word], sentences.firsts)
+        worst = np.maximum.reduceat(values[word], bounds[:-1])
         by_margin = clean[np.argsort(-margins[clean], kind="stable")]
         varied = by_margin[np.unique(worst[by_margin], return_index=True)[1]]
         hard_words = _add_highest(hard_words, innocents, values, landmarks // 4)
         hard_sentences = _add_highest(hard_sentences, varied, margins, SENTENCES_PER_LABEL // 3)
 
         basis = Landmarks([vocabulary[at] for at in (*suspects, *hard_words)])
-        lessons, whitening = toxic + sentences.spell_out(hard_sentences), basis.whitening()
+        lessons, whitening = toxic + spell(hard_sentences), basis.whitening()
         features = basis.sentence_kernel(lessons) @ whitening
         direction, bias = fit_svm(features, np.arange(len(lessons)) < len(toxic), SVM_COST)
         weights = whitening @ direction
         values = basis.kernel(vocabulary, weights)
     threshold = _threshold(sentences.evidence(values[word], bias), is_toxic)
-    return ToxicityModel(tuple(basis.words), tuple(weights.tolist()), bias, threshold)
-
-
-class Sentences:
-    """Sentences as sets of words. ``i.d.i.o.t`` and ``i d i o t`` are each read as one word."""
-
-    def __init__(self, texts: Texts):
-        raw, letters = np.frombuffer(texts.data, np.uint8), texts.folded()
-        is_white, is_letter = texts.lowered() == BLANK, letters != BLANK
-        is_stop = (raw == ord(".")) | (raw == ord("!")) | (raw == ord("?"))
-        breaks = np.flatnonzero((raw == ord("\n")) | is_white & np.roll(is_stop, 1))
-        alone = is_letter & np.roll(is_white, 1) & ~np.roll(is_letter, -1)
-        spaced_out = np.flatnonzero(alone[:-6] & alone[2:-4] & alone[4:-2] & alone[6:])
-        gaps = (spaced_out[:, None] + [1, 3, 5]).ravel()
-        stays = is_letter | is_white
-        stays[gaps[raw[gaps] == BLANK]] = False
-
-        gone = np.flatnonzero(~stays)
-        letters = letters[stays]
-        squeezed = Texts(letters.tobytes(), texts.bounds - gone.searchsorted(texts.bounds))
-        words = squeezed.words(letters, longest=WORD_BYTES)
-        ends = words.starts.searchsorted(breaks - gone.searchsorted(breaks))
-        sentence = np.cumsum(ranges(0, np.diff(ends, prepend=0)) % SENTENCE_WORDS == 0)
-        placed = words.hashes + sentence.view(np.uint64)
-        is_repeat = np.zeros(len(placed), bool)
-        for distance in range(1, SENTENCE_WORDS):
-            is_repeat[distance:] |= placed[distance:] == placed[:-distance]
-        once = np.flatnonzero(~is_repeat)
-
-        self._data = squeezed.data
-        self.words = Words(*(values[once] for values in words[:3]), once.searchsorted(words.bounds))
-        self.firsts = np.flatnonzero(changes(sentence[once]))
-        self.text = self.words.bounds.searchsorted(self.firsts, "right") - 1
-
-    def spell(self, words: np.ndarray) -> list[str]:
-        places = map(slice, self.words.starts[words].tolist(), self.words.ends[words].tolist())
-        return [self._data[place].decode(errors="replace") for place in places]
+    return ToxicityModel(basis.words, weights.tolist(), bias, threshold)
 
-    def total(self, word_values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(word_values, self.firsts)
 
-    def spell_out(self, chosen: np.ndarray) -> list[list[str]]:
-        ends = np.append(self.firsts[1:], len(self.words.starts))
-        return [self.spell(np.arange(self.firsts[at], ends[at])) for at in chosen]
+class Sentences(NamedTuple):
+    """How words laid end to end make up sentences, and to which of ``text_count`` texts."""
+
+    sizes: np.ndarray
+    text: np.ndarray
+    text_count: int
+
+    def total(self, word_values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(word_values, bounds_of(self.sizes)[:-1])
 
     def evidence(self, word_values: np.ndarray, bias: float) -> np.ndarray:
         """Per text, the sum of its positive margins or, without any, its highest margin."""
         margins = self.total(word_values) + bias
-        worst = np.where(np.diff(self.words.bounds) > 0, -np.inf, bias)
+        worst = np.full(self.text_count, bias)
+        worst[self.text] = -np.inf
         np.maximum.at(worst, self.text, margins)
         return np.minimum(worst, 0) + np.bincount(self.text, np.maximum(margins, 0), len(worst))
 
 
+def read_sentences(values: pa.Array) -> tuple[Sentences, np.ndarray, Callable]:
+    """The sentences of some texts, the hashes of their words, and a way to spell any of those.
+
+    A sentence has each word once. ``i.d.i.o.t`` and ``i d i o t`` are each read as one word.
+    """
+    texts = Texts.of(values)
+    raw, letters = np.frombuffer(texts.data, np.uint8), texts.folded()
+    is_white, is_letter = texts.lowered() == BLANK, letters != BLANK
+    is_stop = (raw == ord(".")) | (raw == ord("!")) | (raw == ord("?"))
+    breaks = np.flatnonzero((raw == ord("\n")) | is_white & np.roll(is_stop, 1))
+    alone = is_letter & np.roll(is_white, 1) & ~np.roll(is_letter, -1)
+    spaced_out = np.flatnonzero(alone[:-6] & alone[2:-4] & alone[4:-2] & alone[6:])
+    gaps = (spaced_out[:, None] + [1, 3, 5]).ravel()
+    stays = is_letter | is_white
+    stays[gaps[raw[gaps] == BLANK]] = False
+
+    gone, letters = np.flatnonzero(~stays), letters[stays]
+    squeezed = Texts(letters.tobytes(), texts.bounds - gone.searchsorted(texts.bounds))
+    words = squeezed.words(letters, longest=WORD_BYTES)
+    ends = words.starts.searchsorted(breaks - gone.searchsorted(breaks))
+    sentence = np.cumsum(ranges(0, np.diff(ends, prepend=0)) % SENTENCE_WORDS == 0) - 1
+    placed = words.hashes + sentence.view(np.uint64)
+    is_repeat = np.zeros(len(placed), bool)
+    for distance in range(1, SENTENCE_WORDS):
+        is_repeat[distance:] |= placed[distance:] == placed[:-distance]
+    once = np.flatnonzero(~is_repeat)
+
+    def spell(chosen: np.ndarray) -> list[str]:
+        places = map(slice, words.starts[once[chosen]].tolist(), words.ends[once[chosen]].tolist())
+        return [squeezed.data[place].decode(errors="replace") for place in places]
+
+    text = words.bounds.searchsorted(np.flatnonzero(changes(sentence)), "right") - 1
+    return Sentences(np.bincount(sentence[once]), text, len(values)), words.hashes[once], spell
+
+
 class _Scorer:
     """Scores slices of texts in one task, remembering word values in a table of fixed size."""
 
@@ -208,12 +238,11 @@ class _Scorer:
             self.landmarks = Landmarks(self.model.landmarks)
             self.known = np.zeros(1 << CACHE_BITS, np.uint64)
             self.values = np.zeros(1 << CACHE_BITS)
-        sentences = Sentences(Texts.of(texts))
-        hashes = sentences.words.hashes
+        sentences, hashes, spell = read_sentences(texts)
         slots = (hashes >> 64 - CACHE_BITS).view(np.int64)
         values, new = self.values[slots], np.flatnonzero(self.known[slots] != hashes)
         _, examples, word = np.unique(hashes[new], return_index=True, return_inverse=True)
-        fresh = self.landmarks.kernel(sentences.spell(new[examples]), np.array(self.model.weights))
+        fresh = self.landmarks.kernel(spell(new[examples]), np.array(self.model.weights))
         # Rounding hides that the order of a sum depends on which words were computed together.
         values[new] = fresh.round(7)[word]
         self.known[slots[new]], self.values[slots[new]] = hashes[new], values[new]
@@ -221,16 +250,30 @@ class _Scorer:
         return 0.5 + 0.5 * np.tanh(SLOPE / 2 * excess)
 
 
-def _word_counts(word: np.ndarray, text: np.ndarray, is_toxic: np.ndarray) -> tuple:
+def _read_sample(texts: pa.Array) -> tuple[Sentences, np.ndarray, list[str], np.ndarray]:
+    """The sentences, their words as numbers, the vocabulary, and where words are new to a text."""
+    numbers: dict[str, int] = {}
+    parts = [(np.empty(0, np.int32),) * 3 + (np.empty(0, bool),)]
+    for part in slices(texts):
+        (sizes, text, _), hashes, spell = read_sentences(texts[part])
+        _, examples, word = np.unique(hashes, return_index=True, return_inverse=True)
+        is_first = np.zeros(len(word), bool)
+        is_first[np.unique(text.repeat(sizes) * len(word) + word, return_index=True)[1]] = True
+        known = [numbers.setdefault(spelled, len(numbers)) for spelled in spell(examples)]
+        parts.append((sizes, text + part.start, np.array(known, np.int32)[word], is_first))
+    sizes, text, word, is_first = map(np.concatenate, zip(*parts))
+    return Sentences(sizes, text, len(texts)), word, list(numbers), is_first
+
+
+def _word_counts(word: np.ndarray, is_first: np.ndarray, is_toxic: np.ndarray) -> tuple:
     """How often each word occurs in toxic texts, and in all.
 
     A word counts once per text and once per word before it, so that near copies add nothing.
     """
-    size = word.max(initial=-1) + 1
-    seen = np.unique(text * size + word, return_index=True)[1]
-    context = (word[seen - 1] * size + word[seen]) * 2 + is_toxic[text[seen]]
-    seen = seen[np.unique(context, return_index=True)[1]]
-    return np.bincount(word[seen], is_toxic[text[seen]]), np.bincount(word[seen])
+    uses = (word * 2 + is_toxic)[is_first].astype(np.int64) << 32 | np.roll(word, 1)[is_first]
+    uses.sort()
+    counts = np.bincount(uses[changes(uses)] >> 32, minlength=2 * word.max(initial=-1) + 2)
+    return counts[1::2], counts[0::2] + counts[1::2]
 
 
 def _suspects(vocabulary: list[str], in_toxic: np.ndarray, in_all: np.ndarray) -> np.ndarray:
@@ -246,12 +289,15 @@ def _suspects(vocabulary: list[str], in_toxic: np.ndarray, in_all: np.ndarray) -
 
     marked = "".join(f" {word} " for word in vocabulary)
     characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-    word = owners(np.array([len(word) + 2 for word in vocabulary]))
-    starts = np.flatnonzero(word[CLUE_LENGTH - 1 :] == word[: 1 - CLUE_LENGTH])
-    word, clues = word[starts], np.zeros(len(starts), np.uint64)
+    word = owners(np.array([len(word) + 2 for word in vocabulary])).astype(np.int32)
+    fits = word[CLUE_LENGTH - 1 :] == word[: 1 - CLUE_LENGTH]
+    word, clues = word[: len(fits)][fits], np.zeros(fits.sum(), np.uint64)
     for offset in range(CLUE_LENGTH):
-        clues = scramble(clues + characters[starts + offset])
-    clue = np.unique(clues, return_inverse=True)[1]
+        clues *= ODD
+        clues += characters[offset : offset + len(fits)][fits]
+    distinct = np.sort(clues)
+    clue = distinct[changes(distinct)].searchsorted(clues)
+    del characters, clues, distinct
     by_clue = least_share(np.bincount(clue, in_toxic[word]), np.bincount(clue, in_all[word]))
     shares = least_share(in_toxic, in_all)
     np.maximum.at(shares, word, by_clue[clue])
@@ -263,19 +309,14 @@ def _suspects(vocabulary: list[str], in_toxic: np.ndarray, in_all: np.ndarray) -
     return suspects[np.argsort(-in_toxic[suspects], kind="stable")]
 
 
-def _toxic_sentences(sentences: Sentences, is_suspect: np.ndarray, is_toxic: np.ndarray) -> list:
-    """The sentences of toxic texts that have a suspect word.
-
-    In every fourth, such words get a stray letter, so that the model learns to expect disguises.
-    """
-    found = np.flatnonzero(is_toxic[sentences.text] & (sentences.total(is_suspect) > 0))
-    found = found[:: len(found) // SENTENCES_PER_LABEL + 1]
-    spelled, random = sentences.spell_out(found), Random(0)
-    for first, words in zip(sentences.firsts[found[3::4]], spelled[3::4]):
-        for at in np.flatnonzero(is_suspect[first : first + len(words)]):
-            cut = random.randint(1, len(words[at]))
-            words[at] = words[at][:cut] + random.choice(ascii_lowercase) + words[at][cut:]
-    return spelled
+def _disguise(sentences: list[list[str]], suspects: set[str]) -> None:
+    """Put a stray letter into every suspect word, so that the model learns to expect disguises."""
+    random = Random(0)
+    for words in sentences:
+        for at, word in enumerate(words):
+            if word in suspects:
+                cut = random.randint(1, len(word))
+                words[at] = word[:cut] + random.choice(ascii_lowercase) + word[cut:]
 
 
 def _threshold(evidence: np.ndarray, is_toxic: np.ndarray) -> float:
