@@ -372,7 +372,9 @@ class Warehouse:
         folder = f"{table.path}/{self._manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", True)
         for name in (*table.key, *table.unique, *table.sought):
-            writer = writer.option(f"parquet.bloom.filter.enabled#{name}", True)
+            writer.option(f"parquet.bloom.filter.enabled#{name}", True)
+            # Sizes from 1 MB down to 1 KB to choose from, so that small files stay small.
+            writer.option(f"parquet.bloom.filter.candidates.number#{name}", 11)
         writer.parquet(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         return folder
 
