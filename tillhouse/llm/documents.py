@@ -7,6 +7,7 @@ get the same findings. Rows that share an id, or lack one, but differ in text ar
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +22,30 @@ from tillhouse.runtime import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # The longest list of documents that is broadcast, at eight bytes each.
 MAX_BROADCAST_IDS = 2_000_000
 
 
+def frees_shuffles(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have Spark drop the shuffle files of each step that an operator stores as soon as it ends.
+
+    Otherwise they stay on the executors' disks until some garbage collection finds them unused.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        settings = docs.sparkSession.conf
+        before = settings.get(CLEANUP_SETTING)
+        settings.set(CLEANUP_SETTING, True)
+        try:
+            return operator(docs, *args, **options)
+        finally:
+            settings.set(CLEANUP_SETTING, before)
+
+    return run
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")

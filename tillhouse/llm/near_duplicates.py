@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import shingles
 from tillhouse.llm.arrays import Texts
-from tillhouse.llm.documents import attach, keyed_texts, map_texts
+from tillhouse.llm.documents import attach, frees_shuffles, keyed_texts, map_texts
 from tillhouse.llm.shingles import TOKENS
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import column, lookup, unused_name
@@ -135,6 +135,7 @@ def drop_near_duplicates(
     return staying.drop(kept)
 
 
+@frees_shuffles
 def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``doc``, ``n_shingles`` and ``keeper``, the first document of its component."""
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text"))

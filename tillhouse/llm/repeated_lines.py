@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import BLANK, ODD, Texts, Words, changes, ranges, scramble
-from tillhouse.llm.documents import cut_spans, keyed_texts, map_texts
+from tillhouse.llm.documents import cut_spans, frees_shuffles, keyed_texts, map_texts
 from tillhouse.operators.joins import column, lookup
 from tillhouse.runtime import materialize
 
@@ -25,6 +25,7 @@ UNITS = ("paragraph", "line", "sentence")
 _FOUND = "high long, low long, start int, end int, first_word int, end_word int, again boolean"
 
 
+@frees_shuffles
 def remove_repeated_lines(
     docs: DataFrame,
     units: Sequence[str] = ("line",),

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import ODD, Texts, changes, eight_bytes, ranges, scramble
-from tillhouse.llm.documents import attach, cut_spans, keyed_texts, map_texts
+from tillhouse.llm.documents import attach, cut_spans, frees_shuffles, keyed_texts, map_texts
 from tillhouse.llm.suffix_sort import sorted_buckets
 from tillhouse.operators.joins import column, lookup
 from tillhouse.runtime import materialize
@@ -33,6 +33,7 @@ BLOCK_BYTES = 1 << 20
 MAX_BUCKET_BYTES = 4 << 20
 
 
+@frees_shuffles
 def remove_repeated_substrings(
     docs: DataFrame,
     min_bytes: int = 400,
