@@ -52,9 +52,11 @@ def test_crowds_that_branching_cannot_split_lose_no_link(spark_at_scale):
     assert groups(spark_at_scale, texts, Similarity(node_size=16)) == brute_force(texts)
 
 
-def test_more_recall_takes_more_trees():
-    assert Similarity(recall=0.9).trees < Similarity().trees < Similarity(recall=0.9999).trees
-    assert Similarity(threshold=1).trees == 1
+def test_more_recall_and_more_sets_take_more_trees():
+    usual = Similarity()
+    assert Similarity(recall=0.9).trees(9) < usual.trees(9) < Similarity(recall=0.9999).trees(9)
+    assert usual.trees(sum(usual.descents(10**3))) < usual.trees(sum(usual.descents(10**10))) < 200
+    assert Similarity(threshold=1).trees(9) == 1
 
 
 def test_one_row_of_each_group_stays_among_odd_rows(spark):

@@ -32,7 +32,7 @@ from tillhouse.operators.joins import column, lookup, unused_name
 from tillhouse.runtime import materialize
 
 # The levels that crowded nodes descend between one count of their members and the next.
-DESCENTS = (2, 3, 4)
+FIRST_DESCENTS = (2, 3, 4)
 # A block of sets for the exact comparison holds about this many shingles.
 BLOCK_SHINGLES = 1_000_000
 
@@ -63,13 +63,19 @@ class Similarity:
         """The equal tokens that the sketch filter asks for. It takes 1% of the allowed misses."""
         return int(self._agreement_odds().cumsum().searchsorted((1 - self.recall) / 100))
 
-    @property
-    def trees(self) -> int:
+    def descents(self, sets: int) -> list[int]:
+        """Enough levels that nodes end up small if each level at least halves them."""
+        descents = list(FIRST_DESCENTS)
+        while sets > self.node_size << sum(descents):
+            descents.append(descents[-1])
+        return descents
+
+    def trees(self, depth: int) -> int:
         """The fewest trees that reach ``recall``, from the odds that all common paths die out."""
         agreement = np.arange(self.least_agreement, TOKENS + 1) / TOKENS
         extra, children = math.modf(1 / self.threshold)
         parted = np.zeros_like(agreement)
-        for _ in range(sum(DESCENTS)):
+        for _ in range(depth):
             in_child = 1 - agreement * (1 - parted)
             parted = in_child**children * (1 - extra + extra * in_child)
         odds, trees = self._agreement_odds()[self.least_agreement :], 1
@@ -175,14 +181,16 @@ class _Forest:
 
     def __init__(self, texts: DataFrame, sets: DataFrame, similarity: Similarity):
         self.texts, self.sets, self.similarity = texts, sets, similarity
+        self.descents = similarity.descents(sets.count())
+        self.trees = similarity.trees(sum(self.descents))
 
     def links(self) -> DataFrame:
         """Confirmed links, as ``member`` and ``partner``, that span every component."""
-        tree = F.explode(F.sequence(F.lit(1), F.lit(self.similarity.trees))).alias("tree")
+        tree = F.explode(F.sequence(F.lit(1), F.lit(self.trees))).alias("tree")
         roots = self.sets.select("member", "tokens", tree).withColumn(
             "node", F.xxhash64("tree", F.lit(self.similarity.seed))
         )
-        paths = self._descend(roots.drop("tree"), DESCENTS[0])
+        paths = self._descend(roots.drop("tree"), self.descents[0])
         sizes = paths.groupBy("node").count().where("count > 1")
         paths = materialize(lookup(paths, sizes, ["node"], "inner"))
 
@@ -220,7 +228,7 @@ class _Forest:
             lookup(crowded, pivots, ["node"], "inner")
             .groupBy("member", "pivot")
             .agg(F.count("*").alias("votes"))
-            .where(F.col("votes") >= self.similarity.trees / 3)
+            .where(F.col("votes") >= self.trees / 3)
             .groupBy("member")
             .agg(F.max_by("pivot", F.struct("votes", "pivot")).alias("pivot"))
             .join(self.sets.select("member", "n_shingles"), "member")
@@ -241,7 +249,7 @@ class _Forest:
     def _leaves(self, paths: DataFrame) -> DataFrame:
         """The ``member`` and ``club`` of everyone in a ``node`` that is left to compare."""
         leaves = paths.limit(0)
-        for levels in (*DESCENTS[1:], None):
+        for levels in (*self.descents[1:], None):
             nodes = materialize(_census(paths, F.lit(1)).where("guests > 0 AND members > 1"))
             is_leaf = (F.col("guests") <= self.similarity.node_size) | F.lit(levels is None)
             # Many trees end in the same few sets. One such node is enough.
@@ -279,8 +287,12 @@ class _Forest:
         def compare_sets(tile: pa.Table) -> pa.Table:
             tile, names = _by_name(tile)
             common = shingles.intersections(Texts.of(tile["text"]), words)
-            union = common.diagonal()[:, None] + common.diagonal() - common
-            partners = names[shingles.heads(common * least.denominator >= union * least.numerator)]
+            # In place: intersection * denominator - union * numerator, which is 0 at the threshold.
+            sizes = common.diagonal() * least.numerator
+            common *= least.denominator + least.numerator
+            common -= sizes[:, None]
+            common -= sizes
+            partners = names[shingles.heads(common >= 0)]
             return pa.table({"member": names, "partner": partners}).filter(names != partners)
 
         seats = tiles.groupBy("member").agg(F.collect_set(F.struct("tile", "club")).alias("seats"))
