@@ -44,6 +44,26 @@ def test_rebuild_accounts_for_conflicts_and_lost_lines(spark, warehouse):
     assert values(warehouse.read(FACT_SALES), "row_id") == [1, 2]
 
 
+def test_an_invalid_line_names_a_product_but_is_no_conflict(spark, warehouse):
+    lines = typed_lines(
+        spark,
+        line(1, product_id="P-1", category="Toys", product_name="first"),
+        line(2, product_id="P-1", category="Games", product_name="second"),
+        line(3, product_id="P-1", category="Toys", product_name="third"),
+        line(4, product_id="P-1", category="Tools", product_name="fourth", quantity=0),
+        line(5, product_id="P-2", category=None, product_name="fifth"),
+        line(6, product_id="P-2", category="Toys", product_name=None, quantity=0),
+        line(7, product_id="P-3", quantity=0),
+        line(8, product_id=None),
+    )
+    products = dimensions.rebuild_dimension(warehouse, dimensions.PRODUCT, lines)
+    assert values(products, "product_id", "category", "product_name") == [
+        ("P-1", "Toys", "fourth"),
+        ("P-2", None, None),
+    ]
+    assert values(warehouse.read(dimensions.PRODUCT.conflict_table)) == [("P-1", 2, 3)]
+
+
 def test_lines_with_unknown_members_are_set_aside(spark, warehouse, odd_tables):
     lines = typed_lines(
         spark, line(1, customer_id="?"), line(2, product_id="?"), line(3, city="Nowhere")

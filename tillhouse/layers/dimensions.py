@@ -138,19 +138,13 @@ def attribute_conflicts(
     lines: DataFrame, dimensions: Sequence[Dimension] = (CUSTOMER, PRODUCT)
 ) -> DataFrame:
     """The ids whose valid lines show more than one combination of the stable attributes."""
-    valid = valid_lines(lines)
-    return union_all(
-        valid.dropna(subset=list(dimension.natural_key))
-        .groupBy(*dimension.natural_key, *dimension.stable_attributes)
-        .agg(F.count("*").alias("lines"))
-        .groupBy(
-            F.expr(f"'{dimension.table.name}' AS dimension_name"),
-            F.expr(f"concat_ws('|', {', '.join(dimension.natural_key)}) AS natural_key"),
-        )
-        .agg(F.count("*").alias("variant_count"), F.sum("lines").alias("line_count"))
-        .where("variant_count > 1")
-        for dimension in dimensions
-    )
+
+    def counted(dimension: Dimension) -> DataFrame:
+        known = valid_lines(lines).dropna(subset=list(dimension.natural_key))
+        by_variant = known.groupBy(*dimension.natural_key, *dimension.stable_attributes)
+        return by_variant.agg(F.count("*").alias("lines"))
+
+    return union_all(_conflicts(counted(dimension), dimension) for dimension in dimensions)
 
 
 def customer_history(lines: DataFrame) -> DataFrame:
@@ -162,8 +156,11 @@ def customer_history(lines: DataFrame) -> DataFrame:
 def rebuild_dimension(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> DataFrame:
     """Replace a dimension with the members of ``lines``, keyed from 1, and return it.
 
-    Ids with conflicting attributes are listed in ``audit/<dimension>_conflicts``.
+    Ids with conflicting attributes are listed in ``audit/<dimension>_conflicts``. The lines are
+    read once for both.
     """
+    if dimension.stable_attributes:
+        lines = materialize(_variants(lines, dimension))
     with warehouse.update():
         run_together(
             warehouse.spark,
@@ -236,9 +233,30 @@ def _reserved_note(dimension: Dimension) -> str:
     return f"{dimension.table.name}.keys_reserved_up_to"
 
 
-def _report_conflicts(warehouse: Warehouse, dimension: Dimension, lines: DataFrame) -> None:
+def _variants(lines: DataFrame, dimension: Dimension) -> DataFrame:
+    """The latest line per id, stable attributes and validity, and how many ``lines`` it stands for.
+
+    Every deciding line is among these, so they give the same members as all lines do.
+    """
+    order, ids = recency(lines), list(dimension.natural_key)
+    known = with_validity(lines).dropna(subset=ids)
+    described = known.select(*ids, *dimension.attributes, "has_invalid_value", *order)
+    variant = [*ids, *dimension.stable_attributes, "has_invalid_value"]
+    return latest_per_key(described, variant, order, F.count("*").alias("lines"))
+
+
+def _conflicts(variants: DataFrame, dimension: Dimension) -> DataFrame:
+    by_id = variants.groupBy(
+        F.expr(f"'{dimension.table.name}' AS dimension_name"),
+        F.expr(f"concat_ws('|', {', '.join(dimension.natural_key)}) AS natural_key"),
+    )
+    counted = by_id.agg(F.count("*").alias("variant_count"), F.sum("lines").alias("line_count"))
+    return counted.where("variant_count > 1")
+
+
+def _report_conflicts(warehouse: Warehouse, dimension: Dimension, variants: DataFrame) -> None:
     if not dimension.stable_attributes:
         return
     table = dimension.conflict_table
-    if count := warehouse.replace(table, attribute_conflicts(lines, [dimension])).count():
+    if count := warehouse.replace(table, _conflicts(valid_lines(variants), dimension)).count():
         log.warning("%d id(s) have conflicting attributes; see %s", count, table.path)
