@@ -10,7 +10,7 @@ import pytest
 
 from tests.builders import csv_record, deliver, frame, line, values
 from tests.odd_rows import BROKEN_RECORDS
-from tillhouse.layers.staging import REJECTED_FILES, STAGING, load_staging
+from tillhouse.layers.staging import REJECTED_FILES, STAGING, load_staging, staged_delivery
 from tillhouse.schemas import EXTRACT_LINES, FIELDS
 from tillhouse.sources.extracts import read_extracts, write_extracts
 
@@ -47,6 +47,18 @@ def test_a_load_replaces_the_one_before(warehouse, tmp_path):
     assert values(warehouse.read(STAGING), "row_id") == ["2", "2"]
 
 
+def test_a_delivery_is_known_by_its_accepted_records(warehouse, tmp_path):
+    def name_of(folder: str, *lines: dict) -> str:
+        load_staging(warehouse, deliver(tmp_path / folder, "a.csv", *lines))
+        return staged_delivery(warehouse)
+
+    first = name_of("first", line(1), line(2))
+    deliver(tmp_path / "again", "bad.csv", line(3), BROKEN_RECORDS[0])
+    assert name_of("again", line(1), line(2)) == first
+    assert name_of("reordered", line(2), line(1)) != first
+    assert name_of("empty") == "0"
+
+
 def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark_at_scale, tmp_path):
     texts = [f"{number} " + "x" * (5000 if number == 50 else 80) for number in range(2, 300)]
     folder = deliver(tmp_path / "in box", "a b.csv", *texts)

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_records import is_record, record_fields
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
 from tillhouse.schemas import FIELDS, RAW_FIELDS, Table
 from tillhouse.sources.extracts import read_extracts
 from tillhouse.sources.files import Folder
@@ -34,10 +35,14 @@ REJECTED_FILES = Table(
 
 IS_HEADER = "line_no = 1"
 LOGGED_FILES = 20
+_DELIVERY_NOTE = "staging.delivery"
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
-    """Per file its records, the malformed ones, the first of those, and whether it will load."""
+def audit_files(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per file its records, the malformed ones, the first of those, and whether it will load.
+
+    ``aggregates`` over the file's lines are added as further columns.
+    """
     malformed = f"FILTER (WHERE NOT ({IS_HEADER} OR well_formed))"
     return (
         lines.withColumn("well_formed", is_record("line_text"))
@@ -46,6 +51,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
             F.expr(f"count_if(NOT {IS_HEADER}) AS record_count"),
             F.expr(f"count(*) {malformed} AS malformed_count"),
             F.expr(f"min(line_no) {malformed} AS first_bad_line"),
+            *aggregates,
         )
         .withColumn("accepted", F.expr("malformed_count = 0"))
     )
@@ -86,8 +92,12 @@ def load_staging(warehouse: Warehouse, extract_folder: str) -> DataFrame:
     start with ``.`` or ``_``, which Spark does not read; their counts are null.
     """
     lines = read_extracts(warehouse.spark, extract_folder)
+    digest = f"bit_xor(xxhash64(file_name, line_no, line_text)) FILTER (WHERE NOT {IS_HEADER})"
+    files = materialize(audit_files(lines, F.expr(digest).alias("digest")))
+    name = "concat_ws('-', coalesce(sum(record_count), 0), hex(bit_xor(digest)))"
     with warehouse.update():
-        rejected = warehouse.replace(REJECTED_FILES, rejected_files(lines))
+        warehouse.set_note(_DELIVERY_NOTE, files.where("accepted").selectExpr(name).first()[0])
+        rejected = warehouse.replace(REJECTED_FILES, files.where("NOT accepted"))
         log_rejections(rejected)
         if hidden := Folder(warehouse.spark, extract_folder).names("[._]*.csv"):
             log.warning("Passed over %d hidden file(s): %s", len(hidden), hidden[:LOGGED_FILES])
@@ -95,3 +105,8 @@ def load_staging(warehouse: Warehouse, extract_folder: str) -> DataFrame:
             named = warehouse.spark.createDataFrame(unread, REJECTED_FILES.ddl)
             warehouse.append(REJECTED_FILES, named)
         return warehouse.replace(STAGING, accepted_records(lines, rejected))
+
+
+def staged_delivery(warehouse: Warehouse) -> str | None:
+    """A name for what :func:`load_staging` last took in, which depends only on its records."""
+    return warehouse.note(_DELIVERY_NOTE)

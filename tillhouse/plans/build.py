@@ -9,8 +9,7 @@ from tillhouse.layers.bronze import BRONZE, append_load, bronze_extent, import_h
 from tillhouse.layers.gold import rebuild_star, under_canonical_names
 from tillhouse.layers.settings import agree_cleaning, stored_cleaning
 from tillhouse.layers.silver import SILVER, refresh_silver, silver_lines
-from tillhouse.layers.staging import STAGING, load_staging
-from tillhouse.operators.sets import content_id
+from tillhouse.layers.staging import STAGING, load_staging, staged_delivery
 from tillhouse.plans.metastore import register_warehouse
 from tillhouse.quality.integrity import row_counts
 from tillhouse.rules import Cleaning
@@ -48,7 +47,7 @@ def build_warehouse(
         if history is not None:
             intake.append(lambda: import_history(warehouse, history))
         staged, *_ = run_together(spark, *intake)
-    append_load(warehouse, staged, f"extracts-{content_id(staged)}", position="line_no")
+    append_load(warehouse, staged, f"extracts-{staged_delivery(warehouse)}", position="line_no")
     publish_kpi_views(rebuild_from_bronze(warehouse))
     if schema_prefix is not None:
         register_warehouse(warehouse, schema_prefix)
