@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, edited, keeps_clashing_columns, prose, with_clashing_columns
-from tillhouse.llm.decontamination import align, drop_contaminated, find_leaks
+from tillhouse.llm.decontamination import align, drop_contaminated, find_leaks, score_bound
 
 ITEMS = "item_id long, text string"
 
@@ -32,6 +32,11 @@ def test_alignment_equals_the_textbook_recurrence(item, passage):
     assert score == textbook_score(item, passage) == textbook_score(item, passage[start:end])
 
 
+@given(st.lists(st.integers(0, 5), max_size=15), st.lists(st.integers(0, 9), max_size=30))
+def test_no_alignment_exceeds_the_bound(item, passage):
+    assert score_bound(np.array(item), np.array(passage)) >= textbook_score(item, passage)
+
+
 def test_leaks_equal_aligning_every_document_with_every_item(spark_at_scale):
     random = Random(1)
     items = [f"Answer the following question: {prose(random, 16 + 8 * n)}" for n in range(5)]
@@ -54,6 +59,26 @@ def test_leaks_equal_aligning_every_document_with_every_item(spark_at_scale):
     assert found[0].leak == (0, 40, 1.0, 30, 50) and found[0].n_items == 1
 
 
+def test_edited_and_partial_copies_of_a_widely_leaked_item_are_found(spark):
+    random = Random(4)
+    words = prose(random, 25).split()
+    # The damaged copies are made up for the test: excerpts, then every fourth word replaced, then
+    # fillers that leave a single run of three words, at each place in turn.
+    copies = [words[at : at + size] for size in (12, 13) for at in range(26 - size)]
+    copies += [["um" if at % 4 == n else word for at, word in enumerate(words)] for n in range(4)]
+    for at in range(23):
+        copies.append([" um ".join([*words[:at], " ".join(words[at : at + 3]), *words[at + 3 :]])])
+    copies += [words, [], []] * 1000
+    texts = [" ".join([prose(random, 3), *copy, prose(random, 3)]) for copy in copies]
+    benchmark = documents(spark, [(1, " ".join(words))], ITEMS)
+    found = sorted(find_leaks(documents(spark, enumerate(texts)), benchmark).collect())
+
+    scores = (textbook_score(words, text.split()) for text in texts)
+    expected = {at: score for at, score in enumerate(scores) if score >= len(words)}
+    assert len(expected) == 13 + 4 + 23 + 1000
+    assert {row.doc_id: row.leak.score for row in found if row.contaminated} == expected
+
+
 def test_odd_rows_and_the_end_of_a_long_text(spark):
     item = prose(Random(2), 20)
     items = [(1, item), (1, item), (None, "one two three four"), (2, None), (3, ""), (4, "hi")]

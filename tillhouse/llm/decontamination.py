@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents, even where the copy was edited.
 
-Rare word n-grams of the items are the seeds. One scan of the corpus cuts out the passages around
-possible seeds, a join on the n-gram pairs them with items, and each pair is scored by a
-Smith-Waterman alignment of its words. Only those passages are shuffled.
+Every word n-gram of an item is a seed. One scan of the corpus cuts out the passages around possible
+seeds, a join on the n-gram pairs them with items, and each pair is scored by a Smith-Waterman
+alignment of its words. Only those passages are shuffled.
 
-An n-gram is rare if the corpus frequencies of its words make it unlikely to come about by chance.
-Its own frequency is not used, so an item that leaked into a great many documents is still found.
+No seed is left out for being common, since an item that leaked into a great many documents makes
+its own words common. Pairs that meet by chance are set aside by an upper bound on their score.
 """
 
 from __future__ import annotations
@@ -15,19 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Texts, Words, bounds_of, changes, owners, ranges, slices
-from tillhouse.llm.documents import attach, keyed_texts, map_batches, map_texts
-from tillhouse.operators.joins import column, lookup, lookup_all, unused_name
+from tillhouse.llm.arrays import Texts, Words, bounds_of, changes, owners, ranges
+from tillhouse.llm.documents import attach, keyed_texts, map_texts
+from tillhouse.operators.joins import column, lookup_all, unused_name
 from tillhouse.runtime import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
-# Words are counted, and seeds flagged, in hashed tables of fixed size: 4 MB and 8 MB to broadcast.
-COUNT_BITS, FILTER_BITS = 20, 26
-# However common its words are, the rarest of so many consecutive n-grams of an item is a seed.
-SEED_EVERY = 8
+# Seeds are flagged, and their reach noted, in hashed tables of fixed size: 8 MB each to broadcast.
+FILTER_BITS, REACH_BITS = 26, 20
 
 
 @dataclass(frozen=True)
@@ -37,15 +35,14 @@ class LeakRule:
     An alignment gains 2 per equal word and loses 1 per changed, added or missing word. It is a leak
     if it reaches ``min_similarity`` of the item's score against itself, or the score of
     ``long_match`` equal words, but never below that of ``short_match`` words, unless the item is
-    shorter and matches whole. Seeds are n-grams of ``seed_words`` words with at least ``seed_bits``
-    of surprise, less two bits for each doubling of the items that share them.
+    shorter and matches whole. Every such copy is found if it keeps ``seed_words`` consecutive words
+    of the item, anywhere in it.
     """
 
     min_similarity: float = 0.5
     long_match: int = 13
     short_match: int = 6
     seed_words: int = 3
-    seed_bits: float = 32.0
 
 
 def find_leaks(
@@ -112,29 +109,38 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return *divmod(int(best[end]), unit), end
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: the best one if the item's words matched in any order."""
+    totals = bounds_of(np.where(np.isin(passage, item), MATCH, max(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(totals)).max())
+
+
 def _leaks(texts: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Every alignment of a passage with an item that the rule counts as a leak."""
     items = _items(benchmark)
-    seeds = _seeds(items, _surprise(texts), rule)
+    seeds = _seeds(items, rule.seed_words)
     passages = _passages(texts, seeds, rule.seed_words)
     hits = passages.select("passage", F.explode(F.array_distinct("grams")).alias("gram"))
     pairs = materialize(hits.join(seeds, "gram").select("passage", "item").distinct())
     sides = [(passages.drop("grams"), ["passage"]), (items.drop("text"), ["item"])]
 
-    def align_all(item_words: pa.Array, words: pa.Array) -> pa.Array:
-        found = [align(a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(item_words, words)]
+    def align_all(item_words: pa.Array, words: pa.Array, least_scores: pa.Array) -> pa.Array:
+        found = []
+        for item, passage, least in zip(item_words, words, least_scores.to_pylist()):
+            pair = item.values.to_numpy(), passage.values.to_numpy()
+            found.append(align(*pair) if score_bound(*pair) >= least else None)
         return pa.array(found, pa.list_(pa.int32()))
 
-    alignment = F.arrow_udf(align_all, "array<int>").asNondeterministic()("item_words", "words")
     length = F.size("item_words")
     needed = F.greatest(
         F.least(length * rule.min_similarity, F.lit(rule.long_match)),
         F.least(length, F.lit(rule.short_match)),
     )
+    aligner = F.arrow_udf(align_all, "array<int>").asNondeterministic()
     score, start, end = (F.col("alignment")[at] for at in range(3))
     return (
         lookup_all(pairs, sides, "inner")
-        .withColumn("alignment", alignment)
+        .withColumn("alignment", aligner("item_words", "words", MATCH * needed))
         .where(score >= MATCH * needed)
         .select(
             "doc",
@@ -176,49 +182,20 @@ def _items(benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _surprise(texts: DataFrame) -> np.ndarray:
-    """In bits, how unlikely a word of the corpus is to fall into each slot of the count table."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            for part in slices(batch["text"]):
-                np.add.at(counts, _slots(_words(batch["text"][part]).hashes, COUNT_BITS), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "words": counts[used]})
-
-    by_task = map_batches(texts.select("text"), count, "slot long, words long")
-    totals = by_task.groupBy("slot").agg(F.sum("words").alias("words")).toArrow()
-    counts = np.ones(1 << COUNT_BITS)
-    counts[totals["slot"].to_numpy()] += totals["words"].to_numpy()
-    return np.log2(counts.sum() / counts).astype(np.float32)
-
+def _seeds(items: DataFrame, size: int) -> DataFrame:
+    """Each ``item`` with every ``gram`` in it, and the number of words ``before`` and ``after``."""
 
-def _seeds(items: DataFrame, surprise: np.ndarray, rule: LeakRule) -> DataFrame:
-    """Each ``item`` with its rare n-grams as ``gram``, and its ``length`` in words."""
-    table, size = items.sparkSession.sparkContext.broadcast(surprise), rule.seed_words
-
-    def weigh_grams(texts: pa.Array) -> tuple:
+    def list_grams(texts: pa.Array) -> tuple:
         words = _words(texts)
         counts = np.maximum(np.diff(words.bounds) - size + 1, 0)
-        starts = ranges(words.bounds[:-1], counts)
-        bits = table.value[_slots(words.hashes, COUNT_BITS)][starts[:, None] + np.arange(size)]
-        grams = words.grams(size)[starts].view(np.int64)
-        return owners(counts), ranges(0, counts), grams, bits.sum(axis=1)
-
-    lengths = items.select("item", "text", F.size("item_words").alias("length"))
-    grams = materialize(map_texts(lengths, weigh_grams, "place int, gram long, bits double"))
-    holders = grams.groupBy("gram").agg(F.count_distinct("item").alias("holders"))
-    stretch = Window.partitionBy("item", F.floor(F.col("place") / SEED_EVERY))
-    is_whole = (F.count("*").over(stretch) == SEED_EVERY) | (F.col("place") < SEED_EVERY)
-    is_rarest = is_whole & (F.col("bits") == F.max("bits").over(stretch))
+        grams = words.grams(size)[ranges(words.bounds[:-1], counts)].view(np.int64)
+        item, place = owners(counts), ranges(0, counts)
+        return item, grams, place, counts[item] - 1 - place
+
     return materialize(
-        lookup(grams, holders, ["gram"], "inner")
-        .withColumn("bits", F.col("bits") - 2 * F.log2("holders"))
-        .withColumn("is_seed", (F.col("bits") >= rule.seed_bits) | is_rarest)
-        .where("is_seed")
-        .select("gram", "item", "length")
-        .distinct()
+        map_texts(items.select("item", "text"), list_grams, "gram long, before int, after int")
+        .groupBy("item", "gram")
+        .agg(F.max("before").alias("before"), F.max("after").alias("after"))
     )
 
 
@@ -228,25 +205,34 @@ def _passages(texts: DataFrame, seeds: DataFrame, seed_words: int) -> DataFrame:
     flags = (
         seeds.withColumns({"byte": F.shiftright(slot, 3), "bit": (slot % 8).cast("int")})
         .groupBy("byte")
-        .agg(F.expr("bit_or(shiftleft(1, bit)) AS bits"), F.max("length").alias("length"))
+        .agg(
+            F.expr("bit_or(shiftleft(1, bit)) AS bits"),
+            F.max("before").alias("before"),
+            F.max("after").alias("after"),
+        )
         .toArrow()
     )
     bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     bitmap[flags["byte"].to_numpy()] = flags["bits"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(bitmap)
-    # An alignment that strays further from its seed pays more for gaps than all its matches earn.
-    reach = int(flags["length"].to_numpy().max(initial=0)) * (1 + MATCH // -GAP)
+    reach, coarser = np.zeros((2, 1 << REACH_BITS), np.int32), FILTER_BITS - REACH_BITS
+    for table, side in zip(reach, ("before", "after")):
+        # An alignment that strays further from its seed pays more for gaps than its matches earn.
+        furthest = flags[side].to_numpy() * (1 + MATCH // -GAP)
+        np.maximum.at(table, flags["byte"].to_numpy() << 3 >> coarser, furthest)
+    shared = texts.sparkSession.sparkContext.broadcast((bitmap, reach))
 
     def cut(some: pa.Array) -> tuple:
-        words = _words(some)
+        (bitmap, reach), words = shared.value, _words(some)
         grams = words.grams(seed_words)
         slots = _slots(grams, FILTER_BITS)
-        hits = np.flatnonzero(shared.value[slots >> 3] >> (slots & 7) & 1)
+        hits = np.flatnonzero(bitmap[slots >> 3] >> (slots & 7) & 1)
         text = words.bounds.searchsorted(hits, "right") - 1
-        opens = np.flatnonzero(changes(text) | (np.diff(hits, prepend=0) > reach))
-        bounds, text = np.append(opens, len(hits)), text[opens]
-        starts = np.maximum(hits[opens] - reach, words.bounds[text])
-        lengths = np.minimum(hits[bounds[1:] - 1] + reach, words.bounds[text + 1]) - starts
+        before, after = reach[:, slots[hits] >> coarser]
+        starts = np.minimum.accumulate(np.maximum(hits - before, words.bounds[text])[::-1])[::-1]
+        ends = np.maximum.accumulate(np.minimum(hits + seed_words + after, words.bounds[text + 1]))
+        opens = np.flatnonzero(changes(text) | (starts > np.roll(ends, 1)))
+        bounds, text, starts = np.append(opens, len(hits)), text[opens], starts[opens]
+        lengths = ends[bounds[1:] - 1] - starts
         around = _lists(bounds_of(lengths), words.hashes[ranges(starts, lengths)])
         return text, starts - words.bounds[text], around, _lists(bounds, grams[hits])
 
