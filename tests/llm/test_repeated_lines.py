@@ -9,6 +9,7 @@ from random import Random
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, keeps_clashing_columns, prose, with_clashing_columns
+from tillhouse.llm.queries import repeated_line_removal
 from tillhouse.llm.repeated_lines import remove_repeated_lines
 
 
@@ -56,6 +57,21 @@ def test_a_passage_pasted_into_a_line_goes_but_a_stock_phrase_stays(spark):
     assert kept == [texts[0], f"Thank you.\n{before} {after}", ""]
 
 
+def test_short_repeated_lines_go_but_short_matches_within_lines_stay(spark, tmp_path):
+    # These page fragments are made up for the test.
+    texts_and_kept = [
+        ("Home | Shop\nThank you. Come again.", "Home | Shop\nThank you. Come again."),
+        ("Home | Shop\nThank you. We are shut.", "Thank you. We are shut."),
+        ("Come again.\nmenu\nMENU\nCome again!", "Come again.\nmenu\n"),
+        ("come again\nmenu", ""),
+        ("We are shut. Call us.\nWe are shut.", "We are shut. Call us.\nWe are shut."),
+    ]
+    texts, expected = zip(*texts_and_kept)
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(repeated_line_removal(spark, str(tmp_path)).collect())
+    assert tuple(row.kept_text for row in rows) == expected
+
+
 def test_the_best_ranked_document_keeps_the_line(spark):
     rank = F.expr("array(NULL, 5, 1, 1)[doc_id]")
     assert kept_texts(spark, ["same"] * 4, rank=rank) == ["", "", "same", ""]

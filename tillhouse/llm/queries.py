@@ -44,9 +44,10 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of 20 or more words in lines or sentences seen earlier."""
+    """Each document without the lines seen earlier, and such sentences in runs from 20 words."""
     docs = read(spark, data_dir, "documents")
-    return remove_repeated_lines(docs, units=("line", "sentence"), min_words=20).selectExpr(
+    cut = remove_repeated_lines(docs, units=("line", "sentence"), min_words=20, all_lines=True)
+    return cut.selectExpr(
         "doc_id",
         "bigint(coalesce(octet_length(text) - octet_length(kept_text), 0)) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",

@@ -22,7 +22,10 @@ from tillhouse.operators.joins import column, lookup
 from tillhouse.runtime import materialize
 
 UNITS = ("paragraph", "line", "sentence")
-_FOUND = "high long, low long, start int, end int, first_word int, end_word int, again boolean"
+_FOUND = (
+    "high long, low long, start int, end int, first_word int, end_word int, "
+    "again boolean, whole boolean, whole_again boolean"
+)
 
 
 @frees_shuffles
@@ -33,12 +36,14 @@ def remove_repeated_lines(
     rank: Column | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
+    all_lines: bool = False,
 ) -> DataFrame:
     """Add ``kept_text`` and ``removed_spans``, as UTF-8 byte offsets into the original text.
 
     ``units`` names one or more of paragraph, line and sentence. A unit stays in the document with
     the least ``rank``, then the least id, at its first place there. Neighbouring repeats merge into
-    one span, which goes if it has ``min_words`` words, so stock phrases can be left alone. A unit
+    one span, which goes if it has ``min_words`` words, so stock phrases can be left alone. With
+    ``all_lines``, a line or paragraph that repeats an earlier one goes however short it is. A unit
     takes the separators after it along.
 
     Null, empty and wordless texts stay as they are. A null rank or id comes last. Rows that tie in
@@ -55,43 +60,61 @@ def remove_repeated_lines(
 
     earliest = (
         found.groupBy("high", "low")
-        .agg(F.min("rank").alias("best_rank"), F.count("*").alias("occurrences"))
+        .agg(
+            F.min("rank").alias("best_rank"),
+            F.min(F.when(F.col("whole"), F.col("rank"))).alias("best_whole_rank"),
+            F.count("*").alias("occurrences"),
+        )
         .where("occurrences > 1")
     )
+    is_line = F.expr("whole_again OR whole AND rank > best_whole_rank") & F.lit(all_lines)
     repeats = (
         lookup(found, earliest.drop("occurrences"), ["high", "low"], "inner")
         .where("again OR rank > best_rank")
-        .select("doc", "start", "end", "first_word", "end_word")
+        .select("doc", "start", "end", "first_word", "end_word", is_line.alias("is_line"))
         .distinct()
     )
-    in_order = Window.partitionBy("doc").orderBy("first_word", "end_word")
-    covered = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    span = Window.partitionBy("doc", "span")
+    removed = (
+        _in_spans(repeats)
+        .withColumn("words", F.max("end_word").over(span) - F.min("first_word").over(span))
+        .where((F.col("words") >= min_words) | F.col("is_line"))
+    )
     spans = (
-        repeats.withColumn("span", F.count_if(F.col("first_word") > covered).over(in_order))
+        _in_spans(removed)
         .groupBy("doc", "span")
-        .agg(
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-            (F.max("end_word") - F.min("first_word")).alias("words"),
-        )
-        .where(F.col("words") >= min_words)
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
     cut = cut_spans(docs, spans, id_col, text_col)
     return cut.withColumn("kept_text", F.col("kept_bytes").cast("string")).drop("kept_bytes")
 
 
 def hash_units(texts: Texts, units: Sequence[str]) -> tuple[np.ndarray, ...]:
-    """Per unit: its text, digest, bytes and words, and whether that text had it before."""
+    """Per unit: its text, digest, bytes and words, and whether that text had it before.
+
+    Then whether it is a whole line or paragraph, and whether that text had it before as such.
+    """
     folded = texts.folded()
     words = texts.words(folded)
     found = [_units_between(_cuts(texts, folded, words, unit), texts, words) for unit in units]
+    whole = np.repeat([unit != "sentence" for unit in units], [len(kind[0]) for kind in found])
     found = [np.concatenate(values) for values in zip(*found)]
-    order = np.lexsort((found[5], found[1], found[0]))
-    text, high, low, *places = (values[order] for values in found)
+    order = np.lexsort((~whole, found[5], found[1], found[0]))
+    text, high, low, *places, whole = (values[order] for values in (*found, whole))
     again = ~(changes(text) | changes(high) | changes(low))
     # A line of one sentence is a unit of both kinds, but only one occurrence.
     distinct = ~again | changes(places[2])
-    return tuple(values[distinct] for values in (text, high, low, *places, again))
+    whole_again = np.zeros_like(whole)
+    whole_again[whole & distinct] = ~changes(np.cumsum(~again)[whole & distinct])
+    flags = (again, whole, whole_again)
+    return tuple(values[distinct] for values in (text, high, low, *places, *flags))
+
+
+def _in_spans(units: DataFrame) -> DataFrame:
+    """Number as ``span`` the runs of units that touch or overlap within a document."""
+    in_order = Window.partitionBy("doc").orderBy("first_word", "end_word")
+    covered = F.max("end_word").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return units.withColumn("span", F.count_if(F.col("first_word") > covered).over(in_order))
 
 
 def _cuts(texts: Texts, folded: np.ndarray, words: Words, unit: str) -> np.ndarray:
