@@ -78,6 +78,18 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert min(scores(spark, model, [text_with(Random(3), word) for word in disguises])) >= 0.5
 
 
+def test_blanks_within_an_insult_do_not_hide_it(spark, model):
+    # The split words are made up for the test.
+    split = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    split += ["Nu mb  sk ull"]
+    plain = [word.replace(" ", "") for word in split]
+    found, expected, apart = (
+        scores(spark, model, [text_with(Random(3), word) for word in words])
+        for words in (split, plain, ["ni t. wit", "ni t\nwit"])
+    )
+    assert found == pytest.approx(expected) and max(apart) < 0.5 <= min(found)
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     long = prose(Random(4), 100_000)
     clean, toxic = scores(spark, model, [long, long + " nitwit"])

@@ -2,7 +2,8 @@
 
 The kernel of two sentences is the sum of the subsequence kernel over pairs of their words. With
 Nyström landmarks, a sentence's margin is therefore a sum of one value per word, which a task has to
-work out only once for each distinct word. Clean sentences never outweigh toxic ones.
+work out only once for each distinct word. Clean sentences never outweigh toxic ones. Neighbouring
+words that together spell a learned insult are scored as that insult.
 
 The model is fitted on a bounded sample. Labels may be given for sentences or for whole documents.
 All sentences of a clean document are clean, and those of a toxic one are labelled toxic if their
@@ -28,8 +29,10 @@ from tillhouse.llm.arrays import (
     BLANK,
     ODD,
     Texts,
+    Words,
     bounds_of,
     changes,
+    hash_pieces,
     owners,
     ranges,
     scramble,
@@ -192,10 +195,44 @@ class Sentences(NamedTuple):
         return np.minimum(worst, 0) + np.bincount(self.text, np.maximum(margins, 0), len(worst))
 
 
-def read_sentences(values: pa.Array) -> tuple[Sentences, np.ndarray, Callable]:
+class Insults:
+    """Words that are recognised even where blanks split them, as in ``stu pid``."""
+
+    def __init__(self, words: Sequence[str]):
+        def hashes(some: Sequence[str]) -> np.ndarray:
+            texts = Texts.of(pa.array(some, pa.string()))
+            return texts.words(texts.lowered()).hashes
+
+        self._wholes = hashes(words)
+        self._beginnings = hashes([word[:end] for word in words for end in range(1, len(word))])
+
+    def rejoin(self, words: Words, letters: np.ndarray, breaks: np.ndarray) -> Words:
+        """Make one word of each run of ``words`` that spells an insult between two ``breaks``."""
+        packed = np.pad(letters[letters != BLANK], (0, 8))
+        offsets = bounds_of(words.ends - words.starts)
+        goes_on = np.ones(len(offsets), bool)
+        goes_on[words.starts.searchsorted(breaks)] = False
+        ends, hashes = words.ends.copy(), words.hashes.copy()
+        is_piece = np.zeros(len(hashes), bool)
+        firsts, step = np.flatnonzero(np.isin(hashes, self._beginnings)), 1
+        while len(firsts := firsts[goes_on[firsts + step]]):
+            run = hash_pieces(packed, offsets[firsts], offsets[firsts + step + 1] - offsets[firsts])
+            is_whole = np.isin(run, self._wholes)
+            found = firsts[is_whole]
+            ends[found], hashes[found] = words.ends[found + step], run[is_whole]
+            is_piece[found[:, None] + 1 + np.arange(step)] = True
+            firsts, step = firsts[np.isin(run, self._beginnings)], step + 1
+        kept = np.flatnonzero(~is_piece | (ends > words.ends))
+        return Words(words.starts[kept], ends[kept], hashes[kept], kept.searchsorted(words.bounds))
+
+
+def read_sentences(
+    values: pa.Array, insults: Insults | None = None
+) -> tuple[Sentences, np.ndarray, Callable]:
     """The sentences of some texts, the hashes of their words, and a way to spell any of those.
 
-    A sentence has each word once. ``i.d.i.o.t`` and ``i d i o t`` are each read as one word.
+    A sentence has each word once. ``i.d.i.o.t`` and ``i d i o t`` are each read as one word, and
+    so are the pieces of any of the ``insults``.
     """
     texts = Texts.of(values)
     raw, letters = np.frombuffer(texts.data, np.uint8), texts.folded()
@@ -211,7 +248,10 @@ def read_sentences(values: pa.Array) -> tuple[Sentences, np.ndarray, Callable]:
     gone, letters = np.flatnonzero(~stays), letters[stays]
     squeezed = Texts(letters.tobytes(), texts.bounds - gone.searchsorted(texts.bounds))
     words = squeezed.words(letters, longest=WORD_BYTES)
-    ends = words.starts.searchsorted(breaks - gone.searchsorted(breaks))
+    breaks = breaks - gone.searchsorted(breaks)
+    if insults:
+        words = insults.rejoin(words, letters, breaks)
+    ends = words.starts.searchsorted(breaks)
     sentence = np.cumsum(ranges(0, np.diff(ends, prepend=0)) % SENTENCE_WORDS == 0) - 1
     placed = words.hashes + sentence.view(np.uint64)
     is_repeat = np.zeros(len(placed), bool)
@@ -221,7 +261,7 @@ def read_sentences(values: pa.Array) -> tuple[Sentences, np.ndarray, Callable]:
 
     def spell(chosen: np.ndarray) -> list[str]:
         places = map(slice, words.starts[once[chosen]].tolist(), words.ends[once[chosen]].tolist())
-        return [squeezed.data[place].decode(errors="replace") for place in places]
+        return [squeezed.data[at].replace(b" ", b"").decode(errors="replace") for at in places]
 
     text = words.bounds.searchsorted(np.flatnonzero(changes(sentence)), "right") - 1
     return Sentences(np.bincount(sentence[once]), text, len(values)), words.hashes[once], spell
@@ -238,7 +278,10 @@ class _Scorer:
             self.landmarks = Landmarks(self.model.landmarks)
             self.known = np.zeros(1 << CACHE_BITS, np.uint64)
             self.values = np.zeros(1 << CACHE_BITS)
-        sentences, hashes, spell = read_sentences(texts)
+            words = self.landmarks.words
+            margins = self.landmarks.kernel(words, np.array(self.model.weights)) + self.model.bias
+            self.insults = Insults([word for word, margin in zip(words, margins) if margin > 0])
+        sentences, hashes, spell = read_sentences(texts, self.insults)
         slots = (hashes >> 64 - CACHE_BITS).view(np.int64)
         values, new = self.values[slots], np.flatnonzero(self.known[slots] != hashes)
         _, examples, word = np.unique(hashes[new], return_index=True, return_inverse=True)
