@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from tests.builders import frame, line, typed_lines, values, write_tables
 from tillhouse.catalog import QUERIES
 from tillhouse.layers.dimensions import customer_history
 from tillhouse.quality.integrity import change_violations, inconsistent_orders
-from tillhouse.quality.spellings import unify_spellings
+from tillhouse.quality.spellings import AGREED_SPELLINGS, agree_spellings, unify_spellings
 from tillhouse.schemas import (
     BRONZE_SALES,
     DIMENSION_TABLES,
@@ -25,6 +27,26 @@ def test_every_text_field_takes_its_usual_spelling(spark):
     assert values(unified) == values(typed_lines(spark, line(1), line(2), line(3)))
 
 
+def test_a_load_ranks_its_spellings_once_and_keeps_agreed_ones(spark, warehouse, written_plans):
+    def agreed(*cities):
+        lines = typed_lines(spark, *(line(n, city=city) for n, city in enumerate(cities)))
+        return values(agree_spellings(warehouse, lines), "city")
+
+    assert agreed("OAKBY", "Oakby", "Oakby") == ["Oakby"] * 3
+    assert agreed("oakby", "oakby", "elm", "Elm", None) == [None, "Elm", "Elm", "Oakby", "Oakby"]
+    assert agreed("Elm") == ["Elm"]
+    cities = warehouse.read(AGREED_SPELLINGS).where("column_name = 'city'")
+    assert values(cities, "folded_value", "usual_spelling") == [("elm", "Elm"), ("oakby", "Oakby")]
+    by_value = re.compile(r"Exchange hashpartitioning\([^)]*folded_value")
+    assert sum(bool(by_value.search(plan)) for plan in written_plans) == 3
+    assert not any("SortAggregate" in plan for plan in written_plans)
+
+
+def test_lines_in_their_usual_spelling_are_joined_to_nothing(spark, warehouse, capsys):
+    agree_spellings(warehouse, typed_lines(spark, line(1), line(2))).explain("extended")
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_every_raw_row_is_loaded_or_lost_at_a_named_step(spark, tmp_path):
     rows = [line(" "), line(1), line(1), line("x"), line(2), line("02"), line(3, quantity="0")]
     stamped = ({**row, "bronze_id": number} for number, row in enumerate(rows))

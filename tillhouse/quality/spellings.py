@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
 from tillhouse.operators.joins import lookup, lookup_all, prefilter
-from tillhouse.runtime import materialize
+from tillhouse.operators.sets import union_all
+from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import TEXT_FIELDS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,32 +37,54 @@ def case_variants(lines: DataFrame, columns: Sequence[str] = KEYS_AND_NAMES) ->
 def unify_spellings(lines: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """The lines with every value of ``columns``, by default of all text, in its usual spelling."""
     spellings = materialize(_spellings(lines, columns))
-    return _respelled(lines, columns, spellings, _values(spellings).where("spelling_count > 1"))
+    usual = _values(spellings).where("spelling_count > 1").select(*_VALUE, "usual_spelling")
+    return _respelled(lines, lookup(spellings, usual, _VALUE, "inner"))
 
 
 def agree_spellings(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """The lines with all text as the warehouse spells it, so that no load splits a known value.
 
-    A value that it has not seen yet is recorded in its usual spelling among ``lines``.
+    A value that it has not seen yet is recorded in its usual spelling among ``lines``. One ranking
+    of each value's distinct spellings finds both the new values and the spellings to replace.
     """
-    spellings = materialize(_spellings(lines, TEXT_FIELDS))
+    spellings = _spellings(lines, TEXT_FIELDS)
     with warehouse.update():
-        known = prefilter(warehouse.read(AGREED_SPELLINGS), spellings, ["folded_value"])
-        unknown = _values(spellings).join(known, _VALUE, "left_anti")
-        new = warehouse.append(AGREED_SPELLINGS, unknown)
-        return _respelled(lines, TEXT_FIELDS, spellings, known.unionByName(new))
-
-
-def _respelled(
-    lines: DataFrame, columns: Sequence[str], spellings: DataFrame, values: DataFrame
-) -> DataFrame:
+        if warehouse.layout(AGREED_SPELLINGS).folders:
+            spellings = materialize(spellings)
+            known = prefilter(warehouse.read(AGREED_SPELLINGS), spellings, ["folded_value"])
+            agreed = known.withColumnRenamed("usual_spelling", "spelling")
+            spellings = union_all([spellings, agreed])
+        # An agreed spelling has no count of uses, which ranks it first.
+        ranking = Window.partitionBy("folded_value", "column_name").orderBy(
+            F.desc_nulls_first("uses"), "spelling"
+        )
+        so_far = ranking.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = spellings.select(
+            "*",
+            F.first("spelling").over(so_far).alias("usual_spelling"),
+            (F.row_number().over(so_far) == 1).alias("is_new"),
+        )
+        news = materialize(
+            ranked.where("uses IS NOT NULL AND (is_new OR spelling <> usual_spelling)").selectExpr(
+                *AGREED_SPELLINGS.columns, "if(is_new, NULL, spelling) AS spelling"
+            )
+        )
+        respelled, _ = run_together(
+            warehouse.spark,
+            lambda: _respelled(lines, news),
+            lambda: warehouse.append(AGREED_SPELLINGS, news.where("spelling IS NULL")),
+        )
+    return respelled
+
+
+def _respelled(lines: DataFrame, spellings: DataFrame) -> DataFrame:
     """Only unusual spellings are joined back. They are normally few enough to broadcast."""
-    usual = values.select(*_VALUE, "usual_spelling")
     unusual = materialize(
-        lookup(spellings, usual, _VALUE, "inner")
-        .where("spelling <> usual_spelling")
-        .select("column_name", "spelling", "usual_spelling")
+        spellings.where("spelling <> usual_spelling").select(
+            "column_name", "spelling", "usual_spelling"
+        )
     )
+    columns = sorted(name for (name,) in unusual.select("column_name").distinct().collect())
 
     def respellings(column: str) -> DataFrame:
         own = unusual.where(F.col("column_name") == column)

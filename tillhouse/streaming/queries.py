@@ -7,17 +7,19 @@ job again with the same ``root``. For a stream that keeps running, see ``ingest`
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded
 from tillhouse.layers.bronze import BRONZE, IMPORTED, import_history
 from tillhouse.layers.current_state import CURRENT_LINES
 from tillhouse.layers.settings import agree_cleaning
 from tillhouse.layers.silver import silver_lines
-from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sets import ascending_slices, union_all
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.plans.build import loaded_tables, rebuild_from_bronze
 from tillhouse.quality.integrity import row_counts
 from tillhouse.rules import Cleaning, loadable_lines
+from tillhouse.runtime import materialize
 from tillhouse.schemas import (
     BRONZE_SALES,
     EXTRACT_LINES,
@@ -94,16 +96,23 @@ def warehouse_stored_settings(
     _follow_extracts(warehouse, data_dir)
 
     attributes = ("customer_id", "product_id", "product_name", *LOCATION_FIELDS, "ship_mode")
-    lines = loadable_lines(silver_lines(warehouse))
-    flags = lines.select("row_id", "bronze_id", "has_name_mismatch")
+    stored = Star.in_warehouse(warehouse)
+
+    def with_folded_text(table: Table) -> DataFrame:
+        text = [name for name in table.columns if name in ("order_id", *attributes)]
+        return stored[table].withColumns({name: folded(name) for name in text})
+
+    # Text is folded once per member, and joins the rows only after they have met their flags.
+    star = Star(with_folded_text)
+    last_flag = F.expr("max_by(has_name_mismatch, bronze_id) AS has_name_mismatch")
+    flags = loadable_lines(silver_lines(warehouse)).groupBy("row_id").agg(last_flag)
+    mismatches = materialize(flags.where("has_name_mismatch"))
+    flagged = star.fact.join(mismatches, "row_id", "left").fillna(False, "has_name_mismatch")
+    if not fits_broadcast(mismatches):
+        flagged = materialize(flagged)
     own = ("sales", "profit", "has_name_mismatch")
-    return (
-        Star.in_warehouse(warehouse)
-        .lines(*attributes)
-        .join(latest_per_key(flags, ["row_id"], ["bronze_id"]), "row_id")
-        .withColumns({name: folded(name) for name in ("order_id", *attributes)})
-        .select("row_id", "order_id", *FOREIGN_KEYS, *attributes, *own)
-    )
+    described = star.describe(flagged, *attributes)
+    return described.select("row_id", "order_id", *FOREIGN_KEYS, *attributes, *own)
 
 
 def stream_canonical_names(
