@@ -109,6 +109,30 @@ def test_a_refresh_deduplicates_bronze_once(spark_at_scale, odd_tables, tmp_path
     assert len(re.findall(r"Relation \[bronze_id#\w+, ?load_timestamp", "".join(plans))) == 1
 
 
+def test_only_ids_with_several_versions_are_sorted(spark, tmp_path, written_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    rows = [*map(line, range(3000)), line(7, sales="1"), line(7, sales="2"), line(" ")]
+    history(session, *rows).write.parquet(str(tmp_path / "raw"))
+    raw = session.read.parquet(str(tmp_path / "raw"))
+    twice = raw.union(raw.where("row_id = '8'"))
+    latest = silver.latest_lines(Warehouse(session, str(tmp_path / "warehouse")), twice)
+    assert values(latest, "row_id", "sales") == [(n, 2 if n == 7 else 100) for n in range(3000)]
+    [sorting] = [plan for plan in written_plans if "SortAggregate" in plan]
+    assert "LeftSemi" in sorting
+
+
+def test_a_load_of_new_rows_joins_silver_by_its_ids_alone(spark_at_scale, tmp_path, written_plans):
+    warehouse = Warehouse(spark_at_scale, str(tmp_path))
+    raw = history(spark_at_scale, line(1), line(2))
+    silver.refresh_silver(warehouse, raw.where("bronze_id = 1"))
+    written_plans.clear()
+    changes = silver.merge_silver(warehouse, raw)
+    assert values(changes, "row_id", "merge_action") == [(2, "inserted")]
+    scans = re.findall(r"FileScan parquet \[(source_row_id#[^\]]*)\]", "".join(written_plans))
+    assert scans and not any("order_id" in columns for columns in scans)
+
+
 def test_a_name_that_returns_starts_a_new_version(spark):
     names = [("01", "A"), ("02", "B"), ("02", "A"), ("03", "B"), ("04", None), ("05", "A")]
     lines = [

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import folded, is_blank
 from tillhouse.layers.settings import stored_cleaning
+from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.joins import lookup, prefilter
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.operators.sets import ascending_slices, union_all
+from tillhouse.operators.sizes import fits_broadcast, outgrows_broadcast
+from tillhouse.runtime import materialize
 from tillhouse.schemas import BRONZE_SALES, FIELDS, Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -62,6 +65,26 @@ def latest_rows(bronze: DataFrame) -> DataFrame:
     return latest_per_key(identified, ["row_id"], ["bronze_id"], versions)
 
 
+def latest_versions(bronze: DataFrame, reused: bool = False) -> DataFrame:
+    """The rows of :func:`latest_rows` without their counts, cheap to read again if ``reused``.
+
+    Most ids have one version. While the hashes of the others can be broadcast, only their rows are
+    shuffled. Ids that merely share a hash are told apart there.
+    """
+    identified = bronze.where(~is_blank("row_id"))
+    if outgrows_broadcast(identified):
+        hashed = identified.withColumn("id_hash", F.hash("row_id"))
+        repeated = materialize(repeated_keys(hashed, ["id_hash"]).select("id_hash"))
+        if fits_broadcast(repeated):
+            single, rivals = (
+                hashed.join(repeated, "id_hash", how).drop("id_hash") for how in ("anti", "semi")
+            )
+            winners = materialize(latest_per_key(rivals, ["row_id"], ["bronze_id"]))
+            return single.select(*winners.columns).union(winners)
+    latest = latest_per_key(identified, ["row_id"], ["bronze_id"])
+    return materialize(latest) if reused else latest
+
+
 def admitted_rows(
     staged: DataFrame, bronze: DataFrame, load: str, ignore_case: bool = False
 ) -> DataFrame:
@@ -69,6 +92,7 @@ def admitted_rows(
 
     ``staged`` may hold any number of loads, named and ordered by its ``load`` column. They are all
     decided in one pass over bronze's ids, with the same result as applying them one by one.
+    Only the ids that some load has to give up are joined back to the rows.
     """
     if ignore_case:
         ids = {"written_id": F.col("row_id"), "row_id": folded("row_id")}
@@ -80,16 +104,20 @@ def admitted_rows(
             staged.selectExpr("row_id", f"{load} AS staged_load"),
         ]
     )
-    owners = (
+    contested = (
         claims.where("row_id IS NOT NULL")
         .groupBy("row_id")
-        .agg(F.min("stored_load").alias("stored_load"), F.min("staged_load").alias("staged_load"))
-        .where("staged_load IS NOT NULL")
-        .selectExpr("row_id", "coalesce(stored_load, string(staged_load)) AS owner")
+        .agg(
+            F.expr("coalesce(min(stored_load), string(min(staged_load))) AS owner"),
+            F.min("staged_load").alias("first_load"),
+            F.max("staged_load").alias("last_load"),
+        )
+        .where("owner <> string(first_load) OR first_load <> last_load")
+        .select("row_id", "owner")
     )
     return (
-        lookup(staged, owners, ["row_id"])
-        .where(f"row_id IS NULL OR owner = string({load})")
+        lookup(staged, contested, ["row_id"])
+        .where(f"row_id IS NULL OR coalesce(owner, string({load})) = string({load})")
         .drop("owner")
     )
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.conversion import convert
 from tillhouse.functions.text import folded
 from tillhouse.layers import deciding
-from tillhouse.layers.bronze import LINEAGE, latest_rows
+from tillhouse.layers.bronze import LINEAGE, latest_versions
 from tillhouse.layers.deciding import DECIDING_LINES
 from tillhouse.layers.product_names import canonical_names
 from tillhouse.layers.settings import agree_cleaning, store_cleaning, stored_cleaning
 from tillhouse.operators.constraints import repeated_keys
 from tillhouse.operators.joins import lookup, prefilter, rows_with_keys
 from tillhouse.operators.sets import union_all
+from tillhouse.operators.sizes import fits_broadcast
 from tillhouse.quality.spellings import agree_spellings
 from tillhouse.rules import BUSINESS_RULES, Cleaning, has_invalid_value
 from tillhouse.runtime import materialize, run_together
@@ -94,10 +95,11 @@ def latest_lines(warehouse: Warehouse, bronze: DataFrame) -> DataFrame:
     cleaning, raw = stored_cleaning(warehouse), bronze.drop("load_timestamp", *LINEAGE)
     if cleaning.ignore_case:
         raw = raw.withColumn("row_id", folded("row_id"))
-    latest = latest_rows(raw).drop("version_count").selectExpr("*", "row_id AS source_row_id")
-    lines = type_fields(latest, date_formats=cleaning.date_formats)
+    latest = latest_versions(raw, reused=cleaning.ignore_case)
+    keyed = latest.selectExpr("*", "row_id AS source_row_id")
+    lines = type_fields(keyed, date_formats=cleaning.date_formats)
     if cleaning.ignore_case:
-        lines = agree_spellings(warehouse, materialize(lines))
+        lines = agree_spellings(warehouse, lines)
     return materialize(lines.withColumn("has_invalid_value", has_invalid_value(cleaning.rules)))
 
 
@@ -173,23 +175,42 @@ def _changes(warehouse: Warehouse, new_bronze: DataFrame, rules: Mapping[str, st
     stored, lines = warehouse.read(SILVER), latest_lines(warehouse, new_bronze)
     if not warehouse.has(DECIDING_LINES):
         warehouse.replace(DECIDING_LINES, deciding.deciding_lines(stored))
-    earlier = prefilter(stored, lines, ["source_row_id"])
-    paired = materialize(
-        lines.join(earlier.selectExpr("source_row_id", "struct(*) AS old"), "source_row_id", "left")
-        .where("old IS NULL OR bronze_id > old.bronze_id")
-        .withColumn("merge_action", F.expr("if(old IS NULL, 'inserted', 'replaced')"))
+    arrivals, replaced = _arrivals(stored, lines)
+    deciders = deciding.advance(warehouse, stored, arrivals, replaced)
+    changes = flag_lines(arrivals, _names(deciders), rules)
+    new_names = _names(deciders.where("attributes <> old_attributes"))
+    if new_names.isEmpty():
+        return changes
+    if not fits_broadcast(new_names):
+        new_names = materialize(new_names)
+    renamed = (
+        rows_with_keys(stored, new_names, ["product_id"])
+        .join(replaced.select("bronze_id"), "bronze_id", "left_anti")
+        .drop("canonical_product_name")
+        .withColumn("merge_action", F.lit("renamed"))
     )
-    changes, replaced = paired.drop("old"), paired.where("old IS NOT NULL").select("old.*")
-    deciders = deciding.advance(warehouse, stored, changes, replaced)
-    if not (new_names := _names(deciders.where("attributes <> old_attributes"))).isEmpty():
-        renamed = (
-            rows_with_keys(stored, new_names, ["product_id"])
-            .join(replaced.select("bronze_id"), "bronze_id", "left_anti")
-            .drop("canonical_product_name")
-            .withColumn("merge_action", F.lit("renamed"))
-        )
-        changes = union_all([changes, renamed])
-    return flag_lines(changes, _names(deciders), rules)
+    return union_all([changes, flag_lines(renamed, new_names, rules)])
+
+
+def _arrivals(stored: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that are new or newer, with their ``merge_action``, and those that they replace.
+
+    Versions are compared by their ids alone, so a load of new rows moves no stored line.
+    """
+    key = ["source_row_id"]
+    earlier = prefilter(stored, lines, key).selectExpr(*key, "bronze_id AS old_id")
+    known = materialize(
+        lines.join(earlier, key).selectExpr(*key, "(bronze_id > old_id) IS TRUE AS is_newer")
+    )
+    if known.isEmpty():
+        return lines.withColumn("merge_action", F.lit("inserted")), lines.limit(0)
+    arrivals = (
+        lines.join(known, key, "left")
+        .where("is_newer IS NOT FALSE")
+        .selectExpr(*lines.columns, "if(is_newer, 'replaced', 'inserted') AS merge_action")
+    )
+    replaced = prefilter(stored, known, key).join(known.where("is_newer"), key, "left_semi")
+    return materialize(arrivals), materialize(replaced)
 
 
 def _names(deciders: DataFrame) -> DataFrame:
