@@ -9,10 +9,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.builders import frame
+from tests.builders import frame, values
 from tillhouse.analytics.kpis import period_kpis
 from tillhouse.catalog import QUERIES
-from tillhouse.operators.joins import lookup
+from tillhouse.operators import sizes
+from tillhouse.operators.joins import lookup, lookup_all, lookup_sparingly
 from tillhouse.runtime import (
     SCRATCH_SETTING,
     materialize,
@@ -82,6 +83,36 @@ def test_a_small_summary_of_a_large_table_is_broadcast(spark, sample_tables, pla
     assert shuffles(plan_of(joined)) == 0
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_rows_with_popular_keys_skip_the_second_shuffle(spark, plan_of, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "40k")
+    second_key = "CASE id % 4 WHEN 0 THEN id WHEN 1 THEN NULL ELSE id % 20 END AS b"
+    rows = materialize(session.range(9000).selectExpr("id", "id % 5000 AS a", second_key))
+    members = session.range(0, 4000, 1, 1).selectExpr("id", "md5(string(id))")
+    first, second = (materialize(members.toDF(key, f"{key}_name")) for key in "ab")
+    joined = lookup_sparingly(rows, [(first, ["a"]), (second, ["b"])], how)
+    assert values(joined) == values(rows.join(first, "a", how).join(second, "b", how))
+    for side in ("LeftSemi", "LeftAnti"):
+        assert f"BroadcastHashJoin {side}" in plan_of(joined)
+
+
+def test_columns_that_only_make_a_salt_cross_no_shuffle(spark_at_scale, plan_of):
+    rows = materialize(spark_at_scale.range(9).selectExpr("id AS a", "id AS b", "id AS unwanted"))
+    tables = [(spark_at_scale.range(9).toDF(key), [key]) for key in "ab"]
+    plan = plan_of(lookup_all(rows, tables, "inner").select("a", "b"))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput .*", plan, re.MULTILINE)
+    assert shuffled and "unwanted" not in "".join(shuffled)
+
+
+def test_more_rows_are_joined_in_more_tasks(spark_at_scale, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_INPUT_BYTES", 1000)
+    rows = materialize(spark_at_scale.range(0, 5000, 1, 1))
+    joined = lookup_sparingly(rows, [(spark_at_scale.range(9), ["id"])])
+    assert joined.rdd.getNumPartitions() > 2 * sizes.shuffle_tasks(rows)
+    assert values(joined, "id") == list(range(5000))
+
+
 def test_a_merged_table_is_read_without_a_shuffle(spark, warehouse, odd_tables, plan_of):
     warehouse.replace(FACT_SALES, Star.in_folder(spark, odd_tables).fact)
     row = frame(spark, FACT_SALES, [(1,)])

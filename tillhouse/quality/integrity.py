@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import line_count, total_sales
 from tillhouse.operators.constraints import null_counts, orphan_keys, repeated_keys
-from tillhouse.operators.joins import narrowed, rows_with_keys
+from tillhouse.operators.joins import narrowed, prefilter
 from tillhouse.operators.sets import union_all
 from tillhouse.schemas import FACT_SALES, FOREIGN_KEYS, STAR_TABLES, Table
 from tillhouse.star import Star
@@ -69,7 +69,8 @@ def change_violations(star: Star, table: Table, changed: DataFrame) -> DataFrame
     """The constraints that rows just merged into a table break. Older faults do not count."""
     broken = [_missing_values(table, changed)]
     for key in _unique_keys(table):
-        broken.append(_repeats(table, rows_with_keys(star[table], changed, key), key))
+        repeated = repeated_keys(prefilter(star[table], changed, key), key)
+        broken.append(_repeats(table, repeated.join(changed, list(key), "left_semi"), key))
     if table is FACT_SALES:
         parents = {each: narrowed(star[each], changed, key) for key, each in FOREIGN_KEYS.items()}
         broken.append(_unknown_keys(Star.of({**parents, FACT_SALES: changed})))
@@ -89,7 +90,7 @@ def _unique_keys(table: Table) -> list[tuple[str, ...]]:
 
 
 def _broken_keys(table: Table, rows: DataFrame) -> DataFrame:
-    repeats = (_repeats(table, rows, key) for key in _unique_keys(table))
+    repeats = (_repeats(table, repeated_keys(rows, key), key) for key in _unique_keys(table))
     return union_all([_missing_values(table, rows), *repeats])
 
 
@@ -98,8 +99,8 @@ def _missing_values(table: Table, rows: DataFrame) -> DataFrame:
     return _labelled(nulls, table, "'required ' || column_name")
 
 
-def _repeats(table: Table, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    return _labelled(repeated_keys(rows, key), table, f"'unique {', '.join(key)}'")
+def _repeats(table: Table, repeated: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    return _labelled(repeated, table, f"'unique {', '.join(key)}'")
 
 
 def _unknown_keys(star: Star) -> DataFrame:

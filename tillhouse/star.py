@@ -11,7 +11,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, lookup_all
+from tillhouse.operators.joins import lookup, lookup_sparingly
 from tillhouse.runtime import materialize, run_together
 from tillhouse.schemas import DIM_DATE, DIMENSION_TABLES, FACT_SALES, Table
 from tillhouse.sources.tables import read_table
@@ -116,7 +116,7 @@ class Star:
                 unknown.difference_update(wanted)
         if unknown:
             raise ValueError(f"No dimension has the attributes {sorted(unknown)}")
-        return lookup_all(rows, tables, how)
+        return lookup_sparingly(rows, tables, how)
 
     def lines_on(self, days: Column) -> DataFrame:
         """The fact rows, with their ``full_date``, of the ``days`` that meet a condition.
