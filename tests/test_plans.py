@@ -10,7 +10,7 @@ from tillhouse.layers.silver import SILVER
 from tillhouse.layers.staging import STAGING
 from tillhouse.plans import monthly, revisions
 from tillhouse.plans.build import build_warehouse
-from tillhouse.plans.export import export_flat_sales
+from tillhouse.plans.export import export_flat_sales, flat_sales
 from tillhouse.plans.reports import REPORTS, run_reports
 from tillhouse.rules import Cleaning
 from tillhouse.schemas import DIM_CUSTOMER, FACT_SALES, ORDER_LINES, STAR_TABLES
@@ -75,6 +75,17 @@ def test_export_drops_the_months_of_an_earlier_one(spark, odd_tables, tmp_path):
     assert folders == [("year_number=2016", "month_number=2")]
 
 
+def test_export_does_not_shuffle_joined_rows_again(
+    spark_at_scale, odd_tables, tmp_path, written_plans
+):
+    star = Star.in_folder(spark_at_scale, odd_tables)
+    exported = export_flat_sales(star, str(tmp_path))
+    assert "hashpartitioning(year_number" not in written_plans[-1]
+    assert values(exported) == values(flat_sales(star))
+    months = set(values(exported, "year_number", "month_number"))
+    assert len(list(tmp_path.glob("sales_flat/year_number=*/month_number=*"))) == len(months)
+
+
 def test_restated_figures_equal_those_of_a_merged_star(
     spark, warehouse, odd_tables, stop_after_writing
 ):

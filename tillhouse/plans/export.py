@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillhouse.schemas import LOCATION_FIELDS, MEASURE_FIELDS
+from tillhouse.operators.sizes import fits_broadcast, has_small_input
+from tillhouse.schemas import DIMENSION_TABLES, LOCATION_FIELDS, MEASURE_FIELDS
 from tillhouse.star import Star
 
 EXPORT_NAME = "sales_flat"
@@ -33,13 +34,16 @@ def flat_sales(star: Star) -> DataFrame:
 def export_flat_sales(star: Star, output_folder: str) -> DataFrame:
     """Replace ``<output_folder>/sales_flat``, one folder per year and month, and read it back.
 
-    Rebalancing gives a quiet month one file and lets many tasks share a busy one.
+    Rebalancing gives a quiet month one file and lets many tasks share a busy one. A dimension that
+    is too large to broadcast deals the rows out evenly anyway. Each task of its join then writes a
+    file per month, which spares shuffling the rows again at their full width.
     """
     flat = flat_sales(star)
+    if has_small_input(star.fact) or all(fits_broadcast(star[each]) for each in DIMENSION_TABLES):
+        flat = flat.hint("rebalance", *MONTH)
     folder = f"{output_folder}/{EXPORT_NAME}"
     (
-        flat.hint("rebalance", *MONTH)
-        .write.mode("overwrite")
+        flat.write.mode("overwrite")
         .option("partitionOverwriteMode", "STATIC")
         .partitionBy(*MONTH)
         .parquet(folder)
