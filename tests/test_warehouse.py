@@ -110,6 +110,15 @@ def test_many_small_appends_leave_few_folders_and_no_listing(spark, tmp_path, mo
     assert values(warehouse.read(MOVES), "count(*)", "sum(units)") == [(20_011, 11)]
 
 
+def test_an_empty_append_rewrites_nothing_at_the_folder_limit(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), max_merges=2)
+    for step in range(2):
+        warehouse.append(MOVES, frame(spark, MOVES, [(step, 1)]))
+    folders = list(warehouse.layout(MOVES).rows)
+    warehouse.append(MOVES, frame(spark, MOVES, []))
+    assert warehouse.layout(MOVES).rows == folders
+
+
 def test_corrections_too_large_to_broadcast_are_applied_at_once(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")

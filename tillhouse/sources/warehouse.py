@@ -233,13 +233,13 @@ class Warehouse:
         if table.key:
             raise ValueError(f"{table.path} has a key, so rows must be merged into it")
         with self.update():
-            if len(self.layout(table).loose_rows) >= self.max_merges:
-                self._combine(table, self._small_folders(table))
             layout = self._manifest.tables.setdefault(table.path, Layout.empty(table))
             folder = self._write(table, _conformed(rows, table.columns))
             if (written := self._scan([folder], table.columns)).isEmpty():
                 self._folder(folder).remove()
                 return self._scan([], table.columns)
+            if len(layout.loose_rows) >= self.max_merges:
+                self._combine(table, self._small_folders(table))
             layout.rows.append(folder)
         return written
 
